@@ -6,12 +6,16 @@ a time such as 02:30 on the night the clocks go forward. Nothing here uses them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+HOUR = 3600
+EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+MONTH_SUFFIXES = tuple(f"-{month:02d}" for month in range(1, 13))
 
 
 def wall_clock(moment: datetime | date | str | None) -> Column:
@@ -34,14 +38,16 @@ def next_month_start(time: str) -> Column:
     return month_start(f"add_months(date({time}), 1)")
 
 
-def hour_start(time: str) -> Column:
-    """The first instant of the clock hour."""
-    return F.expr(f"timestampadd(HOUR, hour({time}), cast(date({time}) AS timestamp_ntz))")
-
-
 def year_month(time: str) -> Column:
     """The month as `YYYY-MM`."""
-    return F.expr(f"concat(lpad(year({time}), 4, '0'), '-', lpad(month({time}), 2, '0'))")
+    return F.expr(f"concat(lpad(year({time}), 4, '0'), element_at(array{MONTH_SUFFIXES}, month({time})))")
+
+
+def within_months(time: str, months: Iterable[str]) -> Column:
+    """Whether a time lies in one of the `YYYY-MM` months, as ranges that a Parquet scan can skip by."""
+    starts = (f"timestamp_ntz'{month}-01'" for month in months)
+    ranges = (f"({time} >= {start} AND {time} < {start} + INTERVAL 1 MONTH)" for start in starts)
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def slot_number(time: str, seconds: int) -> Column:
@@ -49,10 +55,14 @@ def slot_number(time: str, seconds: int) -> Column:
     return F.expr(f"unix_timestamp({time}) div {seconds}")
 
 
+def slot_start(number: str, seconds: int) -> Column:
+    """The first instant of a numbered slot."""
+    return F.expr(f"{EPOCH} + ({number}) * INTERVAL {seconds} SECONDS")
+
+
 def epoch_micros(time: str) -> Column:
     """Microseconds since the start of 1970."""
-    elapsed = f"{time} - timestamp_ntz'1970-01-01 00:00:00'"
-    return F.expr(f"bigint(cast({elapsed} AS decimal(20, 6)) * 1000000)")
+    return F.expr(f"bigint(cast({time} - {EPOCH} AS decimal(20, 6)) * 1000000)")
 
 
 def minutes_crossed(start: str, end: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -31,19 +31,16 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 
 @contextmanager
-def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings within a block, and put the session's own values back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
+def using_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within a block, fill in the SQL settings that the session leaves unset."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.set(name, defaults[name])
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -51,3 +48,8 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """`side_by_side` for jobs that have nothing in common."""
+    return side_by_side(spark, lambda job: job(), jobs)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.scratch import new_scratch_folder
+from farehouse.session import side_by_side, together
 from farehouse.sources.filesystem import FileSystem
 from farehouse.sources.landing import LandingFolder
 
@@ -32,8 +33,8 @@ def drops_of(listing: DataFrame) -> list[Drop]:
     """The drops of a file listing, in order of arrival. The listing has one row per file, not per trip."""
     entries = sorted(listing.select("arrived_at", "filename").collect())
     return [
-        Drop(arrived_at, frozenset(entry.filename for entry in together))
-        for arrived_at, together in groupby(entries, key=lambda entry: entry.arrived_at)
+        Drop(arrived_at, frozenset(entry.filename for entry in same_time))
+        for arrived_at, same_time in groupby(entries, key=lambda entry: entry.arrived_at)
     ]
 
 
@@ -53,8 +54,10 @@ class Deliveries:
         self._files.make_folder(self.landing.path)
 
         file_id = F.xxhash64("filename")
-        self._ids = dict(raw.select("filename").distinct().withColumn("file_id", file_id).collect())
-        raw.withColumn("file_id", file_id).drop("filename").write.partitionBy("file_id").parquet(self._held)
+        names = raw.select("filename").distinct().withColumn("file_id", file_id)
+        writer = raw.withColumn("file_id", file_id).drop("filename").write.partitionBy("file_id")
+        ids, _ = together(spark, names.collect, lambda: writer.parquet(self._held))
+        self._ids = dict(ids)
 
     def waiting(self) -> list[str]:
         """The names of the files that have not been delivered, sorted."""
@@ -65,9 +68,25 @@ class Deliveries:
         for name in self.waiting() if filenames is None else filenames:
             if name in self._ids:
                 source = f"{self._held}/file_id={self._ids.pop(name)}"
-                self._files.move(source, f"{self.landing.path}/{_safe_path(name)}")
+                self._move(source, f"{self.landing.path}/{_safe_path(name)}")
         return self.landing
 
+    def _move(self, source: str, target: str) -> None:
+        if not self._files.exists(target):
+            self._files.move(source, target)
+            return
+        for part in self._files.children(source):
+            self._files.move(f"{source}/{part}", f"{target}/{part}")
+
+
+def as_files(*tables: DataFrame) -> LandingFolder:
+    """A new landing folder that holds all files of the given tables, each in its own table's layout."""
+    spark = tables[0].sparkSession
+    landing = LandingFolder(spark, new_scratch_folder(spark))
+    for deliveries in side_by_side(spark, lambda raw: Deliveries(raw, landing), tables):
+        deliveries.deliver()
+    return landing
+
 
 def _safe_path(name: str) -> str:
     """Escape whatever would lead out of the landing folder, be lost in a path or hide a file from Spark."""

@@ -1,0 +1,46 @@
+"""Replacing an output without overwriting it.
+
+Overwriting in place loses rows when a job dies halfway, and cannot read what it replaces. So every
+write goes to a new numbered folder, and counts once a small file in it says that it is finished.
+Nothing is deleted, and an output has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+from farehouse.sources.filesystem import FileSystem
+
+FINISHED_FILE = "_finished.json"
+
+
+class Editions:
+    """The numbered folders below `path`. The newest finished one is current."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self.files = FileSystem(spark, path)
+
+    def names(self) -> list[str]:
+        """All editions, finished or not, oldest first."""
+        return sorted((name for name in self.files.children(self.path) if name.isdecimal()), key=int)
+
+    def current(self) -> str | None:
+        """The folder of the current edition, if there is one."""
+        folders = (f"{self.path}/{name}" for name in reversed(self.names()))
+        return next((folder for folder in folders if self.files.exists(f"{folder}/{FINISHED_FILE}")), None)
+
+    def description(self) -> dict | None:
+        """What the write of the current edition returned."""
+        folder = self.current()
+        return json.loads(self.files.read_text(f"{folder}/{FINISHED_FILE}")) if folder else None
+
+    def publish(self, write: Callable[[str], dict | None]) -> str:
+        """Have `write` fill a new folder, make that the current edition, and return it."""
+        folder = f"{self.path}/{max(map(int, self.names()), default=0) + 1:06d}"
+        description = write(folder)
+        self.files.create_text(f"{folder}/{FINISHED_FILE}", json.dumps(description))
+        return folder

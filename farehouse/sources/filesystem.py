@@ -23,9 +23,10 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
 
-    def url_path(self, path: str) -> str:
-        """The absolute path as it appears in the URLs that Spark reports for its input files."""
-        return self._files.makeQualified(self._path(path)).toUri().getRawPath().rstrip("/")
+    def url(self, path: str) -> str:
+        """The path as Spark spells it in `_metadata.file_path`: absolute, with a scheme, and escaped."""
+        qualified = self._files.makeQualified(self._path(path))
+        return self._path(qualified.toString()).toUri().toString().rstrip("/")
 
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))

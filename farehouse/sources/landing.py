@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Callable
 from fnmatch import fnmatchcase
 from functools import reduce
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ from farehouse.sources.schemas import TRIP_FILE, layout
 
 NameFilter = Callable[[str], bool]
 
+PART_PREFIX = "part-"
+
 # A file stream ignores files modified this long before the newest one; Spark's default is a week.
 OLDEST_STREAMED_FILE = "36500d"
 
@@ -47,13 +49,13 @@ class LandingFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        root = re.escape(FileSystem(spark, path).url_path(path))
-        self._name_in_url = f"^[^/]*(?://[^/]*)?{root}/(.*(?=/part-[^/]*$)|.*)"
+        self._url = FileSystem(spark, path).url(path) + "/"
 
     def find(self, wanted: NameFilter) -> list[str]:
         """The paths of the files with a wanted name, escaped so that Spark sees no wildcards in them."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
-        found = {unquote(re.match(self._name_in_url, url).group(1)) for url in listing.inputFiles()}
+        below = (urlsplit(url).path.removeprefix(urlsplit(self._url).path) for url in listing.inputFiles())
+        found = {unquote(re.sub(f"/{PART_PREFIX}[^/]*$", "", name)) for name in below}
         literal = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in found if wanted(unquote(name)))
         return sorted(f"{self.path}/{name}" for name in literal)
 
@@ -95,10 +97,13 @@ class LandingFolder:
         return self.spark.read.schema(schema).parquet(*paths).withColumn("filename", self._file_name())
 
     def _file_name(self) -> Column:
-        url = F.col("_metadata.file_path")
-        name = F.regexp_extract(url, self._name_in_url, 1)
+        # This runs for every row, so it cuts at byte offsets; a regular expression would triple a scan.
+        url, base_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+        before = F.lit(len(self._url.encode()))
+        after = F.when(base_name.startswith(PART_PREFIX), F.octet_length(base_name) + 1).otherwise(0)
+        name = url.cast("binary").substr(before + 1, F.octet_length(url) - before - after).cast("string")
         # The URL escapes the path once more.
-        return F.when(url.contains("%"), _unescaped(_unescaped(name))).otherwise(name)
+        return F.when(name.contains("%"), _unescaped(_unescaped(name))).otherwise(name)
 
 
 def _unescaped(text: Column) -> Column:

@@ -40,6 +40,8 @@ TRIP_FILE = layout(
     congestion_surcharge=DoubleType(),
     airport_fee=DoubleType(),
 )
+# Every column that a trip file has ever had.
+ANY_TRIP_FILE = layout(*TRIP_FILE, booking_fee=DoubleType())
 REVISION_FILE = layout(*TRIP_FILE, issued_at=TimestampNTZType())
 
 TRIP_RECORDS = layout(*TRIP_FILE, filename=StringType())

@@ -1,151 +1,140 @@
 """Parquet tables whose changes appear whole or not at all.
 
-Overwriting Parquet in place loses rows when a job dies halfway, and cannot read what it replaces. So
-every change is an ordinary Spark write to a new numbered folder, followed by a small file that lists
-the folders now in use:
+Every change is an ordinary Spark write to a new edition, which then names the folders in use:
 
     stg_trips/000001/part_month=2024-01/part-....parquet
     stg_trips/000002/part_month=2024-02/part-....parquet
-    stg_trips/000002/_contents.json
+    stg_trips/000002/_finished.json
 
-Readers follow the newest such file and never see an unfinished write. A table has one writer at a
-time. Nothing is deleted; `unused_folders` names what a retention job may remove.
+So adding or replacing a month never copies the others, and readers never see an unfinished write.
 """
 
 from __future__ import annotations
 
-import json
+import posixpath
+import uuid
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farehouse.functions.clock import year_month
 from farehouse.scratch import new_scratch_folder
-from farehouse.sources.filesystem import FileSystem
+from farehouse.sources.editions import Editions
 from farehouse.sources.literals import literal_rows
 
-CONTENTS_FILE = "_contents.json"
 MONTH_PARTITION = "part_month"
 
 
-@dataclass(frozen=True)
-class _Contents:
-    schema: dict
-    folders: list[str]
-    note: str | None
-
-
 class StoredTable:
     """A table at `path`, split into one folder per month of the column `by_month_of`, if given.
 
     Months are written `YYYY-MM`. A DataFrame that was read keeps its rows when the table changes.
+    Every write returns its own rows as read back, and can store `notes` together with them.
     """
 
     def __init__(self, spark: SparkSession, path: str, by_month_of: str | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self._by_month_of = by_month_of
-        self._files = FileSystem(spark, path)
+        self._editions = Editions(spark, path)
 
     def exists(self) -> bool:
-        return self._contents() is not None
+        return self._editions.current() is not None
 
     def schema(self) -> StructType | None:
         """The stored columns, or None before the first write."""
-        contents = self._contents()
-        return StructType.fromJson(contents.schema) if contents else None
+        schema = self._contents()["schema"]
+        return StructType.fromJson(schema) if schema else None
 
-    def note(self) -> str | None:
-        """What the last `replace` noted about itself."""
-        contents = self._contents()
-        return contents.note if contents else None
+    def notes(self) -> dict[str, Any]:
+        """The latest value of every note."""
+        return self._contents()["notes"]
 
-    def folders(self) -> list[str]:
-        """The folders that hold the table's rows. Each is plain Parquet that any tool can read."""
-        return [f"{self.path}/{folder}" for folder in self._folders_in_use()]
+    def folders(self) -> dict[str, list[str]]:
+        """The folders in use below `path`, by month. Each is plain Parquet that any tool can read."""
+        return self._contents()["folders"]
+
+    def month_versions(self) -> dict[str, str]:
+        """For each month a text that changes whenever its rows may have, even if the table is made anew."""
+        contents = self._contents()
+        return {month: f"{contents['id']}/{folders[-1]}" for month, folders in contents["folders"].items()}
 
     def months(self) -> list[str]:
         """The months that have rows, ascending."""
-        return sorted({_month(folder) for folder in self._folders_in_use()} - {""})
+        return sorted(filter(None, self.folders()))
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some months without listing the files of the others."""
         contents = self._contents()
-        if contents is None:
+        if contents["schema"] is None:
             raise FileNotFoundError(f"No table is stored at {self.path}")
-        chosen = [folder for folder in contents.folders if months is None or _month(folder) in months]
-        return self._scan(chosen, StructType.fromJson(contents.schema))
+        chosen = (folders for month, folders in contents["folders"].items() if months is None or month in months)
+        return self._scan([folder for folders in chosen for folder in folders], StructType.fromJson(contents["schema"]))
+
+    def read_or_empty(self, schema: StructType, months: Collection[str] | None = None) -> DataFrame:
+        """`read`, but before the first write no rows in the given schema."""
+        return self.read(months) if self.exists() else self._scan([], schema)
 
-    def replace(self, rows: DataFrame, note: str | None = None) -> DataFrame:
-        """Make `rows` the whole table, in their schema. Returns them as read back."""
-        return self._write(rows, [], note)
+    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Make `rows` the whole table, in their schema."""
+        return self._write(rows, {}, notes)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add `rows`, creating the table if need be. Returns them as read back."""
-        return self.replace_months(rows, ())
+    def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Add `rows`, creating the table if need be."""
+        return self.replace_months(rows, (), **notes)
 
-    def replace_months(self, rows: DataFrame, months: Collection[str]) -> DataFrame:
-        """Put `rows` in the place of the given months. Returns them as read back.
+    def replace_months(self, rows: DataFrame, months: Collection[str], **notes: Any) -> DataFrame:
+        """Put `rows` in the place of the given months.
 
-        The rows must have every stored column in its stored type. Further columns join the table,
-        and read as null in the rows that stay.
+        If other rows stay, the new ones must have every stored column in its stored type. Further
+        columns join the table, and read as null in the rows that stay.
         """
         contents = self._contents()
-        if contents is None:
-            return self.replace(rows)
-        offered = {field.name: field.dataType for field in rows.schema}
-        stored = StructType.fromJson(contents.schema)
-        misfits = [field.name for field in stored if offered.get(field.name) != field.dataType]
-        if misfits:
-            raise ValueError(f"Rows for {self.path} lack or retype its columns {', '.join(misfits)}")
-        kept = [folder for folder in contents.folders if _month(folder) not in months]
-        return self._write(rows, kept, contents.note)
-
-    def unused_folders(self) -> list[str]:
-        """Replaced and abandoned writes, which are safe to remove once no job still reads them."""
-        in_use = {folder.partition("/")[0] for folder in self._folders_in_use()}
-        newest = self._newest_finished() or ""
-        return [f"{self.path}/{name}" for name in self._writes() if name < newest and name not in in_use]
-
-    def _write(self, rows: DataFrame, kept: list[str], note: str | None) -> DataFrame:
-        name = f"{int(max(self._writes(), default='0')) + 1:06d}"
-        target = f"{self.path}/{name}"
-        if self._by_month_of:
-            dated = rows.withColumn(MONTH_PARTITION, year_month(self._by_month_of))
-            dated.write.partitionBy(MONTH_PARTITION).parquet(target)
-            written = [f"{name}/{child}" for child in self._files.children(target) if _month(child)]
-        else:
-            rows.write.parquet(target)
-            written = [name]
-        contents = _Contents(rows.schema.jsonValue(), kept + written, note)
-        self._files.create_text(f"{target}/{CONTENTS_FILE}", json.dumps(asdict(contents)))
-        return self._scan(written, rows.schema)
+        kept = {month: folders for month, folders in contents["folders"].items() if month not in months}
+        if kept:
+            offered = {field.name: field.dataType for field in rows.schema}
+            stored = StructType.fromJson(contents["schema"])
+            if misfits := [field.name for field in stored if offered.get(field.name) != field.dataType]:
+                raise ValueError(f"Rows for {self.path} lack or retype its columns {', '.join(misfits)}")
+        return self._write(rows, kept, notes)
+
+    def unused_editions(self) -> list[str]:
+        """Replaced and abandoned writes, which a retention job may remove once nothing reads them."""
+        current = int(posixpath.basename(self._editions.current() or "0"))
+        in_use = {folder.partition("/")[0] for folders in self.folders().values() for folder in folders}
+        return [f"{self.path}/{name}" for name in self._editions.names() if int(name) < current and name not in in_use]
+
+    def _write(self, rows: DataFrame, kept: dict[str, list[str]], notes: dict[str, Any]) -> DataFrame:
+        before = self._contents()
+        written: dict[str, str] = {}
+
+        def write(edition: str) -> dict:
+            written.update(self._write_files(rows, edition))
+            folders = kept | {month: [*kept.get(month, []), folder] for month, folder in written.items()}
+            return before | {"schema": rows.schema.jsonValue(), "folders": folders, "notes": before["notes"] | notes}
+
+        self._editions.publish(write)
+        return self._scan(list(written.values()), rows.schema)
+
+    def _write_files(self, rows: DataFrame, edition: str) -> dict[str, str]:
+        name = posixpath.basename(edition)
+        if self._by_month_of is None:
+            rows.write.parquet(edition)
+            return {"": name}
+        dated = rows.withColumn(MONTH_PARTITION, year_month(self._by_month_of))
+        dated.write.partitionBy(MONTH_PARTITION).parquet(edition)
+        partitions = (child for child in self._editions.files.children(edition) if child.startswith(MONTH_PARTITION))
+        return {partition.partition("=")[2]: f"{name}/{partition}" for partition in partitions}
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _writes(self) -> list[str]:
-        return [name for name in self._files.children(self.path) if name.isdigit()]
-
-    def _newest_finished(self) -> str | None:
-        for name in reversed(self._writes()):
-            if self._files.exists(f"{self.path}/{name}/{CONTENTS_FILE}"):
-                return name
-        return None
-
-    def _contents(self) -> _Contents | None:
-        name = self._newest_finished()
-        if name is None:
-            return None
-        return _Contents(**json.loads(self._files.read_text(f"{self.path}/{name}/{CONTENTS_FILE}")))
-
-    def _folders_in_use(self) -> list[str]:
-        contents = self._contents()
-        return contents.folders if contents else []
+    def _contents(self) -> dict[str, Any]:
+        return self._editions.description() or {"id": uuid.uuid4().hex, "schema": None, "folders": {}, "notes": {}}
 
 
 def scratch_table(spark: SparkSession, by_month_of: str | None = None) -> StoredTable:
@@ -153,10 +142,6 @@ def scratch_table(spark: SparkSession, by_month_of: str | None = None) -> Stored
     return StoredTable(spark, new_scratch_folder(spark), by_month_of)
 
 
-def months_in(rows: DataFrame, time: str) -> list[str]:
-    """The months, ascending, that the rows fall in: those that storing them would touch."""
-    return sorted(month for (month,) in rows.select(year_month(time)).distinct().collect())
-
-
-def _month(folder: str) -> str:
-    return folder.partition(f"{MONTH_PARTITION}=")[2]
+def rows_per_month(rows: DataFrame, time: str) -> dict[str, int]:
+    """How many rows fall in each month, ascending: the months that storing them would touch."""
+    return dict(sorted(rows.groupBy(year_month(time)).count().collect()))

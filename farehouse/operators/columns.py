@@ -39,6 +39,9 @@ class SchemaChange:
             retyped=tuple(name for name in new if name in old and old[name] != new[name]),
         )
 
+    def __bool__(self) -> bool:
+        return bool(self.added or self.removed or self.retyped)
+
 
 def sync_columns(rows: DataFrame, wanted: StructType) -> DataFrame:
     """The rows in the wanted schema, matched by name.

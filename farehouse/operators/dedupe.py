@@ -38,10 +38,19 @@ def first_per_new_key(
     return first_per_key(contenders, key, ["_is_new", *order]).where("_is_new").drop("_is_new")
 
 
-def upsert_by_key(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """`incoming`, which has one row per non-null key, and the stored rows that it does not replace."""
-    untouched = stored.join(broadcast_if_small(incoming.select(key)), key, "left_anti")
-    return incoming.unionByName(untouched)
+def new_keys(keys: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows that `known` lacks, in one shuffle before which copies are combined."""
+    sightings = keys.selectExpr("*", "true AS _is_new").unionByName(known.selectExpr("*", "false AS _is_new"))
+    return sightings.groupBy(*keys.columns).agg(F.expr("every(_is_new) AS _is_new")).where("_is_new").drop("_is_new")
+
+
+def upsert_by_key(stored: DataFrame, incoming: DataFrame, key: str, at_most: int | None = None) -> DataFrame:
+    """`incoming`, which has one row per non-null key, and the stored rows that it does not replace.
+
+    While few rows come in, the stored ones are not shuffled. Pass `at_most` if a bound is known.
+    """
+    untouched = stored.join(broadcast_if_small(incoming.select(key), at_most), key, "left_anti")
+    return untouched.unionByName(incoming, allowMissingColumns=True)
 
 
 def possible_matches(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

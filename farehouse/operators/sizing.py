@@ -23,14 +23,17 @@ def row_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(DEFAULT_LIMITS[setting])))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute one side of a join, and mark it for broadcast if its rows are within the limit.
+def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """One side of a join, marked for broadcast if its rows are within the limit.
 
+    They are computed and counted first, unless the caller knows a small enough bound, `at_most`.
     Beyond the limit the join shuffles, and adaptive execution splits the other side's hot keys.
     """
-    computed = checkpointed(rows)
-    is_small = computed.count() <= row_limit(rows.sparkSession, BROADCAST_ROWS_SETTING)
-    return F.broadcast(computed) if is_small else computed
+    limit = row_limit(rows.sparkSession, BROADCAST_ROWS_SETTING)
+    if at_most is None or at_most > limit:
+        rows = checkpointed(rows)
+        at_most = rows.count()
+    return F.broadcast(rows) if at_most <= limit else rows
 
 
 def collect_if_small(rows: DataFrame) -> pa.Table | None:

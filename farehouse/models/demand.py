@@ -18,8 +18,9 @@ from farehouse.models.trips import pickup_month, trip_minutes
 # The demand tiers, from the quietest third of the zones to the busiest.
 TIERS = ("Low", "Medium", "High")
 
-# A zone's third of its month, from 1. The id settles ties, so that reruns agree.
-DEMAND_THIRD = "ntile(3) OVER (PARTITION BY month ORDER BY trip_count, location_id NULLS LAST)"
+# A month's zones from quiet to busy. The id settles ties, so that reruns agree.
+DEMAND_ORDER = "PARTITION BY month ORDER BY trip_count, location_id NULLS LAST"
+DEMAND_THIRD = f"ntile({len(TIERS)}) OVER ({DEMAND_ORDER})"
 
 CurrentMonth = Literal["busiest", "latest"]
 
@@ -44,15 +45,20 @@ def zone_month_totals(trips: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
+def with_tiers(counts: DataFrame) -> DataFrame:
+    """Add the `demand_tier` to one `trip_count` per zone and month."""
+    return counts.withColumn("demand_tier", tier_label(DEMAND_THIRD))
+
+
 def demand_from_totals(totals: DataFrame) -> DataFrame:
     """Turn one row of totals per zone and month into means and tiers."""
-    return totals.select(
+    return with_tiers(totals).select(
         "location_id",
         "month",
         "trip_count",
         from_cents(F.expr("fare_cents / trip_count")).alias("avg_fare"),
         rounded_ratio("minutes", "trip_count", 1).alias("avg_trip_duration_minutes"),
-        tier_label(DEMAND_THIRD).alias("demand_tier"),
+        "demand_tier",
     )
 
 

@@ -7,9 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.models.demand import monthly_demand
 from farehouse.models.dimensions import stage_zones
 from farehouse.models.history import record_month_history
-from farehouse.models.staging import slim_trips, stage_trips
+from farehouse.models.staging import slim_trips, stage_trips, valid_rows, with_staged_names
 from farehouse.scratch import checkpointed
 from farehouse.sources import tables
+from farehouse.sources.stored import StoredTable, scratch_table
+
+
+def renamed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw rows under the staged names."""
+    return with_staged_names(tables.trip_records(spark, data_dir))
+
+
+def valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid raw rows under the staged names, repeats included."""
+    return valid_rows(tables.trip_records(spark, data_dir))
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +28,13 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_trips(tables.trip_records(spark, data_dir))
 
 
+def stored_staging(spark: SparkSession, data_dir: str) -> StoredTable:
+    """The staged trips as a new table in the shared folder."""
+    table = scratch_table(spark, by_month_of="pickup_datetime")
+    table.replace(staged(spark, data_dir))
+    return table
+
+
 def trips(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
     """The staged trips with their key columns and the named details, which is much cheaper."""
     return slim_trips(tables.trip_records(spark, data_dir), *details)

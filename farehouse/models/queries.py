@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farehouse.models import demand, history, inputs, trips
+from farehouse.models import demand, history, inputs, staging, trips
 from farehouse.sources.stored import scratch_table
 
 
 def stg_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean trips: valid, in their file's month, renamed, and one row per trip key."""
-    return scratch_table(spark, by_month_of="pickup_datetime").replace(inputs.staged(spark, data_dir))
+    return inputs.stored_staging(spark, data_dir).read()
+
+
+def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip key in the raw rows, valid or not, with its stable id and its number of rows."""
+    keys = inputs.renamed(spark, data_dir).groupBy(*staging.TRIP_KEY).agg(F.expr("count(*) AS raw_rows"))
+    return keys.select(staging.trip_id().alias("trip_id"), "*")
 
 
 def int_trips_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,15 +106,25 @@ def with_staged_names(raw: DataFrame) -> DataFrame:
     return null_non_finite(raw).withColumnsRenamed(STAGED_NAMES)
 
 
+def with_raw_names(rows: DataFrame) -> DataFrame:
+    """Renamed rows under the publisher's names again."""
+    return rows.withColumnsRenamed({staged: raw for raw, staged in STAGED_NAMES.items()})
+
+
 def valid_rows(raw: DataFrame, latest_valid_pickup: datetime = LATEST_VALID_PICKUP) -> DataFrame:
     """The rows of a batch or stream that satisfy every rule, renamed but not yet deduplicated."""
     return with_staged_names(raw.where(all_hold(validity_rules(latest_valid_pickup).values())))
 
 
-def trip_id(total: str = "total_amount") -> Column:
-    """The id of a row under the staged names, or of the same ride with another total."""
-    # Adding zero turns -0.0 into 0.0: they are the same key, but would print differently.
-    return surrogate_key(*RIDE[:-1], "fare_amount + 0", f"{total} + 0")
+def key_id(columns: Sequence[str]) -> Column:
+    """An id for the values of some key columns."""
+    # Adding zero turns -0.0 into 0.0: they are the same amount, but would print differently.
+    return surrogate_key(*(f"{name} + 0" if name.endswith("_amount") else name for name in columns))
+
+
+def trip_id() -> Column:
+    """The id of a row under the staged names."""
+    return key_id(TRIP_KEY)
 
 
 def in_staged_columns(rows: DataFrame, *extra: str) -> DataFrame:
@@ -132,11 +142,23 @@ def stage_trips(raw: DataFrame, latest_valid_pickup: datetime = LATEST_VALID_PIC
     return in_staged_columns(one_per_trip(valid_rows(raw, latest_valid_pickup)))
 
 
+def stage_archive(archive: DataFrame) -> DataFrame:
+    """Archived rows as they were staged in their day: in their own types, and with the booking fee.
+
+    That charge has since given way to the congestion surcharge.
+    """
+    staged = stage_trips(archive.withColumnRenamed("booking_fee", "congestion_surcharge"))
+    return staged.withColumnRenamed("congestion_surcharge", "booking_fee")
+
+
+def details_through(*needed: str) -> Sequence[str]:
+    """The details up to the last needed one. Later ones cannot affect which values are chosen for these."""
+    return DETAILS[: max((DETAILS.index(name) + 1 for name in needed), default=0)]
+
+
 def slim_trips(raw: DataFrame, *needed: str) -> DataFrame:
     """The staged trips with only their key columns and as few details as give the `needed` ones.
 
-    A detail cannot affect which value is chosen for an earlier one, so those after the last needed
-    one are neither read nor shuffled. Without any, deduplication is a hash aggregation, not a sort.
+    The others are neither read nor shuffled. Without any, deduplication is a hash aggregation, not a sort.
     """
-    count = max((DETAILS.index(name) + 1 for name in needed), default=0)
-    return one_per_trip(valid_rows(raw), DETAILS[:count])
+    return one_per_trip(valid_rows(raw), details_through(*needed))

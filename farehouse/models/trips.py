@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import tip_percent
 from farehouse.functions.clock import minutes_crossed, month_start
 from farehouse.models.dimensions import with_route_names
 
+HAS_ROUTE = "pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL"
+
 
 def trip_minutes() -> Column:
     """A trip's duration as the warehouse counts it: the minute boundaries from pickup to dropoff."""
@@ -24,9 +27,14 @@ def tip_pct() -> Column:
     return tip_percent("tip_amount", "fare_amount")
 
 
+def trip_measures() -> dict[str, Column]:
+    """The three sizes of a trip, by name."""
+    return {"fare": F.col("fare_amount"), "distance": F.col("trip_distance"), "minutes": trip_minutes()}
+
+
 def with_both_zones(trips: DataFrame) -> DataFrame:
     """The trips that have a route, that is, both zone ids; whether the lookup knows them or not."""
-    return trips.where("pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL")
+    return trips.where(HAS_ROUTE)
 
 
 def enrich_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:

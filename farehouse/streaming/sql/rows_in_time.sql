@@ -1,0 +1,17 @@
+-- The valid rows of the earliest drop that brought their key less than 32 days behind all drops before it.
+WITH arrived AS (
+    SELECT * FROM $valid_rows JOIN trip_files USING (filename)
+),
+drops AS (
+    SELECT
+        arrived_at,
+        max(max(pickup_datetime)) OVER (ORDER BY arrived_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+    FROM arrived
+    GROUP BY arrived_at
+),
+in_time AS (
+    SELECT * FROM arrived JOIN drops USING (arrived_at)
+    WHERE latest IS NULL OR pickup_datetime > latest - INTERVAL 32 DAY
+    QUALIFY rank() OVER (PARTITION BY trip_id ORDER BY arrived_at) = 1
+)
+SELECT unnest(staged), arrived_at FROM in_time

@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOUR = 3600
+DAY = 24 * HOUR
 EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 MONTH_SUFFIXES = tuple(f"-{month:02d}" for month in range(1, 13))
@@ -23,9 +24,14 @@ def wall_clock(moment: datetime | date | str | None) -> Column:
     return F.lit(None if moment is None else str(moment)).cast("timestamp_ntz")
 
 
+def day_of(time: str) -> Column:
+    """The date."""
+    return F.expr(_day(time))
+
+
 def month_of(time: str) -> Column:
     """The first day of the month, as a date."""
-    return F.expr(f"trunc(date({time}), 'month')")
+    return F.expr(f"trunc({_day(time)}, 'month')")
 
 
 def month_start(time: str) -> Column:
@@ -35,12 +41,13 @@ def month_start(time: str) -> Column:
 
 def next_month_start(time: str) -> Column:
     """The first instant of the following month."""
-    return month_start(f"add_months(date({time}), 1)")
+    return F.add_months(month_of(time), 1).cast("timestamp_ntz")
 
 
 def year_month(time: str) -> Column:
     """The month as `YYYY-MM`."""
-    return F.expr(f"concat(lpad(year({time}), 4, '0'), element_at(array{MONTH_SUFFIXES}, month({time})))")
+    day = _day(time)
+    return F.expr(f"concat(lpad(year({day}), 4, '0'), element_at(array{MONTH_SUFFIXES}, month({day})))")
 
 
 def within_months(time: str, months: Iterable[str]) -> Column:
@@ -92,3 +99,9 @@ def day_name(day: str) -> Column:
 def is_weekend(day: str) -> Column:
     """True on Saturday and Sunday; false otherwise, also for null."""
     return F.expr(f"coalesce(weekday({day}) >= 5, false)")
+
+
+def _day(time: str) -> str:
+    # A cast builds calendar objects for every row. From 1970 on, a division gives the same date.
+    seconds = f"unix_timestamp(cast({time} AS timestamp_ntz))"
+    return f"if({seconds} > 0, date_from_unix_date(int({seconds} div {DAY})), date({time}))"

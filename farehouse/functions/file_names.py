@@ -7,9 +7,12 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farehouse.functions.clock import year_month
+
 # How the publisher names trip files, and where the name holds the month.
 TRIP_FILE_GLOB = "yellow_tripdata_*.parquet"
 FILE_MONTH_PATTERN = r"yellow_tripdata_([0-9]{4}-[0-9]{2})\.parquet"
+TRIP_FILE_PREFIX, TRIP_FILE_SUFFIX = TRIP_FILE_GLOB.split("*")
 
 
 def file_month_text(name: str) -> Column:
@@ -22,6 +25,14 @@ def file_month(name: str) -> Column:
     return F.nullif(file_month_text(name), F.lit(""))
 
 
+def is_in_file_month(time: str, name: str) -> Column:
+    """Whether a time lies in the first month of a path."""
+    month = year_month(time)
+    # Nearly all rows pass this plain comparison, and so never reach the far slower pattern.
+    first_stem = F.expr(f"substring_index(concat({name}, '/'), '{TRIP_FILE_SUFFIX}', 1)")
+    return first_stem.endswith(F.concat(F.lit(TRIP_FILE_PREFIX), month)) | (file_month_text(name) == month)
+
+
 def month_in_name(name: str) -> str | None:
     """`file_month` for one name of a folder listing."""
     found = re.search(FILE_MONTH_PATTERN, name)

@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.clock import day_of
 from farehouse.models.demand import DEMAND_ORDER, TIERS
 from farehouse.scratch import checkpointed
 
@@ -29,7 +30,7 @@ def forecast_daily_pickups(trips: DataFrame, month: date) -> DataFrame:
     The forecast is the zone's recent level times its rhythm over the week, both from earlier days only.
     """
     daily = checkpointed(
-        trips.groupBy(F.expr("pickup_location_id AS location_id"), F.expr("date(pickup_datetime) AS date_day")).count()
+        trips.groupBy(F.expr("pickup_location_id AS location_id"), day_of("pickup_datetime").alias("date_day")).count()
     )
     past = daily.where(F.col("date_day") < month)
     city = past.groupBy(F.weekday("date_day").alias("weekday")).agg(F.sum("count"), F.min("date_day")).collect()

@@ -10,8 +10,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.clock import year_month
-from farehouse.functions.file_names import file_month_text
+from farehouse.functions.file_names import is_in_file_month
 from farehouse.functions.keys import surrogate_key
 from farehouse.operators.columns import null_non_finite
 from farehouse.operators.dedupe import first_per_key
@@ -92,7 +91,7 @@ def validity_rules(latest_valid_pickup: datetime = LATEST_VALID_PICKUP) -> dict[
             f"{pickup} >= timestamp_ntz'{EARLIEST_VALID_PICKUP}' "
             f"AND {pickup} <= timestamp_ntz'{latest_valid_pickup}'"
         ),
-        "file_month": file_month_text("filename") == year_month(pickup),
+        "file_month": is_in_file_month(pickup, "filename"),
     }
 
 

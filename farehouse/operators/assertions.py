@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.dedupe import possible_repeats
+
 
 def violations(rows: DataFrame, assertions: dict[str, Column]) -> DataFrame:
     """Each row once for every assertion that is false for it, named in `column_name`. Null passes."""
@@ -34,7 +36,7 @@ def repeated_combinations(rows: DataFrame, columns: Sequence[str], *details: Col
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values that occur more than once, with `n_records`."""
-    return repeated_combinations(rows.where(f"{column} IS NOT NULL"), [column])
+    return repeated_combinations(possible_repeats(rows.where(f"{column} IS NOT NULL"), [column]), [column])
 
 
 def unlisted_values(rows: DataFrame, column: str, accepted: Sequence) -> DataFrame:

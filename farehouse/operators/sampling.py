@@ -13,6 +13,7 @@ from farehouse.scratch import checkpointed
 
 # How many times more ids than needed the first cut is expected to leave.
 FIRST_MARGIN = 4.0
+ABOVE_ALL_IDS = "g"
 
 
 def least_ids_per_group(
@@ -27,12 +28,12 @@ def least_ids_per_group(
     sizes = broadcast_if_small(rows.groupBy(group).agg(F.approx_count_distinct(fingerprint(*key)).alias("_keys")))
     while True:
         share = f"{margin * count}D / greatest(_keys, 1)"
-        cuts = sizes.selectExpr(group, f"{share} AS _share")
-        is_below_cut = f"conv(left({hex_id}, 13), 16, 10) < _share * power(16, 13)"
-        candidates = checkpointed(rows.join(cuts, group).where(is_below_cut).drop("_share"))
+        in_hex = f"lower(lpad(hex(bigint({share} * power(16, 15))), 15, '0'))"
+        cuts = sizes.selectExpr(group, f"if({share} < 1, {in_hex}, '{ABOVE_ALL_IDS}') AS _cut")
+        candidates = checkpointed(rows.join(cuts, group).where(f"{hex_id} < _cut").drop("_cut"))
         ids = candidates.select(group, hex_id).distinct()
         filled = ids.groupBy(group).count().where(f"count >= {count}")
-        if cuts.where("_share < 1").join(filled, group, "left_anti").isEmpty():
+        if cuts.where(f"_cut < '{ABOVE_ALL_IDS}'").join(filled, group, "left_anti").isEmpty():
             break
         margin *= 16
     position = F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY {hex_id})")

@@ -74,9 +74,8 @@ class LoggedLoad:
                 self._log.append(literal_rows(self._log.spark, [last], RUN_COLUMNS))
 
     def _account_for(self, drop: Drop, before: Run) -> Run:
-        first_month = f"{before.latest_pickup:%Y-%m}" if before.latest_pickup else ""
         added = (
-            self._table.read([month for month in self._table.months() if month >= first_month])
+            self._table.read(self._table.months(since=before.latest_pickup))
             .where(F.col("loaded_at") == wall_clock(drop.arrived_at))
             .selectExpr("count(*)", "max(pickup_datetime)")
         )

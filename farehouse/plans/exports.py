@@ -64,10 +64,8 @@ def export_named_trips(trips: DataFrame, zones: DataFrame, folder: str) -> DataF
 
 def export_sample(raw: DataFrame, folder: str, trips_per_month: int = SAMPLE_TRIPS_PER_MONTH) -> DataFrame:
     """Publish a repeatable test set: all raw rows of each file month's least trip ids, defects and copies too."""
-    keyed = (
-        staging.with_staged_names(raw)
-        .select(file_month_text("filename").alias("file_month"), staging.trip_id().alias("trip_id"), "*")
-        .where("file_month != ''")
+    keyed = staging.with_staged_names(raw).select(
+        file_month_text("filename").alias("file_month"), staging.trip_id().alias("trip_id"), "*"
     )
     sample = least_ids_per_group(keyed, "file_month", "trip_id", staging.TRIP_KEY, trips_per_month)
-    return publish_parquet(staging.with_raw_names(sample), folder, "file_month")
+    return publish_parquet(staging.with_raw_names(sample.where("file_month != ''")), folder, "file_month")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import from_cents, sum_amount, sum_cents
-from farehouse.functions.clock import HOUR, month_start, seconds_elapsed
+from farehouse.functions.clock import DAY, day_of, month_start, seconds_elapsed
 from farehouse.models import staging
 from farehouse.models.arrivals import stored_maxima, with_load_time
 from farehouse.models.staging import LATEST_VALID_PICKUP, SHUFFLE_KEY, TRIP_KEY
@@ -36,7 +36,7 @@ def _completeness(sightings: DataFrame) -> DataFrame:
         sightings.groupBy(*TRIP_KEY)
         .agg(F.expr("any(expected) AS expected"), F.expr("any(loaded) AS loaded"))
         .where("expected")
-        .groupBy(F.expr("date(pickup_datetime) AS day"))
+        .groupBy(day_of("pickup_datetime").alias("day"))
         .agg(
             F.expr("count(*) AS trips"),
             F.expr("count_if(loaded) AS found"),
@@ -57,7 +57,7 @@ def _completeness(sightings: DataFrame) -> DataFrame:
 def recovery_by_lookback(valid: DataFrame, listing: DataFrame) -> DataFrame:
     """The trips that loading drop by drop misses, by how many days behind its maximum it would have to look."""
     files = broadcast_if_small(stored_maxima(valid, listing, {"load": "true"}))
-    days_behind = F.floor(seconds_elapsed("pickup_datetime", "before_load") / (24 * HOUR))
+    days_behind = F.floor(seconds_elapsed("pickup_datetime", "before_load") / DAY)
     lookback = F.when(F.expr("pickup_datetime <= before_load"), days_behind + 1).otherwise(0)
     # One row per number of days, so these windows need no partitions.
     recovered = "sum(trips) OVER (ORDER BY lookback_days) / sum(trips) OVER ()"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import whole_cents
-from farehouse.functions.clock import next_month_start
+from farehouse.functions.clock import day_of, next_month_start
 from farehouse.models import staging
 from farehouse.models.staging import ROUTE, TRIP_KEY
 from farehouse.models.trips import pickup_month, trip_measures, with_both_zones
@@ -29,7 +29,7 @@ FENCE_SPREADS = 3
 
 def vendor_volume(trips: DataFrame) -> DataFrame:
     """Each vendor's trips on every day, judged against the median of the same weekday in the four weeks before."""
-    daily = trips.groupBy("vendor_id", F.expr("date(pickup_datetime) AS date_day")).agg(F.expr("count(*) AS trips"))
+    daily = trips.groupBy("vendor_id", day_of("pickup_datetime").alias("date_day")).agg(F.expr("count(*) AS trips"))
     timeline = Window.partitionBy("vendor_id").orderBy("date_day")
     earlier = [F.lag("trips", 7 * weeks).over(timeline) for weeks in (1, 2, 3, 4)]
     status = f"""CASE

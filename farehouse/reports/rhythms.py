@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import from_cents, sum_cents
-from farehouse.functions.clock import DAY_NAMES, HOUR, slot_number, slot_start
+from farehouse.functions.clock import DAY_NAMES, HOUR, day_of, slot_number, slot_start
 from farehouse.models.dimensions import with_zone_names
 from farehouse.models.trips import trip_minutes
 from farehouse.operators.calendars import fill_calendar
@@ -14,7 +14,7 @@ from farehouse.operators.calendars import fill_calendar
 
 def daily_borough_demand(trips: DataFrame, zones: DataFrame, dates: DataFrame) -> DataFrame:
     """Trips and revenue per borough on every calendar day of the loaded span, with a trailing weekly mean."""
-    daily = trips.groupBy(F.expr("pickup_location_id AS location_id"), F.expr("date(pickup_datetime) AS date_day")).agg(
+    daily = trips.groupBy(F.expr("pickup_location_id AS location_id"), day_of("pickup_datetime").alias("date_day")).agg(
         F.expr("count(*) AS trips"), sum_cents("total_amount").alias("cents")
     )
     by_borough = with_zone_names(daily, zones).select("borough", "date_day", "trips", "cents")

@@ -17,6 +17,9 @@ from farehouse.session import side_by_side, together
 from farehouse.sources.filesystem import FileSystem
 from farehouse.sources.landing import LandingFolder
 
+# Spark splits a file only between row groups. Small ones let a drop of a single file use many cores.
+ROWS_PER_GROUP = 100_000
+
 
 @dataclass(frozen=True)
 class Drop:
@@ -56,6 +59,7 @@ class Deliveries:
         file_id = F.xxhash64("filename")
         names = raw.select("filename").distinct().withColumn("file_id", file_id)
         writer = raw.withColumn("file_id", file_id).drop("filename").write.partitionBy("file_id")
+        writer = writer.option("parquet.block.row.count.limit", ROWS_PER_GROUP)
         ids, _ = together(spark, names.collect, lambda: writer.parquet(self._held))
         self._ids = dict(ids)
 

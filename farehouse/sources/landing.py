@@ -12,14 +12,14 @@ import re
 from collections import defaultdict
 from collections.abc import Callable
 from fnmatch import fnmatchcase
-from functools import reduce
+from functools import cached_property, reduce
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from farehouse.functions.file_names import TRIP_FILE_GLOB, month_in_name
+from farehouse.functions.file_names import TRIP_FILE_GLOB, TRIP_FILE_PREFIX, month_in_name
 from farehouse.session import side_by_side
 from farehouse.sources.filesystem import FileSystem
 from farehouse.sources.literals import literal_rows
@@ -88,23 +88,21 @@ class LandingFolder:
         if max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
         # A condition on the path alone is applied to the listing, so other files are never opened.
-        is_trip_file = F.col("_metadata.file_path").contains(TRIP_FILE_GLOB.partition("*")[0])
-        return reader.parquet(self.path).where(is_trip_file).withColumn("filename", self._file_name())
+        is_trip_file = F.col("_metadata.file_path").contains(TRIP_FILE_PREFIX)
+        return reader.parquet(self.path).where(is_trip_file).withColumn("filename", self._file_name)
 
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
             return literal_rows(self.spark, [], layout(*schema, filename=StringType()))
-        return self.spark.read.schema(schema).parquet(*paths).withColumn("filename", self._file_name())
+        return self.spark.read.schema(schema).parquet(*paths).withColumn("filename", self._file_name)
 
+    @cached_property
     def _file_name(self) -> Column:
         # This runs for every row, so it cuts at byte offsets; a regular expression would triple a scan.
         url, base_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
         before = F.lit(len(self._url.encode()))
         after = F.when(base_name.startswith(PART_PREFIX), F.octet_length(base_name) + 1).otherwise(0)
         name = url.cast("binary").substr(before + 1, F.octet_length(url) - before - after).cast("string")
-        # The URL escapes the path once more.
-        return F.when(name.contains("%"), _unescaped(_unescaped(name))).otherwise(name)
-
-
-def _unescaped(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+        # The URL escapes the name's own percent signs once more.
+        escaped = F.replace(F.replace(name, F.lit("%25"), F.lit("%")), F.lit("+"), F.lit("%2B"))
+        return F.coalesce(F.when(url.contains("%"), F.try_url_decode(escaped)), name)

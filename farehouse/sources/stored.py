@@ -61,9 +61,10 @@ class StoredTable:
         contents = self._contents()
         return {month: f"{contents['id']}/{folders[-1]}" for month, folders in contents["folders"].items()}
 
-    def months(self) -> list[str]:
-        """The months that have rows, ascending."""
-        return sorted(filter(None, self.folders()))
+    def months(self, since: datetime | None = None) -> list[str]:
+        """The months that have rows, ascending; with `since`, from the month of that time on."""
+        first = f"{since:%Y-%m}" if since else "0"
+        return sorted(month for month in self.folders() if month >= first)
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some months without listing the files of the others."""

@@ -15,6 +15,7 @@ from farehouse.sources import tables
 from farehouse.sources.deliveries import Deliveries, drops_of
 from farehouse.streaming.ingest import BoundedDedupe, FileIngest, RevisionMerge
 from farehouse.streaming.live_tables import BusySpells, HourlyDemand, ReversalMatcher, TierTracker
+from farehouse.streaming.settled_days import SettledDays
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,16 @@ def stream_tier_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drop_by_drop(spark, data_dir, TierTracker)
 
 
+def stream_settled_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each vendor's daily delivery totals once, when no late file can change them any more."""
+    deliveries = _trip_files(spark, data_dir)
+    job = SettledDays(deliveries.landing, new_scratch_folder(spark))
+    for drop in drops_of(tables.trip_files(spark, data_dir)):
+        deliveries.deliver(drop.filenames)
+        job.catch_up()
+    return job.result()
+
+
 def stream_upsert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge republished trips, arriving out of order, into the stored staging table; return the revised trips."""
     deliveries, table = together(

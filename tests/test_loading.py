@@ -7,7 +7,7 @@ import pytest
 from farehouse.models.demand import current_demand, monthly_demand
 from farehouse.models.staging import STAGED_COLUMNS, stage_archive, stage_trips, valid_rows
 from farehouse.plans.drops import LoggedLoad
-from farehouse.plans.loading import backfill_trips, latest_pickup, load_new_trips
+from farehouse.plans.loading import backfill_trips, latest_pickup, load_new_trips, picked_up_after
 from farehouse.plans.revisions import merge_revisions, refresh_demand, valid_revisions
 from farehouse.plans.snapshots import MonthlyReplay, take_snapshot
 from farehouse.plans.warehouse import raw_trips
@@ -184,3 +184,11 @@ def test_a_snapshot_cannot_go_back_in_time(spark):
     take_snapshot(current, history, at("2024-03-01"))
     with pytest.raises(ValueError, match="already reaches"):
         take_snapshot(current, history, at("2024-02-01"))
+
+
+def test_validating_landed_files_stays_small_enough_for_the_jit(spark, tmp_path):
+    """The JVM only interprets a method of over 8000 bytes, which makes the scan five times slower."""
+    write_parquet(tmp_path / file_of("2024-01"), [trip()])
+    rows = valid_rows(picked_up_after(raw_trips(spark, str(tmp_path)), at("2024-01-01")))
+    stage = rows._jdf.queryExecution().debug().codegenToSeq().head()
+    assert stage._3().maxMethodCodeSize() < 8000

@@ -8,13 +8,11 @@ from farehouse.plans.loading import load_new_trips
 from farehouse.sources.landing import LandingFolder
 from farehouse.sources.schemas import REVISION_FILE, TRIP_FILE
 from farehouse.sources.stored import scratch_table
-from farehouse.specs import spec
 from farehouse.streaming.ingest import BoundedDedupe, FileIngest, RevisionMerge
 from farehouse.streaming.live_tables import BusySpells, HourlyDemand, ReversalMatcher, TierTracker
-from farehouse.streaming.queries import stream_dedupe_watermark
-from tests.awkward import write_awkward_tables
+from farehouse.streaming.settled_days import SettledDays
 from tests.builders import at, file_of, month_of_trips, raw, trip, write_parquet, zones
-from tests.comparing import in_order, sql_rows, values
+from tests.comparing import in_order, values
 from tests.failures import stopped_at_write
 
 
@@ -69,11 +67,14 @@ def test_lateness_is_judged_to_the_microsecond_by_earlier_valid_pickups(land, re
     ]
 
 
-def test_old_keys_are_forgotten(land, restarted):
-    for month in ("2024-01", "2024-04", "2024-07"):
-        land(*month_of_trips(month, {1: 10}))
-        [progress] = restarted(BoundedDedupe).catch_up(at(f"{month}-28"))
-    assert progress.stateOperators[0].numRowsTotal == 20
+def test_keys_behind_the_watermark_are_never_read_again(land, restarted, tmp_path):
+    land(trip("2024-01-10"), trip("2024-04-10"))
+    restarted(BoundedDedupe).catch_up(at("2024-05-01"))
+    [january] = tmp_path.glob("job/trips/*/*2024-01/*.parquet")
+    january.write_text("corrupted on purpose")
+    land(trip("2024-04-10"), trip("2024-05-10"))
+    restarted(BoundedDedupe).catch_up(at("2024-06-01"))
+    assert len(list(tmp_path.glob("job/trips/*/*/*.parquet"))) == 3
 
 
 @pytest.mark.parametrize("finished", [False, True])
@@ -86,13 +87,14 @@ def test_deduplication_survives_a_failed_batch(land, restarted, finished):
     assert values(restarted(BoundedDedupe).result(), "day(pickup_datetime)") == [1, 2]
 
 
-@pytest.mark.parametrize("tables", ["supplied", "awkward"])
-def test_deduplication_keeps_one_whole_row_of_every_key_in_time(spark, small_tables, tmp_path, tables):
-    data_dir = small_tables if tables == "supplied" else write_awkward_tables(tmp_path)
-    allowed = set(sql_rows(spec("rows_in_time"), data_dir))
-    stored = in_order(stream_dedupe_watermark(spark, data_dir))
-    assert set(stored) <= allowed
-    assert [row[0] for row in stored] == sorted({row[0] for row in allowed})
+def test_a_day_is_published_once_the_watermark_has_passed_it(land, restarted):
+    drops = [["2024-01-10 23:59"], ["2024-01-10", "2024-02-11 23:59:59"], ["2024-02-12"], ["2024-01-10"]]
+    published = []
+    for pickups in drops:
+        land(*map(trip, pickups))
+        restarted(SettledDays).catch_up()
+        published.append(values(restarted(SettledDays).result(), "valid_rows"))
+    assert published == [[], [], [2], [2]]
 
 
 @pytest.mark.parametrize("stop", [1, 2, 3])

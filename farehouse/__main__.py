@@ -13,9 +13,10 @@ from pyspark.sql import SparkSession
 from farehouse.catalog import QUERIES
 from farehouse.models.staging import LATEST_VALID_PICKUP, valid_rows
 from farehouse.plans.loading import backfill_trips
-from farehouse.plans.warehouse import MODELS, Build, BuildOptions, build_warehouse, open_warehouse, raw_trips
+from farehouse.plans.warehouse import MODELS, TABLES, Build, BuildOptions, build_warehouse, open_warehouse, raw_trips
 from farehouse.quality.load_audits import completeness_of_table
 from farehouse.session import get_session
+from farehouse.sources.stored import StoredTable
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -55,6 +56,14 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def unused(spark: SparkSession, args: argparse.Namespace) -> int:
+    """List the folders that the warehouse's tables no longer use, for a retention job to remove."""
+    for model in TABLES:
+        for folder in StoredTable(spark, f"{args.warehouse}/{model}").unused_editions():
+            print(folder)
+    return 0
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a ready-made query over a folder of source tables."""
     result = QUERIES[args.name](spark, args.data)
@@ -78,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farehouse", description="A trip and zone-demand warehouse on Spark.")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for run in (build, check, reconcile, backfill, query):
+    for run in (build, check, reconcile, backfill, unused, query):
         commands[run] = subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         commands[run].set_defaults(run=run)
 
@@ -98,6 +107,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--gated", action="store_true", help="skip whatever depends on a model that fails a check")
     add("--current-month", choices=("busiest", "latest"), default="busiest", help="the month that the history follows")
 
+    commands[unused].add_argument("--warehouse", required=True, help="folder of the warehouse's tables")
+
     add = commands[query].add_argument
     add("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
     add("--data", required=True, help="folder of source tables")

@@ -7,6 +7,7 @@ from run to run; these do not.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -59,7 +60,7 @@ def fit_additive(
     cells = checkpointed(
         rows.groupBy(*(level.alias(name) for name, level in levels.items()), target.alias("target")).count()
     )
-    effects = {name: [0.0] * LEVELS for name in factors}
+    effects: dict[str, list[float]] = defaultdict(lambda: [0.0] * LEVELS)
     so_far = AdditiveModel({name: F.col(name) for name in factors}, effects)
     step = F.expr(f"{_exact_sum(loss.residual)} / ({_exact_sum(loss.curvature)} + {loss.ridge})")
     for factor in steps:
@@ -68,7 +69,7 @@ def fit_additive(
             return None
         for level, change in changes:
             effects[factor][level] += change
-    return AdditiveModel(levels, effects)
+    return AdditiveModel(levels, dict(effects))
 
 
 def _level(value: str) -> Column:

@@ -19,7 +19,8 @@ from farehouse.models.dimensions import with_zone_names
 from farehouse.models.staging import ROUTE, SHUFFLE_KEY
 from farehouse.models.trips import trip_minutes
 from farehouse.operators import quantiles
-from farehouse.operators.sizing import broadcast_if_small
+from farehouse.operators.sizing import join_summary
+from farehouse.scratch import checkpointed
 
 
 class Aspect(NamedTuple):
@@ -53,15 +54,20 @@ def score_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
         {f"{name}_value": F.expr(f"rint(100 * ln({aspect.quantity}))") for name, aspect in ASPECTS.items()}
         | {f"{name}_peers": fingerprint(f"'{name}'", *aspect.circumstances) for name, aspect in ASPECTS.items()}
     )
-    norms = broadcast_if_small(_norms(rows))
-    overall = {norm.aspect: norm for norm in norms.where("peers IS NULL").collect()}
+    norms = checkpointed(_norms(rows))
+    overall = norms.groupBy("aspect").agg(
+        F.expr("count(*)"),
+        F.expr("max(usual) FILTER (WHERE peers IS NULL)"),
+        F.expr("max(deviation) FILTER (WHERE peers IS NULL)"),
+    )
+    by_aspect = {aspect: figures for aspect, *figures in overall.collect()}
     for number, name in enumerate(ASPECTS):
-        usual, deviation = (
-            F.coalesce(column, F.lit(overall[number][column] if number in overall else None))
-            for column in ("usual", "deviation")
-        )
-        z_score = (F.col(f"{name}_value") - usual) / deviation
-        rows = rows.join(norms, F.expr(f"{name}_peers = peers"), "left").select(*rows.columns, z_score.alias(f"{name}_z"))
+        groups, usual, deviation = by_aspect.get(number, (0, None, None))
+        peers = f"{name}_peers"
+        of_peers = norms.where(f"aspect = {number} AND peers IS NOT NULL").withColumnRenamed("peers", peers)
+        z_score = (F.col(f"{name}_value") - F.nvl("usual", F.lit(usual))) / F.nvl("deviation", F.lit(deviation))
+        compared = join_summary(rows, of_peers, [peers], "size", "left", at_most=groups)
+        rows = compared.select(*rows.columns, z_score.alias(f"{name}_z"))
     sizes = {name: f"abs(coalesce({name}_z, 0))" for name in ASPECTS}
     largest = f"greatest({', '.join(sizes.values())})"
     reasons = " ".join(f"WHEN {size} THEN '{name}'" for name, size in sizes.items())
@@ -74,7 +80,7 @@ def score_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def most_implausible(trips: DataFrame, zones: DataFrame, top: int = 1000) -> DataFrame:
-    """The trips with the highest scores, ranked, with the values that an auditor needs to judge them."""
+    """The trips with the highest scores, ranked, with the values that led to them."""
     order = (F.desc("anomaly_score"), *SHUFFLE_KEY)
     leaders = score_trips(trips, zones).orderBy(*order).limit(top)
     return leaders.select(
@@ -109,5 +115,4 @@ def _norms(rows: DataFrame) -> DataFrame:
             F.greatest(spread, F.lit(LEAST_DEVIATION)).alias("deviation"),
         )
         .where(f"peers IS NULL OR size >= {LEAST_PEERS}")
-        .drop("size")
     )

@@ -18,7 +18,7 @@ from farehouse.operators.sizing import broadcast_if_small
 
 
 def stored_maxima(rows: DataFrame, listing: DataFrame, admits: Mapping[str, str]) -> DataFrame:
-    """The listing with the stored maximum `before_<name>` and `after_<name>` each file's drop.
+    """The listing with each file's `drop_number`, and the stored maximum `before_<name>` and `after_<name>` it.
 
     `admits` gives each load by name, as its condition on the renamed `rows`.
     """
@@ -33,6 +33,7 @@ def stored_maxima(rows: DataFrame, listing: DataFrame, admits: Mapping[str, str]
         .selectExpr(
             "filename",
             "arrived_at",
+            "drop_number",
             *(f"max({name}) OVER ({frame} 1 PRECEDING) AS before_{name}" for name in admits),
             *(f"max({name}) OVER ({frame} CURRENT ROW) AS after_{name}" for name in admits),
         )

@@ -1,6 +1,8 @@
 -- The tier history under each schedule of snapshots.
 WITH demand AS (
-    SELECT *, max(month_trips) OVER (ORDER BY month RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS best
+    SELECT
+        *,
+        max(month_trips) OVER (ORDER BY month RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS best
     FROM $demand
 ),
 seen AS (

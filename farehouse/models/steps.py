@@ -14,7 +14,7 @@ from farehouse.functions import clock
 from farehouse.functions.amounts import round_scaled
 from farehouse.functions.file_names import file_month, file_month_text
 from farehouse.models import demand, dimensions, inputs, staging, trips
-from farehouse.models.staging import ROUTE, TRIP_KEY
+from farehouse.models.staging import TRIP_KEY
 from farehouse.operators import calendars
 from farehouse.operators.columns import null_non_finite
 from farehouse.sources import schemas, tables

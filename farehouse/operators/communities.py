@@ -41,7 +41,8 @@ def find_communities(edges: DataFrame, first_guess: DataFrame) -> DataFrame:
     members = guessed.toArrow().sort_by("node")
     labels, modularity = _best_split(np.nan_to_num(matrix.weights), members["community"].to_numpy())
     _, first_member, community = np.unique(labels, return_index=True, return_inverse=True)
-    split = members.drop_columns("community").append_column("community", pa.array(matrix.nodes[first_member][community]))
+    names = pa.array(matrix.nodes[first_member][community])
+    split = members.drop_columns("community").append_column("community", names)
     return edges.sparkSession.createDataFrame(split).withColumn("modularity", F.lit(modularity))
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.keys import fingerprint
-from farehouse.operators.sizing import broadcast_if_small
+from farehouse.operators.sizing import broadcast_if_small, fits_broadcast
+from farehouse.scratch import checkpointed
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -54,12 +55,12 @@ def upsert_by_key(stored: DataFrame, incoming: DataFrame, key: str, at_most: int
 
 
 def possible_matches(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `others`, and perhaps a few more."""
+    """At least the rows whose key occurs in `others`: a shortcut before an exact grouping by that key."""
     return _with_fingerprint_in(rows, key, others.select(fingerprint(*key).alias("_print")).distinct())
 
 
 def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs more than once, and perhaps a few more.
+    """At least the rows whose key occurs more than once.
 
     Repeats are rare. Counting 8-byte fingerprints first leaves only a sliver of the wide rows for
     the exact grouping that follows.
@@ -69,5 +70,9 @@ def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _with_fingerprint_in(rows: DataFrame, key: Sequence[str], prints: DataFrame) -> DataFrame:
+    prints = checkpointed(prints)
+    if not fits_broadcast(prints):
+        # A shuffled join would cost as much as the grouping it is meant to shrink, and could not combine copies.
+        return rows
     marked = rows.withColumn("_print", fingerprint(*key))
-    return marked.join(broadcast_if_small(prints), "_print", "left_semi").drop("_print")
+    return marked.join(F.broadcast(prints), "_print", "left_semi").drop("_print")

@@ -7,6 +7,9 @@ estimate until it has already shuffled the large side of the join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Literal
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +26,46 @@ def row_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(DEFAULT_LIMITS[setting])))
 
 
+def fits_broadcast(rows: DataFrame, at_most: int | None = None) -> bool:
+    """Whether rows are within the limit, by a known bound `at_most` or else by counting them."""
+    limit = row_limit(rows.sparkSession, BROADCAST_ROWS_SETTING)
+    return (rows.count() if at_most is None else at_most) <= limit
+
+
 def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame:
-    """One side of a join, marked for broadcast if its rows are within the limit.
+    """One side of a join, marked for broadcast if its rows are within the limit; otherwise the join shuffles.
 
-    They are computed and counted first, unless the caller knows a small enough bound, `at_most`.
-    Beyond the limit the join shuffles, and adaptive execution splits the other side's hot keys.
+    They are computed and counted first, unless the caller knows a bound, `at_most`. Where the other
+    side may have hot keys, use `join_summary` instead.
     """
-    limit = row_limit(rows.sparkSession, BROADCAST_ROWS_SETTING)
-    if at_most is None or at_most > limit:
+    if at_most is None:
         rows = checkpointed(rows)
-        at_most = rows.count()
-    return F.broadcast(rows) if at_most <= limit else rows
+    return F.broadcast(rows) if fits_broadcast(rows, at_most) else rows
+
+
+def join_summary(
+    rows: DataFrame,
+    summary: DataFrame,
+    key: Sequence[str],
+    size: str,
+    how: Literal["inner", "left"] = "inner",
+    at_most: int | None = None,
+) -> DataFrame:
+    """Join rows to a checkpointed summary with one row per key, whose number of rows is in `size`.
+
+    The summary may leave out light keys, but no heavy ones.
+
+    A summary that is too large to broadcast is split. Fewer than `limit` keys can each hold more than
+    one in `limit` rows, so those are still broadcast, and only rows of the lighter keys are shuffled.
+    Adaptive execution is no substitute: it spots a hot key by its bytes, and copies compress to almost none.
+    """
+    on = list(key)
+    if fits_broadcast(summary, at_most):
+        return rows.join(F.broadcast(summary), on, how)
+    limit = row_limit(rows.sparkSession, BROADCAST_ROWS_SETTING)
+    is_hot = F.col(size) * float(limit) > summary.agg(F.sum(size)).first()[0]
+    hot = F.broadcast(summary.where(is_hot))
+    return rows.join(hot, on).unionByName(rows.join(hot, on, "left_anti").join(summary.where(~is_hot), on, how))
 
 
 def collect_if_small(rows: DataFrame) -> pa.Table | None:

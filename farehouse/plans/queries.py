@@ -21,7 +21,7 @@ from farehouse.plans.drops import RUN_COLUMNS, LoggedLoad, load_drop
 from farehouse.plans.snapshots import MonthlyReplay, take_snapshot
 from farehouse.scratch import new_scratch_folder
 from farehouse.sources import schemas, tables
-from farehouse.sources.deliveries import Deliveries, as_files, drops_of
+from farehouse.sources.deliveries import as_files, drops_of, replayed
 from farehouse.sources.landing import named_like
 from farehouse.sources.literals import literal_rows
 from farehouse.sources.stored import scratch_table
@@ -32,24 +32,25 @@ SNAPSHOT_STAMPS = (datetime(2024, 3, 1), datetime(2024, 7, 1), datetime(2025, 1,
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each drop of files as it lands, adding only valid trips after the latest stored pickup."""
     raw = tables.trip_records(spark, data_dir)
-    deliveries = Deliveries(raw)
     table = scratch_table(spark, by_month_of="pickup_datetime")
-    for drop in drops_of(tables.trip_files(spark, data_dir)):
-        load_drop(deliveries.deliver(drop.filenames), drop, table)
+    with replayed(raw) as files:
+        for drop in files.drop_by_drop(tables.trip_files(spark, data_dir)):
+            load_drop(files.landing, drop, table)
     return table.read_or_empty(staging.stage_trips(raw).withColumn("loaded_at", wall_clock(None)).schema)
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the incremental load between storing and logging its middle run, start anew, and return the log."""
-    landing = as_files(tables.trip_records(spark, data_dir))
     drops = drops_of(tables.trip_files(spark, data_dir))
     if not drops:
         return literal_rows(spark, [], RUN_COLUMNS)
     table, log = scratch_table(spark, by_month_of="pickup_datetime"), scratch_table(spark)
     middle = (len(drops) - 1) // 2
-    LoggedLoad(landing, table, log).run(drops[:middle])
-    load_drop(landing, drops[middle], table)
-    LoggedLoad(landing, table, log).run(drops)
+    with replayed(tables.trip_records(spark, data_dir)) as files:
+        files.deliver()
+        LoggedLoad(files.landing, table, log).run(drops[:middle])
+        load_drop(files.landing, drops[middle], table)
+        LoggedLoad(files.landing, table, log).run(drops)
     return log.read()
 
 

@@ -9,7 +9,10 @@ WITH RECURSIVE admitted AS MATERIALIZED (
     WHERE fare_ok AND distance_ok AND time_order_ok AND pickup_datetime >= TIMESTAMP '2009-01-01'
 ),
 runs AS (
-    SELECT unnest(['none', 'date_bound', 'file_month']) AS guard, 1::BIGINT AS drop_number, NULL::TIMESTAMP AS stored_until
+    SELECT
+        unnest(['none', 'date_bound', 'file_month']) AS guard,
+        1::BIGINT AS drop_number,
+        NULL::TIMESTAMP AS stored_until
     UNION ALL
     SELECT guard, drop_number + 1, greatest(stored_until, max(pickup_datetime))
     FROM runs

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +16,9 @@ from farehouse.functions.amounts import sum_amount
 from farehouse.functions.file_names import file_month_text
 from farehouse.models.trips import pickup_month
 from farehouse.plans.revisions import merge_revisions, valid_revisions
-from farehouse.plans.warehouse import (
-    MODELS,
-    TABLES,
-    VIEWS,
-    ZONE_FILE,
-    BuildOptions,
-    Warehouse,
-    build_warehouse,
-    open_warehouse,
-)
+from farehouse.plans.warehouse import MODELS, TABLES, VIEWS, ZONE_FILE, Build, BuildOptions, Warehouse, build_warehouse
 from farehouse.quality.checks import verdict_rows
-from farehouse.scratch import new_scratch_folder
+from farehouse.scratch import new_scratch_folder, temporary_folder
 from farehouse.session import side_by_side, together
 from farehouse.sources import tables
 from farehouse.sources.csv_files import write_csv
@@ -39,8 +31,9 @@ YEAR_END = BuildOptions(stamp=datetime(2025, 1, 1))
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole warehouse from trip files and the zone CSV, and count what each model holds."""
-    raw_folder, folder = _raw_files(spark, data_dir).deliver().path, new_scratch_folder(spark)
-    warehouse = build_warehouse(spark, raw_folder, folder, YEAR_END).warehouse
+    files = _raw_files(spark, data_dir)
+    files.deliver()
+    warehouse = build_warehouse(spark, files.landing.path, new_scratch_folder(spark), YEAR_END).warehouse
 
     def contents(model: str) -> tuple:
         rows = warehouse.read(model)
@@ -54,19 +47,17 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build on the files through January 2024, then on all, and tell how many rows of each table stayed."""
-    deliveries, folder = _raw_files(spark, data_dir), new_scratch_folder(spark)
-    raw_folder = deliveries.landing.path
-    warehouse = open_warehouse(spark, raw_folder, folder)
-
+    files = _raw_files(spark, data_dir)
+    folders = files.landing.path, new_scratch_folder(spark)
     is_later = from_month("2024-02")
-    deliveries.deliver([name for name in deliveries.waiting() if not is_later(name)])
-    build_warehouse(spark, raw_folder, folder, BuildOptions(stamp=datetime(2024, 2, 1)))
-    first = {model: (warehouse.table(model).read(), warehouse.table(model).months()) for model in TABLES}
-    deliveries.deliver()
-    build_warehouse(spark, raw_folder, folder, YEAR_END)
+    files.deliver([name for name in files.waiting() if not is_later(name)])
+    first = build_warehouse(spark, *folders, BuildOptions(stamp=datetime(2024, 2, 1))).warehouse
+    as_first_built = {model: (first.table(model).read(), first.table(model).months()) for model in TABLES}
+    files.deliver()
+    second = build_warehouse(spark, *folders, YEAR_END).warehouse
 
     def changes(model: str) -> tuple:
-        (before, months), table = first[model], warehouse.table(model)
+        (before, months), table = as_first_built[model], second.table(model)
         kept = before.intersectAll(table.read(months or None))
         return model, before.count(), table.read().count(), kept.count()
 
@@ -77,35 +68,29 @@ def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build on the files through June 2024, then on all, letting a failed check protect what lies downstream."""
     raw = tables.trip_records(spark, data_dir)
-    warehouse = _empty_warehouse(spark, data_dir)
     runs = ((raw.where(file_month_text("filename") <= "2024-06"), datetime(2024, 7, 1)), (raw, YEAR_END.stamp))
-
-    def stored_rows(model: str) -> int | None:
-        return warehouse.read(model).count() if warehouse.table(model).exists() else None
-
     outcomes = []
-    for number, (seen, stamp) in enumerate(runs, start=1):
-        build = warehouse.build(seen, BuildOptions(stamp, gated=True))
-        failed = {model: sum(verdict.failures > 0 for verdict in found) for model, found in build.verdicts.items()}
-        for model, rows in zip(MODELS, side_by_side(spark, stored_rows, MODELS), strict=True):
-            outcomes.append((number, model, build.status(model), failed.get(model), rows))
+    with temporary_folder(spark) as folder:
+        for number, (seen, stamp) in enumerate(runs, start=1):
+            build = Warehouse(folder, tables.zone_lookup(spark, data_dir)).build(seen, BuildOptions(stamp, gated=True))
+            outcomes += [(number, *outcome) for outcome in side_by_side(spark, partial(_outcome, build), MODELS)]
     columns = "build_no int, model string, status string, failed_checks bigint, stored_rows bigint"
     return literal_rows(spark, outcomes, columns)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, then give each of its declared checks a failure count and a verdict."""
-    warehouse = _empty_warehouse(spark, data_dir)
-    warehouse.update(tables.trip_records(spark, data_dir), YEAR_END)
-    return verdict_rows(spark, warehouse.check())
+    with temporary_folder(spark) as folder:
+        warehouse = Warehouse(folder, tables.zone_lookup(spark, data_dir))
+        warehouse.update(tables.trip_records(spark, data_dir), YEAR_END)
+        return verdict_rows(spark, warehouse.check())
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload a revised staging table from scratch with one more month allowed, and compare it per month."""
     raw = tables.trip_records(spark, data_dir)
-    warehouse = _empty_warehouse(spark, data_dir)
-    snapshot_chain = ("stg_trips", "int_zone_monthly_demand", "zone_demand_tier_snapshot")
-    warehouse.update(raw, replace(YEAR_END, models=snapshot_chain))
+    warehouse = Warehouse(new_scratch_folder(spark), tables.zone_lookup(spark, data_dir))
+    warehouse.update(raw, replace(YEAR_END, models=["stg_trips", "zone_demand_tier_snapshot"]))
     merge_revisions(valid_revisions(tables.trip_revisions(spark, data_dir)), warehouse.table("stg_trips"))
     before = warehouse.read("stg_trips")
 
@@ -114,6 +99,13 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _compare_by_month(before, warehouse.read("stg_trips"))
 
 
+def _outcome(build: Build, model: str) -> tuple:
+    """A model with its status, its number of failed checks and its stored rows."""
+    verdicts, table = build.verdicts.get(model), build.warehouse.table(model)
+    failed_checks = None if verdicts is None else sum(verdict.failures > 0 for verdict in verdicts)
+    return model, build.status(model), failed_checks, table.read().count() if table.exists() else None
+
+
 def _compare_by_month(before: DataFrame, after: DataFrame) -> DataFrame:
     """The trips that two states of a staging table hold, lose and gain in each pickup month."""
     trip = (pickup_month().alias("month"), F.expr("unhex(trip_id) AS trip"))
@@ -134,16 +126,13 @@ def _compare_by_month(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _empty_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    return Warehouse(new_scratch_folder(spark), tables.zone_lookup(spark, data_dir))
-
-
 def _raw_files(spark: SparkSession, data_dir: str) -> Deliveries:
     """The trip files, yet to be delivered to a folder that already holds the zone CSV."""
-    landing = LandingFolder(spark, new_scratch_folder(spark))
-    deliveries, _ = together(
+    scratch = new_scratch_folder(spark)
+    landing = LandingFolder(spark, f"{scratch}/raw")
+    files, _ = together(
         spark,
-        lambda: Deliveries(tables.trip_records(spark, data_dir), landing),
+        lambda: Deliveries(tables.trip_records(spark, data_dir), f"{scratch}/held", landing),
         lambda: write_csv(tables.zone_lookup(spark, data_dir), f"{landing.path}/{ZONE_FILE}"),
     )
-    return deliveries
+    return files

@@ -49,6 +49,9 @@ MODELS = tuple(model for layer in LAYERS for model in layer)
 VIEWS = ("stg_zones", "int_trips_enriched", "int_zone_monthly_demand", "int_zone_current_demand")
 TABLES = tuple(model for model in MODELS if model not in VIEWS)
 TRIP_TABLES = ("stg_trips", "fct_trips")
+FROM_DEMAND = frozenset(
+    {"int_zone_monthly_demand", "int_zone_current_demand", "mart_zone_demand_summary", "zone_demand_tier_snapshot"}
+)
 
 
 @dataclass(frozen=True)
@@ -98,6 +101,7 @@ class Warehouse:
         self._zones = stage_zones(zone_lookup)
         self._current_month: CurrentMonth = "busiest"
         self._demand: DataFrame | None = None
+        self._demand_source: dict[str, str] | None = None
 
     def table(self, model: str) -> StoredTable:
         by_month_of = "pickup_datetime" if model in TRIP_TABLES else None
@@ -111,7 +115,7 @@ class Warehouse:
             case "int_trips_enriched":
                 return enrich_trips(self._staged(), self._zones)
             case "int_zone_monthly_demand":
-                return monthly_demand(self._staged()) if self._demand is None else self._demand
+                return self._monthly_demand()
             case "int_zone_current_demand":
                 return current_demand(self.read("int_zone_monthly_demand"), self._current_month)
             case "mart_zone_demand_summary":
@@ -148,25 +152,22 @@ class Warehouse:
     ) -> dict[str, list[Verdict]]:
         """Run the models' declared checks, all of them whatever they find. Changes nothing."""
         checks = warehouse_checks(latest_valid_pickup)
+        self._compute_demand_for(models)
         found = side_by_side(self.spark, lambda model: run_checks(model, checks.get(model, ()), self.read), models)
         for verdict in (verdict for verdicts in found for verdict in verdicts):
-            log.log(logging.WARNING if verdict.failures else logging.INFO, "%s", verdict)
+            log.log(logging.WARNING if verdict.failures else logging.INFO, "%s %s(%s): %d failures, %s", *verdict)
         return dict(zip(models, found, strict=True))
 
     def _update_models(self, models: list[str], raw: DataFrame, options: BuildOptions) -> None:
+        self._current_month = options.current_month
+        self._compute_demand_for(models)
         side_by_side(self.spark, lambda model: self._update_model(model, raw, options), models)
 
     def _update_model(self, model: str, raw: DataFrame, options: BuildOptions) -> None:
         table = self.table(model)
         match model:
             case "stg_trips":
-                self._demand = None
                 load_new_trips(raw, table, options.latest_valid_pickup, full_refresh=options.full_refresh)
-            case "int_zone_monthly_demand":
-                # Small, but read by three models and their checks, which would each scan all trips.
-                self._demand = checkpointed(monthly_demand(self._staged()))
-            case "int_zone_current_demand":
-                self._current_month = options.current_month
             case "fct_trips":
                 self._update_facts(table)
             case "dim_zones":
@@ -177,7 +178,6 @@ class Warehouse:
                 table.replace(demand_summary(self.read("int_zone_monthly_demand"), self.read("dim_zones")))
             case "zone_demand_tier_snapshot":
                 take_snapshot(self.read("int_zone_current_demand"), table, options.stamp)
-        self.register([model])
 
     def _update_facts(self, facts: StoredTable) -> None:
         """Replace the facts of every month whose staged files are not the ones they were made from.
@@ -192,6 +192,18 @@ class Warehouse:
         stale = {*sources, *facts.months()} - fresh
         facts.replace_months(trip_facts(self._staged(stale)), stale, made_from=sources)
 
+    def _compute_demand_for(self, models: Collection[str]) -> None:
+        """Monthly demand is small, but each model and check that reads it as a view would scan all trips."""
+        if FROM_DEMAND.isdisjoint(models):
+            return
+        source = self.table("stg_trips").month_versions()
+        if self._demand_source != source:
+            self._demand, self._demand_source = checkpointed(monthly_demand(self._staged())), source
+
+    def _monthly_demand(self) -> DataFrame:
+        is_computed = self._demand_source == self.table("stg_trips").month_versions()
+        return self._demand if is_computed else monthly_demand(self._staged())
+
     def _staged(self, months: Collection[str] | None = None) -> DataFrame:
         return self.table("stg_trips").read(months).selectExpr(*STAGED_COLUMNS)
 
@@ -216,6 +228,11 @@ def raw_trips(spark: SparkSession, raw_folder: str, mixed_layouts: bool = False)
 def build_warehouse(
     spark: SparkSession, raw_folder: str, warehouse_folder: str, options: BuildOptions, mixed_layouts: bool = False
 ) -> Build:
-    """Build or extend the warehouse from the trip files and the zone list in `raw_folder`."""
+    """Build or extend the warehouse from the trip files and the zone list in `raw_folder`.
+
+    Afterwards the session's SQL can query the built models by name.
+    """
     warehouse = open_warehouse(spark, raw_folder, warehouse_folder)
-    return warehouse.build(raw_trips(spark, raw_folder, mixed_layouts), options)
+    build = warehouse.build(raw_trips(spark, raw_folder, mixed_layouts), options)
+    warehouse.register(build.verdicts)
+    return build

@@ -11,7 +11,7 @@ from farehouse.functions.amounts import from_cents, sum_amount, sum_cents
 from farehouse.functions.clock import DAY, day_of, month_start, seconds_elapsed
 from farehouse.models import staging
 from farehouse.models.arrivals import stored_maxima, with_load_time
-from farehouse.models.staging import LATEST_VALID_PICKUP, SHUFFLE_KEY, TRIP_KEY
+from farehouse.models.staging import LATEST_VALID_PICKUP, TRIP_KEY
 from farehouse.operators.sizing import broadcast_if_small
 
 # Three ever stricter ways to keep bad times out of a load, as conditions on an otherwise valid row.
@@ -88,26 +88,39 @@ def compare_guards(
         )
     )
     files = broadcast_if_small(stored_maxima(rows, listing, GUARDS))
-    added_at = (
-        F.expr(f"min(if({admits} AND (pickup_datetime <= before_{guard}) IS NOT TRUE, arrived_at, NULL)) AS {guard}")
-        for guard, admits in GUARDS.items()
-    )
-    offered_at = F.expr(f"sort_array(collect_set(if({GUARDS['file_month']}, arrived_at, NULL))) AS offered_at")
-    fates = rows.join(files, "filename").groupBy(*SHUFFLE_KEY).agg(offered_at, *added_at)
-    counts = (
-        fates.groupBy("offered_at", *GUARDS)
-        .count()
-        .unpivot(["offered_at", "count"], list(GUARDS), "guard", "added_at")
-        .selectExpr("*", "explode(if(added_at IS NULL, offered_at, array(added_at))) AS arrived_at")
-    )
+    drops = listing.select("arrived_at").distinct().count()
     maxima = ", ".join(f"'{guard}', after_{guard}" for guard in GUARDS)
-    runs = files.selectExpr("arrived_at", f"stack({len(GUARDS)}, {maxima}) AS (guard, maximum)")
+    runs = files.selectExpr("drop_number", "arrived_at", f"stack({len(GUARDS)}, {maxima}) AS (guard, maximum)")
     return (
-        runs.unionByName(counts, allowMissingColumns=True)
-        .groupBy("guard", "arrived_at")
+        runs.unionByName(_fates(rows.join(files, "filename"), drops), allowMissingColumns=True)
+        .groupBy("guard", "drop_number")
         .agg(
-            F.expr("coalesce(sum(count) FILTER (WHERE added_at IS NOT NULL), 0) AS loaded_trips"),
+            F.expr("max(arrived_at) AS arrived_at"),
+            F.expr("coalesce(sum(count) FILTER (WHERE added_by IS NOT NULL), 0) AS loaded_trips"),
             F.expr("max(maximum) AS latest_pickup"),
-            F.expr("coalesce(sum(count) FILTER (WHERE added_at IS NULL), 0) AS lost_trips"),
+            F.expr("coalesce(sum(count) FILTER (WHERE added_by IS NULL), 0) AS lost_trips"),
         )
+        .drop("drop_number")
+    )
+
+
+def _fates(arrived: DataFrame, drops: int) -> DataFrame:
+    """Counts of trip keys per guard, at the drop that they are `added_by` or else at each that offered them validly."""
+    added_by = (
+        F.expr(f"min(if({admits} AND (pickup_datetime <= before_{guard}) IS NOT TRUE, drop_number, NULL)) AS {guard}")
+        for guard, admits in GUARDS.items()
+    )
+    # One bit per drop. Collecting them as a set would turn this hash aggregation into a sort.
+    offers = (
+        f"bit_or(if({GUARDS['file_month']} AND drop_number div 64 = {word}, shiftleft(1L, drop_number % 64), 0))"
+        for word in range(drops // 64 + 1)
+    )
+    offered_by = f"filter(sequence(0, {drops}), number -> getbit(offers[int(number div 64)], number % 64) = 1)"
+    return (
+        arrived.groupBy(*TRIP_KEY)
+        .agg(F.array(*map(F.expr, offers)).alias("offers"), *added_by)
+        .groupBy("offers", *GUARDS)
+        .count()
+        .unpivot(["offers", "count"], list(GUARDS), "guard", "added_by")
+        .selectExpr("*", f"explode(if(added_by IS NULL, {offered_by}, array(added_by))) AS drop_number")
     )

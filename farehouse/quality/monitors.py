@@ -12,7 +12,8 @@ from farehouse.models.staging import ROUTE, TRIP_KEY
 from farehouse.models.trips import pickup_month, trip_measures, with_both_zones
 from farehouse.operators import quantiles
 from farehouse.operators.calendars import fill_calendar
-from farehouse.operators.sizing import broadcast_if_small
+from farehouse.operators.sizing import join_summary
+from farehouse.scratch import checkpointed
 
 # A vendor's day is judged if it usually has this many trips, and flagged beyond this factor either way.
 LEAST_EXPECTED_TRIPS = 5
@@ -81,20 +82,21 @@ def outlying_fares(valid: DataFrame) -> DataFrame:
     """The trips whose fare lies far outside the quartiles of their route."""
     rows = with_both_zones(valid).selectExpr(*TRIP_KEY)
     cents = whole_cents("fare_amount")
-    routes = (
+    routes = checkpointed(
         quantiles.distributions(rows.distinct(), ROUTE, cents)
         .agg(
             quantiles.group_size().alias("route_trips"),
             quantiles.percentile(25).alias("q1"),
             quantiles.percentile(75).alias("q3"),
         )
-        .where(f"route_trips >= {LEAST_ROUTE_TRIPS} AND q3 > q1")
+        .where(f"route_trips >= {LEAST_ROUTE_TRIPS}")
     )
     reach = F.expr(f"{FENCE_SPREADS} * (q3 - q1)")
     side = F.when(cents > F.col("q3") + reach, "high").when(cents < F.col("q1") - reach, "low")
     # Deduplicating last spares a second shuffle of all trips.
-    outliers = rows.join(broadcast_if_small(routes), list(ROUTE)).withColumn("side", side).dropna(subset="side")
-    return outliers.distinct().select(
+    judged = join_summary(rows, routes, ROUTE, "route_trips").withColumn("side", side)
+    outliers = judged.where("q3 > q1 AND side IS NOT NULL").distinct()
+    return outliers.select(
         staging.trip_id().alias("trip_id"),
         *ROUTE,
         "fare_amount",

@@ -17,7 +17,7 @@ from farehouse.functions.keys import fingerprint
 from farehouse.models import staging
 from farehouse.models.staging import ROUTE, TRIP_KEY
 from farehouse.operators.components import connected_components
-from farehouse.operators.sizing import broadcast_if_small
+from farehouse.operators.sizing import fits_broadcast, join_summary
 from farehouse.scratch import checkpointed
 
 TOLERANCE_SECONDS = 60
@@ -40,7 +40,7 @@ def near_duplicate_groups(valid: DataFrame, tolerance_seconds: int = TOLERANCE_S
         F.expr("min_by(trip_id, (pickup_datetime, dropoff_datetime)) AS group_trip_id"),
         F.expr("count(*) AS group_size"),
     )
-    return members.join(broadcast_if_small(groups.where("group_size > 1")), "component").select(
+    return join_summary(members, checkpointed(groups.where("group_size > 1")), ["component"], "group_size").select(
         "trip_id", "pickup_datetime", "group_trip_id", "group_size"
     )
 
@@ -51,14 +51,17 @@ def _crowded_trips(valid: DataFrame, seconds: int) -> DataFrame:
         *TRIP_KEY, fingerprint(*SAME_BILL).alias("bill"), slot_number("pickup_datetime", seconds).alias("slot")
     )
     times_differ = "min(pickup_datetime) < max(pickup_datetime) OR min(dropoff_datetime) < max(dropoff_datetime)"
-    crowded_slots = (
+    crowded_slots = checkpointed(
         rows.withColumn("first_slot", F.expr("stack(2, slot - 1, slot)"))
         .groupBy("bill", "first_slot")
         .agg(F.expr(times_differ).alias("is_crowded"))
         .where("is_crowded")
         .selectExpr("bill", "stack(2, first_slot, first_slot + 1) AS slot")
     )
-    return rows.join(broadcast_if_small(crowded_slots), ["bill", "slot"], "left_semi").select(*TRIP_KEY).distinct()
+    if fits_broadcast(crowded_slots):
+        return rows.join(F.broadcast(crowded_slots), ["bill", "slot"], "left_semi").distinct()
+    # Copies must go before a shuffled join, which would send all of them to one task.
+    return rows.distinct().join(crowded_slots.hint("merge"), ["bill", "slot"], "left_semi")
 
 
 def _in_squares(trips: DataFrame, seconds: int) -> DataFrame:

@@ -6,7 +6,9 @@ WITH binned AS (
     FROM $trips
 ),
 shares AS (
-    SELECT month, measure, wanted, count(*) AS trips, (count(*) FILTER (bin = wanted) + 0.5) / (count(*) + 10.5) AS share
+    SELECT
+        month, measure, wanted, count(*) AS trips,
+        (count(*) FILTER (bin = wanted) + 0.5) / (count(*) + 10.5) AS share
     FROM binned, range(21) AS bins (wanted)
     GROUP BY month, measure, wanted
 )

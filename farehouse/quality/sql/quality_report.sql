@@ -14,7 +14,8 @@ counted (model, test, column_name, failures) AS (
             (['int_zone_monthly_demand'], ['not_null'], ['month']),
             (['int_zone_monthly_demand'], ['accepted_values'], ['demand_tier']),
             (['int_zone_monthly_demand'], ['unique_combination'], ['location_id,month'])
-    ) AS certain (models, tests, names), unnest(models) AS m (model), unnest(tests) AS t (test), unnest(names) AS n (column_name)
+    ) AS certain (models, tests, names),
+    unnest(models) AS m (model), unnest(tests) AS t (test), unnest(names) AS n (column_name)
     UNION ALL
     SELECT 'stg_trips', 'not_null', 'vendor_id', count(*) FROM trips WHERE vendor_id IS NULL
     UNION ALL
@@ -45,6 +46,6 @@ counted (model, test, column_name, failures) AS (
 )
 SELECT
     *,
-    CASE WHEN failures = 0 THEN 'pass' WHEN model = 'stg_trips' AND test = 'accepted_values' THEN 'warn' ELSE 'error' END
-        AS status
+    CASE WHEN failures = 0 THEN 'pass'
+        WHEN model = 'stg_trips' AND test = 'accepted_values' THEN 'warn' ELSE 'error' END AS status
 FROM counted

@@ -1,6 +1,8 @@
 WITH cells AS (
     FROM (
-        SELECT file_month, COLUMNS(* EXCLUDE (file_month, tpep_pickup_datetime, tpep_dropoff_datetime, store_and_fwd_flag))::DOUBLE
+        SELECT
+            file_month,
+            COLUMNS(* EXCLUDE (file_month, tpep_pickup_datetime, tpep_dropoff_datetime, store_and_fwd_flag))::DOUBLE
         FROM (SELECT file_month, unnest(record) FROM $raw_rows)
     )
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (file_month))))

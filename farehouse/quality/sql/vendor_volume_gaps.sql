@@ -8,7 +8,8 @@ daily AS (
 expected AS (
     SELECT *, if(count(*) OVER earlier = 4, median(trips::DOUBLE) OVER earlier, NULL) AS expected_trips
     FROM daily
-    WINDOW earlier AS (PARTITION BY vendor_id, isodow(date_day) ORDER BY date_day ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS
+        (PARTITION BY vendor_id, isodow(date_day) ORDER BY date_day ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)
 )
 SELECT
     *,

@@ -28,12 +28,12 @@ def route_month_totals(trips: DataFrame) -> DataFrame:
 def borough_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Monthly trips between each pair of boroughs, and their share of all that leave the first."""
     return (
-        with_route_names(trips, zones)
-        .groupBy(pickup_month().alias("month"), "pickup_borough", "dropoff_borough")
+        with_route_names(route_month_totals(trips), zones)
+        .groupBy("month", "pickup_borough", "dropoff_borough")
         .agg(
-            F.expr("count(*) AS trips"),
-            from_cents(sum_cents("total_amount")).alias("revenue"),
-            F.avg(trip_minutes()).alias("avg_minutes"),
+            F.expr("sum(trips) AS trips"),
+            from_cents(F.sum("cents")).alias("revenue"),
+            F.expr("sum(minutes) / sum(trips) AS avg_minutes"),
         )
         .withColumn("origin_share", F.expr("trips / sum(trips) OVER (PARTITION BY month, pickup_borough)"))
     )

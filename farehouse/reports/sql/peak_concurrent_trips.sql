@@ -2,7 +2,8 @@ WITH trips AS $trips,
 changes AS (
     SELECT unnest([pickup_datetime, dropoff_datetime]) AS moment, unnest([1, -1]) AS change FROM trips
     UNION ALL
-    SELECT unnest(generate_series(min(pickup_datetime)::DATE, max(dropoff_datetime)::DATE, INTERVAL 1 DAY)), 0 FROM trips
+    SELECT unnest(generate_series(min(pickup_datetime)::DATE, max(dropoff_datetime)::DATE, INTERVAL 1 DAY)), 0
+    FROM trips
 ),
 levels AS (
     SELECT moment, sum(sum(change)) OVER (ORDER BY moment)::BIGINT AS under_way FROM changes GROUP BY moment

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,9 +25,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_scratch_folder(spark: SparkSession) -> str:
     """Make a uniquely named folder inside the shared one, which lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/farehouse-{uuid.uuid4().hex}"
-    FileSystem(spark, folder).make_temporary_folder(folder)
-    return folder
+    shared = shared_folder(spark)
+    return FileSystem(spark, shared).make_scratch_folder(shared)
+
+
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """Make a uniquely named folder inside the shared one, which lasts until the end of a `with` block."""
+    shared = shared_folder(spark)
+    return FileSystem(spark, shared).temporary_folder(shared)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -13,8 +13,10 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these; they only make the jobs faster.
+# No result depends on these; they only make the jobs cheaper.
 TUNING = {
+    # Let Spark free a checkpoint once nothing can read it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key over several tasks even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column makes building a plan several times slower.

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import groupby
@@ -12,7 +13,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.scratch import new_scratch_folder
+from farehouse.scratch import new_scratch_folder, temporary_folder
 from farehouse.session import side_by_side, together
 from farehouse.sources.filesystem import FileSystem
 from farehouse.sources.landing import LandingFolder
@@ -42,38 +43,48 @@ def drops_of(listing: DataFrame) -> list[Drop]:
 
 
 class Deliveries:
-    """The files that the `filename` column of `raw` names, held back until they are delivered.
+    """The files that the `filename` column of `raw` names, kept in the folder `held` until they are delivered.
 
     All files are written by one job without a shuffle, each as a folder of parts, so a large file is
-    no burden to any one task. Without a `landing` folder they go to a new one in the shared folder.
+    no burden to any one task.
     """
 
-    def __init__(self, raw: DataFrame, landing: LandingFolder | None = None) -> None:
-        spark = raw.sparkSession
-        scratch = new_scratch_folder(spark)
-        self.landing = landing or LandingFolder(spark, f"{scratch}/landing")
-        self._held = f"{scratch}/held"
-        self._files = FileSystem(spark, scratch)
-        self._files.make_folder(self.landing.path)
+    def __init__(self, raw: DataFrame, held: str, landing: LandingFolder) -> None:
+        self.landing = landing
+        self._held = held
+        self._files = FileSystem(raw.sparkSession, held)
+        self._files.make_folder(landing.path)
 
         file_id = F.xxhash64("filename")
         names = raw.select("filename").distinct().withColumn("file_id", file_id)
         writer = raw.withColumn("file_id", file_id).drop("filename").write.partitionBy("file_id")
         writer = writer.option("parquet.block.row.count.limit", ROWS_PER_GROUP)
-        ids, _ = together(spark, names.collect, lambda: writer.parquet(self._held))
+        ids, _ = together(raw.sparkSession, names.collect, lambda: writer.parquet(held))
         self._ids = dict(ids)
 
     def waiting(self) -> list[str]:
         """The names of the files that have not been delivered, sorted."""
         return sorted(self._ids)
 
-    def deliver(self, filenames: Iterable[str] | None = None) -> LandingFolder:
+    def deliver(self, filenames: Iterable[str] | None = None) -> None:
         """Move the named files, or all that wait, to the landing folder. A name without rows has no file."""
         for name in self.waiting() if filenames is None else filenames:
             if name in self._ids:
                 source = f"{self._held}/file_id={self._ids.pop(name)}"
                 self._move(source, f"{self.landing.path}/{_safe_path(name)}")
-        return self.landing
+
+    def drop_by_drop(self, listing: DataFrame) -> Iterator[Drop]:
+        """Deliver the files as the listing says they arrived, pausing after each drop."""
+        for drop in drops_of(listing):
+            self.deliver(drop.filenames)
+            yield drop
+
+    def out_of_order(self) -> Iterator[list[str]]:
+        """Deliver every other file and then the rest, pausing after each of the two groups."""
+        names = self.waiting()
+        for group in (names[1::2], names[::2]):
+            self.deliver(group)
+            yield group
 
     def _move(self, source: str, target: str) -> None:
         if not self._files.exists(target):
@@ -83,11 +94,22 @@ class Deliveries:
             self._files.move(f"{source}/{part}", f"{target}/{part}")
 
 
+@contextmanager
+def replayed(raw: DataFrame) -> Iterator[Deliveries]:
+    """The files of `raw` and an empty landing folder, both of which last until the end of the block."""
+    with temporary_folder(raw.sparkSession) as folder:
+        yield Deliveries(raw, f"{folder}/held", LandingFolder(raw.sparkSession, f"{folder}/landing"))
+
+
 def as_files(*tables: DataFrame) -> LandingFolder:
     """A new landing folder that holds all files of the given tables, each in its own table's layout."""
     spark = tables[0].sparkSession
     landing = LandingFolder(spark, new_scratch_folder(spark))
-    for deliveries in side_by_side(spark, lambda raw: Deliveries(raw, landing), tables):
+
+    def write(raw: DataFrame) -> Deliveries:
+        return Deliveries(raw, f"{new_scratch_folder(spark)}/held", landing)
+
+    for deliveries in side_by_side(spark, write, tables):
         deliveries.deliver()
     return landing
 

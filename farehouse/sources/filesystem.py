@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,12 +33,21 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Make a folder that is removed when the application ends. An existing one is refused."""
-        if self.exists(folder):
-            raise FileExistsError(folder)
+    def make_scratch_folder(self, parent: str) -> str:
+        """Make a uniquely named folder inside `parent`, which lasts until the application ends."""
+        folder = f"{parent.rstrip('/')}/farehouse-{uuid.uuid4().hex}"
         self.make_folder(folder)
         self._files.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a uniquely named folder inside `parent`, which lasts until the end of the block."""
+        folder = self.make_scratch_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is not taken yet."""

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.models import inputs
 from farehouse.scratch import new_scratch_folder
-from farehouse.session import together
 from farehouse.sources import tables
-from farehouse.sources.deliveries import Deliveries, drops_of
+from farehouse.sources.deliveries import replayed
 from farehouse.streaming.ingest import BoundedDedupe, FileIngest, RevisionMerge
 from farehouse.streaming.live_tables import BusySpells, HourlyDemand, ReversalMatcher, TierTracker
 from farehouse.streaming.settled_days import SettledDays
@@ -20,73 +19,71 @@ from farehouse.streaming.settled_days import SettledDays
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and store each arriving trip file exactly once, across a restart."""
-    return _in_two_groups(_trip_files(spark, data_dir), FileIngest)
+    with replayed(tables.trip_records(spark, data_dir)) as files:
+        job = FileIngest(files.landing, new_scratch_folder(spark))
+        for _ in files.out_of_order():
+            job.catch_up()
+        return job.result()
 
 
 def stream_dedupe_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicate the drops with bounded state, discarding rows that come more than a month too late."""
-    return _drop_by_drop(spark, data_dir, BoundedDedupe)
+    """Deduplicate the drops with bounded memory, discarding rows that come more than a month too late."""
+    with replayed(tables.trip_records(spark, data_dir)) as files:
+        job = BoundedDedupe(files.landing, new_scratch_folder(spark))
+        for drop in files.drop_by_drop(tables.trip_files(spark, data_dir)):
+            job.catch_up(drop.arrived_at)
+        return job.result()
 
 
 def stream_tier_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update demand and the tier history after every drop, counting late files instead of losing them."""
-    return _drop_by_drop(spark, data_dir, TierTracker)
+    with replayed(tables.trip_records(spark, data_dir)) as files:
+        job = TierTracker(files.landing, new_scratch_folder(spark))
+        for drop in files.drop_by_drop(tables.trip_files(spark, data_dir)):
+            job.catch_up(drop.arrived_at)
+        return job.result()
 
 
 def stream_settled_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each vendor's daily delivery totals once, when no late file can change them any more."""
-    deliveries = _trip_files(spark, data_dir)
-    job = SettledDays(deliveries.landing, new_scratch_folder(spark))
-    for drop in drops_of(tables.trip_files(spark, data_dir)):
-        deliveries.deliver(drop.filenames)
-        job.catch_up()
-    return job.result()
+    with replayed(tables.trip_records(spark, data_dir)) as files:
+        job = SettledDays(files.landing, new_scratch_folder(spark))
+        for _ in files.drop_by_drop(tables.trip_files(spark, data_dir)):
+            job.catch_up()
+        return job.result()
 
 
 def stream_upsert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge republished trips, arriving out of order, into the stored staging table; return the revised trips."""
-    deliveries, table = together(
-        spark,
-        lambda: Deliveries(tables.trip_revisions(spark, data_dir)),
-        lambda: inputs.stored_staging(spark, data_dir),
-    )
-    return _in_two_groups(deliveries, RevisionMerge, table)
+    with replayed(tables.trip_revisions(spark, data_dir)) as files:
+        job = RevisionMerge(files.landing, new_scratch_folder(spark), inputs.stored_staging(spark, data_dir))
+        for _ in files.out_of_order():
+            job.catch_up()
+        return job.result()
 
 
 def stream_zone_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain hourly pickups and revenue per named zone."""
-    return _in_two_groups(_trip_files(spark, data_dir), HourlyDemand, inputs.zones(spark, data_dir))
+    with replayed(tables.trip_records(spark, data_dir)) as files:
+        job = HourlyDemand(files.landing, new_scratch_folder(spark), inputs.zones(spark, data_dir))
+        for _ in files.out_of_order():
+            job.catch_up()
+        return job.result()
 
 
 def stream_reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match charges with their reversals, whichever comes first."""
-    return _in_two_groups(_trip_files(spark, data_dir), ReversalMatcher)
+    with replayed(tables.trip_records(spark, data_dir)) as files:
+        job = ReversalMatcher(files.landing, new_scratch_folder(spark))
+        for _ in files.out_of_order():
+            job.catch_up()
+        return job.result()
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each zone's unbroken spells of demand."""
-    return _in_two_groups(_trip_files(spark, data_dir), BusySpells)
-
-
-def _trip_files(spark: SparkSession, data_dir: str) -> Deliveries:
-    return Deliveries(tables.trip_records(spark, data_dir))
-
-
-def _in_two_groups(deliveries: Deliveries, job_type: type, *arguments: object) -> DataFrame:
-    """Deliver every other file and then the rest, so that many come after later ones."""
-    job = job_type(deliveries.landing, new_scratch_folder(deliveries.landing.spark), *arguments)
-    names = deliveries.waiting()
-    for group in (names[1::2], names[::2]):
-        deliveries.deliver(group)
-        job.catch_up()
-    return job.result()
-
-
-def _drop_by_drop(spark: SparkSession, data_dir: str, job_type: type) -> DataFrame:
-    """Deliver the files as the listing says they arrived."""
-    deliveries = _trip_files(spark, data_dir)
-    job = job_type(deliveries.landing, new_scratch_folder(spark))
-    for drop in drops_of(tables.trip_files(spark, data_dir)):
-        deliveries.deliver(drop.filenames)
-        job.catch_up(drop.arrived_at)
-    return job.result()
+    with replayed(tables.trip_records(spark, data_dir)) as files:
+        job = BusySpells(files.landing, new_scratch_folder(spark))
+        for _ in files.out_of_order():
+            job.catch_up()
+        return job.result()

@@ -63,7 +63,8 @@ def test_the_forecast_beats_the_long_run_mean_given_enough_trips(spark, data_dir
     statement = f"""
         SELECT
             pickup_location_id,
-            count(*) FILTER (month < '2024-12-01') / (DATE '2024-12-01' - min(min(pickup_datetime)::DATE) OVER ()) AS mean,
+            count(*) FILTER (month < '2024-12-01')
+                / (DATE '2024-12-01' - min(min(pickup_datetime)::DATE) OVER ()) AS mean,
             count(*) FILTER (month = '2024-12-01')
         FROM ({spec("trips")})
         GROUP BY 1
@@ -71,7 +72,8 @@ def test_the_forecast_beats_the_long_run_mean_given_enough_trips(spark, data_dir
     per_zone = days.groupby(["location_id", "baseline_trips"], as_index=False).actual_trips.sum()
     assert per_zone.to_numpy() == pytest.approx(np.array(sorted(sql_rows(statement, data_dir))))
     assert len(days) == 31 * len(per_zone)
-    forecast, baseline = (np.linalg.norm(days[name] - days.actual_trips) for name in ("forecast_trips", "baseline_trips"))
+    forecast = np.linalg.norm(days.forecast_trips - days.actual_trips)
+    baseline = np.linalg.norm(days.baseline_trips - days.actual_trips)
     assert forecast / baseline <= (0.97 if data_dir == large_tables else 1.05)
 
 
@@ -96,7 +98,8 @@ def test_tier_chances_beat_repeating_the_last_tier(spark, data_dir):
 def assert_settled_clusters(clustered, data_dir: str) -> float:
     """Check the clusters against profiles made afresh, and return the share of the spread that they leave."""
     statement = f"""
-        SELECT pickup_location_id, hour(pickup_datetime) + 24 * (isodow(pickup_datetime) > 5)::INT FROM ({spec("trips")})
+        SELECT pickup_location_id, hour(pickup_datetime) + 24 * (isodow(pickup_datetime) > 5)::INT
+        FROM ({spec("trips")})
         WHERE pickup_location_id IS NOT NULL"""
     counts = pd.crosstab(*np.array(sql_rows(statement, data_dir)).T)
     found = clustered.toArrow().to_pandas().set_index("location_id").sort_index()
@@ -123,7 +126,8 @@ def test_clusters_settle_on_odd_trips(spark, tmp_path, either_size):
 
 def test_there_are_no_more_clusters_than_profiles(spark, either_size):
     pickups = [(4, "2024-01-08 08:00"), (2, "2024-01-09 08:10"), (2, "2024-01-10 08:20"), (3, "2024-01-13 08:00")]
-    trips = stage_trips(raw(spark, [trip(pickup, pulocationid=zone) for zone, pickup in [*pickups, (None, "2024-01-01")]]))
+    rows = [trip(pickup, pulocationid=zone) for zone, pickup in pickups]
+    trips = stage_trips(raw(spark, [*rows, trip(pulocationid=None)]))
     assert in_order(cluster_zones(trips)) == [(2, 2, 2, 0.0), (3, 1, 3, 0.0), (4, 1, 2, 0.0)]
 
 
@@ -135,7 +139,9 @@ def test_predictions_ignore_held_out_outcomes_and_row_order(spark, tmp_path, pre
     outcomes = {"tip_amount": F.col("tip_amount") * 0, "dropoff_datetime": F.expr("dropoff_datetime + INTERVAL 1 HOUR")}
     if prediction in ("forecast_trips", "p_medium"):
         outcomes["pickup_location_id"] = F.lit(3)
-    altered = trips.withColumns({name: F.when(is_held_out, value).otherwise(F.col(name)) for name, value in outcomes.items()})
+    altered = trips.withColumns(
+        {name: F.when(is_held_out, value).otherwise(F.col(name)) for name, value in outcomes.items()}
+    )
     predicted = values(MODELS[prediction](trips, lookup), prediction)
     assert predicted == values(MODELS[prediction](altered.repartition(5), lookup), prediction)
     assert predicted and np.isfinite(predicted).all() and min(predicted) >= 0
@@ -149,11 +155,11 @@ def test_without_earlier_trips_there_is_no_prediction(spark, prediction):
 def test_planted_anomalies_rank_first_with_their_reason(spark, either_size):
     chance = random.Random(4)
 
-    def ordinary(number: int, miles: float = 2.5, minutes_per_mile: float = 4, tariff: float = 3, extras: float = 3) -> dict:
+    def ordinary(number: int, miles: float = 2.5, pace: float = 4, tariff: float = 3, extras: float = 3) -> dict:
         miles *= chance.uniform(0.9, 1.1)
         fare = round(3 + tariff * miles, 2)
         start = at("2024-01-10 09:00") + timedelta(seconds=number)
-        seconds = 60 * miles * minutes_per_mile * chance.uniform(0.8, 1.2)
+        seconds = 60 * miles * pace * chance.uniform(0.8, 1.2)
         return trip(start, seconds, trip_distance=miles, fare_amount=fare, total_amount=fare + extras)
 
     rows = [ordinary(number) for number in range(100, 300)]
@@ -161,7 +167,7 @@ def test_planted_anomalies_rank_first_with_their_reason(spark, either_size):
     rows += [ordinary(500) | {"vendorid": None, "total_amount": None}]
     planted = {
         "distance": ordinary(1, miles=18),
-        "pace": ordinary(2, minutes_per_mile=0.2),
+        "pace": ordinary(2, pace=0.2),
         "fare": ordinary(3, tariff=40),
         "charges": ordinary(4, extras=400),
     }

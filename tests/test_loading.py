@@ -107,7 +107,8 @@ def test_the_table_follows_a_change_of_columns(spark, table):
     stored = table.read()
     assert stored.dtypes == stage_trips(new).dtypes
     assert set(old_ids) < set(values(stored, "trip_id"))
-    assert [row[1:] for row in in_order(stored["pickup_datetime", "vendor_id", "passenger_count", "congestion_surcharge"])] == [
+    converted = stored.select("pickup_datetime", "vendor_id", "passenger_count", "congestion_surcharge")
+    assert [row[1:] for row in in_order(converted)] == [
         (1, 2, None),
         *3 * [(1, None, None)],
         (None, 1, None),

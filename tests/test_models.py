@@ -83,7 +83,8 @@ def test_ties_go_by_id_with_the_null_zone_last(spark):
 
 
 def test_means_at_exactly_half_go_up(spark):
-    rows = [trip(fare_amount=fare, seconds=seconds) for fare, seconds in [(1.0, 60), (1.01, 60), (1.0, 120), (1.01, 300)]]
+    rides = [(1.0, 60), (1.01, 60), (1.0, 120), (1.01, 300)]
+    rows = [trip(fare_amount=fare, seconds=seconds) for fare, seconds in rides]
     assert in_order(demand_of(spark, rows).select("avg_fare", "avg_trip_duration_minutes")) == [(1.01, 2.3)]
 
 
@@ -123,7 +124,8 @@ def test_only_a_new_zone_or_tier_opens_a_version(spark):
 
 def test_a_snapshot_at_the_same_stamp_corrects_the_last_one(spark):
     stamp = at("2024-02-01")
-    history = merge_snapshot(merge_snapshot(None, tiers(spark, (1, 5, "Low")), stamp), tiers(spark, (1, 9, "High")), stamp)
+    first = merge_snapshot(None, tiers(spark, (1, 5, "Low")), stamp)
+    history = merge_snapshot(first, tiers(spark, (1, 9, "High")), stamp)
     assert in_order(history.select("demand_tier", "valid_from", "valid_to")) == [("High", stamp, None)]
 
 

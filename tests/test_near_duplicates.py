@@ -19,7 +19,8 @@ def groups_by_comparing_pairs(staged) -> list[tuple]:
         bills.setdefault(tuple(row[name] for name in SAME_BILL), []).append(row)
     groups = {row: {row} for rows in bills.values() for row in rows}
     for one, other in (pair for rows in bills.values() for pair in combinations(rows, 2)):
-        if all(abs(one[time] - other[time]) <= timedelta(seconds=60) for time in ("pickup_datetime", "dropoff_datetime")):
+        shifts = (abs(one[time] - other[time]) for time in ("pickup_datetime", "dropoff_datetime"))
+        if max(shifts) <= timedelta(seconds=60):
             united = groups[one] | groups[other]
             groups |= dict.fromkeys(united, united)
     return [
@@ -43,7 +44,7 @@ def test_a_crowd_groups_as_by_comparing_all_pairs(spark, either_size):
     chance = random.Random(3)
     rows = [
         trip(
-            at("2024-03-31 23:50:00") + timedelta(seconds=5 * chance.randrange(240), microseconds=chance.choice([0, 1])),
+            at("2024-03-31 23:50") + timedelta(seconds=5 * chance.randrange(240), microseconds=chance.choice([0, 1])),
             5 * chance.randrange(1, 240),
             vendorid=chance.choice([1, None]),
             total_amount=chance.choice([0.0, -0.0, None]),

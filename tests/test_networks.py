@@ -97,7 +97,8 @@ def test_shortest_paths_take_the_fewest_hops_in_a_tie(spark, either_size):
 
 
 def test_planted_communities_are_found_from_a_poor_guess(spark, either_size):
-    edges = [(a, b, 9 if a // 5 == b // 5 else 1) for a in range(15) for b in range(a, 15) if a // 5 == b // 5 or b == a + 5]
+    edges = [(a, b, 9) for a in range(15) for b in range(a, 15) if a // 5 == b // 5]
+    edges += [(a, a + 5, 1) for a in range(10)]
     guess = {node: "abc"[(node + 1) // 5 % 3] for node in range(13)}
     first_guess = literal_rows(spark, guess.items(), "node bigint, label string")
     found = find_communities(as_rows(spark, edges), first_guess).collect()

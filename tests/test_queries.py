@@ -1,4 +1,4 @@
-"""Every ready-made query on three sets of tables, compared with its SQL statement where it has one."""
+"""Every ready-made query on several sets of tables, compared with its SQL statement where it has one."""
 
 from __future__ import annotations
 
@@ -10,11 +10,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 from farehouse.catalog import QUERIES
+from farehouse.operators.sizing import BROADCAST_ROWS_SETTING
 from farehouse.specs import has_spec, spec
 from tests.awkward import write_awkward_tables
 from tests.builders import write_tables
 from tests.comparing import assert_same_rows, run_sql
 
+# Makes small tables take the paths that large ones do.
+HARDLY_ANY_BROADCAST = {BROADCAST_ROWS_SETTING: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 class Outcome(NamedTuple):
     columns: list[str]
@@ -23,8 +27,11 @@ class Outcome(NamedTuple):
     expected: tuple[list[str], list[tuple]] | None
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str) -> Outcome:
-    result = QUERIES[name](spark.newSession(), data_dir)
+def run_query(spark: SparkSession, name: str, data_dir: str, settings: dict[str, str]) -> Outcome:
+    session = spark.newSession()
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+    result = QUERIES[name](session, data_dir)
     rows = result.collect()
     expected = run_sql(spec(name), data_dir) if has_spec(name) else None
     return Outcome(result.columns, rows, result._jdf.queryExecution().executedPlan().toString(), expected)
@@ -33,21 +40,22 @@ def run_query(spark: SparkSession, name: str, data_dir: str) -> Outcome:
 @pytest.fixture(scope="module")
 def outcomes(spark, small_tables, tmp_path_factory, request) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, started side by side: on tables this small, each would keep only one core busy."""
-    folders = {
-        "supplied": small_tables,
-        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    setups = {
+        "supplied": (small_tables, {}),
+        "awkward": (write_awkward_tables(tmp_path_factory.mktemp("awkward")), {}),
+        "awkward_unbroadcast": (write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=2), HARDLY_ANY_BROADCAST),
+        "empty": (write_tables(tmp_path_factory.mktemp("empty")), {}),
     }
     selected = (item.callspec.params for item in request.session.items if item.originalname == "test_query")
     pool = ThreadPoolExecutor(6)
     yield {
-        (case["name"], case["tables"]): pool.submit(run_query, spark, case["name"], folders[case["tables"]])
+        (case["name"], case["tables"]): pool.submit(run_query, spark, case["name"], *setups[case["tables"]])
         for case in selected
     }
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["supplied", "awkward", "empty"])
+@pytest.mark.parametrize("tables", ["supplied", "awkward", "awkward_unbroadcast", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(outcomes, name, tables):
     outcome = outcomes[name, tables].result()

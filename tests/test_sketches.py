@@ -37,7 +37,8 @@ def test_quantiles_are_values_within_a_thousandth_of_their_position(spark, data_
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     statement = f"""
-        SELECT period, count(*), count(DISTINCT trip_id), count(DISTINCT pickup_location_id || ' ' || dropoff_location_id)
+        SELECT
+            period, count(*), count(DISTINCT trip_id), count(DISTINCT pickup_location_id || ' ' || dropoff_location_id)
         FROM (
             SELECT *, unnest([file_month, year(pickup_datetime) || '-Q' || quarter(pickup_datetime), 'all']) AS period
             FROM ({spec("valid_rows")})
@@ -51,7 +52,9 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_a_sample_is_exact_even_if_the_first_cut_is_too_low(spark, either_size):
-    rows = spark.range(6000).selectExpr("if(id < 5, 'few', 'many') AS kind", "id % 2000 AS key", "md5(string(key)) AS id")
+    rows = spark.range(6000).selectExpr(
+        "if(id < 5, 'few', 'many') AS kind", "id % 2000 AS key", "md5(string(key)) AS id"
+    )
     ranked = rows.selectExpr("*", "dense_rank() OVER (PARTITION BY kind ORDER BY id) AS position")
     sample = least_ids_per_group(rows, "kind", "id", ["key"], 20, margin=0.01)
     assert_same_rows(sample, ranked.where("position <= 20").drop("position"))

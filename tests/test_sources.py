@@ -77,7 +77,8 @@ def test_files_are_found_at_any_depth_and_named_by_their_path(spark, tmp_path):
 
 
 def test_layouts_align_by_name(spark, tmp_path):
-    write_parquet(tmp_path / file_of("2023-01"), [{"VendorID": 1, "old": "x"}], layout(old=StringType(), VendorID=LongType()))
+    older = layout(old=StringType(), VendorID=LongType())
+    write_parquet(tmp_path / file_of("2023-01"), [{"VendorID": 1, "old": "x"}], older)
     write_parquet(tmp_path / file_of("2024-01"), [{"vendorid": 2}], layout(vendorid=IntegerType()))
     rows = LandingFolder(spark, str(tmp_path)).read_any_layout(named_like())
     assert in_order(rows.select("vendorid", "old", "fare_amount")) == [(1, "x", None), (2, None, None)]

@@ -144,7 +144,8 @@ def test_a_reversal_waits_for_its_charge(land, restarted, either_size):
 
 
 def test_a_late_pickup_unites_two_spells_across_months(land, restarted):
-    land(trip("2024-01-31 23:40"), trip("2024-02-01 00:10"), trip("2024-02-01 00:25:00.000001"), trip(pulocationid=None))
+    land(trip("2024-01-31 23:40"), trip("2024-02-01 00:10"), trip("2024-02-01 00:25:00.000001"))
+    land(trip(pulocationid=None))
     restarted(BusySpells).catch_up()
     assert values(restarted(BusySpells).result(), "trips") == [1, 1, 1]
     land(trip("2024-01-31 23:55"))

@@ -8,11 +8,24 @@ from farehouse.__main__ import main
 from farehouse.models.staging import stage_trips
 from farehouse.models.trips import trip_facts
 from farehouse.plans import trial_builds
+from farehouse.plans.loading import backfill_trips
 from farehouse.plans.warehouse import MODELS, ZONE_FILE, BuildOptions, Warehouse, build_warehouse, raw_trips
 from farehouse.quality import checks
 from farehouse.quality.suite import warehouse_checks
 from farehouse.sources.literals import literal_rows
-from tests.builders import ARCHIVE, ZONES, at, file_of, month_of_trips, raw, trip, write_parquet, write_tables, zone_lookup
+from farehouse.sources.schemas import layout
+from tests.builders import (
+    ARCHIVE,
+    ZONES,
+    at,
+    file_of,
+    month_of_trips,
+    raw,
+    trip,
+    write_parquet,
+    write_tables,
+    zone_lookup,
+)
 from tests.comparing import assert_same_rows, in_order, values
 
 JANUARY = month_of_trips("2024-01", {1: 1, 2: 2, 3: 3})
@@ -35,6 +48,7 @@ def test_a_second_build_extends_the_first(spark, raw_folder, tmp_path):
     write_parquet(raw_folder / file_of("2024-07"), JULY)
     second = build_warehouse(spark, *folders, BuildOptions(at("2024-08-01")))
 
+    second.warehouse.register()
     assert {build.status(model) for build in (first, second) for model in MODELS} == {"pass"}
     assert_same_rows(spark.table("fct_trips"), trip_facts(stage_trips(raw(spark, JANUARY + JULY))))
     assert second.warehouse.table("fct_trips").folders()["2024-01"] == january_facts
@@ -49,7 +63,7 @@ def test_a_second_build_extends_the_first(spark, raw_folder, tmp_path):
         (3, "Low", None),
     ]
 
-    build_warehouse(spark, *folders, BuildOptions(at("2024-09-01")))
+    build_warehouse(spark, *folders, BuildOptions(at("2024-09-01"))).warehouse.register()
     assert spark.table("fct_trips").count() == len(JANUARY + JULY)
     assert in_order(spark.table("zone_demand_tier_snapshot")) == history
 
@@ -62,8 +76,17 @@ def test_a_full_refresh_leaves_no_stale_facts_and_keeps_the_history(spark, tmp_p
     assert values(warehouse.read("zone_demand_tier_snapshot"), "month(valid_from)") == [8, 8, 8, 9, 9]
 
 
+def test_views_and_facts_follow_a_backfill(spark, tmp_path):
+    warehouse = Warehouse(str(tmp_path), zone_lookup(spark))
+    warehouse.update(raw(spark, JULY), BuildOptions(at("2024-08-01")))
+    backfill_trips(raw(spark, [*JANUARY, trip("2024-07-01")]), warehouse.table("stg_trips"))
+    assert sum(values(warehouse.read("int_zone_monthly_demand"), "trip_count")) == 14
+    warehouse.update(raw(spark, []), BuildOptions(at("2024-09-01"), models=["fct_trips"]))
+    assert warehouse.read("fct_trips").count() == 14
+
+
 def test_files_of_an_older_layout_load_too(spark, raw_folder):
-    old_layout = type(ARCHIVE)([field for field in ARCHIVE if field.name != "filename"])
+    old_layout = layout(*(field for field in ARCHIVE if field.name != "filename"))
     write_parquet(raw_folder / file_of("2023-12"), [trip("2023-12-01", passenger_count=3.0)], old_layout)
     staged = stage_trips(raw_trips(spark, str(raw_folder), mixed_layouts=True))
     assert values(staged, "passenger_count") == [1] * len(JANUARY) + [3]

@@ -9,8 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import wall_clock
-from farehouse.models.staging import LATEST_VALID_PICKUP
-from farehouse.plans.loading import load_new_trips
+from farehouse.functions.file_names import month_in_name
+from farehouse.models.staging import LATEST_VALID_PICKUP, stage_trips
+from farehouse.plans.loading import append_following_schema, latest_pickup, picked_up_after
 from farehouse.session import together
 from farehouse.sources.deliveries import Drop
 from farehouse.sources.landing import LandingFolder
@@ -41,7 +42,13 @@ def load_drop(
 
     Earlier files are not read again: whatever is valid in them lies at or before the stored maximum.
     """
-    load_new_trips(landing.read(drop.holds), table, latest_valid_pickup, loaded_at=drop.arrived_at)
+    raw, stored_until = landing.read(drop.holds), latest_pickup(table)
+    months = filter(None, map(month_in_name, drop.filenames))
+    # The usual drop brings only later months, whose valid rows need no comparing.
+    if stored_until and any(month <= f"{stored_until:%Y-%m}" for month in months):
+        raw = picked_up_after(raw, stored_until)
+    trips = stage_trips(raw, latest_valid_pickup).withColumn("loaded_at", wall_clock(drop.arrived_at))
+    append_following_schema(trips, table)
 
 
 class LoggedLoad:

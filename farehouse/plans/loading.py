@@ -47,12 +47,7 @@ def picked_up_after(raw: DataFrame, moment: datetime | None) -> DataFrame:
 
 
 def load_new_trips(
-    raw: DataFrame,
-    table: StoredTable,
-    latest_valid_pickup: datetime = LATEST_VALID_PICKUP,
-    *,
-    full_refresh: bool = False,
-    loaded_at: datetime | None = None,
+    raw: DataFrame, table: StoredTable, latest_valid_pickup: datetime = LATEST_VALID_PICKUP, full_refresh: bool = False
 ) -> DataFrame:
     """Add the staged trips that lie strictly after the latest stored pickup, and return them.
 
@@ -61,8 +56,6 @@ def load_new_trips(
     """
     stored_until = None if full_refresh else latest_pickup(table)
     trips = staging.stage_trips(picked_up_after(raw, stored_until), latest_valid_pickup)
-    if loaded_at is not None:
-        trips = trips.withColumn("loaded_at", wall_clock(loaded_at))
     return table.replace(trips) if full_refresh else append_following_schema(trips, table)
 
 

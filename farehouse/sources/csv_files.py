@@ -9,18 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Only a quote escapes a quote. The parser insists on a second escape character and would swallow NUL
+# as that, so it is given a Unicode noncharacter, which no text holds.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": "\ufdd0"}
 DIALECT = {
+    **QUOTING,
     "header": "true",
     "encoding": "UTF-8",
-    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 # An empty unquoted field always reads as null. Spark also reads as null any field equal to `nullValue`,
-# so that is set to Unicode noncharacters, which leaves `""` as empty text.
-NEVER_A_VALUE = "﷐﷑"
+# so that is set to another noncharacter, which leaves `""` as empty text.
+NEVER_A_VALUE = "\ufdd1"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.sources.csv_files import QUOTING
+
 FIELDS = "locationid string, borough string, zone string, service_zone string"
 
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
@@ -43,10 +45,10 @@ def read_zone_file(spark: SparkSession, path: str) -> ZoneFile:
         .when(id_text.isNotNull() & location_id.isNull(), "location_id")
     )
     lines = (
-        spark.read.text(path)
-        .toDF("line_text")
+        spark.read.text(path, lineSep="\n")
+        .select(F.regexp_replace("value", r"\r\z", "").alias("line_text"))
         .where(~line.rlike(EMPTY_OR_HEADER))
-        .withColumn("fields", F.from_csv(line, FIELDS, {"escape": '"'}))
+        .withColumn("fields", F.from_csv(line, FIELDS, QUOTING))
         .withColumn("reason", reason)
     )
     zones = lines.where("reason IS NULL").select(

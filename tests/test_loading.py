@@ -6,7 +6,7 @@ import pytest
 
 from farehouse.models.demand import current_demand, monthly_demand
 from farehouse.models.staging import STAGED_COLUMNS, stage_archive, stage_trips, valid_rows
-from farehouse.plans.drops import LoggedLoad
+from farehouse.plans.drops import LoggedLoad, load_drop
 from farehouse.plans.loading import backfill_trips, latest_pickup, load_new_trips, picked_up_after
 from farehouse.plans.revisions import merge_revisions, refresh_demand, valid_revisions
 from farehouse.plans.snapshots import MonthlyReplay, take_snapshot
@@ -65,7 +65,8 @@ def test_files_of_earlier_months_are_not_even_opened(spark, table, tmp_path):
 
 
 def test_a_full_refresh_forgets_what_was_stored(spark, table):
-    load_new_trips(raw(spark, [trip("2024-06-01")]), table, loaded_at=at("2024-07-01"))
+    june = Drop(at("2024-07-01"), frozenset([file_of("2024-06")]))
+    load_drop(as_files(raw(spark, [trip("2024-06-01")])), june, table)
     source = raw(spark, [trip("2024-01-01"), trip("2025-01-20")])
     load_new_trips(source, table, at("2025-02-01"), full_refresh=True)
     assert values(table.read(), "pickup_datetime") == [at("2024-01-01"), at("2025-01-20")]

@@ -92,6 +92,7 @@ def test_any_file_name_survives_being_laid_out(spark):
 
 def test_csv_carries_every_value_there_and_back(spark, tmp_path):
     texts = [None, "", " ", "N/A", "null", ' a, "b" ', "back\\", '\\"', "two\nlines", "cr\r\nlf", "é東", "#x", '""']
+    texts += ["lone\rreturn", 'nul\0"']
     schema = StructType.fromDDL("text string, moment timestamp_ntz, amount double")
     rows = literal_rows(spark, [(text, at("2024-03-10 02:30:00.000001"), 0.1 + 0.2) for text in texts], schema)
     assert in_order(publish_csv(rows, str(tmp_path))) == in_order(rows)
@@ -115,6 +116,7 @@ def test_malformed_zone_lines_are_set_aside(spark, tmp_path):
     accepted = {
         '1,"North, Upper","The ""Quay""",N/A': (1, "North, Upper", 'The "Quay"', "N/A"),
         '+2, a ,b"c\\,""': (2, " a ", 'b"c\\', None),
+        '8,a\rb,"\0",c': (8, "a\rb", "\0", "c"),
         ",,,": (None, None, None, None),
         '"-3","é\\",#x, ': (-3, "é\\", "#x", " "),
     }
@@ -126,7 +128,7 @@ def test_malformed_zone_lines_are_set_aside(spark, tmp_path):
         "9223372036854775808,a,b,c": "location_id",
     }
     header = "LocationID,Borough,Zone,service_zone"
-    (tmp_path / "zones.csv").write_text("\n".join([header, *accepted, "", header, *rejected, *accepted]), "utf-8")
+    (tmp_path / "zones.csv").write_text("\r\n".join([header, *accepted, "", header, *rejected, *accepted]), "utf-8")
     dimension, set_aside = StoredTable(spark, f"{tmp_path}/zones"), StoredTable(spark, f"{tmp_path}/rejected")
     assert_same_rows(load_zone_file(f"{tmp_path}/zones.csv", dimension, set_aside), 2 * list(accepted.values()))
     assert_same_rows(set_aside.read(), rejected.items())

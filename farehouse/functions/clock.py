@@ -12,7 +12,8 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR = 3600
+MINUTE = 60
+HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -74,7 +75,7 @@ def epoch_micros(time: str) -> Column:
 
 def minutes_crossed(start: str, end: str) -> Column:
     """The minute boundaries between two times: 10:00:50 to 10:02:10 crosses two."""
-    return slot_number(end, 60) - slot_number(start, 60)
+    return slot_number(end, MINUTE) - slot_number(start, MINUTE)
 
 
 def seconds_elapsed(start: str, end: str) -> Column:

@@ -2,40 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.keys import fingerprint
 from farehouse.operators.sizing import broadcast_if_small
 from farehouse.scratch import checkpointed
+from farehouse.sources.literals import literal_rows
 
 # How many times more ids than needed the first cut is expected to leave.
-FIRST_MARGIN = 4.0
+FIRST_MARGIN = 8.0
 ABOVE_ALL_IDS = "g"
 
 
-def least_ids_per_group(
-    rows: DataFrame, group: str, hex_id: str, key: Sequence[str], count: int, margin: float = FIRST_MARGIN
+def least_ids_per_period(
+    rows: DataFrame, period: str, hex_id: str, count: int, margin: float = FIRST_MARGIN
 ) -> DataFrame:
-    """All rows of the `count` least distinct ids of each non-null group. `hex_id` is a hash of `key`.
+    """All rows of the `count` least distinct ids in each period, which is non-null text such as a month.
 
-    Hashes spread evenly, so a group's size tells roughly where its least ids end. Rows beyond a
-    generous cut are dropped before any shuffle. Should the cut leave a group too few ids, it is
-    moved up until it does not, so the result is always exact.
+    The ids are hexadecimal hashes. Those spread evenly, so a period's size tells roughly where its
+    least ones end, and rows beyond a generous cut are dropped before any shuffle. Should the cut leave
+    a period too few ids, it is moved up until it does not, so the result is always exact.
     """
-    sizes = broadcast_if_small(rows.groupBy(group).agg(F.approx_count_distinct(fingerprint(*key)).alias("_keys")))
+    sizes = dict(rows.groupBy(period).count().collect())
+    position = F.expr(f"row_number() OVER (PARTITION BY {period} ORDER BY {hex_id})")
     while True:
-        share = f"{margin * count}D / greatest(_keys, 1)"
-        in_hex = f"lower(lpad(hex(bigint({share} * power(16, 15))), 15, '0'))"
-        cuts = sizes.selectExpr(group, f"if({share} < 1, {in_hex}, '{ABOVE_ALL_IDS}') AS _cut")
-        candidates = checkpointed(rows.join(cuts, group).where(f"{hex_id} < _cut").drop("_cut"))
-        ids = candidates.select(group, hex_id).distinct()
-        filled = ids.groupBy(group).count().where(f"count >= {count}")
-        if cuts.where(f"_cut < '{ABOVE_ALL_IDS}'").join(filled, group, "left_anti").isEmpty():
+        cuts = {name: _id_above(margin * count / size) for name, size in sizes.items()}
+        cut_rows = literal_rows(rows.sparkSession, cuts.items(), f"{period} string, _cut string")
+        candidates = checkpointed(rows.join(broadcast_if_small(cut_rows, len(cuts)), period).where(f"{hex_id} < _cut"))
+        ids = candidates.select(period, hex_id).distinct()
+        found = dict(ids.groupBy(period).count().collect())
+        if all(cut == ABOVE_ALL_IDS or found.get(name, 0) >= count for name, cut in cuts.items()):
             break
         margin *= 16
-    position = F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY {hex_id})")
-    chosen = ids.withColumn("_position", position).where(f"_position <= {count}")
-    return candidates.join(chosen, [group, hex_id], "left_semi").select(*rows.columns)
+    chosen = broadcast_if_small(ids.withColumn("_position", position).where(f"_position <= {count}"), count * len(cuts))
+    return candidates.join(chosen, [period, hex_id], "left_semi").select(*rows.columns)
+
+
+def _id_above(share: float) -> str:
+    """The text that a share of all possible ids sorts before."""
+    return f"{int(share * 16**15):015x}" if share < 1 else ABOVE_ALL_IDS

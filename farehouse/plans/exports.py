@@ -10,7 +10,7 @@ from farehouse.functions.clock import year_month
 from farehouse.functions.file_names import file_month_text
 from farehouse.models import staging
 from farehouse.models.dimensions import with_route_names
-from farehouse.operators.sampling import least_ids_per_group
+from farehouse.operators.sampling import least_ids_per_period
 from farehouse.sources.csv_files import read_csv, write_csv
 from farehouse.sources.editions import Editions
 
@@ -67,5 +67,5 @@ def export_sample(raw: DataFrame, folder: str, trips_per_month: int = SAMPLE_TRI
     keyed = staging.with_staged_names(raw).select(
         file_month_text("filename").alias("file_month"), staging.trip_id().alias("trip_id"), "*"
     )
-    sample = least_ids_per_group(keyed, "file_month", "trip_id", staging.TRIP_KEY, trips_per_month)
+    sample = least_ids_per_period(keyed, "file_month", "trip_id", trips_per_month)
     return publish_parquet(staging.with_raw_names(sample.where("file_month != ''")), folder, "file_month")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import from_cents, sum_cents
-from farehouse.functions.clock import DAY_NAMES, HOUR, day_of, slot_number, slot_start
+from farehouse.functions.clock import DAY_NAMES, HOUR, MINUTE, day_of, slot_number, slot_start
 from farehouse.models.dimensions import with_zone_names
 from farehouse.models.trips import trip_minutes
 from farehouse.operators.calendars import fill_calendar
@@ -79,7 +79,7 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
     """Each day's greatest number of trips under way at once, when it is first reached, and the number at midnight.
 
     The number under way is a running sum over all pickups and dropoffs, which no single task could
-    take. So it is run within hours, whose results are run within days, and those over the calendar.
+    take. So it is run within minutes, whose results are run within days, and those over the calendar.
     """
     changes = (
         trips.selectExpr("stack(2, pickup_datetime, 1, dropoff_datetime, -1) AS (peak_at, change)")
@@ -87,7 +87,7 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
         .agg(F.expr("sum(change) AS change"))
         .selectExpr("*", "change AS rise", "if(peak_at = date(peak_at), change, 0) AS at_midnight")
     )
-    days = _combined_within(_combined_within(changes, slot_number("peak_at", HOUR)), F.expr("date(peak_at)"))
+    days = _combined_within(_combined_within(changes, slot_number("peak_at", MINUTE)), F.expr("date(peak_at)"))
     # One row per day, so these windows need no partitions.
     carried = days.selectExpr(
         "*",

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from farehouse.operators.sampling import least_ids_per_group
+from farehouse.operators.sampling import least_ids_per_period
 from farehouse.reports import queries
 from farehouse.specs import spec
 from tests.awkward import write_awkward_tables
@@ -56,6 +56,6 @@ def test_a_sample_is_exact_even_if_the_first_cut_is_too_low(spark, either_size):
         "if(id < 5, 'few', 'many') AS kind", "id % 2000 AS key", "md5(string(key)) AS id"
     )
     ranked = rows.selectExpr("*", "dense_rank() OVER (PARTITION BY kind ORDER BY id) AS position")
-    sample = least_ids_per_group(rows, "kind", "id", ["key"], 20, margin=0.01)
+    sample = least_ids_per_period(rows, "kind", "id", 20, margin=0.01)
     assert_same_rows(sample, ranked.where("position <= 20").drop("position"))
-    assert_same_rows(least_ids_per_group(sample, "kind", "id", ["key"], 20), sample)
+    assert_same_rows(least_ids_per_period(sample, "kind", "id", 20), sample)

@@ -36,7 +36,10 @@ def repeated_combinations(rows: DataFrame, columns: Sequence[str], *details: Col
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values that occur more than once, with `n_records`."""
-    return repeated_combinations(possible_repeats(rows.where(f"{column} IS NOT NULL"), [column]), [column])
+    present = rows.where(f"{column} IS NOT NULL")
+    # Text is worth narrowing down by hash first; a number is no wider than its hash.
+    is_text = dict(rows.dtypes)[column] == "string"
+    return repeated_combinations(possible_repeats(present, [column]) if is_text else present, [column])
 
 
 def unlisted_values(rows: DataFrame, column: str, accepted: Sequence) -> DataFrame:

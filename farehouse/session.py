@@ -1,10 +1,9 @@
-"""Spark sessions, temporary settings and running independent jobs side by side."""
+"""Spark sessions, and running independent jobs side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,17 +31,13 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def using_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within a block, fill in the SQL settings that the session leaves unset."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling of a session that differs in some SQL settings, so that other jobs are not affected."""
+    sibling = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in (inherited | dict(settings)).items():
+        sibling.conf.set(name, value)
+    return sibling
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import sum_amount
 from farehouse.functions.clock import DAY, slot_number
-from farehouse.session import using_defaults
+from farehouse.session import session_with
+from farehouse.sources.landing import LandingFolder
 from farehouse.streaming.jobs import LATENESS, StreamJob
 
+STATE_PARTITIONS = 2
+
 
 @dataclass
 class SettledDays(StreamJob):
@@ -26,8 +29,8 @@ class SettledDays(StreamJob):
 
     def catch_up(self) -> None:
         # Every shuffle partition saves a state store after every batch, and this state is tiny.
-        with using_defaults(self.landing.spark, {"spark.sql.shuffle.partitions": "4"}):
-            self._append_to_files(self._totals())
+        session = session_with(self.landing.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
+        self._append_to_files(replace(self, landing=LandingFolder(session, self.landing.path))._totals())
 
     def result(self) -> DataFrame:
         return self._appended_files(self._totals().schema)

@@ -10,6 +10,7 @@ from farehouse.operators.sizing import BROADCAST_ROWS_SETTING, join_summary
 from farehouse.quality.queries import watermark_guard_comparison
 from farehouse.quality.raw_audits import quarantine
 from farehouse.reports.rhythms import daily_peaks
+from farehouse.session import session_with
 from farehouse.sources.stored import scratch_table
 from farehouse.specs import spec
 from tests.builders import at, file_of, raw, trip, write_tables
@@ -47,10 +48,8 @@ def test_a_trip_is_under_way_until_just_before_its_dropoff(spark):
 
 
 def test_a_hot_key_stays_spread_when_its_summary_is_too_large_to_broadcast(spark):
-    session = spark.newSession()
-    session.conf.set(BROADCAST_ROWS_SETTING, "10")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    session = session_with(spark, unaided | {BROADCAST_ROWS_SETTING: "10"})
     rows = session.range(0, 3000, numPartitions=10).selectExpr("if(id % 3 = 0, -1, id div 3) AS key")
     joined = join_summary(rows, rows.groupBy("key").count().where("key != 7"), ["key"], "count", "left")
     assert in_order(joined.groupBy("count").agg({"*": "count"})) == [(2, 1998), (1000, 1000), (None, 2)]

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from farehouse.catalog import QUERIES
 from farehouse.operators.sizing import BROADCAST_ROWS_SETTING
+from farehouse.session import session_with
 from farehouse.specs import has_spec, spec
 from tests.awkward import write_awkward_tables
 from tests.builders import write_tables
@@ -28,10 +29,7 @@ class Outcome(NamedTuple):
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, settings: dict[str, str]) -> Outcome:
-    session = spark.newSession()
-    for setting, value in settings.items():
-        session.conf.set(setting, value)
-    result = QUERIES[name](session, data_dir)
+    result = QUERIES[name](session_with(spark, settings), data_dir)
     rows = result.collect()
     expected = run_sql(spec(name), data_dir) if has_spec(name) else None
     return Outcome(result.columns, rows, result._jdf.queryExecution().executedPlan().toString(), expected)

@@ -12,7 +12,7 @@ from farehouse.plans.exports import publish_csv, publish_parquet
 from farehouse.plans.loading import load_zone_file
 from farehouse.plans.queries import load_zone_csv
 from farehouse.scratch import checkpointed, new_scratch_folder, shared_folder
-from farehouse.session import using_defaults
+from farehouse.session import session_with
 from farehouse.sources import tables
 from farehouse.sources.deliveries import as_files
 from farehouse.sources.editions import Editions
@@ -157,8 +157,8 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
-def test_defaults_yield_to_the_session_and_do_not_last(spark):
-    chosen, open_setting = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    with using_defaults(spark, {chosen: "3", open_setting: "5"}):
-        assert (spark.conf.get(chosen), spark.conf.get(open_setting)) == ("8", "5")
-    assert spark.conf.get(open_setting) == "0"
+def test_a_sibling_session_inherits_settings_and_keeps_its_own(spark):
+    one, other = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    sibling = session_with(session_with(spark, {one: "3"}), {other: "5"})
+    assert (sibling.conf.get(one), sibling.conf.get(other)) == ("3", "5")
+    assert (spark.conf.get(one), spark.conf.get(other)) == ("8", "0")

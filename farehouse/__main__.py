@@ -13,7 +13,16 @@ from pyspark.sql import SparkSession
 from farehouse.catalog import QUERIES
 from farehouse.models.staging import LATEST_VALID_PICKUP, valid_rows
 from farehouse.plans.loading import backfill_trips
-from farehouse.plans.warehouse import MODELS, TABLES, Build, BuildOptions, build_warehouse, open_warehouse, raw_trips
+from farehouse.plans.warehouse import (
+    DEMAND_CACHE,
+    MODELS,
+    TABLES,
+    Build,
+    BuildOptions,
+    build_warehouse,
+    open_warehouse,
+    raw_trips,
+)
 from farehouse.quality.load_audits import completeness_of_table
 from farehouse.session import get_session
 from farehouse.sources.stored import StoredTable
@@ -28,6 +37,7 @@ def build(spark: SparkSession, args: argparse.Namespace) -> int:
         gated=args.gated,
         models=args.models,
         current_month=args.current_month,
+        check_since=args.check_since,
     )
     return _report(build_warehouse(spark, args.raw, args.warehouse, options, args.mixed_layouts))
 
@@ -35,7 +45,7 @@ def build(spark: SparkSession, args: argparse.Namespace) -> int:
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check a built warehouse without changing it."""
     warehouse = open_warehouse(spark, args.raw, args.warehouse)
-    return _report(Build(warehouse, warehouse.check(args.models, args.latest_valid_pickup)))
+    return _report(Build(warehouse, warehouse.check(args.models, args.latest_valid_pickup, args.check_since)))
 
 
 def reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -58,8 +68,8 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def unused(spark: SparkSession, args: argparse.Namespace) -> int:
     """List the folders that the warehouse's tables no longer use, for a retention job to remove."""
-    for model in TABLES:
-        for folder in StoredTable(spark, f"{args.warehouse}/{model}").unused_editions():
+    for table in (*TABLES, DEMAND_CACHE):
+        for folder in StoredTable(spark, f"{args.warehouse}/{table}").unused_editions():
             print(folder)
     return 0
 
@@ -98,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
         add("--latest-valid-pickup", type=datetime.fromisoformat, default=LATEST_VALID_PICKUP, metavar="TIME")
         if run in (build, check):
             add("--models", nargs="+", choices=MODELS, default=MODELS, metavar="MODEL", help="only these models")
+            add("--check-since", type=datetime.fromisoformat, metavar="TIME", help="skip the trips of earlier months")
         if run is not check:
             add("--mixed-layouts", action="store_true", help="column types differ between the trip files")
 

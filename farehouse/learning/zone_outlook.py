@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import day_of
+from farehouse.functions.constants import constant
 from farehouse.models.demand import DEMAND_ORDER, TIERS
 from farehouse.scratch import checkpointed
 
@@ -32,33 +33,11 @@ def forecast_daily_pickups(trips: DataFrame, month: date) -> DataFrame:
     daily = checkpointed(
         trips.groupBy(F.expr("pickup_location_id AS location_id"), day_of("pickup_datetime").alias("date_day")).count()
     )
-    past = daily.where(F.col("date_day") < month)
-    city = past.groupBy(F.weekday("date_day").alias("weekday")).agg(F.sum("count"), F.min("date_day")).collect()
-    city_trips = Counter({weekday: count for weekday, count, _ in city})
-    days = max(((month - first_day).days for _, _, first_day in city), default=1)
-    days_per_weekday = Counter((month - timedelta(age)).weekday() for age in range(1, days + 1))
-
-    def weight(age: str) -> str:
-        return f"bigint(1e4 * power(0.5, {age} / {LEVEL_HALF_LIFE_DAYS}))"
-
-    def rhythm(weekday: int) -> str:
-        if not days_per_weekday[weekday]:
-            return "1D"
-        prior = RHYTHM_PRIOR_TRIPS * city_trips[weekday] / max(city_trips.total(), 1)
-        share = f"(sum(if(weekday(date_day) = {weekday}, count, 0)) + {prior}D) / (sum(count) + {RHYTHM_PRIOR_TRIPS})"
-        return f"{share} * {days} / {days_per_weekday[weekday]}"
-
-    all_weights = f"aggregate(sequence(1, {days}), 0L, (total, age) -> total + {weight('age')})"
-    recent_trips = "sum(count * {})".format(weight(f"datediff(date'{month}', date_day)"))
-    zones = past.where("location_id IS NOT NULL").groupBy("location_id")
-    month_days = f"transform(sequence(0, {monthrange(month.year, month.month)[1] - 1}), day -> date'{month}' + day)"
+    days_ahead = range(monthrange(month.year, month.month)[1])
     return (
-        zones.agg(
-            F.expr(f"sum(count) / {days} AS baseline_trips"),
-            F.expr(f"{recent_trips} / {all_weights} AS level"),
-            F.expr(f"array({', '.join(map(rhythm, range(7)))}) AS rhythm"),
-        )
-        .selectExpr("*", f"explode({month_days}) AS date_day")
+        _daily_habits(daily.where(F.col("date_day") < month), month)
+        .withColumn("days_ahead", F.explode(F.lit(list(days_ahead))))
+        .withColumn("date_day", F.date_add(F.lit(month), "days_ahead"))
         .join(daily.where(F.col("date_day") >= month), ["location_id", "date_day"], "left")
         .selectExpr(
             "location_id",
@@ -70,6 +49,35 @@ def forecast_daily_pickups(trips: DataFrame, month: date) -> DataFrame:
     )
 
 
+def _daily_habits(daily: DataFrame, until: date) -> DataFrame:
+    """Each zone's mean pickups per day, overall and recently, and each weekday's factor on them."""
+    city = daily.groupBy(F.weekday("date_day")).agg(F.sum("count"), F.min("date_day")).collect()
+    city_trips = Counter({weekday: count for weekday, count, _ in city})
+    ages = range(1, 1 + max(((until - first_day).days for _, _, first_day in city), default=1))
+    days_per_weekday = Counter((until - timedelta(age)).weekday() for age in ages)
+
+    weights = [int(10_000 * 0.5 ** (age / LEVEL_HALF_LIFE_DAYS)) for age in ages]
+    weight = F.element_at(constant(weights, "array<bigint>"), F.datediff(F.lit(until), "date_day"))
+
+    def factor(weekday: int) -> Column:
+        if not days_per_weekday[weekday]:
+            return F.lit(1.0)
+        own = F.expr(f"sum(if(weekday(date_day) = {weekday}, count, 0))")
+        borrowed = RHYTHM_PRIOR_TRIPS * city_trips[weekday] / max(city_trips.total(), 1)
+        share_of_trips = (own + borrowed) / (F.sum("count") + RHYTHM_PRIOR_TRIPS)
+        return share_of_trips * len(ages) / days_per_weekday[weekday]
+
+    return (
+        daily.where("location_id IS NOT NULL")
+        .groupBy("location_id")
+        .agg(
+            (F.sum("count") / len(ages)).alias("baseline_trips"),
+            (F.sum(F.col("count") * weight) / sum(weights)).alias("level"),
+            F.array(*map(factor, range(7))).alias("rhythm"),
+        )
+    )
+
+
 def predict_tiers(demand: DataFrame, month: date) -> DataFrame:
     """Each known zone's last tier before `month`, its actual tier then, and the predicted chance of each.
 

@@ -65,17 +65,19 @@ def _iterated_page_rank(edges: DataFrame, nodes: DataFrame, damping: float, tole
     moves = checkpointed(
         edges.join(nodes, F.expr("source = node")).selectExpr("node", "target", "weight / weight_out AS chance")
     )
-    visits = nodes.selectExpr("node", "1D AS visits")
-    total, growth = float(nodes.count()), float("inf")
-    # Visits only ever grow towards the solution, so the growth of their total measures all change.
-    while growth > tolerance * total:
-        arrivals = moves.join(visits, "node").selectExpr("target AS node", f"{damping}D * chance * visits AS visits")
-        visits = checkpointed(
-            arrivals.union(nodes.selectExpr("node", "1D")).groupBy("node").agg(F.expr("sum(visits) AS visits"))
+    count = nodes.count()
+    scores, change = nodes.select("node", F.lit(0.0).alias("followed"), F.lit(1 / count).alias("score")), 1.0
+    while change > tolerance:
+        inflows = moves.join(scores, "node").selectExpr("target AS node", f"{damping}D * chance * score AS inflow")
+        step = checkpointed(
+            inflows.unionByName(scores, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.expr("coalesce(sum(inflow), 0) AS followed"), F.expr("max(followed) AS before"))
         )
-        growth = visits.agg(F.sum("visits")).first()[0] - total
-        total += growth
-    return nodes.join(visits.select("node", (F.col("visits") / total).alias("score")), "node")
+        followed, change = step.selectExpr("sum(followed)", "sum(abs(followed - before))").first()
+        # Whatever did not follow an edge has jumped.
+        scores = step.select("node", "followed", (F.col("followed") + (1 - followed) / count).alias("score"))
+    return nodes.join(scores.drop("followed"), "node")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +15,12 @@ from farehouse.models.demand import CurrentMonth, current_demand, demand_summary
 from farehouse.models.dimensions import date_dimension, stage_zones
 from farehouse.models.staging import LATEST_VALID_PICKUP, STAGED_COLUMNS
 from farehouse.models.trips import enrich_trips, trip_facts
-from farehouse.operators.columns import SchemaChange, sync_columns
+from farehouse.operators.columns import sync_columns
+from farehouse.plans.derived import DerivedByMonth
 from farehouse.plans.loading import load_new_trips
 from farehouse.plans.snapshots import take_snapshot
 from farehouse.quality.checks import Verdict, run_checks, worst_status
 from farehouse.quality.suite import warehouse_checks
-from farehouse.scratch import checkpointed
 from farehouse.session import side_by_side
 from farehouse.sources import schemas
 from farehouse.sources.csv_files import read_csv
@@ -30,7 +32,7 @@ log = logging.getLogger(__name__)
 # The publisher's name for the zone list, which lies beside the trip files.
 ZONE_FILE = "taxi_zone_lookup.csv"
 
-# The models in build order, each with the models whose failure it must not outrun.
+# The models in build order, each with its parents. Those of one layer are built side by side.
 LAYERS: tuple[dict[str, tuple[str, ...]], ...] = (
     {"stg_trips": (), "stg_zones": (), "dim_dates": ()},
     {"int_trips_enriched": ("stg_trips", "stg_zones")},
@@ -49,9 +51,7 @@ MODELS = tuple(model for layer in LAYERS for model in layer)
 VIEWS = ("stg_zones", "int_trips_enriched", "int_zone_monthly_demand", "int_zone_current_demand")
 TABLES = tuple(model for model in MODELS if model not in VIEWS)
 TRIP_TABLES = ("stg_trips", "fct_trips")
-FROM_DEMAND = frozenset(
-    {"int_zone_monthly_demand", "int_zone_current_demand", "mart_zone_demand_summary", "zone_demand_tier_snapshot"}
-)
+DEMAND_CACHE = "monthly_demand_cache"
 
 
 @dataclass(frozen=True)
@@ -64,6 +64,7 @@ class BuildOptions:
     gated: Check each model before its dependants are written, and skip those of a failed one.
     models: Build only these, taking their parents as they are stored.
     current_month: Which month the tier history follows.
+    check_since: Check single trips only from the month of this time on. By default all are checked.
     """
 
     stamp: datetime
@@ -72,6 +73,7 @@ class BuildOptions:
     gated: bool = False
     models: Collection[str] = MODELS
     current_month: CurrentMonth = "busiest"
+    check_since: datetime | None = None
 
 
 @dataclass
@@ -100,76 +102,82 @@ class Warehouse:
         self.folder = folder.rstrip("/")
         self._zones = stage_zones(zone_lookup)
         self._current_month: CurrentMonth = "busiest"
-        self._demand: DataFrame | None = None
-        self._demand_source: dict[str, str] | None = None
+        staging = self.table("stg_trips")
+        self._facts = DerivedByMonth(staging, lambda trips: trip_facts(_staged(trips)), self.table("fct_trips"))
+        # Three models and their checks read the view of monthly demand, and would each scan all trips.
+        demand_cache = StoredTable(self.spark, f"{self.folder}/{DEMAND_CACHE}", by_month_of="month")
+        self._demand = DerivedByMonth(staging, monthly_demand, demand_cache)
 
     def table(self, model: str) -> StoredTable:
         by_month_of = "pickup_datetime" if model in TRIP_TABLES else None
         return StoredTable(self.spark, f"{self.folder}/{model}", by_month_of)
 
-    def read(self, model: str) -> DataFrame:
-        """The rows of a table or view."""
+    def read(self, model: str, trips_since: datetime | None = None) -> DataFrame:
+        """The rows of a table or view. Those of single trips can be limited to the months from a time on."""
+        table = self.table(model)
         match model:
+            case "stg_trips" | "fct_trips":
+                return table.read(table.months(trips_since))
             case "stg_zones":
                 return self._zones
             case "int_trips_enriched":
-                return enrich_trips(self._staged(), self._zones)
+                return enrich_trips(_staged(self.read("stg_trips", trips_since)), self._zones)
             case "int_zone_monthly_demand":
-                return self._monthly_demand()
+                return self._demand.current()
             case "int_zone_current_demand":
-                return current_demand(self.read("int_zone_monthly_demand"), self._current_month)
+                return current_demand(self._demand.current(), self._current_month)
             case "mart_zone_demand_summary":
-                return in_report_order(self.table(model).read())
-        return self.table(model).read()
+                return in_report_order(table.read())
+        return table.read()
 
     def register(self, models: Iterable[str] = MODELS) -> None:
         """Let this session's SQL query the models by name, as they are now."""
-        for model in models:
-            self.read(model).createOrReplaceTempView(model)
+        side_by_side(self.spark, lambda model: self.read(model).createOrReplaceTempView(model), models)
 
     def build(self, raw: DataFrame, options: BuildOptions) -> Build:
         """Bring the models up to date with the raw trips, and check them. Serves the first and every later run."""
+        check = partial(self.check, latest_valid_pickup=options.latest_valid_pickup, since=options.check_since)
         if not options.gated:
-            return Build(self, self.check(self.update(raw, options), options.latest_valid_pickup))
+            return Build(self, check(self.update(raw, options)))
         build = Build(self)
         for layer in LAYERS:
             for model, parents in layer.items():
                 if any(build.status(parent) in ("error", "skipped") for parent in parents):
                     build.skipped.append(model)
             allowed = [model for model in layer if model in options.models and model not in build.skipped]
-            self._update_models(allowed, raw, options)
-            build.verdicts |= self.check(allowed, options.latest_valid_pickup)
+            build.verdicts |= check(self.update(raw, replace(options, models=allowed)))
         return build
 
     def update(self, raw: DataFrame, options: BuildOptions) -> list[str]:
         """Bring the models up to date without checking them, and return their names."""
+        self._current_month = options.current_month
         for layer in LAYERS:
-            self._update_models([model for model in layer if model in options.models], raw, options)
+            chosen = [model for model in layer if model in options.models]
+            side_by_side(self.spark, lambda model: self._update_model(model, raw, options), chosen)
         return [model for model in MODELS if model in options.models]
 
     def check(
-        self, models: Collection[str] = MODELS, latest_valid_pickup: datetime = LATEST_VALID_PICKUP
+        self,
+        models: Collection[str] = MODELS,
+        latest_valid_pickup: datetime = LATEST_VALID_PICKUP,
+        since: datetime | None = None,
     ) -> dict[str, list[Verdict]]:
         """Run the models' declared checks, all of them whatever they find. Changes nothing."""
-        checks = warehouse_checks(latest_valid_pickup)
-        self._compute_demand_for(models)
-        found = side_by_side(self.spark, lambda model: run_checks(model, checks.get(model, ()), self.read), models)
-        for verdict in (verdict for verdicts in found for verdict in verdicts):
+        checks, read = warehouse_checks(latest_valid_pickup), partial(self.read, trips_since=since)
+        found = side_by_side(self.spark, lambda model: run_checks(model, checks.get(model, ()), read), models)
+        for verdict in chain.from_iterable(found):
             log.log(logging.WARNING if verdict.failures else logging.INFO, "%s %s(%s): %d failures, %s", *verdict)
         return dict(zip(models, found, strict=True))
 
-    def _update_models(self, models: list[str], raw: DataFrame, options: BuildOptions) -> None:
-        self._current_month = options.current_month
-        self._compute_demand_for(models)
-        side_by_side(self.spark, lambda model: self._update_model(model, raw, options), models)
-
     def _update_model(self, model: str, raw: DataFrame, options: BuildOptions) -> None:
         table = self.table(model)
         match model:
             case "stg_trips":
-                load_new_trips(raw, table, options.latest_valid_pickup, full_refresh=options.full_refresh)
+                load_new_trips(raw, table, options.latest_valid_pickup, options.full_refresh)
             case "fct_trips":
-                self._update_facts(table)
+                self._facts.refresh()
+            case "int_zone_monthly_demand":
+                self._demand.refresh()
             case "dim_zones":
                 table.replace(self._zones)
             case "dim_dates":
@@ -179,33 +187,10 @@ class Warehouse:
             case "zone_demand_tier_snapshot":
                 take_snapshot(self.read("int_zone_current_demand"), table, options.stamp)
 
-    def _update_facts(self, facts: StoredTable) -> None:
-        """Replace the facts of every month whose staged files are not the ones they were made from.
-
-        A fact depends on its own trip alone, so this equals a full rebuild at the cost of one month.
-        """
-        sources = self.table("stg_trips").month_versions()
-        made_from = facts.notes().get("made_from", {})
-        if made_from and SchemaChange.between(facts.schema(), trip_facts(self._staged()).schema):
-            made_from = {}
-        fresh = {month for month, version in sources.items() if made_from.get(month) == version}
-        stale = {*sources, *facts.months()} - fresh
-        facts.replace_months(trip_facts(self._staged(stale)), stale, made_from=sources)
-
-    def _compute_demand_for(self, models: Collection[str]) -> None:
-        """Monthly demand is small, but each model and check that reads it as a view would scan all trips."""
-        if FROM_DEMAND.isdisjoint(models):
-            return
-        source = self.table("stg_trips").month_versions()
-        if self._demand_source != source:
-            self._demand, self._demand_source = checkpointed(monthly_demand(self._staged())), source
-
-    def _monthly_demand(self) -> DataFrame:
-        is_computed = self._demand_source == self.table("stg_trips").month_versions()
-        return self._demand if is_computed else monthly_demand(self._staged())
-
-    def _staged(self, months: Collection[str] | None = None) -> DataFrame:
-        return self.table("stg_trips").read(months).selectExpr(*STAGED_COLUMNS)
+
+def _staged(stored_trips: DataFrame) -> DataFrame:
+    """Stored trips without the columns that tell how they got there."""
+    return stored_trips.selectExpr(*STAGED_COLUMNS)
 
 
 def open_warehouse(spark: SparkSession, raw_folder: str, warehouse_folder: str) -> Warehouse:

@@ -18,6 +18,9 @@ TUNING = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key over several tasks even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Successive loads generate the same code. Keeping it spares compiling and warming it up again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from operator import methodcaller
 
 import pytest
 
@@ -8,12 +9,14 @@ from farehouse.__main__ import main
 from farehouse.models.staging import stage_trips
 from farehouse.models.trips import trip_facts
 from farehouse.plans import trial_builds
+from farehouse.plans.derived import DerivedByMonth
 from farehouse.plans.loading import backfill_trips
 from farehouse.plans.warehouse import MODELS, ZONE_FILE, BuildOptions, Warehouse, build_warehouse, raw_trips
 from farehouse.quality import checks
 from farehouse.quality.suite import warehouse_checks
 from farehouse.sources.literals import literal_rows
 from farehouse.sources.schemas import layout
+from farehouse.sources.stored import scratch_table
 from tests.builders import (
     ARCHIVE,
     ZONES,
@@ -85,6 +88,27 @@ def test_views_and_facts_follow_a_backfill(spark, tmp_path):
     assert warehouse.read("fct_trips").count() == 14
 
 
+def test_a_monthly_build_can_leave_earlier_trips_unread(spark, tmp_path):
+    warehouse = Warehouse(str(tmp_path), zone_lookup(spark))
+    warehouse.update(raw(spark, JANUARY + JULY), BuildOptions(at("2024-08-01")))
+    for january in tmp_path.glob("*_trips/*/*2024-01/*.parquet"):
+        january.write_text("corrupted on purpose")
+    august = raw(spark, [trip("2024-08-01", vendorid=9)])
+    build = warehouse.build(august, BuildOptions(at("2024-09-01"), check_since=at("2024-08-01")))
+    assert build.status("stg_trips") == "warn"
+    assert sum(values(warehouse.read("mart_zone_demand_summary"), "trip_count")) == 14
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        warehouse.check(["stg_trips"])
+
+
+def test_a_derived_table_is_made_anew_when_its_columns_change(spark):
+    source, target = (scratch_table(spark, by_month_of="pickup_datetime") for _ in range(2))
+    source.replace(stage_trips(raw(spark, JANUARY)))
+    for column in ("vendor_id", "fare_amount"):
+        DerivedByMonth(source, methodcaller("select", "pickup_datetime", column), target).refresh()
+    assert values(target.read(), "fare_amount") == [10.0] * len(JANUARY)
+
+
 def test_files_of_an_older_layout_load_too(spark, raw_folder):
     old_layout = layout(*(field for field in ARCHIVE if field.name != "filename"))
     write_parquet(raw_folder / file_of("2023-12"), [trip("2023-12-01", passenger_count=3.0)], old_layout)

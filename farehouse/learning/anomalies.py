@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import seconds_elapsed
 from farehouse.functions.keys import fingerprint
 from farehouse.models import staging
 from farehouse.models.dimensions import with_zone_names
-from farehouse.models.staging import ROUTE, SHUFFLE_KEY
+from farehouse.models.staging import ROUTE
 from farehouse.models.trips import trip_minutes
 from farehouse.operators import quantiles
 from farehouse.operators.sizing import join_summary
@@ -44,6 +44,9 @@ LEAST_PEERS = 12
 LEAST_DEVIATION = 10
 QUARTILE_SPREAD_IN_DEVIATIONS = 1.349
 
+# Normally distributed aspects would reach this score in one of 20,000 trips.
+IMPLAUSIBLE_SCORE = 5
+
 
 def score_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add each aspect's `<aspect>_z`, in usual deviations; their joint `anomaly_score`; and the `main_reason`."""
@@ -79,23 +82,27 @@ def score_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def most_implausible(trips: DataFrame, zones: DataFrame, top: int = 1000) -> DataFrame:
-    """The trips with the highest scores, ranked, with the values that led to them."""
-    order = (F.desc("anomaly_score"), *SHUFFLE_KEY)
-    leaders = score_trips(trips, zones).orderBy(*order).limit(top)
-    return leaders.select(
-        F.row_number().over(Window.orderBy(*order)).alias("anomaly_rank"),
-        staging.trip_id().alias("trip_id"),
-        "anomaly_score",
-        "main_reason",
-        "pickup_datetime",
-        *ROUTE,
-        "trip_distance",
-        trip_minutes().alias("trip_duration_minutes"),
-        "fare_amount",
-        "total_amount",
-        *(f"{name}_z" for name in ASPECTS),
+def implausible_trips(trips: DataFrame, zones: DataFrame, least_score: float = IMPLAUSIBLE_SCORE) -> DataFrame:
+    """All trips from a score up, with the values that led to it and their rank. Equal scores share a rank."""
+    scored = score_trips(trips, zones).where(F.col("anomaly_score") >= least_score)
+    suspects = checkpointed(
+        scored.select(
+            staging.trip_id().alias("trip_id"),
+            F.round("anomaly_score", 2).alias("anomaly_score"),
+            "main_reason",
+            "pickup_datetime",
+            *ROUTE,
+            "trip_distance",
+            trip_minutes().alias("trip_duration_minutes"),
+            "fare_amount",
+            "total_amount",
+            *(f"{name}_z" for name in ASPECTS),
+        )
     )
+    # One row per hundredth of a score, so this window needs no partitions.
+    rank = F.expr("sum(count) OVER (ORDER BY anomaly_score DESC) - count + 1")
+    ranks = checkpointed(suspects.groupBy("anomaly_score").count().withColumn("anomaly_rank", rank))
+    return join_summary(suspects, ranks, ["anomaly_score"], "count").select("anomaly_rank", *suspects.columns)
 
 
 def _norms(rows: DataFrame) -> DataFrame:

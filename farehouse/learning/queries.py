@@ -41,6 +41,6 @@ def zone_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thousand staged trips whose time, distance, zones and charges fit together worst."""
+    """The staged trips whose time, distance, zones and charges are implausible together, ranked."""
     trips = inputs.trips(spark, data_dir, "trip_distance", "rate_code_id", "payment_type")
-    return anomalies.most_implausible(trips, inputs.zones(spark, data_dir))
+    return anomalies.implausible_trips(trips, inputs.zones(spark, data_dir))

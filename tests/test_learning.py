@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.learning import queries
-from farehouse.learning.anomalies import most_implausible
+from farehouse.learning.anomalies import implausible_trips
 from farehouse.learning.queries import HELD_OUT_MONTH, HELD_OUT_TRIPS_FROM
 from farehouse.learning.rhythm_clusters import cluster_zones
 from farehouse.learning.trip_models import predict_durations, predict_generous_tips
@@ -171,9 +171,9 @@ def test_planted_anomalies_rank_first_with_their_reason(spark, either_size):
         "fare": ordinary(3, tariff=40),
         "charges": ordinary(4, extras=400),
     }
-    ranked = most_implausible(stage_trips(raw(spark, [*rows, *planted.values()])), zones(spark), top=5).collect()
-    assert [row.anomaly_rank for row in ranked] == [1, 2, 3, 4, 5]
-    assert {row.main_reason: row.pickup_datetime for row in ranked[:4]} == {
+    found = implausible_trips(stage_trips(raw(spark, [*rows, *planted.values()])), zones(spark))
+    ranked = found.orderBy(F.desc("anomaly_score")).collect()
+    assert [row.anomaly_rank for row in ranked] == [1, 2, 3, 4]
+    assert {row.main_reason: row.pickup_datetime for row in ranked} == {
         reason: row["tpep_pickup_datetime"] for reason, row in planted.items()
     }
-    assert ranked[4].anomaly_score < 4 < ranked[3].anomaly_score

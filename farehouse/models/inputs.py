@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.models.demand import monthly_demand
 from farehouse.models.dimensions import stage_zones
 from farehouse.models.history import record_month_history
-from farehouse.models.staging import slim_trips, stage_trips, valid_rows, with_staged_names
+from farehouse.models.staging import LATEST_VALID_PICKUP, slim_trips, stage_trips, valid_rows, with_staged_names
 from farehouse.scratch import checkpointed
 from farehouse.sources import tables
 from farehouse.sources.stored import StoredTable, scratch_table
@@ -28,10 +30,12 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_trips(tables.trip_records(spark, data_dir))
 
 
-def stored_staging(spark: SparkSession, data_dir: str) -> StoredTable:
+def stored_staging(
+    spark: SparkSession, data_dir: str, latest_valid_pickup: datetime = LATEST_VALID_PICKUP
+) -> StoredTable:
     """The staged trips as a new table in the shared folder."""
     table = scratch_table(spark, by_month_of="pickup_datetime")
-    table.replace(staged(spark, data_dir))
+    table.replace(stage_trips(tables.trip_records(spark, data_dir), latest_valid_pickup))
     return table
 
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.models import demand, history, inputs, staging, trips
+from farehouse.models.staging import LATEST_VALID_PICKUP
 from farehouse.sources.stored import scratch_table
 
 
-def stg_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_trips(spark: SparkSession, data_dir: str, latest_valid_pickup: datetime = LATEST_VALID_PICKUP) -> DataFrame:
     """Store the clean trips: valid, in their file's month, renamed, and one row per trip key."""
-    return inputs.stored_staging(spark, data_dir).read()
+    return inputs.stored_staging(spark, data_dir, latest_valid_pickup).read()
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:

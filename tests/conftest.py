@@ -16,8 +16,6 @@ def spark() -> SparkSession:
     session = get_session(
         "local[*]",
         {
-            # These jobs are over before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "6g",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.shuffle.partitions": "8",

@@ -166,6 +166,19 @@ def test_the_command_line_finds_and_repairs_a_skipped_month(spark, raw_folder, t
     assert "error: not_null(vendor_id)" in printed
 
 
+def test_the_command_line_lists_only_folders_that_nothing_reads(spark, tmp_path, capsys):
+    warehouse = Warehouse(str(tmp_path), zone_lookup(spark))
+    for rows in (JANUARY, JULY):
+        warehouse.update(raw(spark, rows), BuildOptions(at("2024-08-01"), models=["stg_trips", "dim_zones"]))
+    assert main(["unused", "--warehouse", str(tmp_path)]) == 0
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/dim_zones/000001"]
+
+
+def test_the_command_line_writes_a_query_result(spark, small_tables, tmp_path):
+    assert main(["query", "invalid_row_profile", "--data", small_tables, "--output", f"{tmp_path}/result"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/result").count() == 6
+
+
 def test_the_suite_has_all_its_checks():
     declared = [check for of_model in warehouse_checks().values() for check in of_model]
     assert Counter(check.test for check in declared) == {

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant(values: Sequence, array_type: str) -> Column:
-    """An array literal, passed as one text; `lit` would make a call into the JVM for every element."""
-    return F.from_json(F.lit(json.dumps(values)), array_type)
+def constant(values: Sequence | Mapping, data_type: str) -> Column:
+    """An array or map literal, passed as one text; `lit` would make a call into the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)

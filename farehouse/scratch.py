@@ -41,3 +41,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def materialized(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet: smaller, and read column by column. For results as long as their input."""
+    folder = f"{new_scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -148,7 +148,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_size:
         docs.select(document_key(docs).alias("key"), fingerprint(docs["text"], shingle_words).alias("node"))
     )
     nodes = materialized(rows.groupBy("node").agg(F.min("key").alias("first"), F.count("*").alias("copies")))
-    links = fingerprint_links(nodes, ring, ring.key_length(nodes.count()), block_size)
+    links = checkpointed(fingerprint_links(nodes, ring, ring.key_length(nodes.count()), block_size))
     led = join_summary(rows, checkpointed(with_leaders(nodes, links)), ["node"], "copies", "left")
     return led.withColumn("leader", F.coalesce("leader", "key"))
 

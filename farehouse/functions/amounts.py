@@ -28,14 +28,21 @@ def whole_cents(amount: str) -> Column:
 
 
 def sum_cents(amount: str) -> Column:
-    """Aggregate: the total in cents, nulls counting as 0.
+    """Aggregate: the total in cents, nulls counting as 0."""
+    return sum_of_cents(f"{amount} * 100")
 
-    Whole cents and millionths of a cent are summed apart. Both are whole numbers, which doubles add
-    exactly in any order, at a quarter of the cost of a decimal sum.
+
+def sum_of_cents(cents: str) -> Column:
+    """Aggregate: the total of numbers of cents, such as earlier totals, nulls counting as 0.
+
+    Whole cents are summed as integers and millionths of a cent apart from them, which is exact in any order and far
+    cheaper than a decimal sum. Only what would overflow a 64-bit integer is left to doubles.
     """
-    cents = f"rint({amount} * 100)"
-    millionths = f"rint(({amount} * 100 - {cents}) * 1e6)"
-    return F.expr(f"coalesce(sum({cents}) + sum({millionths}) / 1e6, 0)")
+    whole = f"rint({cents})"
+    fits = f"abs({whole}) < 1e18"
+    integers = f"try_sum(if({fits}, bigint({whole}), 0)) + sum(if({fits}, 0, {whole}))"
+    millionths = f"rint(({cents} - {whole}) * 1e6)"
+    return F.expr(f"coalesce(coalesce({integers}, sum({whole})) + sum({millionths}) / 1e6, 0)")
 
 
 def from_cents(cents: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.amounts import from_cents, sum_cents
+from farehouse.functions.amounts import from_cents, sum_cents, sum_of_cents
 from farehouse.models.dimensions import with_zone_names
 from farehouse.models.trips import pickup_month, tip_pct
 from farehouse.operators import quantiles
@@ -36,7 +36,7 @@ def drill_down(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(
             F.expr(grain).alias("grain"),
             F.expr("sum(trips) AS trips"),
-            *(from_cents(F.expr(f"coalesce(sum({total}), 0)")).alias(total) for total in TOTALS),
+            *(from_cents(sum_of_cents(total)).alias(total) for total in TOTALS),
         )
         .where("trips > 0 OR grain = 'all'")
         .select("grain", "month", "borough", "location_id", "trips", *TOTALS)

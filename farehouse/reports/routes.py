@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.amounts import from_cents, sum_cents
+from farehouse.functions.amounts import from_cents, sum_cents, sum_of_cents
 from farehouse.models.dimensions import with_route_names
 from farehouse.models.staging import ROUTE
 from farehouse.models.trips import pickup_month, trip_minutes, with_both_zones
@@ -32,7 +32,7 @@ def borough_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .groupBy("month", "pickup_borough", "dropoff_borough")
         .agg(
             F.expr("sum(trips) AS trips"),
-            from_cents(F.sum("cents")).alias("revenue"),
+            from_cents(sum_of_cents("cents")).alias("revenue"),
             F.expr("sum(minutes) / sum(trips) AS avg_minutes"),
         )
         .withColumn("origin_share", F.expr("trips / sum(trips) OVER (PARTITION BY month, pickup_borough)"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.clock import date_parts, day_name, is_weekend
 from farehouse.operators.calendars import date_spine
+from farehouse.operators.sizing import broadcast_lookup
 
 # The calendar runs from its start until before its end, with room around the loaded months.
 CALENDAR_START = date(2023, 1, 1)
@@ -21,12 +22,9 @@ def stage_zones(lookup: DataFrame) -> DataFrame:
 
 
 def with_zone_names(rows: DataFrame, zones: DataFrame, role: str = "") -> DataFrame:
-    """Add `<role>borough` and `<role>zone` for `<role>location_id`; null for a null or unknown id.
-
-    There is no broadcast hint: Spark broadcasts the lookup as long as its files are small.
-    """
+    """Add `<role>borough` and `<role>zone` for `<role>location_id`; null for a null or unknown id."""
     names = zones.selectExpr("location_id AS _zone_id", f"borough AS {role}borough", f"zone AS {role}zone")
-    return rows.join(names, F.expr(f"{role}location_id = _zone_id"), "left").drop("_zone_id")
+    return rows.join(broadcast_lookup(names), F.expr(f"{role}location_id = _zone_id"), "left").drop("_zone_id")
 
 
 def with_route_names(rows: DataFrame, zones: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.dedupe import possible_repeats
+from farehouse.operators.sizing import broadcast_lookup
 
 
 def violations(rows: DataFrame, assertions: dict[str, Column]) -> DataFrame:
@@ -42,12 +43,7 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return repeated_combinations(possible_repeats(present, [column]) if is_text else present, [column])
 
 
-def unlisted_values(rows: DataFrame, column: str, accepted: Sequence) -> DataFrame:
-    """The non-null values outside the accepted ones, with `n_records`."""
-    return rows.where(~F.col(column).isin(*accepted)).groupBy(column).agg(F.expr("count(*) AS n_records"))
-
-
 def orphans(rows: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """The rows whose non-null value does not occur in the parent's column."""
-    parent_keys = parent.selectExpr(f"{parent_column} AS _parent_key")
+    parent_keys = broadcast_lookup(parent.selectExpr(f"{parent_column} AS _parent_key"))
     return rows.where(f"{column} IS NOT NULL").join(parent_keys, F.expr(f"{column} = _parent_key"), "left_anti")

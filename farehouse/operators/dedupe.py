@@ -63,7 +63,7 @@ def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """At least the rows whose key occurs more than once.
 
     Repeats are rare. Counting 8-byte fingerprints first leaves only a sliver of the wide rows for
-    the exact grouping that follows.
+    the exact grouping that follows, and if none repeats, the rows are not read again.
     """
     counts = rows.groupBy(fingerprint(*key).alias("_print")).agg(F.count("*").alias("copies"))
     return _with_fingerprint_in(rows, key, counts.where("copies > 1").select("_print"))
@@ -71,7 +71,9 @@ def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _with_fingerprint_in(rows: DataFrame, key: Sequence[str], prints: DataFrame) -> DataFrame:
     prints = checkpointed(prints)
-    if not fits_broadcast(prints):
+    if not (count := prints.count()):
+        return rows.limit(0)
+    if not fits_broadcast(prints, count):
         # A shuffled join would cost as much as the grouping it is meant to shrink, and could not combine copies.
         return rows
     marked = rows.withColumn("_print", fingerprint(*key))

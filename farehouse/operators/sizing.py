@@ -1,8 +1,7 @@
-"""Shortcuts that are only safe for small inputs, each behind a count of the rows.
+"""Shortcuts that are only safe for small inputs, each behind a check of their size.
 
-Tables read from files need none of this: Spark knows their size and broadcasts them when they are
-small. These helpers are for derived results of a few fixed-width columns, whose size Spark cannot
-estimate until it has already shuffled the large side of the join.
+A lookup that is read from files is judged by their bytes. Derived results of a few fixed-width columns
+are counted, as Spark cannot estimate their size until it has already shuffled the large side of the join.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from farehouse.scratch import checkpointed
 BROADCAST_ROWS_SETTING = "spark.farehouse.maxBroadcastRows"
 LOCAL_ROWS_SETTING = "spark.farehouse.maxLocalRows"
 DEFAULT_LIMITS = {BROADCAST_ROWS_SETTING: 1_000_000, LOCAL_ROWS_SETTING: 200_000}
+LOOKUP_BYTES = 16 << 20
 
 
 def row_limit(spark: SparkSession, setting: str) -> int:
@@ -43,6 +43,15 @@ def broadcast_if_small(rows: DataFrame, at_most: int | None = None) -> DataFrame
     return F.broadcast(rows) if fits_broadcast(rows, at_most) else rows
 
 
+def broadcast_lookup(lookup: DataFrame) -> DataFrame:
+    """A lookup table, marked for broadcast if its files are small, even where automatic broadcasts are turned off.
+
+    Shuffling instead would send all rows of a busy key, such as an airport, to one task.
+    """
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(lookup) if size <= LOOKUP_BYTES else lookup
+
+
 def join_summary(
     rows: DataFrame,
     summary: DataFrame,

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +20,19 @@ STATUSES = ("pass", "warn", "error")
 
 @dataclass(frozen=True)
 class Check:
-    """A test of one column: a condition that `holds` in every row, or a search for `offenders`."""
+    """A test of one column.
+
+    Most judge each row on its own: `suspect` is a value that counts as a failure unless it is null or the `parent`
+    model has it in the named column, once per row or `once_per_value`. The others search for `offenders` across rows.
+    """
 
     test: str
     column: str
     severity: Severity = "error"
-    holds: str | None = None
-    offenders: Callable[[DataFrame, ReadModel], DataFrame] | None = None
+    suspect: str | None = None
+    parent: tuple[str, str] | None = None
+    once_per_value: bool = False
+    offenders: Callable[[DataFrame], DataFrame] | None = None
 
     def verdict(self, model: str, failures: int) -> Verdict:
         return Verdict(model, self.test, self.column, failures, self.severity if failures else "pass")
@@ -45,17 +50,17 @@ class Verdict(NamedTuple):
 
 def not_null(column: str) -> Check:
     """Fails once per row without a value."""
-    return Check("not_null", column, holds=f"{column} IS NOT NULL")
+    return Check("not_null", column, suspect=f"if({column} IS NULL, true, NULL)")
 
 
 def expression(column: str, comparison: str) -> Check:
     """Fails once per row whose value makes the comparison false."""
-    return Check("expression", column, holds=f"{column} {comparison}")
+    return Check("expression", column, suspect=f"if(NOT ({column} {comparison}), true, NULL)")
 
 
 def unique(column: str) -> Check:
     """Fails once per repeated value."""
-    return Check("unique", column, offenders=lambda rows, _: assertions.repeated_values(rows, column))
+    return Check("unique", column, offenders=lambda rows: assertions.repeated_values(rows, column))
 
 
 def unique_combination(*columns: str) -> Check:
@@ -63,44 +68,48 @@ def unique_combination(*columns: str) -> Check:
     return Check(
         "unique_combination",
         ",".join(columns),
-        offenders=lambda rows, _: assertions.repeated_combinations(rows, columns),
+        offenders=lambda rows: assertions.repeated_combinations(rows, columns),
     )
 
 
 def accepted_values(column: str, accepted: Sequence, severity: Severity = "error") -> Check:
     """Fails once per distinct value outside the list."""
-    return Check(
-        "accepted_values",
-        column,
-        severity,
-        offenders=lambda rows, _: assertions.unlisted_values(rows, column, accepted),
-    )
+    unlisted = f"if({column} IN ({', '.join(map(repr, accepted))}), NULL, {column})"
+    return Check("accepted_values", column, severity, suspect=unlisted, once_per_value=True)
 
 
 def relationships(column: str, parent: str, parent_column: str) -> Check:
     """Fails once per row whose value the parent model lacks."""
-    return Check(
-        "relationships",
-        column,
-        offenders=lambda rows, read: assertions.orphans(rows, column, read(parent), parent_column),
-    )
+    return Check("relationships", column, suspect=column, parent=(parent, parent_column))
 
 
 def run_checks(model: str, checks: Sequence[Check], read: ReadModel) -> list[Verdict]:
-    """A model's verdicts, from one query in which all conditions on single rows share a scan."""
+    """A model's verdicts. All checks of single rows share one scan, and a check for repeats takes one more."""
     if not checks:
         return []
     rows = read(model)
-    numbered = {str(number): check for number, check in enumerate(checks)}
-    findings = [
-        check.offenders(rows, read).select(F.lit(number).alias("column_name"))
-        for number, check in numbered.items()
-        if check.offenders
-    ]
-    if conditions := {number: F.expr(check.holds) for number, check in numbered.items() if check.holds}:
-        findings.append(assertions.violations(rows, conditions).select("column_name"))
-    failures = dict(reduce(DataFrame.union, findings).groupBy("column_name").count().collect())
-    return [check.verdict(model, failures.get(number, 0)) for number, check in numbered.items()]
+    findings = _failures_of_single_rows(rows, checks, read)
+    for number, check in enumerate(checks):
+        if check.offenders:
+            findings = findings.union(check.offenders(rows).selectExpr(str(number), "1"))
+    failures = dict(findings.groupBy("number").agg(F.sum("failures")).collect())
+    return [check.verdict(model, failures.get(number, 0)) for number, check in enumerate(checks)]
+
+
+def _failures_of_single_rows(rows: DataFrame, checks: Sequence[Check], read: ReadModel) -> DataFrame:
+    """A check's `number` with the `failures` of one value. Values are counted first, so no row is shuffled."""
+    suspects = [f"{number}, string({check.suspect})" for number, check in enumerate(checks) if check.suspect]
+    stacked = f"stack({len(suspects)}, {', '.join(suspects)})" if suspects else "stack(1, 0, string(NULL))"
+    tallies = rows.selectExpr(f"{stacked} AS (number, value)").dropna().groupBy("number", "value").count()
+    known = tallies.select("number", "value").limit(0)
+    for number, check in enumerate(checks):
+        if check.parent:
+            parent, column = check.parent
+            value = F.col(column).try_cast(rows.schema[check.column].dataType)
+            known = known.union(read(parent).where(value == F.col(column)).select(F.lit(number), value.cast("string")))
+    once = F.col("number").isin([number for number, check in enumerate(checks) if check.once_per_value])
+    failures = F.when(once, 1).otherwise(F.col("count")).alias("failures")
+    return tallies.join(known, ["number", "value"], "left_anti").select("number", failures)
 
 
 def worst_status(verdicts: Iterable[Verdict]) -> str:

@@ -33,18 +33,22 @@ def merge_versions(
 ) -> DataFrame:
     """The history after observing `current`, one row per key, at `stamp`. Null keys are ignored.
 
-    Observing a key again at the stamp of its last version corrects that version, so no version ever
-    has zero length.
+    Observing a key again at the stamp of its last version corrects that version if a tracked column
+    differs, so no version ever has zero length.
     """
     observed = current.where(f"{key} IS NOT NULL").withColumn("valid_from", wall_clock(stamp))
     if history is not None:
         stored = history.selectExpr(*observed.columns, "false AS _incoming")
-        following = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from", "_incoming"))
+        same_stamp = Window.partitionBy(key, "valid_from").orderBy("_incoming")
+        state = F.struct(*tracked)
+        is_corrected = F.lead(state).over(same_stamp) != state
+        is_repeat = F.lag(state).over(same_stamp) == state
         observed = (
             stored.unionByName(observed.selectExpr("*", "true AS _incoming"))
-            .withColumn("_following", following)
-            .where("_following IS DISTINCT FROM valid_from")
-            .drop("_incoming", "_following")
+            .repartition(key)
+            .withColumn("_void", F.coalesce(is_corrected, is_repeat, F.lit(False)))
+            .where("NOT _void")
+            .drop("_incoming", "_void")
         )
     return versions_from(observed, key, tracked)
 

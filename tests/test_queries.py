@@ -16,6 +16,7 @@ from farehouse.specs import has_spec, spec
 from tests.awkward import write_awkward_tables
 from tests.builders import write_tables
 from tests.comparing import assert_same_rows, run_sql
+from tests.plans import Plans, recorded_plans
 
 # Makes small tables take the paths that large ones do.
 HARDLY_ANY_BROADCAST = {BROADCAST_ROWS_SETTING: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -28,11 +29,12 @@ class Outcome(NamedTuple):
     expected: tuple[list[str], list[tuple]] | None
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, settings: dict[str, str]) -> Outcome:
-    result = QUERIES[name](session_with(spark, settings), data_dir)
+def run_query(spark: SparkSession, plans: Plans, name: str, data_dir: str, settings: dict[str, str]) -> Outcome:
+    session = session_with(spark, settings)
+    result = QUERIES[name](session, data_dir)
     rows = result.collect()
     expected = run_sql(spec(name), data_dir) if has_spec(name) else None
-    return Outcome(result.columns, rows, result._jdf.queryExecution().executedPlan().toString(), expected)
+    return Outcome(result.columns, rows, plans.text(session), expected)
 
 
 @pytest.fixture(scope="module")
@@ -46,11 +48,12 @@ def outcomes(spark, small_tables, tmp_path_factory, request) -> Iterator[dict[tu
     }
     selected = (item.callspec.params for item in request.session.items if item.originalname == "test_query")
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["tables"]): pool.submit(run_query, spark, case["name"], *setups[case["tables"]])
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    with recorded_plans() as plans:
+        yield {
+            (case["name"], case["tables"]): pool.submit(run_query, spark, plans, case["name"], *setups[case["tables"]])
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["supplied", "awkward", "awkward_unbroadcast", "empty"])

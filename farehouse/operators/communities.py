@@ -1,23 +1,22 @@
 """Splitting a weighted graph into communities of high modularity.
 
-As in `graphs`, a small graph is solved in memory and a large one with joins. Either way the result
-is at least as good as the given first guess, and no single node gains much by moving.
+One method serves every size. Spark contracts the graph to a core of bounded size, on which the Louvain method runs.
+The result is at least as good as the given first guess, and no single node gains more than 0.001 by moving.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.graphs import matrix_if_small
 from farehouse.scratch import checkpointed
 
-# With joins, the search ends when no move raises the modularity by more than this.
-LEAST_GAIN = 1e-4
+# This many of the heaviest nodes move on their own, and all others together with those that share their first guess.
+# A node gains at most four times its share of the weight by moving, and none of the others has more than 1/4000.
+FREE_NODES = 4000
+MAX_GUESSED_GROUPS = 1000
 
 
 def find_communities(edges: DataFrame, first_guess: DataFrame) -> DataFrame:
@@ -33,17 +32,34 @@ def find_communities(edges: DataFrame, first_guess: DataFrame) -> DataFrame:
         .agg(F.expr("sum(weight) AS weight"))
     )
     degrees = links.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS degree"))
-    guessed = degrees.join(first_guess, "node", "left").selectExpr("node", "degree", "xxhash64(label) AS community")
-    matrix = matrix_if_small(links)
-    if matrix is None:
-        return _improved_with_joins(links, checkpointed(guessed))
-
-    members = guessed.toArrow().sort_by("node")
-    labels, modularity = _best_split(np.nan_to_num(matrix.weights), members["community"].to_numpy())
+    guessed = checkpointed(
+        degrees.join(first_guess, "node", "left").selectExpr("node", "degree", "xxhash64(label) AS guess")
+    )
+    free = guessed.orderBy(F.desc("degree"), "node").limit(FREE_NODES).selectExpr("node", "node AS free")
+    members = guessed.join(F.broadcast(free), "node", "left").withColumn("block", F.struct("free", "guess"))
+    blocks = checkpointed(members.groupBy("block").agg(F.min("node").alias("core")))
+    if (size := blocks.count()) > FREE_NODES + MAX_GUESSED_GROUPS:
+        raise ValueError(f"The first guess for so large a graph may have at most {MAX_GUESSED_GROUPS} labels.")
+    cores = members.join(F.broadcast(blocks), "block").select("node", "degree", "core")
+    if not size:
+        return cores.selectExpr("node", "degree", "core AS community", "0D AS modularity")
+
+    for end in ("source", "target"):
+        links = links.join(cores.selectExpr(f"node AS {end}", "core"), end).withColumn(end, F.col("core")).drop("core")
+    starts = blocks.select("core", "block.guess").toArrow().sort_by("core")
+    ids = starts["core"].to_numpy()
+    labels, modularity = _best_split(_matrix(links, ids), starts["guess"].to_numpy())
     _, first_member, community = np.unique(labels, return_index=True, return_inverse=True)
-    names = pa.array(matrix.nodes[first_member][community])
-    split = members.drop_columns("community").append_column("community", names)
-    return edges.sparkSession.createDataFrame(split).withColumn("modularity", F.lit(modularity))
+    split = edges.sparkSession.createDataFrame(pa.table({"core": ids, "community": ids[first_member][community]}))
+    return cores.join(F.broadcast(split), "core").drop("core").withColumn("modularity", F.lit(modularity))
+
+
+def _matrix(links: DataFrame, ids: np.ndarray) -> np.ndarray:
+    """The summed weight from each of the sorted ids to each."""
+    sources, targets, sums = links.groupBy("source", "target").agg(F.sum("weight")).toArrow().columns
+    weights = np.zeros((len(ids), len(ids)))
+    weights[ids.searchsorted(sources.to_numpy()), ids.searchsorted(targets.to_numpy())] = sums.to_numpy()
+    return weights
 
 
 def _best_split(weights: np.ndarray, guess: np.ndarray) -> tuple[np.ndarray, float]:
@@ -77,62 +93,3 @@ def _settled(surplus: np.ndarray, labels: np.ndarray) -> np.ndarray:
             if pull.max() > pull[labels[node]] + 1e-12:
                 labels[node], moved = pull.argmax(), True
     return np.unique(labels, return_inverse=True)[1]
-
-
-def _improved_with_joins(links: DataFrame, split: DataFrame) -> DataFrame:
-    """Let about half the nodes make their best move at once, or only the very best if those clash."""
-    total = float(links.agg(F.sum("weight")).first()[0])
-    modularity = _modularity(links, split, total)
-    for step in count():
-        moves = checkpointed(_best_moves(links, split, total, step))
-        best = moves.orderBy(F.desc("gain"), "node").first()
-        if best is None:
-            break
-        many = _after(split, moves.where(f"xxhash64({step}, node) >= 0 OR node = {best.node}"))
-        reached = _modularity(links, many, total)
-        if max(reached - modularity, best.gain) <= LEAST_GAIN:
-            break
-        if reached - modularity >= best.gain:
-            split, modularity = many, reached
-        else:
-            split, modularity = _after(split, moves.where(f"node = {best.node}")), modularity + best.gain
-    names = checkpointed(split.groupBy("community").agg(F.expr("min(node) AS name")))
-    return split.join(names, "community").select(
-        "node", "degree", F.expr("name AS community"), F.lit(modularity).alias("modularity")
-    )
-
-
-def _weight_into_communities(links: DataFrame, split: DataFrame) -> DataFrame:
-    neighbours = links.join(split.selectExpr("node AS target", "community AS option"), "target")
-    return neighbours.selectExpr("source AS node", "option", "weight")
-
-
-def _modularity(links: DataFrame, split: DataFrame, total: float) -> float:
-    inside = _weight_into_communities(links, split).join(split, "node").where("option = community")
-    sizes = split.groupBy("community").agg(F.expr("cast(sum(degree) AS decimal(18)) AS size"))
-    weight, squares = sizes.agg(inside.agg(F.sum("weight")).scalar(), F.expr("sum(size * size)")).first()
-    return (weight or 0) / total - float(squares) / total**2
-
-
-def _best_moves(links: DataFrame, split: DataFrame, total: float, step: int) -> DataFrame:
-    """Each node's best `option` and its `gain`, if any is better than staying."""
-    stay_or_leave = split.selectExpr("node", f"stack(2, community, xxhash64({step}, node)) AS option", "0L AS weight")
-    sizes = checkpointed(split.groupBy(F.expr("community AS option")).agg(F.expr("sum(degree) AS size")))
-    pull = f"2 * (weight - degree / {total}D * (size - if(option = community, degree, 0))) / {total}D"
-    options = (
-        _weight_into_communities(links, split)
-        .union(stay_or_leave)
-        .groupBy("node", "option")
-        .agg(F.expr("sum(weight) AS weight"))
-        .join(sizes, "option", "left")
-        .fillna({"size": 0})
-        .join(split, "node")
-        .withColumn("pull", F.expr(pull))
-    )
-    gain = F.expr("max(pull) - max(pull) FILTER (WHERE option = community) AS gain")
-    return options.groupBy("node").agg(F.expr("max_by(option, (pull, option)) AS option"), gain).where("gain > 0")
-
-
-def _after(split: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = split.join(moves, "node", "left")
-    return checkpointed(moved.selectExpr("node", "degree", "coalesce(option, community) AS community"))

@@ -9,7 +9,9 @@ import pytest
 from farehouse.models import inputs
 from farehouse.operators.communities import find_communities
 from farehouse.operators.graphs import page_rank, shortest_paths
+from farehouse.operators.sizing import BROADCAST_ROWS_SETTING, LOCAL_ROWS_SETTING
 from farehouse.reports import queries
+from farehouse.session import session_with
 from farehouse.sources.literals import literal_rows
 from farehouse.specs import spec
 from tests.comparing import assert_same_rows, sql_rows
@@ -96,7 +98,7 @@ def test_shortest_paths_take_the_fewest_hops_in_a_tie(spark, either_size):
     assert_same_rows(shortest_paths(as_rows(spark, edges)), paths_by_dijkstra(edges))
 
 
-def test_planted_communities_are_found_from_a_poor_guess(spark, either_size):
+def test_planted_communities_are_found_from_a_poor_guess(spark):
     edges = [(a, b, 9) for a in range(15) for b in range(a, 15) if a // 5 == b // 5]
     edges += [(a, a + 5, 1) for a in range(10)]
     guess = {node: "abc"[(node + 1) // 5 % 3] for node in range(13)}
@@ -105,6 +107,27 @@ def test_planted_communities_are_found_from_a_poor_guess(spark, either_size):
     assert assert_good_split(found, edges, guess) == {node: node // 5 * 5 for node in range(15)}
 
 
+def test_communities_among_a_thousand_zones(spark):
+    chance = random.Random(5)
+    edges = [(node, node // 100 * 100 + chance.randrange(100), 5) for node in range(1000) for _ in range(12)]
+    edges += [(node, chance.randrange(1000), 1) for node in range(1000)]
+    found = find_communities(as_rows(spark, edges), literal_rows(spark, [], "node bigint, label string")).collect()
+    assert {row.node: row.community for row in found} == {node: node // 100 * 100 for node in range(1000)}
+
+
+def test_light_nodes_move_together_with_their_first_guess(spark, monkeypatch):
+    monkeypatch.setattr("farehouse.operators.communities.FREE_NODES", 4)
+    edges = [(1, 2, 9000), (3, 4, 9000), (2, 3, 5), (5, 1, 1), (6, 2, 1), (7, 4, 1)]
+    guess = {1: "a", 2: "b", 3: "a", 4: "b", 5: "c", 6: "c", 7: "d"}
+    found = find_communities(as_rows(spark, edges), literal_rows(spark, guess.items(), "node bigint, label string"))
+    assert assert_good_split(found.collect(), edges, guess) == {1: 1, 2: 1, 5: 1, 6: 1, 3: 3, 4: 3, 7: 3}
+
+
+def test_service_areas_do_not_depend_on_the_limits(spark, medium_tables):
+    limited = session_with(spark, {BROADCAST_ROWS_SETTING: "0", LOCAL_ROWS_SETTING: "0"})
+    assert_same_rows(*(queries.zone_flow_communities(session, medium_tables) for session in (spark, limited)))
+
+
 def test_zone_ranks(spark, small_tables):
     assert_same_rows(queries.zone_flow_rank(spark, small_tables), ranks_by_walking(trips_per_route(small_tables)))
 

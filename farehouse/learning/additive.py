@@ -1,13 +1,12 @@
-"""Additive models: a prediction is a sum of effects, one per factor, looked up by the row's level of it.
+"""Additive models: a prediction is a sum of effects, one per factor, looked up by the row's value of it.
 
-Fitting takes one Newton step per factor on what the earlier ones left unexplained, each a single
-aggregation. MLlib's solvers add gradients in the order in which tasks finish, so their results differ
-from run to run; these do not.
+Fitting takes Newton steps on what the earlier ones left unexplained. One aggregation makes the steps of several
+factors, and leaves a table of effects with a row for each value that occurs, however many those are. MLlib's solvers
+add gradients in the order in which tasks finish, so their results differ from run to run; these do not.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,12 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.constants import constant
-from farehouse.scratch import checkpointed
-
-# A factor's values share this many levels, which bounds the size of a model whatever the data holds.
-LEVELS = 4096
-NULL_LEVEL = LEVELS - 1
+from farehouse.operators.sizing import join_summary
+from farehouse.scratch import checkpointed, materialized
 
 
 class Loss(NamedTuple):
@@ -36,45 +31,65 @@ ROBUST_SQUARES = Loss("least(greatest(target - score, -1), 1)", "1", ridge=5)
 LOGISTIC = Loss("target - 1 / (1 + exp(-score))", "1 / (2 + exp(score) + exp(-score))", ridge=3)
 
 
+class Step(NamedTuple):
+    """The `effect` of each `factor` and `level` that one pass found, and the number of those rows."""
+
+    factors: Sequence[str]
+    effects: DataFrame
+    size: int
+
+
 @dataclass(frozen=True)
 class AdditiveModel:
-    """The level of a row in each factor, and the effect of each level. An unseen level has none."""
+    """The value of a row in each factor, and the effects of values. An unseen value has none; null is a value."""
 
-    levels: Mapping[str, Column]
-    effects: Mapping[str, Sequence[float]]
+    values: Mapping[str, str]
+    steps: Sequence[Step]
 
-    def score(self) -> Column:
-        lookups = (constant(effects, "array<double>")[self.levels[name]] for name, effects in self.effects.items())
-        return sum(lookups, F.lit(0.0))
+    def scored(self, rows: DataFrame) -> DataFrame:
+        """The rows with their `score`."""
+        rows = rows.withColumn("score", F.lit(0.0))
+        for step in self.steps:
+            for factor in step.factors:
+                effects = step.effects.where(F.col("factor") == factor).drop("factor")
+                keyed = rows.withColumn("level", _level(self.values[factor]))
+                joined = join_summary(keyed, effects, ["level"], "support", "left", step.size)
+                rows = joined.withColumn("score", F.expr("score + coalesce(effect, 0)")).drop(*effects.columns)
+        return rows
 
 
 def fit_additive(
-    rows: DataFrame, factors: Mapping[str, str], target: Column, loss: Loss, steps: Sequence[str]
+    rows: DataFrame, factors: Mapping[str, str], target: Column, loss: Loss, passes: Sequence[Sequence[str]]
 ) -> AdditiveModel | None:
-    """Fit `factors`, whole-number expressions by name, in the order of `steps`. None without rows.
+    """Fit `factors`, whole-number expressions by name, in the order of `passes`. None without rows.
 
-    A factor may have several steps. Put coarse factors before fine ones, so that a thinly observed
-    level falls back on its coarser relative.
+    A factor may be in several passes, and those of one pass should tell different things. Put coarse factors before
+    fine ones, so that a thinly observed value falls back on its coarser relative.
     """
-    levels = {name: _level(value) for name, value in factors.items()}
-    cells = checkpointed(
-        rows.groupBy(*(level.alias(name) for name, level in levels.items()), target.alias("target")).count()
+    narrow = materialized(
+        rows.select(*(F.expr(value).alias(name) for name, value in factors.items()), target.alias("target"))
     )
-    effects: dict[str, list[float]] = defaultdict(lambda: [0.0] * LEVELS)
-    so_far = AdditiveModel({name: F.col(name) for name in factors}, effects)
-    step = F.expr(f"{_exact_sum(loss.residual)} / ({_exact_sum(loss.curvature)} + {loss.ridge})")
-    for factor in steps:
-        changes = cells.withColumn("score", so_far.score()).groupBy(factor).agg(step).collect()
-        if not changes:
+    effect = F.expr(f"{_exact_sum('residual')} / ({_exact_sum('curvature')} + {loss.ridge}) AS effect")
+    steps: list[Step] = []
+    for names in passes:
+        levels = F.array(*(F.struct(F.lit(name).alias("factor"), _level(name).alias("level")) for name in names))
+        effects = checkpointed(
+            AdditiveModel({name: name for name in factors}, steps)
+            .scored(narrow)
+            .select(F.inline(levels), F.expr(f"{loss.residual} AS residual"), F.expr(f"{loss.curvature} AS curvature"))
+            .groupBy("factor", "level")
+            .agg(effect, F.expr("count(*) AS support"))
+        )
+        if not (size := effects.count()):
             return None
-        for level, change in changes:
-            effects[factor][level] += change
-    return AdditiveModel(levels, dict(effects))
+        steps.append(Step(names, effects, size))
+    return AdditiveModel(factors, steps)
 
 
 def _level(value: str) -> Column:
-    return F.expr(f"int(coalesce(pmod({value}, {NULL_LEVEL}), {NULL_LEVEL}))")
+    """A join key under which null meets null."""
+    return F.expr(f"named_struct('value', bigint({value}))")
 
 
 def _exact_sum(value: str) -> str:
-    return f"sum(count * bigint(rint(({value}) * 1e4))) / 1e4"
+    return f"sum(bigint(rint({value} * 1e4))) / 1e4"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import wall_clock
-from farehouse.learning.additive import LOGISTIC, ROBUST_SQUARES, fit_additive
+from farehouse.learning.additive import LOGISTIC, ROBUST_SQUARES, AdditiveModel, fit_additive
 from farehouse.models import staging
 from farehouse.models.dimensions import with_route_names, with_zone_names
 from farehouse.models.trips import tip_pct, trip_minutes
@@ -18,7 +18,6 @@ GENEROUS_TIP_PCT = 20
 
 # Only what is known when a trip starts, and its length.
 DURATION_FACTORS = {
-    "overall": "0",
     "rough_distance": "floor(log2(trip_distance))",
     "distance": "floor(5 * log2(trip_distance))",
     "boroughs": "xxhash64(pickup_borough, isnull(pickup_borough), dropoff_borough)",
@@ -26,6 +25,8 @@ DURATION_FACTORS = {
     "pickup": "pickup_location_id",
     "dropoff": "dropoff_location_id",
 }
+DURATION_PASSES = (["rough_distance"], ["distance"], ["boroughs", "hour"], ["pickup", "dropoff", "distance"])
+
 TIP_FACTORS = {
     "borough": "xxhash64(pickup_borough)",
     "hour": "hour(pickup_datetime)",
@@ -33,6 +34,7 @@ TIP_FACTORS = {
     "fare": "floor(2 * log2(fare_amount))",
     "pickup": "pickup_location_id",
 }
+TIP_PASSES = (["borough"], ["hour", "vendor", "fare", "pickup"])
 
 # Durations are learnt as the logarithm of their ratio to this, since traffic multiplies them.
 USUAL_MINUTES = 12
@@ -42,9 +44,9 @@ def predict_durations(trips: DataFrame, zones: DataFrame, cutoff: datetime) -> D
     """The actual and the predicted minutes of every trip from the cutoff on."""
     earlier, later = _split(with_route_names(trips, zones), cutoff)
     log_ratio = F.log(F.greatest(trip_minutes(), F.lit(0.5)) / USUAL_MINUTES)
-    model = fit_additive(earlier, DURATION_FACTORS, log_ratio, ROBUST_SQUARES, [*DURATION_FACTORS, "distance"])
-    predicted = USUAL_MINUTES * F.exp(model.score()) if model else F.lit(None).cast("double")
-    return later.select(
+    model = fit_additive(earlier, DURATION_FACTORS, log_ratio, ROBUST_SQUARES, DURATION_PASSES)
+    predicted = USUAL_MINUTES * F.exp("score")
+    return _scored(later, model).select(
         staging.trip_id().alias("trip_id"), trip_minutes().alias("actual_minutes"), predicted.alias("predicted_minutes")
     )
 
@@ -56,9 +58,13 @@ def predict_generous_tips(trips: DataFrame, zones: DataFrame, cutoff: datetime)
     """
     card_trips = trips.where(f"payment_type = {CARD_PAYMENT}").withColumn("is_generous", tip_pct() >= GENEROUS_TIP_PCT)
     earlier, later = _split(with_zone_names(card_trips.dropna(subset="is_generous"), zones, "pickup_"), cutoff)
-    model = fit_additive(earlier, TIP_FACTORS, F.col("is_generous").cast("int"), LOGISTIC, list(TIP_FACTORS))
-    probability = 1 / (1 + F.exp(-model.score())) if model else F.lit(None).cast("double")
-    return later.select(staging.trip_id().alias("trip_id"), "is_generous", probability.alias("probability"))
+    model = fit_additive(earlier, TIP_FACTORS, F.col("is_generous").cast("int"), LOGISTIC, TIP_PASSES)
+    probability = F.expr("1 / (1 + exp(-score)) AS probability")
+    return _scored(later, model).select(staging.trip_id().alias("trip_id"), "is_generous", probability)
+
+
+def _scored(trips: DataFrame, model: AdditiveModel | None) -> DataFrame:
+    return model.scored(trips) if model else trips.withColumn("score", F.lit(None).cast("double"))
 
 
 def _split(trips: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:

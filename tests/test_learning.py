@@ -58,6 +58,30 @@ def test_tip_chances_rank_well_and_are_calibrated(spark, data_dir):
     assert scored.probability.mean() == pytest.approx(scored.is_generous.mean(), abs=0.05)
 
 
+def test_every_zone_has_its_own_effect_whatever_its_id(spark):
+    habits = {10: (360, 1.0), 4105: (1500, 3.0), 2**40 + 10: (720, 1.0), None: (180, 3.0)}
+    rows = [
+        trip(at(f"2024-{month:02d}-{day:02d}"), seconds, pulocationid=zone, tip_amount=tip)
+        for zone, (seconds, tip) in habits.items()
+        for month, day in [(11, 1), *((month, day) for month in range(1, 11) for day in range(1, 29))]
+    ]
+    trips = stage_trips(raw(spark, rows))
+    for _, actual, predicted in MODELS["predicted_minutes"](trips, zones(spark)).collect():
+        assert predicted == pytest.approx(actual, rel=0.15)
+    for _, is_generous, probability in MODELS["probability"](trips, zones(spark)).collect():
+        assert probability == pytest.approx(float(is_generous), abs=0.2)
+
+
+def test_the_trip_models_hold_up_on_months_before_the_held_out_ones(spark, medium_tables):
+    trips = checkpointed(inputs.staged(spark, medium_tables).where("pickup_datetime < timestamp_ntz'2024-11-01'"))
+    arguments = trips, inputs.zones(spark, medium_tables), at("2024-09-01")
+    durations = predict_durations(*arguments).toArrow().to_pandas()
+    spread = (durations.actual_minutes - durations.actual_minutes.median()).abs().median()
+    assert (durations.predicted_minutes - durations.actual_minutes).abs().median() <= 0.5 * spread
+    chances = predict_generous_tips(*arguments).toArrow().to_pandas().groupby("is_generous").probability.mean()
+    assert chances[True] > chances[False] + 0.1
+
+
 def test_the_forecast_beats_the_long_run_mean_given_enough_trips(spark, data_dir, large_tables):
     days = queries.zone_demand_forecast(spark, data_dir).toArrow().to_pandas()
     statement = f"""

@@ -11,12 +11,13 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from farehouse.catalog import QUERIES
+from farehouse.functions.file_names import TRIP_FILE_GLOB
 from farehouse.models.staging import LATEST_VALID_PICKUP, valid_rows
+from farehouse.plans import compaction
 from farehouse.plans.loading import backfill_trips
 from farehouse.plans.warehouse import (
-    DEMAND_CACHE,
     MODELS,
-    TABLES,
+    TRIP_TABLES,
     Build,
     BuildOptions,
     build_warehouse,
@@ -25,6 +26,7 @@ from farehouse.plans.warehouse import (
 )
 from farehouse.quality.load_audits import completeness_of_table
 from farehouse.session import get_session
+from farehouse.sources.outputs import OutputFolder
 from farehouse.sources.stored import StoredTable
 
 
@@ -39,7 +41,15 @@ def build(spark: SparkSession, args: argparse.Namespace) -> int:
         current_month=args.current_month,
         check_since=args.check_since,
     )
-    return _report(build_warehouse(spark, args.raw, args.warehouse, options, args.mixed_layouts))
+    return _report(build_warehouse(spark, args.raw, args.warehouse, options, args.file_pattern))
+
+
+def replay(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load past months with a snapshot after each, so that the first build finds a tier history to continue."""
+    warehouse, raw = open_warehouse(spark, args.raw, args.warehouse), raw_trips(spark, args.raw, args.file_pattern)
+    history = warehouse.replay(raw, args.through, args.latest_valid_pickup, args.current_month)
+    print(f"{history.count()} tier versions recorded")
+    return 0
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -50,7 +60,7 @@ def check(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
     """Show the months in which the staging table lacks trips of the raw files."""
-    valid = valid_rows(raw_trips(spark, args.raw, args.mixed_layouts), args.latest_valid_pickup)
+    valid = valid_rows(raw_trips(spark, args.raw, args.file_pattern), args.latest_valid_pickup)
     months = completeness_of_table(valid, open_warehouse(spark, args.raw, args.warehouse).read("stg_trips"))
     incomplete = months.where("missing_trips > 0").orderBy("month").collect()
     for month in incomplete:
@@ -61,15 +71,25 @@ def reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
 def backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Add the trips that the staging table lacks. The next build carries them into the marts."""
     table = open_warehouse(spark, args.raw, args.warehouse).table("stg_trips")
-    added = backfill_trips(raw_trips(spark, args.raw, args.mixed_layouts), table, args.latest_valid_pickup)
+    added = backfill_trips(raw_trips(spark, args.raw, args.file_pattern), table, args.latest_valid_pickup)
     print(f"{added.count()} trips added")
     return 0
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge the small files of the warehouse's trip tables."""
+    for name in TRIP_TABLES:
+        table = StoredTable(spark, f"{args.warehouse}/{name}", by_month_of="pickup_datetime")
+        for month in compaction.compact(table, args.target_bytes).where("files_after < files_before").collect():
+            print(f"{name} {month.month:%Y-%m}: {month.files_before} files merged into {month.files_after}")
+    return 0
+
+
 def unused(spark: SparkSession, args: argparse.Namespace) -> int:
-    """List the folders that the warehouse's tables no longer use, for a retention job to remove."""
-    for table in (*TABLES, DEMAND_CACHE):
-        for folder in StoredTable(spark, f"{args.warehouse}/{table}").unused_editions():
+    """List the hidden folders of replaced files in a warehouse, export or stream folder, for a retention job."""
+    top = OutputFolder(spark, args.folder)
+    for path in (top.path, *(f"{top.path}/{name}" for name in top.files.children(top.path) if name[0] not in "_.")):
+        for folder in OutputFolder(spark, path).unused():
             print(folder)
     return 0
 
@@ -97,11 +117,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farehouse", description="A trip and zone-demand warehouse on Spark.")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for run in (build, check, reconcile, backfill, unused, query):
+    for run in (build, replay, check, reconcile, backfill, compact, unused, query):
         commands[run] = subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         commands[run].set_defaults(run=run)
 
-    for run in (build, check, reconcile, backfill):
+    for run in (build, replay, check, reconcile, backfill):
         add = commands[run].add_argument
         add("--raw", required=True, help="folder of trip files and the zone CSV")
         add("--warehouse", required=True, help="folder of the warehouse's tables")
@@ -110,15 +130,22 @@ def _parser() -> argparse.ArgumentParser:
             add("--models", nargs="+", choices=MODELS, default=MODELS, metavar="MODEL", help="only these models")
             add("--check-since", type=datetime.fromisoformat, metavar="TIME", help="skip the trips of earlier months")
         if run is not check:
-            add("--mixed-layouts", action="store_true", help="column types differ between the trip files")
+            add("--file-pattern", default=TRIP_FILE_GLOB, help="base names of the trip files (default: %(default)s)")
+        if run in (build, replay):
+            add("--current-month", choices=("busiest", "latest"), help="the month that the history follows from now on")
 
     add = commands[build].add_argument
     add("--stamp", type=datetime.fromisoformat, required=True, metavar="TIME", help="when new tier versions begin")
     add("--full-refresh", action="store_true", help="reload all files, keeping the tier history")
     add("--gated", action="store_true", help="skip whatever depends on a model that fails a check")
-    add("--current-month", choices=("busiest", "latest"), default="busiest", help="the month that the history follows")
 
-    commands[unused].add_argument("--warehouse", required=True, help="folder of the warehouse's tables")
+    commands[replay].add_argument("--through", metavar="YYYY-MM", help="the last month to replay")
+
+    add = commands[compact].add_argument
+    add("--warehouse", required=True, help="folder of the warehouse's tables")
+    add("--target-bytes", type=int, default=compaction.TARGET_FILE_BYTES, help="the size of file to aim at")
+
+    commands[unused].add_argument("folder")
 
     add = commands[query].add_argument
     add("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")

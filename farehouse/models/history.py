@@ -7,24 +7,31 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.clock import next_month_start
+from farehouse.functions.clock import next_month_start, wall_clock
 from farehouse.functions.keys import surrogate_key
-from farehouse.models.demand import month_totals
+from farehouse.models.demand import CurrentMonth, month_totals
 from farehouse.operators.versions import merge_versions, versions_from
 
 # Only the tier opens a version. Counts and means drift every month, and would bury the real moves.
 TRACKED = ("demand_tier",)
 
+# Whether a month is the current one when it has just been loaded, under each meaning of current.
+BECOMES_CURRENT = {"busiest": "total_trips > busiest_before", "latest": "true"}
+
 
 def merge_snapshot(history: DataFrame | None, current: DataFrame, stamp: datetime) -> DataFrame:
     """The tier history after seeing the current demand at `stamp`, with an id for every version."""
-    return merge_versions(history, current, "location_id", TRACKED, stamp).select(
-        *current.columns,
-        surrogate_key("location_id", "valid_from").alias("scd_id"),
-        F.expr("valid_from AS updated_at"),
-        "valid_from",
-        "valid_to",
-    )
+    return _with_ids(merge_versions(history, current, "location_id", TRACKED, stamp), current.columns)
+
+
+def merge_monthly_snapshots(
+    history: DataFrame | None, demand: DataFrame, reached: datetime | None, by: CurrentMonth
+) -> DataFrame:
+    """`merge_snapshot` at the end of every month after the time that the history has `reached`, in one pass."""
+    observed = _month_ends(demand, BECOMES_CURRENT[by])
+    if history is not None:
+        observed = history.select(*observed.columns).union(observed.where(F.col("valid_from") > wall_clock(reached)))
+    return _with_ids(versions_from(observed, "location_id", TRACKED), demand.columns)
 
 
 def record_month_history(demand: DataFrame) -> DataFrame:
@@ -33,15 +40,21 @@ def record_month_history(demand: DataFrame) -> DataFrame:
     A snapshot sees the busiest month so far, so only a month that beats all earlier ones can change
     anything. `demand` is read twice, so pass it stored or checkpointed.
     """
-    return _history_of_months(demand, "total_trips > busiest_before")
+    return versions_from(_month_ends(demand, BECOMES_CURRENT["busiest"]), "location_id", TRACKED)
 
 
 def substantial_month_history(demand: DataFrame) -> DataFrame:
     """The history that follows every month with at least half the trips of the busiest before it."""
-    return _history_of_months(demand, "2 * total_trips >= busiest_before")
+    return versions_from(_month_ends(demand, "2 * total_trips >= busiest_before"), "location_id", TRACKED)
+
+
+def _with_ids(versions: DataFrame, columns: list[str]) -> DataFrame:
+    version_id = surrogate_key("location_id", "valid_from").alias("scd_id")
+    return versions.select(*columns, version_id, F.expr("valid_from AS updated_at"), "valid_from", "valid_to")
 
 
-def _history_of_months(demand: DataFrame, counts_if: str) -> DataFrame:
+def _month_ends(demand: DataFrame, counts_if: str) -> DataFrame:
+    """The demand of the months that count, each as seen at its end."""
     # One row per calendar month, so this window needs no partitions.
     earlier = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     months = (
@@ -50,9 +63,8 @@ def _history_of_months(demand: DataFrame, counts_if: str) -> DataFrame:
         .where(f"busiest_before IS NULL OR {counts_if}")
         .selectExpr("month AS _counting")
     )
-    observations = (
+    return (
         demand.where("location_id IS NOT NULL")
         .join(months, F.expr("month = _counting"), "left_semi")
         .withColumn("valid_from", next_month_start("month"))
     )
-    return versions_from(observations, "location_id", TRACKED)

@@ -17,6 +17,12 @@ seen AS (
     JOIN (SELECT unnest(['2024-03-01', '2024-07-01', '2025-01-01'])::TIMESTAMP AS valid_from) ON month < valid_from
     QUALIFY rank() OVER (PARTITION BY valid_from ORDER BY month_trips DESC, month) = 1
     UNION ALL BY NAME
+    SELECT 'replayed_then_built' AS schedule, month + INTERVAL 1 MONTH AS valid_from, * FROM demand
+    WHERE month_trips > coalesce(best, 0) AND month <= TIMESTAMP '2024-06-01'
+    UNION ALL BY NAME
+    SELECT 'replayed_then_built' AS schedule, TIMESTAMP '2025-01-01' AS valid_from, * FROM demand
+    QUALIFY rank() OVER (ORDER BY month_trips DESC, month) = 1
+    UNION ALL BY NAME
     SELECT 'every_drop' AS schedule, arrived_by AS valid_from, * FROM $demand_by_scope
     WHERE scope = 'arrived'
     QUALIFY rank() OVER (PARTITION BY arrived_by ORDER BY month_trips DESC, month) = 1

@@ -31,7 +31,7 @@ def scan_parquet_glob(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of archived and current files, in the columns that differ between their layouts."""
     landing = as_files(tables.trip_archive(spark, data_dir), tables.trip_records(spark, data_dir))
-    rows = null_non_finite(landing.read_any_layout(named_like(), expected=schemas.ANY_TRIP_FILE))
+    rows = null_non_finite(landing.read(named_like(), schemas.ANY_TRIP_FILE))
     return rows.select("vendorid", "passenger_count", "payment_type", "congestion_surcharge", "booking_fee", "filename")
 
 

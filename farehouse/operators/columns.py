@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
+from pyspark.sql.types import DataType, DoubleType, FractionalType, IntegralType, NumericType, StructField, StructType
+
+_WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
 
 
 def null_non_finite(rows: DataFrame) -> DataFrame:
@@ -54,6 +56,21 @@ def sync_columns(rows: DataFrame, wanted: StructType) -> DataFrame:
     )
 
 
+def widened(rows: DataFrame, other: StructType | None) -> DataFrame:
+    """The rows with each number in a type that also holds the values of its namesake in another schema."""
+    others = {field.name: field.dataType for field in other or ()}
+    wanted = StructType(
+        [StructField(field.name, _wider(field.dataType, others.get(field.name))) for field in rows.schema]
+    )
+    return sync_columns(rows, wanted) if SchemaChange.between(rows.schema, wanted) else rows
+
+
+def _wider(own: DataType, other: DataType | None) -> DataType:
+    if isinstance(own, IntegralType) and isinstance(other, IntegralType):
+        return max(own, other, key=lambda kind: _WHOLE_NUMBERS.index(kind.simpleString()))
+    return DoubleType() if own != other and isinstance(own, NumericType) and isinstance(other, NumericType) else own
+
+
 def _converted(name: str, old: DataType | None, new: DataType) -> Column:
     if old is None:
         return F.lit(None).cast(new)

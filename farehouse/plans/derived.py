@@ -29,9 +29,9 @@ class DerivedByMonth:
         stale = {*versions, *self.target.months()} - self._fresh_months()
         rows = self.derive(self.source.read(stale))
         if self.target.exists() and SchemaChange.between(self.target.schema(), rows.schema):
-            self.target.replace(self.derive(self.source.read()), made_from=versions)
+            self.target.replace(self.derive(self.source.read()), clustered=True, made_from=versions)
         else:
-            self.target.replace_months(rows, stale, made_from=versions)
+            self.target.replace_months(rows, stale, clustered=True, made_from=versions)
 
     def current(self) -> DataFrame:
         """The rows as a refresh would leave them, without storing anything."""

@@ -9,9 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import functions as F
 
 from farehouse.functions.clock import wall_clock
-from farehouse.functions.file_names import month_in_name
 from farehouse.models.staging import LATEST_VALID_PICKUP, stage_trips
-from farehouse.plans.loading import append_following_schema, latest_pickup, picked_up_after
+from farehouse.plans.loading import append_trips, latest_pickup, picked_up_after
 from farehouse.session import together
 from farehouse.sources.deliveries import Drop
 from farehouse.sources.landing import LandingFolder
@@ -40,15 +39,14 @@ def load_drop(
 ) -> None:
     """Add a drop's new trips, marked with its arrival.
 
-    Earlier files are not read again: whatever is valid in them lies at or before the stored maximum.
+    Earlier files are not even listed: whatever is valid in them lies at or before the stored maximum.
     """
-    raw, stored_until = landing.read(drop.holds), latest_pickup(table)
-    months = filter(None, map(month_in_name, drop.filenames))
-    # The usual drop brings only later months, whose valid rows need no comparing.
-    if stored_until and any(month <= f"{stored_until:%Y-%m}" for month in months):
-        raw = picked_up_after(raw, stored_until)
+    raw = landing.read_files(landing.locate(drop.filenames))
+    # The usual drop brings only later months, for which no stored row need be read.
+    if any(month <= last for last in table.months()[-1:] for month in drop.months):
+        raw = picked_up_after(raw, latest_pickup(table))
     trips = stage_trips(raw, latest_valid_pickup).withColumn("loaded_at", wall_clock(drop.arrived_at))
-    append_following_schema(trips, table)
+    append_trips(trips, table, clustered=len(drop.months) <= 2)
 
 
 class LoggedLoad:
@@ -86,7 +84,8 @@ class LoggedLoad:
             .where(F.col("loaded_at") == wall_clock(drop.arrived_at))
             .selectExpr("count(*)", "max(pickup_datetime)")
         )
-        raw_rows, (loaded, latest) = together(self._log.spark, self._landing.read(drop.holds).count, added.first)
+        raw = self._landing.read_files(self._landing.locate(drop.filenames))
+        raw_rows, (loaded, latest) = together(self._log.spark, raw.count, added.first)
         return Run(
             arrived_at=drop.arrived_at,
             files=len(drop.filenames),

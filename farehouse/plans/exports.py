@@ -1,4 +1,4 @@
-"""Publishing trips for outside tools. Each export is a new edition that supersedes the one before."""
+"""Publishing trips for outside tools. An export replaces the one before it, and leaves other files alone."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from farehouse.models import staging
 from farehouse.models.dimensions import with_route_names
 from farehouse.operators.sampling import least_ids_per_period
 from farehouse.sources.csv_files import read_csv, write_csv
-from farehouse.sources.editions import Editions
+from farehouse.sources.outputs import FILE_PREFIX, OutputFolder, is_library_file
 
 CSV_COLUMNS = (
     "trip_id",
@@ -28,20 +28,23 @@ CSV_COLUMNS = (
     "total_amount",
 )
 SAMPLE_TRIPS_PER_MONTH = 300
+EXPORTED = f"{FILE_PREFIX}*"
 
 
 def publish_parquet(rows: DataFrame, folder: str, split_by: str) -> DataFrame:
     """Publish one Parquet folder per value of `split_by`, and return the rows as read back."""
-    spark = rows.sparkSession
-    edition = Editions(spark, folder).publish(rows.write.partitionBy(split_by).parquet)
-    return spark.read.schema(rows.schema).parquet(edition).select(*rows.columns)
+    output = OutputFolder(rows.sparkSession, folder)
+    with output.replacing(output.entries(is_library_file)) as stage:
+        stage.writer(rows.hint("rebalance", split_by)).partitionBy(split_by).parquet(stage.folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder, pathGlobFilter=EXPORTED).select(*rows.columns)
 
 
 def publish_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Publish CSV files with headers, and return the rows as read back."""
-    spark = rows.sparkSession
-    edition = Editions(spark, folder).publish(lambda target: write_csv(rows, target))
-    return read_csv(spark, edition, rows.schema)
+    output = OutputFolder(rows.sparkSession, folder)
+    with output.replacing(output.entries(is_library_file)) as stage:
+        write_csv(stage.writer(rows), stage.folder)
+    return read_csv(rows.sparkSession, folder, rows.schema, EXPORTED)
 
 
 def export_months(trips: DataFrame, folder: str) -> DataFrame:

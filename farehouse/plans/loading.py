@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from farehouse.functions.file_names import file_month_text
 from farehouse.models import staging
 from farehouse.models.dimensions import stage_zones
 from farehouse.models.staging import DETAILS, LATEST_VALID_PICKUP, SHUFFLE_KEY, TRIP_KEY
-from farehouse.operators.columns import SchemaChange, sync_columns
+from farehouse.operators.columns import SchemaChange, sync_columns, widened
 from farehouse.operators.dedupe import first_per_new_key
 from farehouse.sources.schemas import layout
 from farehouse.sources.stored import StoredTable
@@ -47,16 +48,23 @@ def picked_up_after(raw: DataFrame, moment: datetime | None) -> DataFrame:
 
 
 def load_new_trips(
-    raw: DataFrame, table: StoredTable, latest_valid_pickup: datetime = LATEST_VALID_PICKUP, full_refresh: bool = False
+    raw: DataFrame,
+    table: StoredTable,
+    latest_valid_pickup: datetime = LATEST_VALID_PICKUP,
+    full_refresh: bool = False,
+    narrow_types: bool = False,
 ) -> DataFrame:
     """Add the staged trips that lie strictly after the latest stored pickup, and return them.
 
     Late trips are passed over; `backfill_trips` recovers them. A full refresh instead replaces the
-    whole table, whatever it holds.
+    whole table, whatever it holds. Stored number types only ever widen, unless `narrow_types` lets them follow the
+    new rows, at the cost of the stored values that do not fit.
     """
     stored_until = None if full_refresh else latest_pickup(table)
     trips = staging.stage_trips(picked_up_after(raw, stored_until), latest_valid_pickup)
-    return table.replace(trips) if full_refresh else append_following_schema(trips, table)
+    if full_refresh:
+        return table.replace(trips)
+    return append_following_schema(trips, table) if narrow_types else append_trips(trips, table)
 
 
 def backfill_trips(
@@ -65,24 +73,29 @@ def backfill_trips(
     """Add the staged trips that an existing table lacks, however old, and return them."""
     offered = staging.valid_rows(raw, latest_valid_pickup).selectExpr(*TRIP_KEY, *DETAILS)
     missing = first_per_new_key(offered, table.read(), SHUFFLE_KEY, DETAILS)
-    return append_following_schema(staging.in_staged_columns(missing), table)
+    return append_trips(staging.in_staged_columns(missing), table)
 
 
-def append_following_schema(trips: DataFrame, table: StoredTable) -> DataFrame:
+def append_trips(trips: DataFrame, table: StoredTable, **options: Any) -> DataFrame:
+    """`append_following_schema` in number types that hold both the new and the stored values."""
+    return append_following_schema(widened(trips, table.schema()), table, **options)
+
+
+def append_following_schema(trips: DataFrame, table: StoredTable, **options: Any) -> DataFrame:
     """Append trips, after bringing the stored rows into their columns.
 
     A new column costs nothing. Only a removed or retyped one has the table rewritten, and the old
-    one stays current until that has succeeded.
+    one stays current until that has succeeded. `options` are those of `StoredTable.append`.
     """
     stored = table.schema()
     if stored is None or not SchemaChange.between(stored, trips.schema):
-        return table.append(trips)
+        return table.append(trips, **options)
     kept = (field for field in stored if field.name in PROVENANCE and field.name not in trips.columns)
     wanted = layout(*trips.schema, *kept)
     change = SchemaChange.between(stored, wanted)
     if change.removed or change.retyped:
-        table.replace(sync_columns(table.read(), wanted))
-    return table.append(sync_columns(trips, wanted))
+        table.replace(sync_columns(table.read(), wanted), clustered=True)
+    return table.append(sync_columns(trips, wanted), **options)
 
 
 def load_zone_file(path: str, dimension: StoredTable, rejected: StoredTable) -> DataFrame:

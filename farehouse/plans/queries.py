@@ -18,7 +18,8 @@ from farehouse.models.demand import current_demand, monthly_demand
 from farehouse.operators.columns import null_non_finite
 from farehouse.plans import exports, loading, revisions
 from farehouse.plans.drops import RUN_COLUMNS, LoggedLoad, load_drop
-from farehouse.plans.snapshots import MonthlyReplay, take_snapshot
+from farehouse.plans.snapshots import take_snapshot
+from farehouse.plans.warehouse import Warehouse
 from farehouse.scratch import new_scratch_folder
 from farehouse.sources import schemas, tables
 from farehouse.sources.deliveries import as_files, drops_of, replayed
@@ -66,7 +67,7 @@ def sync_columns_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load today's trips into a table stored in the archive's older columns, which follows the change."""
     table = scratch_table(spark, by_month_of="pickup_datetime")
     table.replace(staging.stage_archive(tables.trip_archive(spark, data_dir)))
-    loading.load_new_trips(tables.trip_records(spark, data_dir), table)
+    loading.load_new_trips(tables.trip_records(spark, data_dir), table, narrow_types=True)
     return table.read()
 
 
@@ -100,7 +101,8 @@ def zone_demand_tier_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_monthly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all months with a snapshot after each, giving every zone's history of demand tiers."""
-    return MonthlyReplay(spark, new_scratch_folder(spark)).load(tables.trip_records(spark, data_dir))
+    warehouse = Warehouse(new_scratch_folder(spark), literal_rows(spark, [], schemas.ZONE_LOOKUP))
+    return warehouse.replay(tables.trip_records(spark, data_dir))
 
 
 def load_zone_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +115,7 @@ def load_zone_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_mixed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read archived and current files as one relation, although their layouts differ, and sum up each file."""
     landing = as_files(tables.trip_archive(spark, data_dir), tables.trip_records(spark, data_dir))
-    rows = null_non_finite(landing.read_any_layout(named_like(), expected=schemas.ANY_TRIP_FILE))
+    rows = null_non_finite(landing.read(named_like(), schemas.ANY_TRIP_FILE))
     return rows.groupBy("filename").agg(
         file_month("filename").alias("file_month"),
         F.expr("count(*) AS raw_rows"),

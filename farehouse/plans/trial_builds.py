@@ -1,6 +1,7 @@
 """Whole warehouse builds over the source tables of a data folder, each summed up in a few rows.
 
 They run in a new scratch folder, and show what a build would do before it is let loose on a live warehouse.
+Every row of the source table is a trip's, so its file counts whatever its base name is.
 """
 
 from __future__ import annotations
@@ -16,14 +17,24 @@ from farehouse.functions.amounts import sum_amount
 from farehouse.functions.file_names import file_month_text
 from farehouse.models.trips import pickup_month
 from farehouse.plans.revisions import merge_revisions, valid_revisions
-from farehouse.plans.warehouse import MODELS, TABLES, VIEWS, ZONE_FILE, Build, BuildOptions, Warehouse, build_warehouse
+from farehouse.plans.warehouse import (
+    MODELS,
+    TABLES,
+    VIEWS,
+    ZONE_FILE,
+    Build,
+    BuildOptions,
+    Warehouse,
+    build_warehouse,
+    replay_warehouse,
+)
 from farehouse.quality.checks import verdict_rows
-from farehouse.scratch import new_scratch_folder, temporary_folder
+from farehouse.scratch import materialized, new_scratch_folder, temporary_folder
 from farehouse.session import side_by_side, together
 from farehouse.sources import tables
 from farehouse.sources.csv_files import write_csv
 from farehouse.sources.deliveries import Deliveries
-from farehouse.sources.landing import LandingFolder, from_month
+from farehouse.sources.landing import ANY_NAME, LandingFolder, from_month
 from farehouse.sources.literals import literal_rows
 
 YEAR_END = BuildOptions(stamp=datetime(2025, 1, 1))
@@ -33,7 +44,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole warehouse from trip files and the zone CSV, and count what each model holds."""
     files = _raw_files(spark, data_dir)
     files.deliver()
-    warehouse = build_warehouse(spark, files.landing.path, new_scratch_folder(spark), YEAR_END).warehouse
+    warehouse = build_warehouse(spark, files.landing.path, new_scratch_folder(spark), YEAR_END, ANY_NAME).warehouse
 
     def contents(model: str) -> tuple:
         rows = warehouse.read(model)
@@ -51,10 +62,11 @@ def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = files.landing.path, new_scratch_folder(spark)
     is_later = from_month("2024-02")
     files.deliver([name for name in files.waiting() if not is_later(name)])
-    first = build_warehouse(spark, *folders, BuildOptions(stamp=datetime(2024, 2, 1))).warehouse
-    as_first_built = {model: (first.table(model).read(), first.table(model).months()) for model in TABLES}
+    first = build_warehouse(spark, *folders, BuildOptions(stamp=datetime(2024, 2, 1)), ANY_NAME).warehouse
+    copies = side_by_side(spark, lambda model: materialized(first.table(model).read()), TABLES)
+    as_first_built = {model: (copy, first.table(model).months()) for model, copy in zip(TABLES, copies, strict=True)}
     files.deliver()
-    second = build_warehouse(spark, *folders, YEAR_END).warehouse
+    second = build_warehouse(spark, *folders, YEAR_END, ANY_NAME).warehouse
 
     def changes(model: str) -> tuple:
         (before, months), table = as_first_built[model], second.table(model)
@@ -65,6 +77,15 @@ def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, side_by_side(spark, changes, TABLES), columns)
 
 
+def replay_then_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the months through June 2024, hand the warehouse to a regular build, and return its tier history."""
+    files = _raw_files(spark, data_dir)
+    files.deliver()
+    folders = files.landing.path, new_scratch_folder(spark)
+    replay_warehouse(spark, *folders, "2024-06", ANY_NAME)
+    return build_warehouse(spark, *folders, YEAR_END, ANY_NAME).warehouse.read("zone_demand_tier_snapshot")
+
+
 def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build on the files through June 2024, then on all, letting a failed check protect what lies downstream."""
     raw = tables.trip_records(spark, data_dir)
@@ -92,7 +113,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(new_scratch_folder(spark), tables.zone_lookup(spark, data_dir))
     warehouse.update(raw, replace(YEAR_END, models=["stg_trips", "zone_demand_tier_snapshot"]))
     merge_revisions(valid_revisions(tables.trip_revisions(spark, data_dir)), warehouse.table("stg_trips"))
-    before = warehouse.read("stg_trips")
+    before = materialized(warehouse.read("stg_trips").select("pickup_datetime", "trip_id"))
 
     bound = datetime(2025, 2, 1)
     warehouse.update(raw, BuildOptions(bound, latest_valid_pickup=bound, full_refresh=True, models=["stg_trips"]))
@@ -133,6 +154,6 @@ def _raw_files(spark: SparkSession, data_dir: str) -> Deliveries:
     files, _ = together(
         spark,
         lambda: Deliveries(tables.trip_records(spark, data_dir), f"{scratch}/held", landing),
-        lambda: write_csv(tables.zone_lookup(spark, data_dir), f"{landing.path}/{ZONE_FILE}"),
+        lambda: write_csv(tables.zone_lookup(spark, data_dir).write, f"{landing.path}/{ZONE_FILE}"),
     )
     return files

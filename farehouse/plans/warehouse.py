@@ -11,20 +11,21 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.functions.file_names import TRIP_FILE_GLOB, file_month_text
 from farehouse.models.demand import CurrentMonth, current_demand, demand_summary, in_report_order, monthly_demand
 from farehouse.models.dimensions import date_dimension, stage_zones
 from farehouse.models.staging import LATEST_VALID_PICKUP, STAGED_COLUMNS
 from farehouse.models.trips import enrich_trips, trip_facts
-from farehouse.operators.columns import sync_columns
 from farehouse.plans.derived import DerivedByMonth
 from farehouse.plans.loading import load_new_trips
-from farehouse.plans.snapshots import take_snapshot
+from farehouse.plans.snapshots import take_monthly_snapshots, take_snapshot
 from farehouse.quality.checks import Verdict, run_checks, worst_status
 from farehouse.quality.suite import warehouse_checks
 from farehouse.session import side_by_side
 from farehouse.sources import schemas
 from farehouse.sources.csv_files import read_csv
 from farehouse.sources.landing import LandingFolder, from_month
+from farehouse.sources.literals import literal_rows
 from farehouse.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -52,6 +53,7 @@ VIEWS = ("stg_zones", "int_trips_enriched", "int_zone_monthly_demand", "int_zone
 TABLES = tuple(model for model in MODELS if model not in VIEWS)
 TRIP_TABLES = ("stg_trips", "fct_trips")
 DEMAND_CACHE = "monthly_demand_cache"
+SETTINGS = "settings"
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,8 @@ class BuildOptions:
     full_refresh: Reload all files instead of adding to the staging table. The tier history is kept.
     gated: Check each model before its dependants are written, and skip those of a failed one.
     models: Build only these, taking their parents as they are stored.
-    current_month: Which month the tier history follows.
-    check_since: Check single trips only from the month of this time on. By default all are checked.
+    current_month: Which month the tier history follows from now on. By default the same as before, at first the
+    busiest. check_since: Check single trips only from the month of this time on. By default all are checked.
     """
 
     stamp: datetime
@@ -72,7 +74,7 @@ class BuildOptions:
     full_refresh: bool = False
     gated: bool = False
     models: Collection[str] = MODELS
-    current_month: CurrentMonth = "busiest"
+    current_month: CurrentMonth | None = None
     check_since: datetime | None = None
 
 
@@ -101,7 +103,6 @@ class Warehouse:
         self.spark = zone_lookup.sparkSession
         self.folder = folder.rstrip("/")
         self._zones = stage_zones(zone_lookup)
-        self._current_month: CurrentMonth = "busiest"
         staging = self.table("stg_trips")
         self._facts = DerivedByMonth(staging, lambda trips: trip_facts(_staged(trips)), self.table("fct_trips"))
         # Three models and their checks read the view of monthly demand, and would each scan all trips.
@@ -112,6 +113,11 @@ class Warehouse:
         by_month_of = "pickup_datetime" if model in TRIP_TABLES else None
         return StoredTable(self.spark, f"{self.folder}/{model}", by_month_of)
 
+    def current_month(self) -> CurrentMonth:
+        """Which month counts as current. The choice is stored with the tables, so that every reader sees the same."""
+        settings = self.table(SETTINGS)
+        return settings.read().first().current_month if settings.exists() else "busiest"
+
     def read(self, model: str, trips_since: datetime | None = None) -> DataFrame:
         """The rows of a table or view. Those of single trips can be limited to the months from a time on."""
         table = self.table(model)
@@ -125,7 +131,7 @@ class Warehouse:
             case "int_zone_monthly_demand":
                 return self._demand.current()
             case "int_zone_current_demand":
-                return current_demand(self._demand.current(), self._current_month)
+                return current_demand(self._demand.current(), self.current_month())
             case "mart_zone_demand_summary":
                 return in_report_order(table.read())
         return table.read()
@@ -150,12 +156,33 @@ class Warehouse:
 
     def update(self, raw: DataFrame, options: BuildOptions) -> list[str]:
         """Bring the models up to date without checking them, and return their names."""
-        self._current_month = options.current_month
+        self._follow(options.current_month)
         for layer in LAYERS:
             chosen = [model for model in layer if model in options.models]
             side_by_side(self.spark, lambda model: self._update_model(model, raw, options), chosen)
         return [model for model in MODELS if model in options.models]
 
+    def replay(
+        self,
+        raw: DataFrame,
+        through: str | None = None,
+        latest_valid_pickup: datetime = LATEST_VALID_PICKUP,
+        current_month: CurrentMonth | None = None,
+    ) -> DataFrame:
+        """Extend staging table and tier history as if a build had followed each file month, up to `through`.
+
+        A bulk build records one version per zone; this gives the history that it lacks, and returns it. A valid trip
+        lies in its file's month, so the months cannot affect each other's rows and share one job. Each step goes by
+        what is stored, so a call that was cut short is completed by the next, and a build carries on from there.
+        """
+        self._follow(current_month)
+        if through:
+            raw = raw.where(file_month_text("filename") <= through)
+        load_new_trips(raw, self.table("stg_trips"), latest_valid_pickup)
+        self._demand.refresh()
+        history = self.table("zone_demand_tier_snapshot")
+        return take_monthly_snapshots(self._demand.target, history, self.current_month())
+
     def check(
         self,
         models: Collection[str] = MODELS,
@@ -169,6 +196,10 @@ class Warehouse:
             log.log(logging.WARNING if verdict.failures else logging.INFO, "%s %s(%s): %d failures, %s", *verdict)
         return dict(zip(models, found, strict=True))
 
+    def _follow(self, current_month: CurrentMonth | None) -> None:
+        if current_month and current_month != self.current_month():
+            self.table(SETTINGS).replace(literal_rows(self.spark, [(current_month,)], "current_month string"))
+
     def _update_model(self, model: str, raw: DataFrame, options: BuildOptions) -> None:
         table = self.table(model)
         match model:
@@ -198,26 +229,35 @@ def open_warehouse(spark: SparkSession, raw_folder: str, warehouse_folder: str)
     return Warehouse(warehouse_folder, read_csv(spark, f"{raw_folder}/{ZONE_FILE}", schemas.ZONE_LOOKUP))
 
 
-def raw_trips(spark: SparkSession, raw_folder: str, mixed_layouts: bool = False) -> DataFrame:
-    """The rows of every trip file that declares a month, in today's layout.
-
-    Missing, extra and reordered columns need no help. Set `mixed_layouts` if types differ between
-    files too, which costs one footer read per file.
-    """
-    landing = LandingFolder(spark, raw_folder)
-    if mixed_layouts:
-        return sync_columns(landing.read_any_layout(from_month()), schemas.TRIP_RECORDS)
-    return landing.read(from_month())
+def raw_trips(spark: SparkSession, raw_folder: str, file_pattern: str = TRIP_FILE_GLOB) -> DataFrame:
+    """The rows of every file that matches the pattern and declares a month, whatever its layout."""
+    return LandingFolder(spark, raw_folder, file_pattern).read(from_month())
 
 
 def build_warehouse(
-    spark: SparkSession, raw_folder: str, warehouse_folder: str, options: BuildOptions, mixed_layouts: bool = False
+    spark: SparkSession,
+    raw_folder: str,
+    warehouse_folder: str,
+    options: BuildOptions,
+    file_pattern: str = TRIP_FILE_GLOB,
 ) -> Build:
     """Build or extend the warehouse from the trip files and the zone list in `raw_folder`.
 
     Afterwards the session's SQL can query the built models by name.
     """
     warehouse = open_warehouse(spark, raw_folder, warehouse_folder)
-    build = warehouse.build(raw_trips(spark, raw_folder, mixed_layouts), options)
+    build = warehouse.build(raw_trips(spark, raw_folder, file_pattern), options)
     warehouse.register(build.verdicts)
     return build
+
+
+def replay_warehouse(
+    spark: SparkSession,
+    raw_folder: str,
+    warehouse_folder: str,
+    last_month: str | None = None,
+    file_pattern: str = TRIP_FILE_GLOB,
+) -> DataFrame:
+    """Start a warehouse by replaying the trip files in `raw_folder` through `last_month`, and return its history."""
+    raw = raw_trips(spark, raw_folder, file_pattern)
+    return open_warehouse(spark, raw_folder, warehouse_folder).replay(raw, last_month)

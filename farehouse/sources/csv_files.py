@@ -6,7 +6,7 @@ empty text with null. Here quotes are doubled, null is an empty field, and empty
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 # Only a quote escapes a quote. The parser insists on a second escape character and would swallow NUL
@@ -26,12 +26,12 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 NEVER_A_VALUE = "\ufdd1"
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(writer: DataFrameWriter, folder: str) -> None:
     """Write a new folder of CSV files, each with its own header."""
-    rows.write.options(**DIALECT, timestampNTZFormat=TIME_FORMAT).csv(folder)
+    writer.options(**DIALECT, timestampNTZFormat=TIME_FORMAT).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV file or folder in a declared schema. A record that does not fit fails the job."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, pattern: str = "*") -> DataFrame:
+    """Read a CSV file, or a folder's matching ones, in a declared schema. A record that does not fit fails the job."""
     options = {**DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": NEVER_A_VALUE}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(**options).csv(path, pathGlobFilter=pattern)

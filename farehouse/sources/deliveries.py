@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import groupby
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.file_names import month_in_name
 from farehouse.scratch import new_scratch_folder, temporary_folder
 from farehouse.session import side_by_side, together
 from farehouse.sources.filesystem import FileSystem
-from farehouse.sources.landing import LandingFolder
+from farehouse.sources.landing import ANY_NAME, LandingFolder, escaped_name
 
 # Spark splits a file only between row groups. Small ones let a drop of a single file use many cores.
 ROWS_PER_GROUP = 100_000
@@ -29,8 +28,15 @@ class Drop:
     arrived_at: datetime
     filenames: frozenset[str]
 
-    def holds(self, filename: str) -> bool:
-        return filename in self.filenames
+    @property
+    def name(self) -> str:
+        """The time of arrival, fit to name a folder."""
+        return f"{self.arrived_at:%Y%m%d-%H%M%S-%f}"
+
+    @property
+    def months(self) -> set[str]:
+        """The months that the files declare."""
+        return set(filter(None, map(month_in_name, self.filenames)))
 
 
 def drops_of(listing: DataFrame) -> list[Drop]:
@@ -71,7 +77,7 @@ class Deliveries:
         for name in self.waiting() if filenames is None else filenames:
             if name in self._ids:
                 source = f"{self._held}/file_id={self._ids.pop(name)}"
-                self._move(source, f"{self.landing.path}/{_safe_path(name)}")
+                self._files.merge(source, f"{self.landing.path}/{escaped_name(name)}")
 
     def drop_by_drop(self, listing: DataFrame) -> Iterator[Drop]:
         """Deliver the files as the listing says they arrived, pausing after each drop."""
@@ -86,25 +92,18 @@ class Deliveries:
             self.deliver(group)
             yield group
 
-    def _move(self, source: str, target: str) -> None:
-        if not self._files.exists(target):
-            self._files.move(source, target)
-            return
-        for part in self._files.children(source):
-            self._files.move(f"{source}/{part}", f"{target}/{part}")
-
 
 @contextmanager
 def replayed(raw: DataFrame) -> Iterator[Deliveries]:
     """The files of `raw` and an empty landing folder, both of which last until the end of the block."""
     with temporary_folder(raw.sparkSession) as folder:
-        yield Deliveries(raw, f"{folder}/held", LandingFolder(raw.sparkSession, f"{folder}/landing"))
+        yield Deliveries(raw, f"{folder}/held", LandingFolder(raw.sparkSession, f"{folder}/landing", ANY_NAME))
 
 
 def as_files(*tables: DataFrame) -> LandingFolder:
     """A new landing folder that holds all files of the given tables, each in its own table's layout."""
     spark = tables[0].sparkSession
-    landing = LandingFolder(spark, new_scratch_folder(spark))
+    landing = LandingFolder(spark, new_scratch_folder(spark), ANY_NAME)
 
     def write(raw: DataFrame) -> Deliveries:
         return Deliveries(raw, f"{new_scratch_folder(spark)}/held", landing)
@@ -112,9 +111,3 @@ def as_files(*tables: DataFrame) -> LandingFolder:
     for deliveries in side_by_side(spark, write, tables):
         deliveries.deliver()
     return landing
-
-
-def _safe_path(name: str) -> str:
-    """Escape whatever would lead out of the landing folder, be lost in a path or hide a file from Spark."""
-    escaped = re.sub(r"^/|(?<=/)/|/$", "%2F", quote(name))
-    return re.sub(r"(?<![^/])[._]", lambda found: f"%{ord(found.group()):02X}", escaped)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +25,21 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
 
+    def sizes(self, folder: str) -> dict[str, int]:
+        """The bytes of everything directly inside a folder, by name."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._files.listStatus(self._path(folder))}
+
+    def first_file(self, path: str, prefix: str) -> str | None:
+        """The path itself if it is a file, or else some file directly inside it whose name has the prefix."""
+        if self._files.getFileStatus(self._path(path)).isFile():
+            return path
+        entries = self._files.listStatusIterator(self._path(path))
+        while entries.hasNext():
+            entry = entries.next()
+            if entry.isFile() and (name := entry.getPath().getName()).startswith(prefix):
+                return f"{path}/{name}"
+        return None
+
     def url(self, path: str) -> str:
         """The path as Spark spells it in `_metadata.file_path`: absolute, with a scheme, and escaped."""
         qualified = self._files.makeQualified(self._path(path))
@@ -47,7 +62,11 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._files.delete(self._path(folder), True)
+            self.delete(folder)
+
+    def delete(self, path: str) -> None:
+        """Remove a file or folder. This is only for what the caller has itself made in this run."""
+        self._files.delete(self._path(path), True)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is not taken yet."""
@@ -58,19 +77,29 @@ class FileSystem:
         if not self._files.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
-    def read_text(self, path: str) -> str:
-        stream = self._files.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+    def merge(self, source: str, target: str) -> None:
+        """Move a file or folder; where a folder of that name is there already, move its contents into that."""
+        if not self.exists(target):
+            self.move(source, target)
+            return
+        for name in self.children(source):
+            self.merge(f"{source}/{name}", f"{target}/{name}")
+
+    def read_bytes(self, path: str, last: int | None = None) -> bytes:
+        """A small file, or the `last` bytes of any."""
+        file = self._path(path)
+        with closing(self._files.open(file)) as stream:
+            if last:
+                stream.seek(max(0, self._files.getFileStatus(file).getLen() - last))
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file at a path that is not taken yet."""
+        with closing(self._files.create(self._path(path), False)) as stream:
+            stream.write(content)
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}"
-        stream = self._files.create(self._path(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.write_bytes(draft, text.encode())
         self.move(draft, path)

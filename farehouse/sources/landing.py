@@ -1,4 +1,4 @@
-"""The landing folder, where trip files arrive at any depth.
+"""The landing folder, where trip files arrive at any depth, in any layout and among other files.
 
 A trip file is a single Parquet file or, where it is too large for that, a folder of `part-*` files
 under the same name. Its name is its path below the landing folder, with percent escapes resolved.
@@ -7,20 +7,25 @@ Every reader here adds that name to each row as `filename`.
 
 from __future__ import annotations
 
+import io
 import posixpath
 import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from fnmatch import fnmatchcase
 from functools import cached_property, reduce
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DataType, StringType, StructType
 
 from farehouse.functions.file_names import TRIP_FILE_GLOB, TRIP_FILE_PREFIX, month_in_name
-from farehouse.session import side_by_side
+from farehouse.operators.columns import widened
 from farehouse.sources.filesystem import FileSystem
 from farehouse.sources.literals import literal_rows
 from farehouse.sources.schemas import TRIP_FILE, layout
@@ -28,10 +33,14 @@ from farehouse.sources.schemas import TRIP_FILE, layout
 NameFilter = Callable[[str], bool]
 
 PART_PREFIX = "part-"
+ANY_NAME = "*"
 
 # A file stream ignores files modified this long before the newest one; Spark's default is a week.
 OLDEST_STREAMED_FILE = "36500d"
 
+# The columns of Spark's source of whole files.
+WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
+
 
 def named_like(pattern: str = TRIP_FILE_GLOB) -> NameFilter:
     """Choose the files whose base name matches a shell pattern, case-sensitive."""
@@ -43,58 +52,118 @@ def from_month(first: str = "0000-00") -> NameFilter:
     return lambda name: (month_in_name(name) or "") >= first
 
 
+def escaped_name(name: str) -> str:
+    """Escape whatever would lead out of the landing folder, be lost in a path or hide a file from Spark."""
+    escaped = re.sub(r"^/|(?<=/)/|/$", "%2F", quote(name))
+    return re.sub(r"(?<![^/])[._]", lambda found: f"%{ord(found.group()):02X}", escaped)
+
+
 class LandingFolder:
-    """Batch and streaming readers for the trip files below `path`."""
+    """Batch and streaming readers for the files below `path` whose whole base name matches `pattern`.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    The pattern may hold `*` and `?`. No other file is ever opened.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, pattern: str = TRIP_FILE_GLOB) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._url = FileSystem(spark, path).url(path) + "/"
+        self.pattern = pattern
+        self._files = FileSystem(spark, path)
+        self._url = self._files.url(path) + "/"
 
     def find(self, wanted: NameFilter) -> list[str]:
-        """The paths of the files with a wanted name, escaped so that Spark sees no wildcards in them."""
+        """The paths of the files with a wanted name."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
-        below = (urlsplit(url).path.removeprefix(urlsplit(self._url).path) for url in listing.inputFiles())
-        found = {unquote(re.sub(f"/{PART_PREFIX}[^/]*$", "", name)) for name in below}
-        literal = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in found if wanted(unquote(name)))
-        return sorted(f"{self.path}/{name}" for name in literal)
+        found = {_whole_file(self._below(url)) for url in listing.inputFiles()}
+        fits = named_like(self.pattern)
+        return sorted(f"{self.path}/{name}" for name in found if fits(unquote(name)) and wanted(unquote(name)))
+
+    def locate(self, names: Iterable[str]) -> list[str]:
+        """The paths of those of the named files that are there, without listing any others."""
+        spellings = set()
+        for name in filter(named_like(self.pattern), names):
+            is_plain = not re.search(r"(^|/)([._/]|$)|[%:]", name)
+            spellings |= {escaped_name(name), name} if is_plain else {escaped_name(name)}
+        return sorted(filter(self._files.exists, (f"{self.path}/{name}" for name in spellings)))
 
     def read(self, wanted: NameFilter, schema: StructType = TRIP_FILE) -> DataFrame:
-        """The wanted files as one relation in a declared schema; empty if there are none."""
-        return self._scan(self.find(wanted), schema)
+        """`read_files` for the files with a wanted name."""
+        return self.read_files(self.find(wanted), schema)
 
-    def read_any_layout(self, wanted: NameFilter, expected: StructType = TRIP_FILE) -> DataFrame:
-        """The wanted files as one relation, although their columns differ in presence, order and type.
+    def read_files(self, paths: Iterable[str], schema: StructType = TRIP_FILE) -> DataFrame:
+        """Files as one relation in the declared columns, although theirs differ in presence, order and type.
 
-        Columns align by name, number types widen, and a column that a file lacks is null. The result
-        has at least the `expected` columns. Spark cannot merge the schemas of such files, so one
-        footer is read per file, and files that share a layout share a scan.
+        Columns align by name, a column that a file lacks is null, and number types widen as far as any file needs.
+        Spark cannot merge such schemas, so one footer is read per file, and files that share a layout share a scan.
         """
-        paths = self.find(wanted)
-        layouts = side_by_side(self.spark, lambda path: self.spark.read.parquet(path).schema, paths)
-        paths_by_layout = defaultdict(list)
-        for path, schema in zip(paths, layouts):
-            paths_by_layout[schema].append(path)
-        return reduce(
-            lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
-            (self._scan(alike, schema) for schema, alike in paths_by_layout.items()),
-            self._scan([], expected),
-        )
+        layouts = self._by_layout(paths, schema).items()
+        scans = [self.spark.read.schema(own).parquet(*map(_without_wildcards, alike)) for own, alike in layouts]
+        if not scans:
+            return literal_rows(self.spark, [], layout(*schema, filename=StringType()))
+        return self._united(scans, schema)
+
+    def stream_files(self, paths: Iterable[str], schema: StructType = TRIP_FILE) -> DataFrame:
+        """`read_files` as a stream, for at least one file."""
+        layouts = self._by_layout(paths, schema).items()
+        scans = [
+            self._stream_reader(own).parquet(_without_wildcards(path)) for own, alike in layouts for path in alike
+        ]
+        return self._united(scans, schema)
 
     def stream(self, schema: StructType = TRIP_FILE, max_bytes_per_batch: int | None = None) -> DataFrame:
-        """Every file that declares a month, each once, as it arrives and however old it is."""
-        reader = self.spark.readStream.schema(schema)
-        reader = reader.options(recursiveFileLookup=True, maxFileAge=OLDEST_STREAMED_FILE)
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        # A condition on the path alone is applied to the listing, so other files are never opened.
-        is_trip_file = F.col("_metadata.file_path").contains(TRIP_FILE_PREFIX)
-        return reader.parquet(self.path).where(is_trip_file).withColumn("filename", self._file_name)
-
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
-        if not paths:
-            return literal_rows(self.spark, [], layout(*schema, filename=StringType()))
-        return self.spark.read.schema(schema).parquet(*paths).withColumn("filename", self._file_name)
+        """The rows of every file, each once, as it arrives. The types in `schema` must be wide enough for all files."""
+        rows = self._stream_reader(schema, max_bytes_per_batch).parquet(self.path)
+        return rows.where(self._is_trip_file).withColumn("filename", self._file_name)
+
+    def arrivals(self, max_bytes_per_batch: int | None = None) -> DataFrame:
+        """A stream with one row for each file or part that arrives. `read_arrivals` reads a batch of it."""
+        files = self._stream_reader(WHOLE_FILES, max_bytes_per_batch).format("binaryFile").load(self.path)
+        return files.where(self._is_trip_file).select("_metadata.file_path")
+
+    def read_arrivals(self, batch: DataFrame, schema: StructType = TRIP_FILE) -> DataFrame:
+        return self.read_files([f"{self.path}/{self._below(url)}" for (url,) in batch.collect()], schema)
+
+    def _below(self, url: str) -> str:
+        return unquote(urlsplit(url).path.removeprefix(urlsplit(self._url).path))
+
+    def _stream_reader(self, schema: StructType | str, max_bytes_per_batch: int | None = None) -> DataStreamReader:
+        reader = self.spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=OLDEST_STREAMED_FILE)
+        return reader.option("maxBytesPerTrigger", max_bytes_per_batch) if max_bytes_per_batch else reader
+
+    def _united(self, scans: list[DataFrame], schema: StructType) -> DataFrame:
+        return widened(
+            reduce(DataFrame.union, (scan.withColumn("filename", self._file_name) for scan in scans)), schema
+        )
+
+    def _by_layout(self, paths: Iterable[str], declared: StructType) -> dict[StructType, list[str]]:
+        """The paths under the declared schema with their own number types. The parts of a file share one layout."""
+        parts, layouts = defaultdict(list), defaultdict(list)
+        for path in paths:
+            parts[_whole_file(path)].append(path)
+        for alike in parts.values():
+            own = self._number_types(alike[0])
+            layouts[layout(**{field.name: own.get(field.name, field.dataType) for field in declared})] += alike
+        return layouts
+
+    def _number_types(self, path: str) -> dict[str, DataType]:
+        """By a file's footer. A file without one has none, and fails only a scan that needs its rows."""
+        file = self._files.first_file(path, PART_PREFIX)
+        ending = self._files.read_bytes(file, last=8) if file else b""
+        if not ending.endswith(b"PAR1"):
+            return {}
+        footer = self._files.read_bytes(file, last=8 + int.from_bytes(ending[:4], "little"))
+        return {
+            field.name.lower(): from_arrow_type(field.type)
+            for field in pq.read_schema(io.BytesIO(footer))
+            if pa.types.is_signed_integer(field.type) or pa.types.is_floating(field.type)
+        }
+
+    @cached_property
+    def _is_trip_file(self) -> Column:
+        """A condition on the path alone, which Spark applies to the listing."""
+        like = re.sub(r"[\\%_]", r"\\\g<0>", self.pattern).replace("*", "%").replace("?", "_")
+        fits = F.substring_index(self._file_name, "/", -1).like(like) if self.pattern != ANY_NAME else F.lit(True)
+        return F.col("_metadata.file_path").contains(TRIP_FILE_PREFIX) & fits
 
     @cached_property
     def _file_name(self) -> Column:
@@ -106,3 +175,11 @@ class LandingFolder:
         # The URL escapes the name's own percent signs once more.
         escaped = F.replace(F.replace(name, F.lit("%25"), F.lit("%")), F.lit("+"), F.lit("%2B"))
         return F.coalesce(F.when(url.contains("%"), F.try_url_decode(escaped)), name)
+
+
+def _whole_file(path: str) -> str:
+    return re.sub(f"/{PART_PREFIX}[^/]*$", "", path)
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

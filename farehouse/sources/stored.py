@@ -1,141 +1,151 @@
-"""Parquet tables whose changes appear whole or not at all.
+"""Tables of plain Parquet, which any tool can read at their path:
 
-Every change is an ordinary Spark write to a new edition, which then names the folders in use:
+    stg_trips/part_month=2024-01/part-....parquet
+    stg_trips/part_month=2024-02/part-....parquet
+    stg_trips/_common_metadata
 
-    stg_trips/000001/part_month=2024-01/part-....parquet
-    stg_trips/000002/part_month=2024-02/part-....parquet
-    stg_trips/000002/_finished.json
-
-So adding or replacing a month never copies the others, and readers never see an unfinished write.
+The last is Parquet's usual file for the schema of a whole folder. Changes go through `outputs`, so a job that dies
+loses and doubles nothing, and adding or replacing a month never touches the others.
 """
 
 from __future__ import annotations
 
-import posixpath
-import uuid
+import io
+import json
 from collections.abc import Collection
+from datetime import datetime
 from typing import Any
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farehouse.functions.clock import year_month
 from farehouse.scratch import new_scratch_folder
-from farehouse.sources.editions import Editions
 from farehouse.sources.literals import literal_rows
+from farehouse.sources.outputs import THIS_RUN, OutputFolder, Stage
 
 MONTH_PARTITION = "part_month"
+SCHEMA_FILE = "_common_metadata"
+
+# The keys in that file under which Spark looks for a schema, and under which this library keeps notes.
+SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
+NOTES_KEY = b"farehouse.notes"
 
 
 class StoredTable:
     """A table at `path`, split into one folder per month of the column `by_month_of`, if given.
 
-    Months are written `YYYY-MM`. A DataFrame that was read keeps its rows when the table changes.
-    Every write returns its own rows as read back, and can store `notes` together with them.
+    Months are written `YYYY-MM`. Every write returns its own rows as read back, and can store `notes` together with
+    them. Rows are regrouped by month first, so that files are few and of even size; say that they are `clustered` if
+    each task's rows lie in a month or two already. A DataFrame cannot be read once its months have been replaced.
     """
 
     def __init__(self, spark: SparkSession, path: str, by_month_of: str | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self._by_month_of = by_month_of
-        self._editions = Editions(spark, path)
+        self._folder = OutputFolder(spark, path)
 
     def exists(self) -> bool:
-        return self._editions.current() is not None
+        return bool(self._metadata())
 
     def schema(self) -> StructType | None:
         """The stored columns, or None before the first write."""
-        schema = self._contents()["schema"]
-        return StructType.fromJson(schema) if schema else None
+        schema = self._metadata().get(SCHEMA_KEY)
+        return StructType.fromJson(json.loads(schema)) if schema else None
 
     def notes(self) -> dict[str, Any]:
         """The latest value of every note."""
-        return self._contents()["notes"]
-
-    def folders(self) -> dict[str, list[str]]:
-        """The folders in use below `path`, by month. Each is plain Parquet that any tool can read."""
-        return self._contents()["folders"]
+        return json.loads(self._metadata().get(NOTES_KEY, "{}"))
 
     def month_versions(self) -> dict[str, str]:
         """For each month a text that changes whenever its rows may have, even if the table is made anew."""
-        contents = self._contents()
-        return {month: f"{contents['id']}/{folders[-1]}" for month, folders in contents["folders"].items()}
+        return self.notes().get("month_versions", {})
 
     def months(self, since: datetime | None = None) -> list[str]:
         """The months that have rows, ascending; with `since`, from the month of that time on."""
-        first = f"{since:%Y-%m}" if since else "0"
-        return sorted(month for month in self.folders() if month >= first)
+        self._folder.settle()
+        return [month for month in self._months_in(self.path) if not since or month >= f"{since:%Y-%m}"]
+
+    def data_files(self, month: str) -> dict[str, int]:
+        """The name and the bytes of each Parquet file of a month."""
+        sizes = self._folder.files.sizes(f"{self.path}/{_month_folder(month)}")
+        return {name: size for name, size in sizes.items() if _is_data(name)}
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some months without listing the files of the others."""
-        contents = self._contents()
-        if contents["schema"] is None:
+        schema = self.schema()
+        if schema is None:
             raise FileNotFoundError(f"No table is stored at {self.path}")
-        chosen = (folders for month, folders in contents["folders"].items() if months is None or month in months)
-        return self._scan([folder for folders in chosen for folder in folders], StructType.fromJson(contents["schema"]))
+        return self._scan([month for month in self.months() if months is None or month in months], schema)
 
     def read_or_empty(self, schema: StructType, months: Collection[str] | None = None) -> DataFrame:
         """`read`, but before the first write no rows in the given schema."""
-        return self.read(months) if self.exists() else self._scan([], schema)
+        return self.read(months) if self.exists() else literal_rows(self.spark, [], schema)
 
-    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
+    def replace(self, rows: DataFrame, clustered: bool = False, **notes: Any) -> DataFrame:
         """Make `rows` the whole table, in their schema."""
-        return self._write(rows, {}, notes)
+        return self._write(rows, self._folder.entries(_is_data), {}, clustered, notes)
 
-    def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
+    def append(self, rows: DataFrame, clustered: bool = False, **notes: Any) -> DataFrame:
         """Add `rows`, creating the table if need be."""
-        return self.replace_months(rows, (), **notes)
+        return self.replace_months(rows, (), clustered, **notes)
 
-    def replace_months(self, rows: DataFrame, months: Collection[str], **notes: Any) -> DataFrame:
+    def replace_months(
+        self, rows: DataFrame, months: Collection[str], clustered: bool = False, **notes: Any
+    ) -> DataFrame:
         """Put `rows` in the place of the given months.
 
-        If other rows stay, the new ones must have every stored column in its stored type. Further
-        columns join the table, and read as null in the rows that stay.
+        They must have every stored column in its stored type. Further columns join the table, and read as null in the
+        rows that stay.
         """
-        contents = self._contents()
-        kept = {month: folders for month, folders in contents["folders"].items() if month not in months}
-        if kept:
-            offered = {field.name: field.dataType for field in rows.schema}
-            stored = StructType.fromJson(contents["schema"])
-            if misfits := [field.name for field in stored if offered.get(field.name) != field.dataType]:
-                raise ValueError(f"Rows for {self.path} lack or retype its columns {', '.join(misfits)}")
-        return self._write(rows, kept, notes)
-
-    def unused_editions(self) -> list[str]:
-        """Replaced and abandoned writes, which a retention job may remove once nothing reads them."""
-        current = int(posixpath.basename(self._editions.current() or "0"))
-        in_use = {folder.partition("/")[0] for folders in self.folders().values() for folder in folders}
-        return [f"{self.path}/{name}" for name in self._editions.names() if int(name) < current and name not in in_use]
-
-    def _write(self, rows: DataFrame, kept: dict[str, list[str]], notes: dict[str, Any]) -> DataFrame:
-        before = self._contents()
-        written: dict[str, str] = {}
-
-        def write(edition: str) -> dict:
-            written.update(self._write_files(rows, edition))
-            folders = kept | {month: [*kept.get(month, []), folder] for month, folder in written.items()}
-            return before | {"schema": rows.schema.jsonValue(), "folders": folders, "notes": before["notes"] | notes}
-
-        self._editions.publish(write)
-        return self._scan(list(written.values()), rows.schema)
-
-    def _write_files(self, rows: DataFrame, edition: str) -> dict[str, str]:
-        name = posixpath.basename(edition)
+        offered = {field.name: field.dataType for field in rows.schema}
+        if misfits := [field.name for field in self.schema() or () if offered.get(field.name) != field.dataType]:
+            raise ValueError(f"Rows for {self.path} lack or retype its columns {', '.join(misfits)}")
+        folders = set(map(_month_folder, months))
+        kept = {month: version for month, version in self.month_versions().items() if month not in months}
+        return self._write(rows, self._folder.entries(_is_data, lambda name: name in folders), kept, clustered, notes)
+
+    def _write(
+        self, rows: DataFrame, replaced: dict[str, bool], kept: dict[str, str], clustered: bool, notes: dict[str, Any]
+    ) -> DataFrame:
+        if before := self.notes():
+            replaced = replaced | {SCHEMA_FILE: before["run"] == THIS_RUN}
+        with self._folder.replacing(replaced) as stage:
+            self._write_rows(rows, stage, clustered)
+            written = dict.fromkeys(self._months_in(stage.folder), stage.write_id)
+            self._write_schema(rows.schema, stage, before | {"run": THIS_RUN, "month_versions": kept | written} | notes)
+        return self._scan(written, rows.schema, stage.write_id)
+
+    def _write_rows(self, rows: DataFrame, stage: Stage, clustered: bool) -> None:
         if self._by_month_of is None:
-            rows.write.parquet(edition)
-            return {"": name}
+            stage.writer(rows).parquet(stage.folder)
+            return
         dated = rows.withColumn(MONTH_PARTITION, year_month(self._by_month_of))
-        dated.write.partitionBy(MONTH_PARTITION).parquet(edition)
-        partitions = (child for child in self._editions.files.children(edition) if child.startswith(MONTH_PARTITION))
-        return {partition.partition("=")[2]: f"{name}/{partition}" for partition in partitions}
+        grouped = dated if clustered else dated.hint("rebalance", MONTH_PARTITION)
+        stage.writer(grouped).partitionBy(MONTH_PARTITION).parquet(stage.folder)
+
+    def _write_schema(self, schema: StructType, stage: Stage, notes: dict[str, Any]) -> None:
+        metadata = {SCHEMA_KEY: schema.json(), NOTES_KEY: json.dumps(notes)}
+        pq.write_metadata(to_arrow_schema(schema).with_metadata(metadata), content := io.BytesIO())
+        self._folder.files.write_bytes(f"{stage.folder}/{SCHEMA_FILE}", content.getvalue())
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, months: Collection[str], schema: StructType, write_id: str = "") -> DataFrame:
+        folders = [f"{self.path}/{_month_folder(month)}" for month in months] if self._by_month_of else [self.path]
         if not folders:
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return self.spark.read.schema(schema).parquet(*folders, pathGlobFilter=f"*{write_id}*.parquet")
 
-    def _contents(self) -> dict[str, Any]:
-        return self._editions.description() or {"id": uuid.uuid4().hex, "schema": None, "folders": {}, "notes": {}}
+    def _months_in(self, folder: str) -> list[str]:
+        prefix = _month_folder("")
+        return [name.removeprefix(prefix) for name in self._folder.files.children(folder) if name.startswith(prefix)]
+
+    def _metadata(self) -> dict[bytes, bytes]:
+        self._folder.settle()
+        path, files = f"{self.path}/{SCHEMA_FILE}", self._folder.files
+        return pq.read_schema(io.BytesIO(files.read_bytes(path))).metadata if files.exists(path) else {}
 
 
 def scratch_table(spark: SparkSession, by_month_of: str | None = None) -> StoredTable:
@@ -146,3 +156,11 @@ def scratch_table(spark: SparkSession, by_month_of: str | None = None) -> Stored
 def rows_per_month(rows: DataFrame, time: str) -> dict[str, int]:
     """How many rows fall in each month, ascending: the months that storing them would touch."""
     return dict(sorted(rows.groupBy(year_month(time)).count().collect()))
+
+
+def _month_folder(month: str) -> str:
+    return f"{MONTH_PARTITION}={month}"
+
+
+def _is_data(name: str) -> bool:
+    return name.endswith(".parquet") and not name.startswith(("_", "."))

@@ -31,7 +31,7 @@ def stream_dedupe_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     with replayed(tables.trip_records(spark, data_dir)) as files:
         job = BoundedDedupe(files.landing, new_scratch_folder(spark))
         for drop in files.drop_by_drop(tables.trip_files(spark, data_dir)):
-            job.catch_up(drop.arrived_at)
+            job.catch_up([drop])
         return job.result()
 
 
@@ -40,7 +40,7 @@ def stream_tier_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     with replayed(tables.trip_records(spark, data_dir)) as files:
         job = TierTracker(files.landing, new_scratch_folder(spark))
         for drop in files.drop_by_drop(tables.trip_files(spark, data_dir)):
-            job.catch_up(drop.arrived_at)
+            job.catch_up([drop])
         return job.result()
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from farehouse.functions.amounts import sum_amount
 from farehouse.functions.clock import DAY, slot_number
 from farehouse.session import session_with
+from farehouse.sources.filesystem import FileSystem
 from farehouse.sources.landing import LandingFolder
-from farehouse.streaming.jobs import LATENESS, StreamJob
+from farehouse.sources.literals import literal_rows
+from farehouse.streaming.jobs import KEY_LAYOUT, LATENESS, StreamJob
 
 STATE_PARTITIONS = 2
 
@@ -22,7 +24,8 @@ class SettledDays(StreamJob):
     """Appends each vendor's valid rows and billed total for a day once pickups have moved `lateness` past it.
 
     Rows count as delivered, repeats included, and those for a settled day are dropped. The state is
-    one row per vendor and open day.
+    one row per vendor and open day. Spark moves its watermark after every batch, so all waiting files
+    are one batch: in smaller ones they would make each other late.
     """
 
     lateness: timedelta = LATENESS
@@ -30,16 +33,20 @@ class SettledDays(StreamJob):
     def catch_up(self) -> None:
         # Every shuffle partition saves a state store after every batch, and this state is tiny.
         session = session_with(self.landing.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)})
-        self._append_to_files(replace(self, landing=LandingFolder(session, self.landing.path))._totals())
+        totals = replace(self, landing=LandingFolder(session, self.landing.path, self.landing.pattern))._totals()
+        self._run(totals.writeStream.format("parquet").option("path", f"{self.folder}/rows"))
 
     def result(self) -> DataFrame:
-        return self._appended_files(self._totals().schema)
+        spark, path, schema = self.landing.spark, f"{self.folder}/rows", self._totals().schema
+        if not FileSystem(spark, path).exists(path):
+            return literal_rows(spark, [], schema)
+        return spark.read.schema(schema).parquet(path)
 
     def _totals(self) -> DataFrame:
         # A watermark needs an instant, so the wall-clock time is read as if it were UTC.
         instant = F.timestamp_seconds(slot_number("pickup_datetime", 1))
         return (
-            self._valid_rows()
+            self._valid(self.landing.stream(KEY_LAYOUT))
             .withColumn("instant", instant)
             .withWatermark("instant", f"{int(self.lateness.total_seconds())} seconds")
             .groupBy("vendor_id", F.window("instant", f"{DAY} seconds"))

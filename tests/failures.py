@@ -26,3 +26,24 @@ def stopped_at_write(number: int, *, finished: bool = False) -> Iterator[None]:
 
     with patch.object(FileSystem, "create_text", mark_finished), pytest.raises(Exception, match="stopped for the test"):
         yield
+
+
+@contextmanager
+def stopped_at_rename(number: int) -> Iterator[None]:
+    """Expect the block to die just before its rename with that number."""
+    renames, move = count(1), FileSystem.move
+
+    def rename(files: FileSystem, source: str, target: str) -> None:
+        if next(renames) == number:
+            raise OSError("stopped for the test")
+        move(files, source, target)
+
+    with patch.object(FileSystem, "move", rename), pytest.raises(OSError, match="stopped for the test"):
+        yield
+
+
+@contextmanager
+def in_another_run() -> Iterator[None]:
+    """Write as a different process would."""
+    with patch("farehouse.sources.outputs.THIS_RUN", "other"), patch("farehouse.sources.stored.THIS_RUN", "other"):
+        yield

@@ -4,19 +4,19 @@ import math
 
 import pytest
 
-from farehouse.models.demand import current_demand, monthly_demand
+from farehouse.models.demand import monthly_demand
 from farehouse.models.staging import STAGED_COLUMNS, stage_archive, stage_trips, valid_rows
 from farehouse.plans.drops import LoggedLoad, load_drop
 from farehouse.plans.loading import backfill_trips, latest_pickup, load_new_trips, picked_up_after
 from farehouse.plans.revisions import merge_revisions, refresh_demand, valid_revisions
-from farehouse.plans.snapshots import MonthlyReplay, take_snapshot
+from farehouse.plans.snapshots import take_snapshot
 from farehouse.plans.warehouse import raw_trips
 from farehouse.quality.load_audits import completeness_of_table
 from farehouse.sources.deliveries import Drop, as_files
 from farehouse.sources.schemas import TRIP_REVISIONS
 from farehouse.sources.stored import scratch_table
 from tests.builders import ARCHIVE, at, file_of, month_of_trips, raw, trip, write_parquet
-from tests.comparing import assert_same_rows, in_order, values
+from tests.comparing import in_order, values
 from tests.failures import stopped_at_write
 
 
@@ -101,10 +101,10 @@ def test_the_table_follows_a_change_of_columns(spark, table):
     old_ids = values(table.replace(stage_archive(raw(spark, [*old, trip(vendorid=2**40)], ARCHIVE))), "trip_id")
     new = raw(spark, [trip("2024-01-09"), trip("2024-01-11", congestion_surcharge=2.5)])
     with stopped_at_write(1):
-        load_new_trips(new, table)
+        load_new_trips(new, table, narrow_types=True)
     assert values(table.read(), "booking_fee") == [1.0, 1.0, 1.0, 1.0, None]
 
-    load_new_trips(new, table)
+    load_new_trips(new, table, narrow_types=True)
     stored = table.read()
     assert stored.dtypes == stage_trips(new).dtypes
     assert set(old_ids) < set(values(stored, "trip_id"))
@@ -120,7 +120,7 @@ def test_the_table_follows_a_change_of_columns(spark, table):
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1, 0)])
 def test_the_latest_issue_wins_in_any_order(spark, table, order, either_size):
     load_new_trips(raw(spark, [trip("2024-01-10"), trip("2024-01-11"), trip("2024-02-10")]), table)
-    february = table.folders()["2024-02"]
+    february = table.data_files("2024-02")
     issues = [
         issue(spark, "2025-02-01", trip("2024-01-10", passenger_count=2), trip("2024-01-11", total_amount=20.0)),
         issue(spark, "2025-03-01", trip("2024-01-10", passenger_count=None), trip("2024-02-10", trip_distance=0.0)),
@@ -133,52 +133,46 @@ def test_the_latest_issue_wins_in_any_order(spark, table, order, either_size):
         (at("2024-01-11"), 20.0, 1, at("2025-02-01")),
         (at("2024-02-10"), 13.5, 1, None),
     ]
-    assert table.folders()["2024-02"] == february
+    assert table.data_files("2024-02") == february
 
 
 def test_a_load_keeps_the_marks_of_revisions(spark, table):
     load_new_trips(raw(spark, [trip("2024-01-10")]), table)
     merge_revisions(issue(spark, "2025-02-01", trip("2024-01-10")), table)
-    january = table.folders()["2024-01"]
+    january = table.data_files("2024-01")
     load_new_trips(raw(spark, [trip("2024-02-10")]), table)
     assert values(table.read(), "revised_at") == [at("2025-02-01"), None]
-    assert table.folders()["2024-01"] == january
+    assert table.data_files("2024-01") == january
 
 
 def test_demand_is_rewritten_in_revised_months_only(spark):
     trips = stage_trips(raw(spark, month_of_trips("2024-01", {1: 1, 2: 1}) + month_of_trips("2024-02", {1: 1})))
     demand = scratch_table(spark, by_month_of="month")
     demand.replace(monthly_demand(trips))
-    february = demand.folders()["2024-02"]
+    february = demand.data_files("2024-02")
     refreshed = refresh_demand(issue(spark, "2025-02-01", trip("2024-01-20")), trips, demand)
     assert in_order(refreshed.selectExpr("month(month)", "location_id", "previous_tier", "demand_tier")) == [
         (1, 1, "Low", "Medium"),
         (1, 2, "Medium", "Low"),
         (2, 1, "Low", "Low"),
     ]
-    assert demand.folders()["2024-02"] == february
-
-
-def test_a_replay_equals_a_load_and_a_snapshot_per_month(spark, table, tmp_path):
-    months = {
-        "2024-01": {1: 1, 2: 2, 3: 3},
-        "2024-02": {1: 3, 2: 2, 3: 1},
-        "2024-03": {1: 5, 2: 2, None: 1},
-        "2024-05": {1: 1, 2: 9, 3: 4, 4: 2},
-    }
-    rows, history = [], scratch_table(spark)
-    for month, pickups in months.items():
-        rows += month_of_trips(month, pickups)
-        load_new_trips(raw(spark, rows), table)
-        stamp = at(f"2024-0{int(month[-1]) + 1}-01")
-        take_snapshot(current_demand(monthly_demand(table.read())), history, stamp)
-
-    MonthlyReplay(spark, str(tmp_path)).load(raw(spark, rows), through="2024-02")
-    with stopped_at_write(2):
-        MonthlyReplay(spark, str(tmp_path)).load(raw(spark, rows))
-    replay = MonthlyReplay(spark, str(tmp_path))
-    assert_same_rows(replay.load(raw(spark, rows)), history.read().drop("scd_id", "updated_at"))
-    assert_same_rows(replay.trips.read(), stage_trips(raw(spark, rows)))
+    assert demand.data_files("2024-02") == february
+
+
+def test_drops_of_different_layouts_load_without_loss(spark, table):
+    archive = raw(spark, [trip("2023-12-01", passenger_count=1.5)], ARCHIVE)
+    landing = as_files(archive, raw(spark, [trip("2023-11-01"), trip("2024-01-01", passenger_count=2)]))
+    for month in ("2023-11", "2023-12", "2024-01"):
+        load_drop(landing, Drop(at(f"{month}-28"), frozenset([file_of(month)])), table)
+    assert values(table.read(), "passenger_count") == [1.0, 1.5, 2.0]
+
+
+def test_a_snapshot_at_the_same_stamp_corrects_only_changed_tiers(spark):
+    history = scratch_table(spark)
+    for pickups in ({1: 1, 2: 2, 3: 5}, {1: 3, 2: 2, 3: 9}):
+        demand = monthly_demand(stage_trips(raw(spark, month_of_trips("2024-01", pickups))))
+        versions = take_snapshot(demand, history, at("2024-02-01")).select("location_id", "trip_count", "demand_tier")
+    assert in_order(versions) == [(1, 3, "Medium"), (2, 2, "Low"), (3, 5, "High")]
 
 
 def test_a_snapshot_cannot_go_back_in_time(spark):

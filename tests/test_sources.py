@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import csv
-from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
+from farehouse.plans.compaction import compact
 from farehouse.plans.exports import publish_csv, publish_parquet
 from farehouse.plans.loading import load_zone_file
 from farehouse.plans.queries import load_zone_csv
@@ -15,13 +16,14 @@ from farehouse.scratch import checkpointed, new_scratch_folder, shared_folder
 from farehouse.session import session_with
 from farehouse.sources import tables
 from farehouse.sources.deliveries import as_files
-from farehouse.sources.editions import Editions
 from farehouse.sources.landing import LandingFolder, from_month, named_like
 from farehouse.sources.literals import literal_rows
-from farehouse.sources.schemas import layout
+from farehouse.sources.outputs import OutputFolder
+from farehouse.sources.schemas import TRIP_FILE, layout
 from farehouse.sources.stored import StoredTable
 from tests.builders import at, file_of, raw, trip, write_parquet
 from tests.comparing import assert_same_rows, in_order, values
+from tests.failures import in_another_run, stopped_at_rename
 
 
 def dated(spark, *rows):
@@ -35,16 +37,68 @@ def table(spark, tmp_path):
     return stored
 
 
+def plain_labels(table):
+    """The labels as Spark and another tool read them, knowing only the path."""
+    labels = values(table.spark.read.parquet(table.path), "label")
+    assert sorted(pq.read_table(table.path)["label"].to_pylist()) == labels
+    return labels
+
+
 def test_months_are_added_and_replaced_without_touching_others(spark, table):
-    january, earlier_read = table.folders()["2024-01"], table.read()
-    table.append(dated(spark, ("2024-02-06", "c"), ("2024-03-01", "d")), batch=7)
+    january = table.data_files("2024-01")
+    assert values(table.append(dated(spark, ("2024-02-06", "c"), ("2024-03-01", "d")), batch=7), "label") == ["c", "d"]
     assert values(table.read(["2024-02"]), "label") == ["b", "c"]
-    table.replace_months(dated(spark, ("2024-02-07", "e")), ["2024-02", "2024-03"])
-    assert values(table.read(), "label") == ["a", "e"]
-    assert values(earlier_read, "label") == ["a", "b"]
-    assert table.folders()["2024-01"] == january
-    assert table.notes() == {"batch": 7}
-    assert [Path(folder).name for folder in table.unused_editions()] == ["000002"]
+    assert plain_labels(table) == ["a", "b", "c", "d"]
+    table.replace_months(dated(spark, ("2024-02-07", "e")).selectExpr("*", "1 AS extra"), ["2024-02", "2024-03"])
+    assert values(table.read(), "label") == plain_labels(table) == ["a", "e"]
+    assert values(spark.read.parquet(table.path), "extra") == [1, None]
+    assert table.data_files("2024-01") == january
+    assert table.notes()["batch"] == 7
+    table.replace(dated(spark, ("2024-04-01", "f")))
+    assert plain_labels(table) == ["f"]
+    assert table.months() == ["2024-04"]
+    assert OutputFolder(spark, table.path).unused() == []
+
+
+def test_files_of_an_earlier_run_are_set_aside_but_never_deleted(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), by_month_of="day")
+    with in_another_run():
+        table.replace(dated(spark, ("2024-01-05", "old")))
+    table.replace(dated(spark, ("2024-01-05", "new")))
+    assert plain_labels(table) == ["new"]
+    [aside] = OutputFolder(spark, table.path).unused()
+    assert pq.read_table(f"{aside}/old")["label"].to_pylist() == ["old"]
+
+
+@pytest.mark.parametrize("stop", range(1, 9))
+def test_a_swap_that_is_cut_short_takes_effect_wholly_or_not_at_all(spark, table, stop):
+    with stopped_at_rename(stop):
+        table.replace(dated(spark, ("2024-02-06", "c"), ("2024-03-01", "d")))
+    assert values(table.read(), "label") == plain_labels(table) == (["a", "b"] if stop == 1 else ["c", "d"])
+
+
+def test_files_do_not_multiply_with_partitions(spark, table):
+    table.replace(
+        spark.range(960, numPartitions=32).selectExpr("make_timestamp_ntz(2024, id % 3 + 1, 1, 0, 0, 0) AS day")
+    )
+    assert [len(table.data_files(month)) for month in table.months()] == [1, 1, 1]
+
+
+def test_compaction_merges_crowded_months_only_and_survives_a_failure(spark, table, tmp_path):
+    for day in ("2024-01-06", "2024-01-07"):
+        table.append(dated(spark, (day, None)))
+    note = tmp_path / "part_month=2024-01" / "_note.txt"
+    note.write_text("not the library's")
+    february, versions, rows = table.data_files("2024-02"), table.month_versions(), in_order(table.read())
+    target = sum(table.data_files("2024-01").values()) - 1
+    with stopped_at_rename(1):
+        compact(table, target)
+    assert in_order(compact(table, target).select("files_before", "files_after")) == [(1, 1), (3, 2)]
+    with stopped_at_rename(3):
+        compact(table)
+    assert in_order(table.read()) == rows
+    assert len(table.data_files("2024-01")) == 1
+    assert (table.data_files("2024-02"), table.month_versions(), note.exists()) == (february, versions, True)
 
 
 def test_a_failed_write_changes_nothing(spark, table):
@@ -80,7 +134,7 @@ def test_layouts_align_by_name(spark, tmp_path):
     older = layout(old=StringType(), VendorID=LongType())
     write_parquet(tmp_path / file_of("2023-01"), [{"VendorID": 1, "old": "x"}], older)
     write_parquet(tmp_path / file_of("2024-01"), [{"vendorid": 2}], layout(vendorid=IntegerType()))
-    rows = LandingFolder(spark, str(tmp_path)).read_any_layout(named_like())
+    rows = LandingFolder(spark, str(tmp_path)).read(named_like(), layout(*TRIP_FILE, old=StringType()))
     assert in_order(rows.select("vendorid", "old", "fare_amount")) == [(1, "x", None), (2, None, None)]
 
 
@@ -98,17 +152,30 @@ def test_csv_carries_every_value_there_and_back(spark, tmp_path):
     assert in_order(publish_csv(rows, str(tmp_path))) == in_order(rows)
 
     outside = []
-    for part in Path(Editions(spark, str(tmp_path)).current()).glob("*.csv"):
+    for part in tmp_path.glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as file:
             outside += [record["text"] for record in csv.DictReader(file)]
     assert sorted(outside) == sorted(text or "" for text in texts)
 
 
-def test_a_new_export_supersedes_the_old(spark, tmp_path):
-    publish_parquet(dated(spark, ("2024-01-05", "a"), ("2024-02-05", "b")), str(tmp_path), "label")
+def test_a_new_export_replaces_the_old_and_a_failed_one_does_not(spark, tmp_path):
+    with in_another_run():
+        publish_parquet(dated(spark, ("2024-01-05", "a"), ("2024-02-05", "b")), str(tmp_path), "label")
+    failing = spark.range(1).selectExpr("string(raise_error('lost')) AS day", "'c' AS label")
+    with pytest.raises(PySparkException):
+        publish_parquet(failing, str(tmp_path), "label")
+    assert values(spark.read.parquet(str(tmp_path)), "label") == ["a", "b"]
     assert values(publish_parquet(dated(spark, ("2024-01-05", "a")), str(tmp_path), "label"), "label") == ["a"]
-    current = Path(Editions(spark, str(tmp_path)).current())
-    assert [folder.name for folder in current.glob("label=*")] == ["label=a"]
+    assert values(spark.read.parquet(str(tmp_path)), "label") == ["a"]
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 1
+    assert [folder.name for folder in tmp_path.glob("label=*")] == ["label=a"]
+
+
+def test_a_new_export_leaves_other_files_alone(spark, tmp_path):
+    (tmp_path / "part-mine.csv").write_text("day,label\n,mine\n")
+    for label in "ab":
+        assert values(publish_csv(dated(spark, ("2024-01-05", label)), str(tmp_path)), "label") == [label]
+    assert values(spark.read.csv(str(tmp_path), header=True), "label") == ["b", "mine"]
 
 
 def test_malformed_zone_lines_are_set_aside(spark, tmp_path):

@@ -1,17 +1,19 @@
 from __future__ import annotations
 
 from itertools import count
+from unittest.mock import patch
 
 import pytest
 
 from farehouse.plans.loading import load_new_trips
+from farehouse.sources.deliveries import Drop
 from farehouse.sources.landing import LandingFolder
-from farehouse.sources.schemas import REVISION_FILE, TRIP_FILE
+from farehouse.sources.schemas import REVISION_FILE, TRIP_FILE, layout
 from farehouse.sources.stored import scratch_table
 from farehouse.streaming.ingest import BoundedDedupe, FileIngest, RevisionMerge
 from farehouse.streaming.live_tables import BusySpells, HourlyDemand, ReversalMatcher, TierTracker
 from farehouse.streaming.settled_days import SettledDays
-from tests.builders import at, file_of, month_of_trips, raw, trip, write_parquet, zones
+from tests.builders import ARCHIVE, at, file_of, month_of_trips, raw, trip, write_parquet, zones
 from tests.comparing import in_order, values
 from tests.failures import stopped_at_write
 
@@ -21,10 +23,11 @@ def land(tmp_path):
     """A function that delivers rows as a new drop of files."""
     drops = count()
 
-    def deliver(*rows, schema=TRIP_FILE):
+    def deliver(*rows, schema=TRIP_FILE, arrival="2025-01-01"):
         folder = tmp_path / "landing" / str(next(drops))
         for name in {row["filename"] for row in rows}:
             write_parquet(folder / name, [row for row in rows if row["filename"] == name], schema)
+        return Drop(at(arrival), frozenset(f"{folder.name}/{row['filename']}" for row in rows))
 
     return deliver
 
@@ -39,6 +42,7 @@ def restarted(spark, tmp_path):
 
 def test_each_file_is_ingested_once_and_other_files_not_at_all(land, restarted, tmp_path):
     (tmp_path / "landing" / "zones.csv").write_text("not Parquet")
+    (tmp_path / "landing" / f"{file_of('2024-02')}.md5").write_text("a made-up checksum")
     land(trip("2024-02-01"), trip("2024-02-01"), trip("2024-03-01"), trip(fare_amount=-1.0))
     restarted(FileIngest, max_bytes_per_batch=1).catch_up()
     land(trip("2024-01-01"))
@@ -51,15 +55,32 @@ def test_each_file_is_ingested_once_and_other_files_not_at_all(land, restarted,
     ]
 
 
+def test_streams_take_older_layouts_and_ignore_stray_files(spark, land, tmp_path):
+    old_layout = layout(*(field for field in ARCHIVE if field.name != "filename"))
+    drops = [land(trip("2023-12-20", passenger_count=1.5), schema=old_layout), land(trip("2024-01-01"))]
+    land(trip("2024-01-02", filename=f"{file_of('2024-01')}.bak"))
+    (tmp_path / "landing" / f"{file_of('2024-01')}.md5").write_text("a made-up checksum")
+    landing = LandingFolder(spark, f"{tmp_path}/landing")
+    ingest, dedupe, spells = (
+        job(landing, f"{tmp_path}/{job.__name__}") for job in (FileIngest, BoundedDedupe, BusySpells)
+    )
+    ingest.catch_up()
+    dedupe.catch_up([Drop(at("2024-02-01"), drops[0].filenames | drops[1].filenames)])
+    spells.catch_up()
+    assert values(ingest.result(), "passenger_count") == values(dedupe.result(), "passenger_count") == [1.0, 1.5]
+    assert values(spells.result(), "trips") == [1, 1]
+
+
 def test_lateness_is_judged_to_the_microsecond_by_earlier_valid_pickups(land, restarted):
     latest = trip("2024-03-04 12:00:00.000500")
-    land(latest, trip("2024-12-01", filename=file_of("2024-03")))
-    restarted(BoundedDedupe).catch_up(at("2024-04-01"))
-    land(latest, trip("2024-02-01 12:00:00.000500"), trip("2024-02-01 12:00:00.000501"), trip("2024-06-01"))
-    restarted(BoundedDedupe).catch_up(at("2024-07-01"))
-    for arrival in ("2024-08-01", "2024-09-01"):
-        land(latest, trip("2024-03-05"), trip("2024-06-01"))
-        restarted(BoundedDedupe).catch_up(at(arrival))
+    borderline = trip("2024-02-01 12:00:00.000500"), trip("2024-02-01 12:00:00.000501")
+    drops = [
+        land(latest, trip("2024-12-01", filename=file_of("2024-03")), arrival="2024-04-01"),
+        land(latest, *borderline, trip("2024-06-01"), arrival="2024-07-01"),
+        *(land(latest, trip("2024-03-05"), trip("2024-06-01"), arrival=day) for day in ("2024-08-01", "2024-09-01")),
+    ]
+    for drop in drops:
+        restarted(BoundedDedupe).catch_up([drop])
     assert in_order(restarted(BoundedDedupe).result().select("pickup_datetime", "arrived_at")) == [
         (at("2024-02-01 12:00:00.000501"), at("2024-07-01")),
         (at("2024-03-04 12:00:00.000500"), at("2024-04-01")),
@@ -67,24 +88,51 @@ def test_lateness_is_judged_to_the_microsecond_by_earlier_valid_pickups(land, re
     ]
 
 
+@pytest.mark.parametrize("job", [BoundedDedupe, SettledDays, TierTracker])
+def test_jobs_that_depend_on_drops_refuse_a_batch_size(restarted, job):
+    with pytest.raises(TypeError, match="max_bytes_per_batch"):
+        restarted(job, max_bytes_per_batch=1)
+
+
+@pytest.mark.parametrize("job", [FileIngest, HourlyDemand, ReversalMatcher, BusySpells, RevisionMerge])
+def test_the_batch_size_changes_no_result(spark, land, tmp_path, job):
+    rows = [trip("2024-01-31 23:55"), trip("2024-02-01 00:05"), trip("2024-01-31 23:55", total_amount=-13.5)]
+    for chosen in (rows[:2], rows[::2]):
+        land(*(row | {"issued_at": at("2025-01-01")} for row in chosen), schema=REVISION_FILE)
+    results = []
+    for size in (None, 1):
+        arguments = {
+            HourlyDemand: [zones(spark)],
+            RevisionMerge: [scratch_table(spark, "pickup_datetime")],
+        }.get(job, [])
+        if job is RevisionMerge:
+            load_new_trips(raw(spark, []), *arguments)
+        running = job(
+            LandingFolder(spark, f"{tmp_path}/landing"), f"{tmp_path}/{size}", *arguments, max_bytes_per_batch=size
+        )
+        running.catch_up()
+        results.append(in_order(running.result()))
+    assert results[0] == results[1] != []
+
+
 def test_keys_behind_the_watermark_are_never_read_again(land, restarted, tmp_path):
-    land(trip("2024-01-10"), trip("2024-04-10"))
-    restarted(BoundedDedupe).catch_up(at("2024-05-01"))
-    [january] = tmp_path.glob("job/trips/*/*2024-01/*.parquet")
+    restarted(BoundedDedupe).catch_up([land(trip("2024-01-10"), trip("2024-04-10"), arrival="2024-05-01")])
+    [january] = tmp_path.glob("job/trips/*2024-01/*.parquet")
     january.write_text("corrupted on purpose")
-    land(trip("2024-04-10"), trip("2024-05-10"))
-    restarted(BoundedDedupe).catch_up(at("2024-06-01"))
-    assert len(list(tmp_path.glob("job/trips/*/*/*.parquet"))) == 3
+    restarted(BoundedDedupe).catch_up([land(trip("2024-04-10"), trip("2024-05-10"), arrival="2024-06-01")])
+    assert len(list(tmp_path.glob("job/trips/*/*.parquet"))) == 3
 
 
 @pytest.mark.parametrize("finished", [False, True])
-def test_deduplication_survives_a_failed_batch(land, restarted, finished):
-    land(trip("2024-01-01"))
+def test_drops_that_land_during_an_outage_keep_their_order_and_stamps(land, restarted, finished):
+    drops = [land(trip("2024-01-01"), arrival="2024-02-01")]
     with stopped_at_write(1, finished=finished):
-        restarted(BoundedDedupe).catch_up(at("2024-02-01"))
-    land(trip("2024-01-01"), trip("2024-01-02"))
-    restarted(BoundedDedupe).catch_up(at("2024-02-01"))
-    assert values(restarted(BoundedDedupe).result(), "day(pickup_datetime)") == [1, 2]
+        restarted(BoundedDedupe).catch_up(drops)
+    drops.append(land(trip("2024-01-01"), trip("2024-01-02"), trip("2024-04-03"), arrival="2024-05-01"))
+    drops.append(land(trip("2024-01-04"), trip("2024-04-05"), arrival="2024-06-01"))
+    restarted(BoundedDedupe).catch_up(reversed(drops))
+    stored = restarted(BoundedDedupe).result().selectExpr("day(pickup_datetime)", "month(arrived_at)")
+    assert in_order(stored) == [(1, 2), (2, 5), (3, 5), (5, 6)]
 
 
 def test_a_day_is_published_once_the_watermark_has_passed_it(land, restarted):
@@ -98,19 +146,23 @@ def test_a_day_is_published_once_the_watermark_has_passed_it(land, restarted):
 
 
 @pytest.mark.parametrize("stop", [1, 2, 3])
-def test_a_follow_up_file_changes_tiers_once_despite_a_failure(land, restarted, stop):
-    land(*month_of_trips("2024-01", {1: 1, 2: 2}))
-    restarted(TierTracker).catch_up(at("2024-02-01"))
-    land(*month_of_trips("2024-01", {1: 3}))
+def test_every_drop_gets_its_snapshot_once_despite_an_outage(land, restarted, stop):
+    drops = [land(*month_of_trips("2024-01", {1: 1, 2: 2}), arrival="2024-02-01")]
+    restarted(TierTracker).catch_up(drops)
+    drops.append(land(*month_of_trips("2024-01", {1: 3}), arrival="2024-03-01"))
     with stopped_at_write(stop, finished=True):
-        restarted(TierTracker).catch_up(at("2024-03-01"))
-    restarted(TierTracker).catch_up(at("2024-03-01"))
+        restarted(TierTracker).catch_up(drops)
+    drops.append(land(*month_of_trips("2024-01", {2: 4}), arrival="2024-04-01"))
+    drops.append(land(*month_of_trips("2024-02", {1: 1}), arrival="2024-05-01"))
+    restarted(TierTracker).catch_up(drops)
     history = restarted(TierTracker).result()
     assert in_order(history.selectExpr("location_id", "month(valid_from)", "trip_count", "demand_tier")) == [
         (1, 2, 1, "Low"),
         (1, 3, 3, "Medium"),
+        (1, 4, 3, "Low"),
         (2, 2, 2, "Medium"),
         (2, 3, 2, "Low"),
+        (2, 4, 4, "Medium"),
     ]
 
 
@@ -151,3 +203,16 @@ def test_a_late_pickup_unites_two_spells_across_months(land, restarted):
     land(trip("2024-01-31 23:55"))
     restarted(BusySpells).catch_up()
     assert in_order(restarted(BusySpells).result())[0] == (1, at("2024-01-31 23:40"), at("2024-02-01 00:10"), 3)
+
+
+def test_a_late_row_meets_only_its_own_ride_and_month(land, restarted, tmp_path):
+    land(*month_of_trips("2024-01", {1: 30, 2: 30}), *month_of_trips("2024-03", {1: 5}))
+    restarted(BusySpells).catch_up()
+    march = list(tmp_path.glob("job/spells/*2024-03/*.parquet"))
+    land(trip("2024-01-02 05:00", total_amount=-13.5))
+    with patch.object(BusySpells, "_add", autospec=True, side_effect=BusySpells._add) as add:
+        restarted(BusySpells).catch_up()
+    new = add.call_args.args[1]
+    assert (new.keys.count(), new.known.where("total_amount > 0").count()) == (1, 1)
+    assert list(tmp_path.glob("job/spells/*2024-03/*.parquet")) == march
+    assert values(restarted(BusySpells).result(), "trips") == [1] * 64 + [2]

@@ -11,7 +11,7 @@ from farehouse.models.trips import trip_facts
 from farehouse.plans import trial_builds
 from farehouse.plans.derived import DerivedByMonth
 from farehouse.plans.loading import backfill_trips
-from farehouse.plans.warehouse import MODELS, ZONE_FILE, BuildOptions, Warehouse, build_warehouse, raw_trips
+from farehouse.plans.warehouse import MODELS, ZONE_FILE, BuildOptions, Warehouse, build_warehouse
 from farehouse.quality import checks
 from farehouse.quality.suite import warehouse_checks
 from farehouse.sources.literals import literal_rows
@@ -30,6 +30,8 @@ from tests.builders import (
     zone_lookup,
 )
 from tests.comparing import assert_same_rows, in_order, values
+from tests.failures import in_another_run, stopped_at_write
+from tests.plans import recorded_plans
 
 JANUARY = month_of_trips("2024-01", {1: 1, 2: 2, 3: 3})
 JULY = month_of_trips("2024-07", {1: 4, 2: 2, 3: 1})
@@ -47,14 +49,14 @@ def raw_folder(tmp_path):
 def test_a_second_build_extends_the_first(spark, raw_folder, tmp_path):
     folders = str(raw_folder), f"{tmp_path}/warehouse"
     first = build_warehouse(spark, *folders, BuildOptions(at("2024-02-01")))
-    january_facts = first.warehouse.table("fct_trips").folders()["2024-01"]
+    january_facts = first.warehouse.table("fct_trips").data_files("2024-01")
     write_parquet(raw_folder / file_of("2024-07"), JULY)
     second = build_warehouse(spark, *folders, BuildOptions(at("2024-08-01")))
 
     second.warehouse.register()
     assert {build.status(model) for build in (first, second) for model in MODELS} == {"pass"}
     assert_same_rows(spark.table("fct_trips"), trip_facts(stage_trips(raw(spark, JANUARY + JULY))))
-    assert second.warehouse.table("fct_trips").folders()["2024-01"] == january_facts
+    assert second.warehouse.table("fct_trips").data_files("2024-01") == january_facts
     assert spark.sql("SELECT count(*) FROM int_trips_enriched WHERE pickup_zone = 'Harbour'").first()[0] == 5
     assert values(spark.table("stg_zones"), "service_zone") == ["Core", "Core", "Outer"]
     history = in_order(spark.table("zone_demand_tier_snapshot"))
@@ -91,7 +93,7 @@ def test_views_and_facts_follow_a_backfill(spark, tmp_path):
 def test_a_monthly_build_can_leave_earlier_trips_unread(spark, tmp_path):
     warehouse = Warehouse(str(tmp_path), zone_lookup(spark))
     warehouse.update(raw(spark, JANUARY + JULY), BuildOptions(at("2024-08-01")))
-    for january in tmp_path.glob("*_trips/*/*2024-01/*.parquet"):
+    for january in tmp_path.glob("*_trips/*2024-01/*.parquet"):
         january.write_text("corrupted on purpose")
     august = raw(spark, [trip("2024-08-01", vendorid=9)])
     build = warehouse.build(august, BuildOptions(at("2024-09-01"), check_since=at("2024-08-01")))
@@ -109,11 +111,56 @@ def test_a_derived_table_is_made_anew_when_its_columns_change(spark):
     assert values(target.read(), "fare_amount") == [10.0] * len(JANUARY)
 
 
-def test_files_of_an_older_layout_load_too(spark, raw_folder):
+def test_a_build_takes_older_layouts_and_ignores_stray_files(spark, raw_folder, tmp_path):
     old_layout = layout(*(field for field in ARCHIVE if field.name != "filename"))
-    write_parquet(raw_folder / file_of("2023-12"), [trip("2023-12-01", passenger_count=3.0)], old_layout)
-    staged = stage_trips(raw_trips(spark, str(raw_folder), mixed_layouts=True))
-    assert values(staged, "passenger_count") == [1] * len(JANUARY) + [3]
+    write_parquet(raw_folder / file_of("2023-12"), [trip("2023-12-01", passenger_count=2.5)], old_layout)
+    write_parquet(raw_folder / f"{file_of('2024-07')}.bak", JULY)
+    (raw_folder / f"{file_of('2024-01')}.md5").write_text("a made-up checksum")
+    build = build_warehouse(spark, str(raw_folder), f"{tmp_path}/warehouse", BuildOptions(at("2024-02-01")))
+    assert values(build.warehouse.read("fct_trips"), "passenger_count") == [1.0] * len(JANUARY) + [2.5]
+
+
+def test_a_replay_and_a_build_equal_a_build_per_month(spark, tmp_path):
+    months = {
+        "2024-01": {1: 1, 2: 2, 3: 3},
+        "2024-02": {1: 3, 2: 2, 3: 1},
+        "2024-03": {1: 5, 2: 2, None: 1},
+        "2024-04": {},
+        "2024-05": {1: 1, 2: 9, 3: 4, 4: 2},
+        "2024-06": {1: 9, 2: 1},
+        "2024-07": {1: 9, 2: 1, 3: 4, 4: 5},
+    }
+    models = ["stg_trips", "int_zone_monthly_demand", "zone_demand_tier_snapshot"]
+    rows, built, replayed = [], *(Warehouse(f"{tmp_path}/{name}", zone_lookup(spark)) for name in "ab")
+    for month, pickups in months.items():
+        rows += month_of_trips(month, pickups)
+        built.update(raw(spark, rows), BuildOptions(at(f"2024-0{int(month[-1]) + 1}-01"), models=models))
+
+    replayed.replay(raw(spark, rows), through="2024-02")
+    with stopped_at_write(2):
+        replayed.replay(raw(spark, rows), through="2024-06")
+    replayed.replay(raw(spark, rows), through="2024-06")
+    replayed.update(raw(spark, rows), BuildOptions(at("2024-08-01"), models=models))
+    for model in models:
+        assert_same_rows(replayed.read(model), built.read(model))
+
+
+def test_the_choice_of_current_month_is_stored(spark, tmp_path):
+    options = BuildOptions(at("2024-09-01"), models=["stg_trips"], current_month="latest")
+    Warehouse(str(tmp_path), zone_lookup(spark)).update(raw(spark, [*JULY, trip("2024-08-01")]), options)
+    reopened = Warehouse(str(tmp_path), zone_lookup(spark))
+    reopened.update(raw(spark, []), BuildOptions(at("2024-10-01"), models=["stg_trips"]))
+    assert values(reopened.read("int_zone_current_demand"), "month") == [at("2024-08-01")]
+
+
+def test_the_checks_scan_each_trip_model_twice(spark, tmp_path):
+    warehouse = Warehouse(str(tmp_path), zone_lookup(spark))
+    warehouse.update(raw(spark, [*JANUARY, trip(vendorid=9, dolocationid=99)]), BuildOptions(at("2024-02-01")))
+    for model in ("stg_trips", "int_trips_enriched", "fct_trips"):
+        with recorded_plans() as plans:
+            warehouse.check([model])
+        assert plans.text().count("FileScan parquet [trip_id") == 2
+        assert plans.text().count("FileScan parquet") == 2 + plans.text().count("FileScan parquet [location_id")
 
 
 def test_a_warning_stops_nothing_and_an_error_protects_what_follows(spark, tmp_path):
@@ -155,23 +202,29 @@ def test_rows_kept_between_two_builds(spark, tmp_path):
 
 def test_the_command_line_finds_and_repairs_a_skipped_month(spark, raw_folder, tmp_path, capsys):
     folders = ["--raw", str(raw_folder), "--warehouse", f"{tmp_path}/warehouse"]
+    assert main(["replay", *folders, "--through", "2024-01"]) == 0
     assert main(["build", *folders, "--stamp", "2024-02-01"]) == 0
+    assert main(["compact", *folders[2:]]) == 0
     write_parquet(raw_folder / file_of("2023-12"), [trip("2023-12-05", vendorid=None)])
     assert main(["reconcile", *folders]) == 1
     assert main(["backfill", *folders]) == 0
     assert main(["reconcile", *folders]) == 0
     assert main(["check", *folders, "--models", "stg_trips"]) == 1
     printed = capsys.readouterr().out
+    assert "3 tier versions recorded" in printed
     assert "2023-12: 1 of 1 trips are missing" in printed
     assert "error: not_null(vendor_id)" in printed
 
 
 def test_the_command_line_lists_only_folders_that_nothing_reads(spark, tmp_path, capsys):
     warehouse = Warehouse(str(tmp_path), zone_lookup(spark))
-    for rows in (JANUARY, JULY):
-        warehouse.update(raw(spark, rows), BuildOptions(at("2024-08-01"), models=["stg_trips", "dim_zones"]))
-    assert main(["unused", "--warehouse", str(tmp_path)]) == 0
-    assert capsys.readouterr().out.split() == [f"{tmp_path}/dim_zones/000001"]
+    options = BuildOptions(at("2024-08-01"), models=["dim_zones"])
+    with in_another_run():
+        warehouse.update(raw(spark, []), options)
+    warehouse.update(raw(spark, []), options)
+    assert main(["unused", str(tmp_path)]) == 0
+    [hidden] = tmp_path.glob("dim_zones/_write-*")
+    assert capsys.readouterr().out.split() == [str(hidden)]
 
 
 def test_the_command_line_writes_a_query_result(spark, small_tables, tmp_path):

@@ -102,7 +102,7 @@ def zone_demand_tier_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_monthly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all months with a snapshot after each, giving every zone's history of demand tiers."""
     warehouse = Warehouse(new_scratch_folder(spark), literal_rows(spark, [], schemas.ZONE_LOOKUP))
-    return warehouse.replay(tables.trip_records(spark, data_dir))
+    return warehouse.replay(tables.trip_records(spark, data_dir)).drop("scd_id", "updated_at")
 
 
 def load_zone_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,18 +24,23 @@ LEXICONS = {
     "spanish": "idiota imbécil estúpido estúpida gilipollas cabrón pendejo mierda escoria",
 }
 
-# Turns of phrase in RE2 syntax, with what they vote for.
+# Abusive turns of phrase, in RE2 syntax.
+PHRASES = {
+    "attack": r"(?i)\byou(?:'re| are)? (?:such |so |just )?(?:an? )?(?:idiot|moron|loser|fool|stupid|disgrace)\b",
+    "dismissal": r"(?i)\b(?:shut up|go to hell|drop dead|screw you|piss off|nobody likes you)\b",
+    "threat": r"(?i)\b(?:i(?:'ll| will) (?:kill|hurt|stab|strangle) you|(?:kill|hang) yourself|hope you die)\b",
+    "masked_profanity": r"(?i)\b(?:f[*#@]+c?k|sh[*#@!1]+t|b[*#@!1]+tch|a[*$]{2}hole)",
+}
+
+# Those and marks of style, with what each votes for.
 PATTERNS = {
-    "attack": (TOXIC, r"(?i)\byou(?:'re| are)? (?:such |so |just )?(?:an? )?(?:idiot|moron|loser|fool|stupid)"),
-    "dismissal": (TOXIC, r"(?i)\b(?:shut up|go to hell|get lost|drop dead|screw you|piss off|nobody likes you)\b"),
-    "threat": (TOXIC, r"(?i)\b(?:(?:kill|hurt|stab|strangle) you|(?:kill|hang) yourself|hope you die)\b"),
-    "masked_profanity": (TOXIC, r"(?i)\b(?:f[*#@]+c?k|sh[*#@!1]+t|b[*#@!1]+tch|a[*$]{2}hole)"),
+    **{name: (TOXIC, pattern) for name, pattern in PHRASES.items()},
     "shouting": (TOXIC, r"\b[A-Z]{3,} [A-Z]{3,} [A-Z]{3,}!"),
     "courtesy": (CLEAN, r"(?i)\b(?:thank you|kind regards|best wishes|vielen dank|merci beaucoup|muchas gracias)\b"),
     "citation": (CLEAN, r"\bet al\.|\bdoi:|\bISBN\b"),
 }
 
-# Voters on the abusive words of all lexicons together, given their number and that of all words.
+# Voters on all lexicons and phrases together, given the number of their hits and that of all words.
 TALLIES = {
     "no_abuse": (CLEAN, lambda abusive, words: abusive == 0),
     "stray_abuse": (CLEAN, lambda abusive, words: (abusive > 0) & (abusive * 250 < words)),
@@ -83,7 +88,10 @@ class Panel:
 
         abusive = np.bincount(words.rows[np.unique(origins[hits])], minlength=len(texts))
         for name, (_, pattern) in PATTERNS.items():
-            ballots[np.asarray(pc.match_substring_regex(texts, pattern))] |= 1 << self.names.index(name)
+            matches = np.asarray(pc.match_substring_regex(texts, pattern))
+            ballots[matches] |= 1 << self.names.index(name)
+            if name in PHRASES:
+                abusive += matches
         for name, (_, fires) in TALLIES.items():
             ballots[fires(abusive, words.counts)] |= 1 << self.names.index(name)
         return ballots

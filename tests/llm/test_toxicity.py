@@ -35,9 +35,10 @@ def test_the_label_model_recovers_accuracies_and_a_copied_voter_without_labels()
 
 def test_voters_fire_on_their_own_cues():
     panel = Panel({})
-    fired = panel.fired(panel.ballots(pa.array(["You are an IDIOT, shut up", "Thank you", ""])))
+    fired = panel.fired(panel.ballots(pa.array(["You are an IDIOT, shut up", "I will hurt you", "Thank you", ""])))
     assert [set(np.array(panel.names)[row]) for row in fired] == [
-        {"insults", "attack", "dismissal", "dense_abuse"},
+        {"insults", "attack", "dismissal", "repeated_abuse", "dense_abuse"},
+        {"threat", "dense_abuse"},
         {"courtesy", "no_abuse"},
         {"no_abuse"},
     ]

@@ -17,9 +17,10 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="farehouse-"))
+    local = tempfile.gettempdir()
+    spark.sparkContext.setCheckpointDir(FileSystem(spark, local).make_scratch_folder(local))
     return spark.sparkContext.getCheckpointDir()
 
 

@@ -49,12 +49,14 @@ class StoredTable:
         self._folder = OutputFolder(spark, path)
 
     def exists(self) -> bool:
-        return bool(self._metadata())
+        return self.schema() is not None
 
     def schema(self) -> StructType | None:
-        """The stored columns, or None before the first write."""
-        schema = self._metadata().get(SCHEMA_KEY)
-        return StructType.fromJson(json.loads(schema)) if schema else None
+        """The stored columns, or None before the first write. Of months that another tool wrote, the last one's."""
+        if schema := self._metadata().get(SCHEMA_KEY):
+            return StructType.fromJson(json.loads(schema))
+        months = self.months()
+        return self.spark.read.parquet(f"{self.path}/{_month_folder(months[-1])}").schema if months else None
 
     def notes(self) -> dict[str, Any]:
         """The latest value of every note."""
@@ -62,7 +64,8 @@ class StoredTable:
 
     def month_versions(self) -> dict[str, str]:
         """For each month a text that changes whenever its rows may have, even if the table is made anew."""
-        return self.notes().get("month_versions", {})
+        noted = self.notes().get("month_versions", {})
+        return {month: noted.get(month, "") for month in self.months()}
 
     def months(self, since: datetime | None = None) -> list[str]:
         """The months that have rows, ascending; with `since`, from the month of that time on."""
@@ -111,8 +114,9 @@ class StoredTable:
     def _write(
         self, rows: DataFrame, replaced: dict[str, bool], kept: dict[str, str], clustered: bool, notes: dict[str, Any]
     ) -> DataFrame:
-        if before := self.notes():
-            replaced = replaced | {SCHEMA_FILE: before["run"] == THIS_RUN}
+        before = self.notes()
+        if self._folder.files.exists(f"{self.path}/{SCHEMA_FILE}"):
+            replaced = replaced | {SCHEMA_FILE: before.get("run") == THIS_RUN}
         with self._folder.replacing(replaced) as stage:
             self._write_rows(rows, stage, clustered)
             written = dict.fromkeys(self._months_in(stage.folder), stage.write_id)
@@ -145,7 +149,7 @@ class StoredTable:
     def _metadata(self) -> dict[bytes, bytes]:
         self._folder.settle()
         path, files = f"{self.path}/{SCHEMA_FILE}", self._folder.files
-        return pq.read_schema(io.BytesIO(files.read_bytes(path))).metadata if files.exists(path) else {}
+        return (pq.read_schema(io.BytesIO(files.read_bytes(path))).metadata or {}) if files.exists(path) else {}
 
 
 def scratch_table(spark: SparkSession, by_month_of: str | None = None) -> StoredTable:

@@ -101,6 +101,15 @@ def test_compaction_merges_crowded_months_only_and_survives_a_failure(spark, tab
     assert (table.data_files("2024-02"), table.month_versions(), note.exists()) == (february, versions, True)
 
 
+def test_a_table_that_another_tool_wrote_can_be_compacted(spark, tmp_path):
+    for day in ("2024-01-05", "2024-01-06"):
+        write_parquet(tmp_path / "part_month=2024-01" / f"{day}.parquet", [trip(day)])
+    table = StoredTable(spark, str(tmp_path), by_month_of="tpep_pickup_datetime")
+    assert in_order(compact(table).select("files_before", "files_after")) == [(2, 1)]
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+    assert len(list(tmp_path.glob("_write-*/old/*/2024-01-0?.parquet"))) == 2
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     with pytest.raises(PySparkException):
         table.replace(table.read().selectExpr("day", "if(label = 'b', raise_error('lost'), 'z') AS label"))

@@ -30,7 +30,7 @@ SMOOTHING = 0.5
 # Against the training texts, the vocabulary's own scores weigh as much as this many pieces.
 PRIOR_USES = 100_000
 
-# Bounds on the number and the bytes of the words that are broadcast.
+# The broadcast has places for this many words of this many bytes.
 COMMON_WORDS = 500_000
 COMMON_WORD_BYTES = 64
 
@@ -81,6 +81,20 @@ def text_likelihoods(
     )
 
 
+def commonest(words: DataFrame, limit: int) -> DataFrame:
+    """The `word`s that fill at most `limit` places with the most `uses` for each, told apart in steps of about a fifth.
+
+    A long word takes several places, so that a link or a blob in a third of all texts is no hot key either.
+    """
+    places = F.ceil(F.octet_length("word") / COMMON_WORD_BYTES)
+    graded = words.withColumn("grade", F.floor(F.log2(F.col("uses") / places) * 4))
+    taken = 0
+    for grade, needed in sorted(graded.groupBy("grade").agg(F.sum(places)).collect(), reverse=True):
+        if (taken := taken + needed) > limit:
+            return graded.where(F.col("grade") > grade)
+    return graded
+
+
 def _adapted(vocabulary: Vocabulary, counts: DataFrame, ends: int) -> Vocabulary:
     expected = counts.mapInArrow(partial(_expected_uses, vocabulary=vocabulary), "piece long, uses double")
     totals = expected.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
@@ -91,7 +105,7 @@ def _adapted(vocabulary: Vocabulary, counts: DataFrame, ends: int) -> Vocabulary
 
 def _sums_per_text(texts: DataFrame, words: DataFrame, common_words: int) -> DataFrame:
     """Each text's `n_words`, and the `SUMS` of their columns in `words`."""
-    common = texts.sparkSession.sparkContext.broadcast(_commonest(words, common_words).select("word", *SUMS).toArrow())
+    common = texts.sparkSession.sparkContext.broadcast(commonest(words, common_words).select("word", *SUMS).toArrow())
     schema = f"{texts.drop('text').schema.toDDL()}, n_words long, rare array<string>, {' double, '.join(SUMS)} double"
     partly = numbered(texts.mapInArrow(partial(_sum_common_words, common=common), schema), "row")
     rare = partly.selectExpr("row", "explode(rare) AS word").join(words, "word")
@@ -101,16 +115,6 @@ def _sums_per_text(texts: DataFrame, words: DataFrame, common_words: int) -> Dat
     )
 
 
-def _commonest(words: DataFrame, limit: int) -> DataFrame:
-    """At most `limit` words: all from the lowest number of uses that allows, in steps of about a fifth."""
-    graded = words.where(F.octet_length("word") <= COMMON_WORD_BYTES).withColumn("grade", F.floor(F.log2("uses") * 4))
-    taken = 0
-    for grade, count in sorted(graded.groupBy("grade").count().collect(), reverse=True):
-        if (taken := taken + count) > limit:
-            return graded.where(F.col("grade") > grade)
-    return graded
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in text_slices(batches, limit=COUNTING_BYTES):
         words, rows = spaced_words(pc.ascii_lower(texts["text"]))

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from farehouse.llm.lattice import Lattice, Vocabulary
-from farehouse.llm.likelihood import text_likelihoods
+from farehouse.llm.likelihood import commonest, text_likelihoods
 from farehouse.llm.queries import VOCABULARY_FILE
+from farehouse.sources.literals import literal_rows
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -105,3 +106,10 @@ def test_adapting_learns_from_training_texts_alone(spark):
 @pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, "ab")], [(1, True, 2, 0, 0, 0.0)])])
 def test_nothing_to_train_on(spark, rows, expected):
     assert_same_rows(text_likelihoods(documents(spark, rows), VOCABULARY, F.lit(True)).drop("score"), expected)
+
+
+def test_a_long_word_is_broadcast_if_it_is_common_enough_for_its_size(spark):
+    counts = [("the", 9000), ("x" * 150, 3000), ("of", 500), ("y" * 6400, 600), ("rare", 1)]
+    words = literal_rows(spark, counts, "word string, uses long")
+    chosen = {limit: sorted(row.uses for row in commonest(words, limit).collect()) for limit in (3, 4, 50)}
+    assert chosen == {3: [9000], 4: [3000, 9000], 50: [500, 3000, 9000]}

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from farehouse.llm.batches import text_slices
 from farehouse.llm.rows import document_key, numbered, without
 from farehouse.llm.words import RollingHash, Words
-from farehouse.operators.sizing import fits_broadcast
+from farehouse.operators.sizing import fits_broadcast, join_summary
+from farehouse.scratch import checkpointed
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
@@ -155,7 +156,7 @@ def _joining_seeds(seeds: DataFrame, min_match: int, min_coverage: float) -> Dat
     required = F.floor(F.col("length") * min_coverage)
     is_spared = F.col("items").isNotNull() & (F.sum("reach").over(item.orderBy(F.desc("items"), "seed")) < required)
     return (
-        distinct.join(stock, "seed", "left")
+        join_summary(distinct, checkpointed(stock), ["seed"], "items", "left")
         .withColumn("spared", F.when(is_spared, F.col("reach")).otherwise(0))
         .withColumn("needed", required - F.sum("spared").over(item))
         .where("spared = 0")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+import math
+from datetime import date, timedelta
 
 import pytest
 
@@ -11,8 +12,8 @@ from farehouse.models.demand import monthly_demand
 from farehouse.models.history import record_month_history
 from farehouse.models.staging import stage_trips, valid_rows, with_staged_names
 from farehouse.plans.revisions import change_feed, valid_revisions
-from farehouse.quality import duplicates, findings, load_audits, raw_audits
-from farehouse.reports import revenue, routes, tiers
+from farehouse.quality import duplicates, findings, load_audits, monitors, raw_audits
+from farehouse.reports import growth, revenue, routes, tiers
 from farehouse.scratch import checkpointed
 from farehouse.sources.literals import literal_rows
 from farehouse.sources.schemas import TRIP_LISTING, TRIP_REVISIONS
@@ -192,3 +193,73 @@ def test_change_feed(spark):
         feed.selectExpr("month(issued_at)", "action", "changed_columns"),
         [(1, "update", "passenger_count,tip_amount"), (2, "unchanged", None), (3, "insert", None)],
     )
+
+
+def test_monthly_growth_counts_months_without_pickups(trips):
+    january, february, march = (at(f"{month}-01") for month in PICKUPS)
+    assert_same_rows(
+        growth.monthly_growth(trips),
+        [
+            (1, january, 1, None, None, 1, 3),
+            (1, february, 3, 1, 2.0, 4, 1),
+            (1, march, 1, 3, -2 / 3, 5, 3),
+            (2, january, 2, None, None, 2, 2),
+            (2, february, 1, 2, -0.5, 3, 3),
+            (2, march, 5, 1, 4.0, 8, 1),
+            (3, january, 3, None, None, 3, 1),
+            (3, february, 3, 3, 0.0, 6, 1),
+            (3, march, 2, 3, -1 / 3, 8, 2),
+            (4, january, 0, None, None, 0, 4),
+            (4, february, 0, 0, None, 0, 4),
+            (4, march, 1, 0, None, 1, 3),
+        ],
+    )
+
+
+def test_share_trends(spark):
+    rows = month_of_trips("2024-01", {1: 2, 2: 18, 3: 20}) + month_of_trips("2024-02", {1: 18, 2: 2, 3: 20})
+    # With two months, this is the test of two proportions: 5% against 45% of 40 trips each, 25% together.
+    z_score = 0.4 / math.sqrt(0.25 * 0.75 * (1 / 40 + 1 / 40))
+    assert_same_rows(
+        growth.share_trends(checkpointed(monthly_demand(stage_trips(raw(spark, rows))))),
+        [(1, 20, 0.4, z_score, "rising"), (2, 20, -0.4, -z_score, "falling"), (3, 40, 0.0, 0.0, "steady")],
+    )
+
+
+def test_vendor_volume_is_judged_against_the_same_weekday(spark):
+    mondays = [4, 6, 8, 20, 3, 15, 23]
+    rows = [
+        trip(at("2024-01-01") + timedelta(weeks=week, minutes=minute))
+        for week, count in enumerate(mondays)
+        for minute in range(count)
+    ]
+    days = monitors.vendor_volume(stage_trips(raw(spark, rows))).collect()
+    assert len(days) == 43
+    assert_same_rows(
+        [day for day in days if day.status != "unjudged"],
+        [
+            (1, date(2024, 1, 29), 3, 7.0, "low"),
+            (1, date(2024, 2, 5), 15, 7.0, "high"),
+            (1, date(2024, 2, 12), 23, 11.5, "normal"),
+        ],
+    )
+
+
+def test_drift_is_measured_between_adjacent_months_only(spark):
+    rows = [trip("2024-01-10"), trip("2024-02-10", fare_amount=500.0), trip("2024-04-10")]
+    # Two bins trade their smoothed shares of 1.5 and 0.5 in 11.5.
+    indices = {"fare": 2 * math.log(3) / 11.5, "distance": 0.0, "minutes": 0.0}
+    assert_same_rows(
+        monitors.distribution_drift(stage_trips(raw(spark, rows))),
+        [(at("2024-02-01"), measure, 1, 1, index) for measure, index in indices.items()],
+    )
+
+
+def test_fares_right_on_a_fence_and_on_thin_routes_are_no_outliers(spark):
+    fares = [3.99, 4.0, 10.0, 10.0, 10.0, 11.0, 12.0, 12.0, 12.0, 12.0, 18.0, 18.01]
+    rows = [trip(seconds=600 + number, fare_amount=fare) for number, fare in enumerate(fares)]
+    thin_route = [row | {"dolocationid": 3} for row in rows[3:]]
+    outliers = monitors.outlying_fares(valid_rows(raw(spark, [*rows, rows[-1], *thin_route])))
+    assert_same_rows(
+        outliers.drop("trip_id"), [(1, 2, 3.99, 12, 10.0, 12.0, "low"), (1, 2, 18.01, 12, 10.0, 12.0, "high")]
+    )

@@ -101,25 +101,31 @@ def _is_usable(vector: Column) -> Column:
 
 def _compare(nodes: DataFrame, min_cosine: float, index: CellIndex) -> DataFrame:
     """For each tile in which a `node` has links: the rows it links with there, and the `root` of their group."""
-    usual = nodes.groupBy("length").count().orderBy(F.desc("count"), "length").first()
-    length, count = usual or (1, 0)
-    vectors = nodes.select("node", "copies", "embedding")
-    # Vectors of an unusual length have no centroids. Each such length is one cell.
-    members = nodes.where(F.col("length") != length).selectExpr(*vectors.columns, "-length AS cell", "true AS resident")
-    if count:
-        vectors = vectors.where(F.size("embedding") == length)
-        cells = max(1, min(index.cells or math.isqrt(4 * count), CENTROID_VALUES // length))
-        stride = math.ceil(count / (cells * index.sample_per_cell))
-        sample = vectors.where(F.pmod(F.xxhash64("embedding"), F.lit(stride)) == 0).select("embedding")
-        centroids = spherical_kmeans(materialized(sample), cells, index.iterations)
-        assign = partial(_assign, centroids=centroids, probes=index.probes, reach=math.sqrt(2 - 2 * min_cosine))
-        members = members.unionByName(vectors.mapInArrow(assign, members.schema))
+    lengths = nodes.groupBy("length").count().orderBy(F.desc("count"), "length")
+    common = dict(lengths.where(F.col("count") > PRODUCT_ROWS).collect() or lengths.take(1))
+    vectors = nodes.select("node", "copies", "length", "embedding")
+    # Each common length has centroids of its own. The vectors of a rare one fit in one matrix, and are one cell.
+    placed = vectors.where(~F.col("length").isin(list(common))).withColumn("cells", F.array(F.lit(0)))
+    for length, count in common.items():
+        placed = placed.union(_with_cells(vectors.where(F.col("length") == length), length, count, min_cosine, index))
+    members = materialized(placed).selectExpr(*vectors.columns, "posexplode(cells) AS (visit, cell)")
+    members = members.withColumn("resident", F.col("visit") == 0).drop("visit")
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, min_cosine)
 
-    tiles = tiled(materialized(members), ["cell"], index.block_size or max(1, BLOCK_VALUES // length))
-    return tiles.groupBy("cell", "tile").applyInArrow(compare_tile, "node long, root long, neighbours long")
+    tiles = tiled(members, ["length", "cell"], index.block_size or max(1, BLOCK_VALUES // max(common, default=1)))
+    return tiles.groupBy("length", "cell", "tile").applyInArrow(compare_tile, "node long, root long, neighbours long")
+
+
+def _with_cells(vectors: DataFrame, length: int, count: int, min_cosine: float, index: CellIndex) -> DataFrame:
+    """The `count` vectors of one length with their `cells`, their own first."""
+    cells = max(1, min(index.cells or math.isqrt(4 * count), CENTROID_VALUES // length))
+    stride = math.ceil(count / (cells * index.sample_per_cell))
+    sample = vectors.where(F.pmod(F.xxhash64("embedding"), F.lit(stride)) == 0).select("embedding")
+    centroids = spherical_kmeans(materialized(sample), cells, index.iterations)
+    assign = partial(_assign, centroids=centroids, probes=index.probes, reach=math.sqrt(2 - 2 * min_cosine))
+    return vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cells array<int>")
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -153,18 +159,18 @@ def _cell_sums(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iter
 def _assign(
     batches: Iterator[pa.RecordBatch], centroids: np.ndarray, probes: int, reach: float
 ) -> Iterator[pa.RecordBatch]:
-    """Each row once for its own cell, and once for each probed cell of a lower number whose border is within reach."""
+    """Add to each row its own cell, and then each probed cell of a lower number whose border is within reach."""
     probes = min(probes, len(centroids))
     for rows, _, cosines in _with_cosines(batches, centroids):
         row, home = np.arange(len(rows)), cosines.argmax(axis=1)
-        chosen = [(row, home)]
-        for cell in np.argpartition(-cosines, probes - 1, axis=1)[:, :probes].T:
+        cells = np.column_stack([home, np.argpartition(-cosines, probes - 1, axis=1)[:, :probes]]).astype(np.int32)
+        chosen = np.ones(cells.shape, bool)
+        for probe, cell in enumerate(cells.T[1:], 1):
             gap = cosines[row, home] - cosines[row, cell]
-            visits = (cell < home) & (gap <= reach * np.linalg.norm(centroids[home] - centroids[cell], axis=1))
-            chosen.append((row[visits], cell[visits]))
-        row, cell = map(np.concatenate, zip(*chosen, strict=True))
-        members = rows.take(row).append_column("cell", pa.array(cell, pa.int32()))
-        yield members.append_column("resident", pa.array(cell == home[row]))
+            is_near = gap <= reach * np.linalg.norm(centroids[home] - centroids[cell], axis=1)
+            chosen[:, probe] = (cell < home) & is_near
+        offsets = np.cumsum(np.append(0, chosen.sum(axis=1)), dtype=np.int32)
+        yield rows.append_column("cells", pa.ListArray.from_arrays(offsets, cells[chosen]))
 
 
 def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:

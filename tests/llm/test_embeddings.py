@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from farehouse.llm.embeddings import CellIndex, embedding_groups
+from farehouse.llm.embeddings import CellIndex, embedding_groups, spherical_kmeans
 from farehouse.sources.literals import literal_rows
 from tests.comparing import in_order
 
@@ -49,6 +49,22 @@ def test_crowded_cells_and_chains_equal_brute_force(spark):
     assert in_order(embedding_groups(embeddings(spark, enumerate(vectors.tolist())), index=index)) == expected
 
 
+def test_every_common_length_has_its_own_cells(spark, monkeypatch):
+    fitted = []
+
+    def recorded(*arguments):
+        fitted.append(spherical_kmeans(*arguments))
+        return fitted[-1]
+
+    monkeypatch.setattr("farehouse.llm.embeddings.spherical_kmeans", recorded)
+    chance = np.random.default_rng(2)
+    originals = [vector for shape in ((600, 32), (550, 48), (5, 40)) for vector in chance.normal(size=shape)]
+    vectors = [(vector * scale).tolist() for vector in originals for scale in (1, 2)]
+    groups = embedding_groups(embeddings(spark, enumerate(vectors)), index=CellIndex(iterations=1))
+    assert in_order(groups) == [(number, 1, number - number % 2, number % 2 == 0) for number in range(len(vectors))]
+    assert [centroids.shape[1] for centroids in fitted] == [32, 48]
+
+
 def test_odd_vectors_and_ids(spark, either_size):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [3e38, 1.0]), (21, [-1e-40, 0.0])]

@@ -132,8 +132,9 @@ class StoredTable:
         stage.writer(grouped).partitionBy(MONTH_PARTITION).parquet(stage.folder)
 
     def _write_schema(self, schema: StructType, stage: Stage, notes: dict[str, Any]) -> None:
-        metadata = {SCHEMA_KEY: schema.json(), NOTES_KEY: json.dumps(notes)}
-        pq.write_metadata(to_arrow_schema(schema).with_metadata(metadata), content := io.BytesIO())
+        # Every operation reads this file, and Arrow's own copy of schema and notes would triple it.
+        with pq.ParquetWriter(content := io.BytesIO(), to_arrow_schema(schema), store_schema=False) as file:
+            file.add_key_value_metadata({SCHEMA_KEY: schema.json(), NOTES_KEY: json.dumps(notes)})
         self._folder.files.write_bytes(f"{stage.folder}/{SCHEMA_FILE}", content.getvalue())
 
     def _scan(self, months: Collection[str], schema: StructType, write_id: str = "") -> DataFrame:
@@ -149,7 +150,7 @@ class StoredTable:
     def _metadata(self) -> dict[bytes, bytes]:
         self._folder.settle()
         path, files = f"{self.path}/{SCHEMA_FILE}", self._folder.files
-        return (pq.read_schema(io.BytesIO(files.read_bytes(path))).metadata or {}) if files.exists(path) else {}
+        return (pq.read_metadata(io.BytesIO(files.read_bytes(path))).metadata or {}) if files.exists(path) else {}
 
 
 def scratch_table(spark: SparkSession, by_month_of: str | None = None) -> StoredTable:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
@@ -21,7 +21,7 @@ from farehouse.plans.loading import load_new_trips
 from farehouse.plans.snapshots import take_monthly_snapshots, take_snapshot
 from farehouse.quality.checks import Verdict, run_checks, worst_status
 from farehouse.quality.suite import warehouse_checks
-from farehouse.session import side_by_side
+from farehouse.session import side_by_side, together
 from farehouse.sources import schemas
 from farehouse.sources.csv_files import read_csv
 from farehouse.sources.landing import LandingFolder, from_month
@@ -65,8 +65,8 @@ class BuildOptions:
     full_refresh: Reload all files instead of adding to the staging table. The tier history is kept.
     gated: Check each model before its dependants are written, and skip those of a failed one.
     models: Build only these, taking their parents as they are stored.
-    current_month: Which month the tier history follows from now on. By default the same as before, at first the
-    busiest. check_since: Check single trips only from the month of this time on. By default all are checked.
+    current_month: Which month the tier history follows from now on. By default as before, at first the busiest.
+    check_since: Check single trips only from the month of this time on. By default all are checked.
     """
 
     stamp: datetime
@@ -142,9 +142,9 @@ class Warehouse:
 
     def build(self, raw: DataFrame, options: BuildOptions) -> Build:
         """Bring the models up to date with the raw trips, and check them. Serves the first and every later run."""
-        check = partial(self.check, latest_valid_pickup=options.latest_valid_pickup, since=options.check_since)
         if not options.gated:
-            return Build(self, check(self.update(raw, options)))
+            return Build(self, self._build_ungated(raw, options, LAYERS))
+        check = partial(self.check, latest_valid_pickup=options.latest_valid_pickup, since=options.check_since)
         build = Build(self)
         for layer in LAYERS:
             for model, parents in layer.items():
@@ -196,6 +196,20 @@ class Warehouse:
             log.log(logging.WARNING if verdict.failures else logging.INFO, "%s %s(%s): %d failures, %s", *verdict)
         return dict(zip(models, found, strict=True))
 
+    def _build_ungated(
+        self, raw: DataFrame, options: BuildOptions, layers: Sequence[Collection[str]]
+    ) -> dict[str, list[Verdict]]:
+        """Check each layer while the later ones are built, as most of those would leave the cluster idle."""
+        if not layers:
+            return {}
+        built = self.update(raw, replace(options, models=[model for model in layers[0] if model in options.models]))
+        verdicts, later = together(
+            self.spark,
+            partial(self.check, built, options.latest_valid_pickup, options.check_since),
+            partial(self._build_ungated, raw, options, layers[1:]),
+        )
+        return verdicts | later
+
     def _follow(self, current_month: CurrentMonth | None) -> None:
         if current_month and current_month != self.current_month():
             self.table(SETTINGS).replace(literal_rows(self.spark, [(current_month,)], "current_month string"))

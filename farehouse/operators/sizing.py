@@ -52,6 +52,12 @@ def broadcast_lookup(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if size <= LOOKUP_BYTES else lookup
 
 
+def is_hot_key(summary: DataFrame, size: str) -> Column:
+    """Whether a key has so large a share of a summary's total `size` that all such keys fit in a broadcast."""
+    limit = row_limit(summary.sparkSession, BROADCAST_ROWS_SETTING)
+    return F.col(size) * float(limit) > summary.agg(F.sum(size)).first()[0]
+
+
 def join_summary(
     rows: DataFrame,
     summary: DataFrame,
@@ -71,8 +77,7 @@ def join_summary(
     on = list(key)
     if fits_broadcast(summary, at_most):
         return rows.join(F.broadcast(summary), on, how)
-    limit = row_limit(rows.sparkSession, BROADCAST_ROWS_SETTING)
-    is_hot = F.col(size) * float(limit) > summary.agg(F.sum(size)).first()[0]
+    is_hot = is_hot_key(summary, size)
     hot = F.broadcast(summary.where(is_hot))
     return rows.join(hot, on).unionByName(rows.join(hot, on, "left_anti").join(summary.where(~is_hot), on, how))
 

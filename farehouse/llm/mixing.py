@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.batches import map_texts
-from farehouse.llm.rows import packed, unpacked
+from farehouse.llm.rows import packed, ranked, unpacked
 from farehouse.llm.words import count_words
 from farehouse.operators.sizing import broadcast_if_small, join_summary
 from farehouse.scratch import checkpointed, materialized
@@ -36,8 +36,9 @@ def word_count(text: Column) -> Column:
 
 def cycled_weights(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
     """A `weight` for each `source`, taken in turn from `weights` in the order of the names, null last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(weights)
-    return docs.select("source").distinct().withColumn("weight", F.get(F.lit(list(weights)), turn))
+    sources = ranked(docs.select("source").distinct(), [], [F.asc_nulls_last("source")])
+    turn = ((F.col("place") - 1) % len(weights)).cast("int")
+    return sources.select("source", F.get(F.lit(list(weights)), turn).alias("weight"))
 
 
 def plan_mix(
@@ -69,10 +70,11 @@ def plan_mix(
     placed = join_summary(rows, checkpointed(_last_lanes(lanes, quotas)), ["source", "size"], "documents")
 
     in_split_lane = (F.col("lane") == F.col("last_lane")) & (F.col("from_last_lane") > 0)
-    place = F.row_number().over(Window.partitionBy("source", "size").orderBy("draw", F.xxhash64(F.to_json("row"))))
-    ranked = placed.where(in_split_lane).withColumn("drawn", place <= F.col("from_last_lane"))
+    # All rows of a repeated or null id share a lane, so even one lane may be too large for a task.
+    split = ranked(placed.where(in_split_lane), ["source", "size"], [F.col("draw"), F.xxhash64(F.to_json("row"))])
+    split = split.withColumn("drawn", F.col("place") <= F.col("from_last_lane")).drop("place")
     others = placed.where(~in_split_lane).withColumn("drawn", F.col("lane") < F.col("last_lane"))
-    return others.unionByName(ranked).selectExpr(
+    return others.unionByName(split).selectExpr(
         "row", "size", "source_size", "target", "passes + CAST(drawn AS int) AS copies"
     )
 

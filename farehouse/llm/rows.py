@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.operators.sizing import broadcast_if_small
-from farehouse.scratch import materialized
+from farehouse.operators.sizing import fits_broadcast, is_hot_key, join_summary
+from farehouse.scratch import checkpointed, materialized
 
 
 def document_key(docs: DataFrame) -> Column:
@@ -17,9 +19,16 @@ def document_key(docs: DataFrame) -> Column:
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose `document_key` is not among the `key`s of `rejected`."""
-    keys = broadcast_if_small(rejected.select("key").distinct())
-    return docs.join(keys, document_key(docs) == keys["key"], "left_anti")
+    """The documents whose `document_key` is not among the `key`s of `rejected`, which names each rejected row.
+
+    If the keys are too many to broadcast, the rows of the most repeated ones are still dropped before the shuffle.
+    """
+    keys = checkpointed(rejected.groupBy("key").count())
+    sides = [F.broadcast(keys)] if fits_broadcast(keys) else [F.broadcast(keys.where(is_hot_key(keys, "count"))), keys]
+    rows = packed(docs, key=document_key(docs))
+    for side in sides:
+        rows = rows.join(side, "key", "left_anti")
+    return unpacked(rows)
 
 
 def numbered(rows: DataFrame, name: str) -> DataFrame:
@@ -27,6 +36,27 @@ def numbered(rows: DataFrame, name: str) -> DataFrame:
     return materialized(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
+def ranked(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The rows with their `place` in their group, from 1, as `row_number` gives it but without a whole group in a task.
+
+    All rows are sorted in ranges, so that even equal ones part. Only the sizes of each group's ranges are added up.
+    """
+    spread = materialized(
+        numbered(rows, "place")
+        .repartitionByRange(*group, *order, "place")
+        .sortWithinPartitions(*group, *order)
+        .withColumns({"place": F.monotonically_increasing_id(), "range": F.spark_partition_id()})
+    )
+    through = F.sum("in_range").over(Window.partitionBy(*group).orderBy("range"))
+    ranges = (
+        spread.groupBy(*group, "range")
+        .agg(F.count("*").alias("in_range"), F.max("place").alias("last_place"))
+        .withColumn("shift", through - F.col("last_place"))
+    )
+    placed = join_summary(spread, checkpointed(ranges), [*group, "range"], "in_range")
+    return placed.select(*rows.columns, F.expr("place + shift AS place"))
+
+
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:
     """Each document as the struct `row` beside working columns, whose names then cannot clash with its own."""
     return docs.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in columns.items()))

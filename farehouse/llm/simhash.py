@@ -63,15 +63,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the `simhash_groups`, with all its columns: that with the least id, null last.
 
-    Among rows with the same id, the choice goes by their content, so reruns agree.
+    Among rows with the same id, the choice goes by their content, so reruns agree. Only those rows are sorted.
     """
     grouped = _grouped(docs, shingle_words, max_distance, BLOCK_SIZE).where("copies IS NOT NULL")
-    contenders = checkpointed(grouped.groupBy("key", F.expr("key = leader AS leads")).count())
-    kept = without(docs, contenders.where("NOT leads"))
-    if contenders.where("leads AND count > 1").isEmpty():
-        return kept
+    contenders = materialized(grouped.selectExpr("key", "key = leader AS leads"))
+    followers = contenders.where("NOT leads").select("key")
+    tied = checkpointed(contenders.where("leads").groupBy("key").count().where("count > 1"))
+    if tied.isEmpty():
+        return without(docs, followers)
+    rivals = materialized(join_summary(packed(docs, key=document_key(docs)), tied, ["key"], "count"))
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row"))))
-    return unpacked(packed(kept, key=document_key(kept)).withColumn("place", place).where("place = 1"))
+    winners = unpacked(rivals.withColumn("place", place).where("place = 1"))
+    return without(docs, followers.union(rivals.select("key"))).union(winners)
 
 
 class Ring:

@@ -6,13 +6,20 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import located_matches, running
 from farehouse.llm.batches import slices
 from farehouse.llm.linking import components, tiled
+from farehouse.llm.rows import document_key, ranked, without
 from farehouse.llm.words import Words, count_words
+from farehouse.operators.sizing import BROADCAST_ROWS_SETTING
+from farehouse.session import session_with
 from farehouse.sources.literals import literal_rows
+from tests.comparing import in_order
+from tests.llm.corpus import documents, odd_rows
 
 
 def test_slices_keep_their_limit_but_never_cut_a_row():
@@ -61,3 +68,22 @@ def test_components_of_a_chain_and_a_star_that_no_task_sees_whole(spark):
     for node, component in components(literal_rows(spark, links, "a long, b long").repartition(6), 90).collect():
         groups.setdefault(component, []).append(node)
     assert sorted(map(sorted, groups.values())) == [list(range(-200, 0)), list(range(301)), [900, 901]]
+
+
+@pytest.mark.parametrize("group", [[], ["team"]])
+def test_ranks_equal_row_numbers_although_equal_rows_span_tasks(spark, group):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = session.range(900).selectExpr("if(id < 800, 0, id % 7) AS team", "if(id < 700, NULL, id % 31) AS points")
+    order = [F.asc_nulls_last("points"), F.col("team")]
+    found = ranked(rows, group, order)
+    expected = rows.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    assert in_order(found) == in_order(expected)
+    assert len(found.inputFiles()) == 8
+
+
+def test_rejected_rows_go_whether_their_key_is_hot_or_shuffled(spark):
+    session = session_with(spark, {BROADCAST_ROWS_SETTING: "3"})
+    rejected = [*[(None, "again")] * 40, *((number, "once") for number in range(9))]
+    keys = documents(session, rejected)
+    kept = without(documents(session, rejected + odd_rows()), keys.select(document_key(keys).alias("key")))
+    assert in_order(kept) == in_order(documents(session, odd_rows()))

@@ -88,3 +88,10 @@ def test_exactly_one_row_of_each_group_stays(spark, either_size):
     rows = [(5, long), (3, long + " more"), (None, long), (7, "same"), (7, "same"), (7, "other"), (8, None), (9, "")]
     kept = [(3, long + " more"), (7, "same"), (7, "other"), (8, None)]
     assert in_order(drop_near_duplicates(documents(spark, rows))) == in_order(documents(spark, kept))
+
+
+def test_a_repeated_row_does_not_make_the_others_shuffle(spark):
+    rows = [*((number, prose(20, number)) for number in range(50)), (7, prose(20, 7), "books")]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(50))
+    assert in_order(spark.read.parquet(*kept.inputFiles()).select("row.doc_id")) == [(7,), (7,)]

@@ -15,14 +15,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.batches import look_up, map_texts, text_slices
 from farehouse.llm.label_model import LabelModel, fit_label_model, sigmoid
-from farehouse.llm.toxicity_voters import Panel, is_stem, terms
+from farehouse.llm.toxicity_voters import STEM_BIT, Panel, is_stem, terms
 from farehouse.llm.words import Words
 from farehouse.operators.dedupe import first_per_key
+from farehouse.operators.sizing import broadcast_if_small
 from farehouse.scratch import materialized
 
 THRESHOLD = 0.5
@@ -34,10 +35,6 @@ MAX_EXAMPLES = 30_000
 MIN_PRECISION = 0.6
 MIN_EVIDENCE = 7.0
 
-# Bounds on the terms that are weighed against each other, and on those that are kept.
-MAX_CANDIDATES = 100_000
-MAX_TERMS = 2_000
-
 # Texts whose least shingle of this many words is the same count as copies of one example.
 FAMILY_WORDS = 5
 
@@ -139,7 +136,8 @@ def _families(texts: pa.Array) -> np.ndarray:
 def _telling_terms(examples: DataFrame, per_text: int) -> np.ndarray:
     """The terms that are among the `per_text` most telling words, or stems, of some toxic example.
 
-    Letting each text name only its best terms drops those that just happen to stand beside an abusive one.
+    Letting each text name only its best terms drops those that just happen to stand beside an abusive one. It also
+    bounds the result by the number of examples, so that every term that is named can be kept.
     """
     base = examples.agg((F.coalesce(F.sum("target"), F.lit(0)) + 0.5) / (F.count("*") + 1)).first()[0]
     toxic, clean, texts = F.col("toxic"), F.col("texts") - F.col("toxic"), F.col("texts")
@@ -149,12 +147,17 @@ def _telling_terms(examples: DataFrame, per_text: int) -> np.ndarray:
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.round(F.sum("toxic"), 6).alias("toxic"))
         .where((toxic > texts * max(MIN_PRECISION, base)) & (evidence >= MIN_EVIDENCE))
-        .orderBy(F.desc(toxic / (clean + 2)), "term")
-        .limit(MAX_CANDIDATES)
+        .select("term", (toxic / (clean + 2)).alias("odds"))
+    )
+    best_first = Window.partitionBy("digest", F.col("term").bitwiseAND(STEM_BIT)).orderBy(F.desc("odds"), "term")
+    named = (
+        examples.where(F.col("target") >= THRESHOLD)
+        .mapInArrow(_distinct_terms, "digest long, term long")
+        .join(broadcast_if_small(candidates), "term")
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= per_text)
     )
-    nominate = partial(_nominations, ranking=candidates.toArrow()["term"].to_numpy(), per_text=per_text)
-    nominated = examples.where(F.col("target") >= THRESHOLD).mapInArrow(nominate, "term long").groupBy("term").count()
-    return nominated.orderBy(F.desc("count"), "term").limit(MAX_TERMS).toArrow()["term"].to_numpy()
+    return np.sort(named.select("term").distinct().toArrow()["term"].to_numpy())
 
 
 def _occurrences(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,21 +168,25 @@ def _occurrences(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.n
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
+def _all_occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vocabulary of some texts, and each text and entry of it that it holds."""
+    words = Words(texts)
+    vocabulary = pa.array(terms(words)[0]).unique().to_numpy()
+    rows, entries, _ = _occurrences(words, vocabulary)
+    return vocabulary, rows, entries
+
+
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for examples in text_slices(batches, limit=1 << 20):
-        words = Words(examples["text"])
-        vocabulary = pa.array(terms(words)[0]).unique().to_numpy()
-        rows, entries, _ = _occurrences(words, vocabulary)
+    for examples in text_slices(batches):
+        vocabulary, rows, entries = _all_occurrences(examples["text"])
         toxic = np.bincount(entries, examples["target"].to_numpy()[rows]).astype(float)
         yield pa.record_batch({"term": vocabulary, "texts": np.bincount(entries), "toxic": toxic})
 
 
-def _nominations(batches: Iterator[pa.RecordBatch], ranking: np.ndarray, per_text: int) -> Iterator[pa.RecordBatch]:
+def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for examples in text_slices(batches):
-        rows, entries, _ = _occurrences(Words(examples["text"]), ranking)
-        for kind in (is_stem(ranking[entries]), ~is_stem(ranking[entries])):
-            places = np.arange(kind.sum()) - np.searchsorted(rows[kind], rows[kind])
-            yield pa.record_batch({"term": ranking[entries[kind][places < per_text]]})
+        vocabulary, rows, entries = _all_occurrences(examples["text"])
+        yield pa.record_batch({"digest": examples["digest"].take(rows), "term": vocabulary[entries]})
 
 
 def _features(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -50,19 +50,22 @@ TALLIES = {
 
 STEM_LENGTHS = (4, 5, 6)
 
+# Set in the hash of a stem, and clear in that of a whole word.
+STEM_BIT = 1
+
 
 def terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every word and of its stems, which are its first few letters, and the word that each comes from."""
-    hashes, origins = [words.hashes & ~1], [np.arange(len(words.hashes))]
+    hashes, origins = [words.hashes & ~STEM_BIT], [np.arange(len(words.hashes))]
     for length in STEM_LENGTHS:
         origins.append(np.flatnonzero(words.lengths >= length))
         firsts = words.first_letters[origins[-1]]
-        hashes.append(words.letters.between(firsts, firsts + length) | 1)
+        hashes.append(words.letters.between(firsts, firsts + length) | STEM_BIT)
     return np.concatenate(hashes), np.concatenate(origins)
 
 
 def is_stem(hashes: np.ndarray) -> np.ndarray:
-    return hashes & 1 == 1
+    return hashes & STEM_BIT != 0
 
 
 class Panel:

@@ -59,6 +59,15 @@ def test_hand_labels_teach_words_that_no_lexicon_has(spark):
     assert in_order(drop_toxic(docs, model)) == in_order(docs.where("NOT coalesce(text, '') LIKE '%grumplex%'"))
 
 
+def test_no_telling_term_is_left_out_however_many_there_are(spark):
+    slurs = [" ".join(f"{kind:03}{mark}slur" for mark in "wxyz") for kind in range(300)]
+    texts = [f"{prose(4, seed)} {slurs[seed % 300] if seed < 1500 else ''}" for seed in range(9000)]
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", "CAST(id < 1500 AS int) AS toxic")
+    classifier = fit_toxicity(documents(spark, enumerate(texts)), labels).classifier
+    assert len(classifier.terms) >= 8 * len(slurs)
+    assert (classifier.scores(pa.array([f"{prose(4, 9999)} {slur}" for slur in slurs])) > 0.5).all()
+
+
 def test_without_labels_the_classifier_learns_the_company_that_listed_words_keep(spark):
     model = fit_toxicity(corpus(spark, "you stupid moron, grumplex snarfling"))
     texts = [prose(40, 777) + ending for ending in ("", " grumplex snarfling", " stupid moron grumplex", " vile scum")]

@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-FEMALE, MALE, SURNAME, FEMALE_SURNAME = "female_name", "male_name", "surname", "female_surname"
+FEMALE, MALE, UNGENDERED = "female_name", "male_name", "given_name"
+SURNAME, FEMALE_SURNAME = "surname", "female_surname"
 
 # Forms of address, after which capitalised words are a name.
-TITLES = {FEMALE: "Mrs Ms Miss Frau Mme Madame Sra Señora", MALE: "Mr Sir Herr Monsieur Señor"}
-NEUTRAL_TITLES = "Dr Prof"
+TITLES = {FEMALE: "Mrs Ms Miss Frau Mme Madame Sra Señora", MALE: "Mr Sir Herr Monsieur Señor", UNGENDERED: "Dr Prof"}
+
+# Phrases with which people give their own name.
+INTRODUCTIONS = ("my name is", "mein Name ist", "ich heiße", "je m'appelle", "me llamo", "меня зовут", "με λένε")
+
+# Small words that may stand before a surname.
+PARTICLES = "da de del den der di du la van von"
+
+# The endings of women's given names in Russian and Greek.
+FEMALE_NAME_ENDINGS = "а я α ά η ή ω ώ"
 
 # The endings by which Russian and Greek surnames show that a woman bears them.
 FEMALE_SURNAME_ENDINGS = "ова ева ёва ина ая ου ού η"
@@ -33,12 +42,13 @@ SCRIPTS = {
             MALE: """Andrew Antonio Carlos Charles Daniel David Edward François George Hans Jacques James Javier
                 John José Joseph Juan Klaus Louis Lukas Matthew Michael Paul Peter Pierre Richard Robert
                 Stefan Thomas William""",
+            UNGENDERED: "Alex Casey Dominique Jamie Jordan Kim Morgan Robin Sasha Taylor",
             SURNAME: """Abbott Becker Carver Delgado Dubois Ellis Fischer Foster Garnier Hartley Ibarra Keller Lambert
                 Mercer Navarro Norris Ortega Porter Quinn Ramsey Sutton Turner Vogel Walsh""",
         },
         consonants="bdfgklmnprstv",
         vowels="aeiou",
-        endings={FEMALE: "na lia ssa", MALE: "rt nus ldo", SURNAME: "son ley ford"},
+        endings={FEMALE: "na lia ssa", MALE: "rt nus ldo", UNGENDERED: "n l ry", SURNAME: "son ley ford"},
     ),
     "Cyrillic": Script(
         names={

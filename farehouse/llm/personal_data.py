@@ -1,7 +1,7 @@
 """Finding personal data in texts, in SQL expressions: addresses and numbers by their format, and people's names.
 
-A name is found where a title or a known given name introduces it. Its parts are then also found wherever else they
-stand in that text, so that a later bare surname stays with its bearer.
+A name is found where a title, a known given name or a phrase such as "my name is" introduces it. Its parts are then
+also found wherever else they stand in that text, even in capitals, so that a later bare surname stays with its bearer.
 """
 
 from __future__ import annotations
@@ -12,11 +12,34 @@ from pyspark.sql import functions as F
 from farehouse.llm import person_names as names
 from farehouse.llm.arrays import let, total
 
+
+def _one_of(*word_lists: str) -> str:
+    return f"(?:{'|'.join(' '.join(word_lists).split())})"
+
+
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _INTERNATIONAL_PHONE = r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}"
-_NAME = r"\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
+_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
+
+# The countries whose international bank account numbers have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    24: "AD CZ ES RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC",
+    28: "CY HU PL",
+    29: "BR UA",
+}
+IBAN = "|".join(rf"{_one_of(codes)}\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items())
 
 # Every repetition is bounded, so that no text can exhaust the matcher's stack or time.
 EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
@@ -26,24 +49,30 @@ NUMBERS = {
     "card": r"[2-6]\d{3}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})",
     "phone": f"{_NORTH_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}",
 }
-FORMATS = {"email": EMAIL, **NUMBERS}
+FORMATS = {"email": EMAIL, "iban": IBAN, **NUMBERS}
 
 # What a phone number may begin with and still be the same number.
 COUNTRY_CODE = r"^(?:\+\d{1,3}(?=\D)|\+\d|1(?=(?:\D*\d){10}$))"
 
-_FORMATTED = rf"{EMAIL}|(?=[\d+(])(?:{'|'.join(NUMBERS.values())})"
-
+_FORMATTED = rf"{EMAIL}|(?=[A-Z]{{2}}\d)(?:{IBAN})|(?=[\d+(])(?:{'|'.join(NUMBERS.values())})"
 
-def _one_of(*word_lists: str) -> str:
-    return f"(?:{'|'.join(' '.join(word_lists).split())})"
+_GIVEN = {
+    gender: _one_of(*(script.names[gender] for script in names.SCRIPTS.values()))
+    for gender in (names.FEMALE, names.MALE)
+}
+_TITLE = _one_of(*names.TITLES.values())
+_INTRODUCTION = f"(?iu:{'|'.join(names.INTRODUCTIONS)})"
 
+# Initials and particles before a surname. They identify nobody, and stay.
+_LINK = rf"(?:\p{{Lu}}\. |{_one_of(names.PARTICLES)} ){{0,3}}"
 
-_GIVEN = {kind: _one_of(*(script.names[kind] for script in names.SCRIPTS.values())) for kind in names.TITLES}
-_TITLE = _one_of(*names.TITLES.values(), names.NEUTRAL_TITLES)
+# The groups are a known given name, a further given name, and the last name.
+_ADDRESS = rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+\.? {_LINK}\p{{Lu}})(?:{_TITLE}\.?|({'|'.join(_GIVEN.values())}))"
+_PERSON = rf"(?:{_ADDRESS}|{_INTRODUCTION}) (?:({_NAME}) )?{_LINK}({_NAME})"
 
-# The groups are a known given name, a further given name, and the surname.
-_KNOWN = "|".join(_GIVEN.values())
-_PERSON = rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+\.? \p{{Lu}})(?:{_TITLE}\.?|({_KNOWN})) (?:({_NAME}) )?({_NAME})"
+# What shows that the next word is a given name of each kind, although it is on no list.
+_CUES = {kind: rf"{_one_of(titles)}\.?(?= {_NAME} {_LINK}{_NAME})" for kind, titles in names.TITLES.items()}
+_CUES[names.UNGENDERED] += f"|{_INTRODUCTION}"
 
 
 def has_mentions(text: Column) -> Column:
@@ -63,26 +92,32 @@ def mentions(texts: DataFrame) -> DataFrame:
         return F.regexp_extract_all("text", F.lit(f"{_START}{pattern}{_END}"), group)
 
     parts = F.array_remove(F.array_distinct(F.concat(*(found(_PERSON, group) for group in (1, 2, 3)))), "")
-    # Descending order tries a double name before its first half.
-    alternatives = F.concat_ws("|", F.lit(_FORMATTED), F.sort_array(parts, asc=False))
-    titled = {kind: found(rf"{_one_of(titles)}\.? ({_NAME}) {_NAME}", 1) for kind, titles in names.TITLES.items()}
-
-    def cut(pattern: Column) -> Column:
-        values = F.regexp_extract_all("text", pattern, 0)
-        context = F.struct(
-            F.split("text", pattern).alias("gaps"), *(F.array_distinct(titled[kind]).alias(kind) for kind in titled)
+    cued = [F.array_distinct(found(f"(?:{cue}) ({_NAME})", 1)).alias(kind) for kind, cue in _CUES.items()]
+
+    def cut(written: Column) -> Column:
+        capitals = F.transform(written, F.upper)
+        # Descending order tries a double name before its first half.
+        alternatives = F.concat_ws("|", F.lit(_FORMATTED), F.sort_array(F.concat(written, capitals), asc=False))
+
+        def context(pattern: Column) -> Column:
+            values, gaps = F.regexp_extract_all("text", pattern, 0), F.split("text", pattern)
+            return F.struct(
+                values.alias("values"), gaps.alias("gaps"), written.alias("written"), capitals.alias("capitals"), *cued
+            )
+
+        return let(
+            let(F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}")), context),
+            lambda known: F.transform(known["values"], lambda value, i: _mention(value, i, known)),
         )
-        return let(context, lambda known: F.transform(values, lambda value, i: _mention(value, i, known)))
 
-    pieces = let(F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}")), cut)
     value, kind = F.col("value"), F.col("kind")
     entity = (
         F.when(kind == "email", F.lower(value))
         .when(kind == "phone", F.regexp_replace(value, rf"{COUNTRY_CODE}|\D", ""))
-        .when(kind.isin("ssn", "card"), F.regexp_replace(value, r"\D", ""))
-        .otherwise(value)
+        .when(kind.isin("ssn", "card", "iban"), F.translate(value, " -", ""))
+        .otherwise(F.col("entity"))
     )
-    return texts.select("*", F.inline(pieces)).drop("text").withColumn("entity", entity)
+    return texts.select("*", F.inline(let(parts, cut))).drop("text").withColumn("entity", entity)
 
 
 def luhn_digit(digits: Column) -> Column:
@@ -95,25 +130,50 @@ def luhn_digit(digits: Column) -> Column:
     return F.pmod(-total(F.transform(F.reverse(F.split(digits, "")), weighed)).cast("int"), F.lit(10)).cast("string")
 
 
+def iban_check_digits(country: Column, account: Column) -> Column:
+    """The two digits that stand between a country's code and an account number."""
+
+    def remainder(so_far: Column, sign: Column) -> Column:
+        value = F.conv(sign, 36, 10).cast("int")
+        return (so_far * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    signs = F.split(F.concat(account, country, F.lit("00")), "")
+    return F.format_string("%02d", 98 - F.aggregate(signs, F.lit(0), remainder))
+
+
 def _mention(value: Column, place: Column, known: Column) -> Column:
-    return F.struct(
-        place.alias("place"),
-        F.when(place == 0, known["gaps"][0]).otherwise("").alias("before"),
-        value.alias("value"),
-        F.get(known["gaps"], place + 1).alias("after"),
-        _kind(value, known).alias("kind"),
+    in_capitals = F.array_position(known["capitals"], value).cast("int") - 1
+    return let(
+        F.coalesce(F.get(known["written"], in_capitals), value),
+        lambda entity: F.struct(
+            place.alias("place"),
+            F.when(place == 0, known["gaps"][0]).otherwise("").alias("before"),
+            value.alias("value"),
+            F.get(known["gaps"], place + 1).alias("after"),
+            _kind(entity, known).alias("kind"),
+            entity.alias("entity"),
+        ),
     )
 
 
-def _kind(value: Column, titled: Column) -> Column:
+def _kind(value: Column, cued: Column) -> Column:
+    def ends_in(endings: str) -> Column:
+        return value.rlike(f"{_one_of(endings)}$")
+
     digits = F.regexp_replace(value, r"\D", "")
     passes_check = luhn_digit(F.left(digits, F.length(digits) - 1)) == F.right(digits, F.lit(1))
     kind = F.when(value.rlike(f"^(?:{FORMATS['card']})$"), F.when(passes_check, "card"))
-    for name, pattern in FORMATS.items():
+    for name, pattern in (FORMATS | _GIVEN).items():
         kind = kind.when(value.rlike(f"^(?:{pattern})$"), name)
-    for gender, pattern in _GIVEN.items():
-        kind = kind.when(value.rlike(f"^{pattern}$"), gender)
     for gender in _GIVEN:
-        kind = kind.when(F.array_contains(titled[gender], value), gender)
-    is_female = value.rlike(f"{_one_of(names.FEMALE_SURNAME_ENDINGS)}$")
-    return kind.when(is_female, names.FEMALE_SURNAME).otherwise(names.SURNAME)
+        kind = kind.when(F.array_contains(cued[gender], value), gender)
+    by_ending = (
+        F.when(ends_in(names.FEMALE_NAME_ENDINGS), names.FEMALE)
+        .when(value.rlike(r"^[\p{IsCyrillic}\p{IsGreek}]"), names.MALE)
+        .otherwise(names.UNGENDERED)
+    )
+    return (
+        kind.when(F.array_contains(cued[names.UNGENDERED], value), by_ending)
+        .when(ends_in(names.FEMALE_SURNAME_ENDINGS), names.FEMALE_SURNAME)
+        .otherwise(names.SURNAME)
+    )

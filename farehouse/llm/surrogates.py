@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from itertools import count, product
-from string import digits
+from string import ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.constants import constant
 from farehouse.llm import person_names as names
 from farehouse.llm.arrays import let
-from farehouse.llm.personal_data import COUNTRY_CODE, has_mentions, luhn_digit, mentions
+from farehouse.llm.personal_data import COUNTRY_CODE, has_mentions, iban_check_digits, luhn_digit, mentions
 from farehouse.operators.sizing import join_summary
 from farehouse.scratch import checkpointed, materialized
 
@@ -96,6 +96,7 @@ def _draw() -> Column:
         .when(kind == "phone", phone)
         .when(kind == "ssn", F.concat(_pick(digits[1:9], F.lit(-1)), _digits(8 + growth)))
         .when(kind == "card", let(card, lambda number: F.concat(number, luhn_digit(number))))
+        .when(kind == "iban", _iban(F.concat(entity, F.repeat(F.lit("0"), growth))))
         .otherwise(_name(entity, kind, turn))
     )
 
@@ -141,6 +142,17 @@ def _ip(address: Column, growth: Column) -> Column:
     return F.concat_ws(":", octets, F.when(growth > 1, _digits(growth)))
 
 
+def _iban(number: Column) -> Column:
+    """An account in the same country, with letters and digits where they were, and valid check digits."""
+
+    def redrawn(sign: Column, place: Column) -> Column:
+        return F.when(sign <= "9", _pick(digits, place)).otherwise(_pick(ascii_uppercase, place))
+
+    country = F.left(number, F.lit(2))
+    account = F.array_join(F.transform(F.split(F.substr(number, F.lit(5)), ""), redrawn), "")
+    return let(account, lambda drawn: F.concat(country, iban_check_digits(country, drawn), drawn))
+
+
 def _name(name: Column, kind: Column, turn: Column) -> Column:
     """A name of the same kind and script; one of an unlisted script becomes Latin."""
 
@@ -166,10 +178,11 @@ def _in_layout(surrogate: Column, value: Column, kind: Column) -> Column:
         signs, F.split(value, ""), lambda new, old: F.when(old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
     )
     code = F.when(kind == "phone", F.regexp_extract(value, COUNTRY_CODE, 0)).otherwise("")
-    separators = F.split(F.substr(value, F.length(code) + 1), r"\d")
+    separators = F.split(F.substr(value, F.length(code) + 1), r"[\dA-Z]")
     spaced = F.zip_with(separators, signs, lambda separator, digit: F.concat_ws("", separator, digit))
     return (
         F.when(kind == "email", F.array_join(cased, ""))
-        .when(kind.isin("phone", "ssn", "card"), F.concat(code, F.array_join(spaced, "")))
+        .when(kind.isin("phone", "ssn", "card", "iban"), F.concat(code, F.array_join(spaced, "")))
+        .when(value == F.upper(value), F.upper(surrogate))
         .otherwise(surrogate)
     )

@@ -21,6 +21,9 @@ TEXTS = {
     4: "Ольга Петрова, Иван Сидоров, Ελένη Παπαδοπούλου, почта@пример.рф",
     5: prose(40_000) + " 10.0.0.1" * 3000,
     6: "Version 1.2.3.4.5 of 2024-01-05 cost 1000, says Berlin Daily.",
+    7: "Pay GB82 WEST 1234 5698 7654 32 (GB82WEST12345698765432) or BE68 5390 0754 7034 EUR, not ZZ12 3456.",
+    8: "My name is Thandiwe O'Dwyer; I met John F. van der Molen. Signed, THANDIWE O'DWYER",
+    9: "Меня зовут Василиса. Με λένε Οδυσσέας.",
 }
 
 
@@ -71,6 +74,27 @@ def test_names_keep_gender_and_coreference(results):
     assert all(name in SCRIPTS["Latin"].names[kind].split() and name not in TEXTS[3] for kind, name in found)
 
 
+def test_bank_accounts_keep_country_layout_and_valid_check_digits(results):
+    text, found = replaced(results, 7)
+    spaced, compact, belgian = (value for kind, value in found if kind == "iban")
+    assert text == f"Pay {spaced} ({compact}) or {belgian} EUR, not ZZ12 3456."
+    assert re.fullmatch(r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d", spaced) and spaced.replace(" ", "") == compact
+    assert re.fullmatch(r"BE\d\d( \d{4}){3}", belgian)
+    for number in (compact, belgian.replace(" ", "")):
+        assert int("".join(str(int(sign, 36)) for sign in number[4:] + number[:4])) % 97 == 1
+        assert number not in TEXTS[7].replace(" ", "")
+
+
+def test_unlisted_names_are_found_by_their_introduction_and_followed_into_capitals(results):
+    text, found = replaced(results, 8)
+    assert [kind for kind, _ in found] == ["given_name", "surname", "male_name", "surname", "given_name", "surname"]
+    given, family, other, other_family = (name for _, name in found[:4])
+    signature = f"{given} {family}".upper()
+    assert text == f"My name is {given} {family}; I met {other} F. van der {other_family}. Signed, {signature}"
+    assert family != other_family and not any(name in TEXTS[8] for _, name in found)
+    assert [kind for kind, _ in replaced(results, 9)[1]] == ["female_name", "male_name"]
+
+
 def test_scripts_stay(results):
     *names, (_, address) = replaced(results, 4)[1]
     assert [kind for kind, _ in names[:4]] == ["female_name", "female_surname", "male_name", "surname"]

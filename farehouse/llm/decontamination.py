@@ -46,7 +46,8 @@ def find_contamination(
 
     A leak is (`coverage`, `item_id`, `tiles`), the best covered first; a tile is (`start`, `end`) in code points of the
     document. Case and punctuation do not matter. Null or empty texts, and all of fewer than `min_match` words, match
-    nothing. Repeated documents each get their result, repeated items count once, and ids may be null.
+    nothing. Repeated documents each get their result, repeated items count once, and ids may be null. Long texts are
+    searched whole, and other columns are ignored. Without documents there are no rows, and without items no leaks.
     """
     excerpts, leaks = _search(docs, benchmark, min_match, min_coverage)
     listed = F.sort_array(F.collect_list(F.struct("coverage", "item_id", "tiles")), asc=False)

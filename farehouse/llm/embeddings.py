@@ -52,7 +52,7 @@ def embedding_groups(
     Links are pairs found with at least `min_cosine` in double precision; equal vectors are always found. Vectors that
     are null, empty, zero, or hold a null or non-finite number link with nothing, nor do two of different lengths.
     Repeated rows link with each other and get the same result. A row with a null id is kept if its group has no other
-    id.
+    id. Other columns are ignored, and an empty table gives no rows.
     """
     vector = F.col("embedding")
     digest = F.struct(F.xxhash64(vector).alias("one"), F.xxhash64(F.size(vector), vector).alias("other"))

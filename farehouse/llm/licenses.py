@@ -69,7 +69,8 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template], min_coverage:
 
     Coverage is the share of a template's words that the alignment matches, whatever their case and punctuation. Spans
     count code points from 0, end exclusive, and come in order. Of overlapping matches, that with the most matched words
-    over missing ones stays; ties go by name. A null or empty text has none, and ids are only passed through.
+    over missing ones stays; ties go by name. A null or empty text has none, and ids are only passed through. Long texts
+    are scanned whole, repeated rows each get their result, other columns are ignored, and an empty table gives no rows.
     """
     matches = "array<struct<license: string, start: long, end: long, coverage: double, matched_words: long>>"
     return docs.select(

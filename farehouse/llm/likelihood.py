@@ -47,7 +47,7 @@ def text_likelihoods(
     the end. Rows train unless `held_out` is true, repeated ones each time. `score` is the log10 probability summed over
     all segmentations, by the vocabulary's scores; with `adapt`, those are first blended with the pieces' expected uses
     in training. `base_score` is that by smoothed counts of whole tokens, and `n_known` counts the tokens seen in
-    training.
+    training. Long texts are scored whole, ids may be null, other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce("text", F.lit("")).alias("text")

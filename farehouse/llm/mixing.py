@@ -51,10 +51,11 @@ def plan_mix(
 ) -> DataFrame:
     """Each document as the struct `row`, with its `size`, its `source_size` and `target`, and the `copies` to take.
 
-    `weights` has a `weight` for each `source`; null is a source, and one without a positive weight gets nothing.
-    They share `budget` tokens, by default as many as there are. No target exceeds `max_repeats` times its source's
-    size: the excess goes to the others by weight. A null size is 0, and such documents come once for each whole pass
-    over their source. Repeated rows count apart, and ties between equal or null ids go by the rows' content.
+    `weights` has a `weight` for each `source`; null is a source, and one without a positive weight gets nothing. They
+    share `budget` tokens, by default as many as there are. No target exceeds `max_repeats` times its source's size: the
+    excess goes to the others by weight. A null size is 0, and such documents come once for each whole pass over their
+    source. Repeated rows count apart, and ties between equal or null ids go by the rows' content. A document is never
+    cut, however long. Its columns may have any names, and an empty table gives no rows.
     """
     draw = F.xxhash64(F.lit(seed), docs["doc_id"])
     rows = packed(

@@ -151,7 +151,8 @@ def find_secrets(docs: DataFrame, model: MarkovRatio) -> DataFrame:
 
     Spans count code points from 0, end exclusive, and go by start and then by the order of `SHAPES`. Each shape is
     matched on its own, so two may overlap. The model adds the candidates that no shape has covered. A null or empty
-    text has no secrets, and ids are only passed through.
+    text has no secrets, and ids are only passed through. Long texts are scanned whole, repeated rows each get their
+    result, other columns are ignored, and an empty table gives no rows.
     """
 
     def secrets(text: Column) -> Column:

@@ -42,7 +42,8 @@ def assign_shards(
 ) -> DataFrame:
     """Every row with its `slot` and `shard`, which replace any columns of those names.
 
-    Both follow from `key` alone: rows with the same key share a shard, and so do those with a null one.
+    Both follow from `key` alone: rows with the same key share a shard, and so do those with a null one. Texts of any
+    length and all other columns pass unread, and an empty table stays empty.
     """
     owners = pa.table({"slot": range(table_size), "shard": pa.array(lookup_table(shards, table_size), pa.int32())})
     table = F.broadcast(docs.sparkSession.createDataFrame(owners))

@@ -52,7 +52,8 @@ def simhash_groups(
     """For each row: `doc_id`, `fingerprint`, and as `component_id` the least id that chains of links reach.
 
     Fingerprints link if they differ in at most `max_distance` bits. Null and blank texts have fingerprint 0 and link
-    like any other. Repeated rows each get their result. A null id names no group, unless the group has no other.
+    like any other. Repeated rows each get their result. A null id names no group, unless the group has no other. Long
+    texts are hashed whole, other columns are ignored, and an empty table gives no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance, block_size)
     return grouped.selectExpr("key.id AS doc_id", "node AS fingerprint", "leader.id AS component_id")

@@ -36,7 +36,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Spans count code points from 0, end exclusive. Texts without personal data, null and empty ones included, pass
     unchanged and are not shuffled. Repeated rows each get their result, and ids are only passed through. The same
-    corpus and key always give the same texts. The key shows in query plans, so guard event logs as you guard it.
+    corpus and key always give the same texts. The key shows in query plans, so guard event logs as you guard it. Long
+    texts are rewritten whole, other columns are left out, and an empty table gives no rows.
     """
     texts = docs.select("doc_id", "text")
     affected = texts.where(has_mentions(texts["text"])).withColumn("row", F.monotonically_increasing_id())

@@ -92,13 +92,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame | None = None, max_examples:
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For each row: `doc_id`, `score`, and `predicted`, which is 1 from a score of one half."""
+    """For each row: `doc_id`, `score`, and `predicted`, which is 1 from a score of one half.
+
+    Long texts are scored whole, and null and empty ones as having no words. Repeated rows each get their score, ids may
+    be null, other columns are ignored, and an empty table gives no rows.
+    """
     scored = docs.select("doc_id", model.score(docs["text"]).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows that are not predicted toxic, with all their columns and repeats."""
+    """The rows that are not predicted toxic, with all their columns and repeats.
+
+    Texts are judged as in `toxicity_scores`, and an empty table stays empty.
+    """
     return docs.where(model.score(docs["text"]) < THRESHOLD)
 
 

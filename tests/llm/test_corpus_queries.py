@@ -106,5 +106,11 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert {(row["row"], row["size"], row["copies"]) for row in rows} == {("row", "size", "copies")}
 
 
+def test_the_text_queries_on_empty_tables(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, [], [])
+    text_queries = COLUMNS.keys() - {queries.near_duplicate_embeddings}
+    assert not any(side_by_side(spark, lambda query: query(spark, folder).collect(), text_queries))
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []

@@ -88,6 +88,12 @@ class StoredTable:
         """`read`, but before the first write no rows in the given schema."""
         return self.read(months) if self.exists() else literal_rows(self.spark, [], schema)
 
+    def regrouped(self, rows: DataFrame) -> DataFrame:
+        """`rows` shuffled so that they are `clustered`. A large month is still spread over many tasks."""
+        if self._by_month_of is None:
+            return rows
+        return self._dated(rows).hint("rebalance", MONTH_PARTITION).drop(MONTH_PARTITION)
+
     def replace(self, rows: DataFrame, clustered: bool = False, **notes: Any) -> DataFrame:
         """Make `rows` the whole table, in their schema."""
         return self._write(rows, self._folder.entries(_is_data), {}, clustered, notes)
@@ -127,10 +133,13 @@ class StoredTable:
         if self._by_month_of is None:
             stage.writer(rows).parquet(stage.folder)
             return
-        dated = rows.withColumn(MONTH_PARTITION, year_month(self._by_month_of))
+        dated = self._dated(rows)
         grouped = dated if clustered else dated.hint("rebalance", MONTH_PARTITION)
         stage.writer(grouped).partitionBy(MONTH_PARTITION).parquet(stage.folder)
 
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(MONTH_PARTITION, year_month(self._by_month_of))
+
     def _write_schema(self, schema: StructType, stage: Stage, notes: dict[str, Any]) -> None:
         # Every operation reads this file, and Arrow's own copy of schema and notes would triple it.
         with pq.ParquetWriter(content := io.BytesIO(), to_arrow_schema(schema), store_schema=False) as file:

@@ -18,6 +18,7 @@ from farehouse.sources.stored import scratch_table
 from tests.builders import ARCHIVE, at, file_of, month_of_trips, raw, trip, write_parquet
 from tests.comparing import in_order, values
 from tests.failures import stopped_at_write
+from tests.plans import recorded_plans
 
 
 @pytest.fixture
@@ -136,6 +137,15 @@ def test_the_latest_issue_wins_in_any_order(spark, table, order, either_size):
     assert table.data_files("2024-02") == february
 
 
+def test_a_small_merge_does_not_shuffle_the_stored_trips(spark, table):
+    load_new_trips(raw(spark, [trip("2024-01-10"), trip("2024-02-10")]), table)
+    with recorded_plans() as plans:
+        merge_revisions(issue(spark, "2025-02-01", trip("2024-01-11"), trip("2024-02-10")), table)
+    (write,) = (plan for plan in plans.text().split("\n\n") if "LeftAnti" in plan)
+    assert "BroadcastHashJoin" in write and "Exchange" not in write
+    assert table.read().count() == 3
+
+
 def test_a_load_keeps_the_marks_of_revisions(spark, table):
     load_new_trips(raw(spark, [trip("2024-01-10")]), table)
     merge_revisions(issue(spark, "2025-02-01", trip("2024-01-10")), table)

@@ -1,7 +1,8 @@
 """Near duplicates among embeddings: spherical k-means makes cells, and cosines are taken within them in blocks.
 
-A vector lives in the cell of its nearest centroid, and visits a few cells next to it, so that pairs across a
-border are found too. It only visits cells with a lower number than its own, so each pair is compared at most once.
+A vector lives in the cell of its nearest centroid, and visits every cell whose border with its own is within half
+the link distance. Of two linked vectors in different cells, at least one is that close to the border between them,
+so every link is found. The cells only decide how much work that takes.
 """
 
 from __future__ import annotations
@@ -28,13 +29,14 @@ CENTROID_VALUES = 1 << 24
 BLOCK_VALUES = 1 << 21
 PRODUCT_ROWS = 1024
 
+# Widens the reach of a vector, so that no rounding error can keep it out of a cell.
+REACH_SLACK = 1e-6
+
 
 @dataclass(frozen=True)
 class CellIndex:
     """How vectors are dealt to cells. Every vector is indexed; only the centroids come from a sample."""
 
-    # A vector is compared in up to this many of its nearest cells. More find more pairs, at more cost.
-    probes: int = 8
     # The centroids are fitted on about this many vectors for each, in this many iterations.
     sample_per_cell: int = 64
     iterations: int = 4
@@ -49,7 +51,7 @@ def embedding_groups(
 ) -> DataFrame:
     """For each row with `vec_id` and `embedding`: `n_links`, the least id of its group as `component_id`, and `kept`.
 
-    Links are pairs found with at least `min_cosine` in double precision; equal vectors are always found. Vectors that
+    Links are all pairs with at least `min_cosine` in double precision, and all pairs of equal vectors. Vectors that
     are null, empty, zero, or hold a null or non-finite number link with nothing, nor do two of different lengths.
     Repeated rows link with each other and get the same result. A row with a null id is kept if its group has no other
     id. Other columns are ignored, and an empty table gives no rows.
@@ -105,11 +107,15 @@ def _compare(nodes: DataFrame, min_cosine: float, index: CellIndex) -> DataFrame
     common = dict(lengths.where(F.col("count") > PRODUCT_ROWS).collect() or lengths.take(1))
     vectors = nodes.select("node", "copies", "length", "embedding")
     # Each common length has centroids of its own. The vectors of a rare one fit in one matrix, and are one cell.
-    placed = vectors.where(~F.col("length").isin(list(common))).withColumn("cells", F.array(F.lit(0)))
+    rare = vectors.where(~F.col("length").isin(list(common)))
+    placed = rare.withColumns({"home": F.lit(0), "visits": F.array().cast("array<int>")})
     for length, count in common.items():
         placed = placed.union(_with_cells(vectors.where(F.col("length") == length), length, count, min_cosine, index))
-    members = materialized(placed).selectExpr(*vectors.columns, "posexplode(cells) AS (visit, cell)")
-    members = members.withColumn("resident", F.col("visit") == 0).drop("visit")
+    members = (
+        materialized(placed)
+        .withColumn("cell", F.explode(F.array_prepend("visits", F.col("home"))))
+        .withColumn("visits", F.expr("if(cell = home, filter(visits, visit -> visit < home), array())"))
+    )
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, min_cosine)
@@ -119,13 +125,22 @@ def _compare(nodes: DataFrame, min_cosine: float, index: CellIndex) -> DataFrame
 
 
 def _with_cells(vectors: DataFrame, length: int, count: int, min_cosine: float, index: CellIndex) -> DataFrame:
-    """The `count` vectors of one length with their `cells`, their own first."""
+    """The `count` vectors of one length with their `home` cell and the other cells that each `visits`."""
     cells = max(1, min(index.cells or math.isqrt(4 * count), CENTROID_VALUES // length))
     stride = math.ceil(count / (cells * index.sample_per_cell))
     sample = vectors.where(F.pmod(F.xxhash64("embedding"), F.lit(stride)) == 0).select("embedding")
-    centroids = spherical_kmeans(materialized(sample), cells, index.iterations)
-    assign = partial(_assign, centroids=centroids, probes=index.probes, reach=math.sqrt(2 - 2 * min_cosine))
-    return vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cells array<int>")
+    centroids = _merged(spherical_kmeans(materialized(sample), cells, index.iterations), min_cosine)
+    assign = partial(_assign, centroids=centroids, reach=math.sqrt(2 - 2 * min_cosine) / 2)
+    return vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, home int, visits array<int>")
+
+
+def _merged(centroids: np.ndarray, min_cosine: float) -> np.ndarray:
+    """One centroid for all within link distance of it, or a dense group would be many cells that visit each other."""
+    kept = np.ones(len(centroids), bool)
+    for number, centroid in enumerate(centroids):
+        if kept[number]:
+            kept[number + 1 :] &= centroids[number + 1 :] @ centroid < min_cosine
+    return centroids[kept]
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -156,26 +171,23 @@ def _cell_sums(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iter
     yield pa.record_batch({"place": places, "total": sums.ravel()[places]})
 
 
-def _assign(
-    batches: Iterator[pa.RecordBatch], centroids: np.ndarray, probes: int, reach: float
-) -> Iterator[pa.RecordBatch]:
-    """Add to each row its own cell, and then each probed cell of a lower number whose border is within reach."""
-    probes = min(probes, len(centroids))
+def _assign(batches: Iterator[pa.RecordBatch], centroids: np.ndarray, reach: float) -> Iterator[pa.RecordBatch]:
+    """Add to each row its own cell, and in rising order all other cells whose border is within reach."""
     for rows, _, cosines in _with_cosines(batches, centroids):
-        row, home = np.arange(len(rows)), cosines.argmax(axis=1)
-        cells = np.column_stack([home, np.argpartition(-cosines, probes - 1, axis=1)[:, :probes]]).astype(np.int32)
-        chosen = np.ones(cells.shape, bool)
-        for probe, cell in enumerate(cells.T[1:], 1):
-            gap = cosines[row, home] - cosines[row, cell]
-            is_near = gap <= reach * np.linalg.norm(centroids[home] - centroids[cell], axis=1)
-            chosen[:, probe] = (cell < home) & is_near
-        offsets = np.cumsum(np.append(0, chosen.sum(axis=1)), dtype=np.int32)
-        yield rows.append_column("cells", pa.ListArray.from_arrays(offsets, cells[chosen]))
+        row, home = np.arange(len(rows)), cosines.argmax(axis=1).astype(np.int32)
+        apart = np.sqrt(np.maximum(2 - 2 * centroids[home] @ centroids.T, 0))
+        is_near = cosines[row, home, None] - cosines <= reach * apart + REACH_SLACK
+        is_near[row, home] = False
+        offsets = np.cumsum(np.append(0, is_near.sum(axis=1)), dtype=np.int32)
+        visits = pa.ListArray.from_arrays(offsets, np.nonzero(is_near)[1].astype(np.int32))
+        yield rows.append_column("home", pa.array(home)).append_column("visits", visits)
 
 
 def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     units = _unit_rows(tile["embedding"])
-    nodes, copies, side, resident = (tile[name].to_numpy() for name in ("node", "copies", "side", "resident"))
+    nodes, copies, side, home, cell = (tile[name].to_numpy() for name in ("node", "copies", "side", "home", "cell"))
+    resident, visits = home == cell, tile["visits"].combine_chunks()
+    lower_visits = visits.value_parent_indices().to_numpy() * CENTROID_VALUES + visits.flatten().to_numpy()
     neighbours, forest = np.zeros(len(tile), np.int64), Forest(len(tile))
     for own_side in np.unique(side):
         for ones, others in product(_chunks(resident & (side == own_side)), _chunks(side == -own_side)):
@@ -184,6 +196,9 @@ def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
             linked &= ~resident[others] | (ones[:, None] < others)
             one, other = np.nonzero(linked)
             one, other = ones[one], others[other]
+            # Two that visit each other's cells meet in both, and count in the one with the lower number.
+            counts_here = ~_is_among(one * CENTROID_VALUES + home[other], lower_visits)
+            one, other = one[counts_here], other[counts_here]
             np.add.at(neighbours, one, copies[other])
             np.add.at(neighbours, other, copies[one])
             forest.link(one, other)
@@ -191,6 +206,12 @@ def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({"node": nodes[found], "root": nodes[forest.roots[found]], "neighbours": neighbours[found]})
 
 
+def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered.take(ordered.searchsorted(values), mode="clip") == values
+
+
 def _chunks(chosen: np.ndarray) -> list[np.ndarray]:
     positions = np.flatnonzero(chosen)
     return [positions[start : start + PRODUCT_ROWS] for start in range(0, len(positions), PRODUCT_ROWS)]

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from farehouse.llm.embeddings import CellIndex, embedding_groups, spherical_kmeans
 from farehouse.sources.literals import literal_rows
@@ -35,6 +36,22 @@ def test_pairs_right_at_the_threshold_are_found_across_cells(spark):
     assert found.sum() >= 0.95 * actual.sum()
 
 
+@pytest.mark.parametrize("spread", [0.1, 0.23])
+def test_a_large_group_of_distinct_near_copies_has_all_its_links(spark, spread):
+    chance = np.random.default_rng(3)
+    group = chance.normal(size=64) + spread * chance.normal(size=(2000, 64))
+    vectors = np.vstack([group, chance.normal(size=(4000, 64))])
+    found = [row[1] for row in in_order(embedding_groups(embeddings(spark, enumerate(vectors.tolist()))))]
+    np.testing.assert_array_equal(found, links(vectors).sum(axis=1))
+
+
+@pytest.mark.parametrize("index", [CellIndex(), CellIndex(block_size=200)])
+def test_links_across_many_borders_count_once_each(spark, index):
+    vectors = np.random.default_rng(4).normal(size=(3000, 8)) * 0.3 + np.eye(8)[0]
+    groups = embedding_groups(embeddings(spark, enumerate(vectors.tolist())), index=index)
+    np.testing.assert_array_equal([row[1] for row in in_order(groups)], links(vectors).sum(axis=1))
+
+
 def test_crowded_cells_and_chains_equal_brute_force(spark):
     chance = np.random.default_rng(1)
     angles = np.arange(12) * 0.25

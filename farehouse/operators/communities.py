@@ -1,95 +1,178 @@
 """Splitting a weighted graph into communities of high modularity.
 
-One method serves every size. Spark contracts the graph to a core of bounded size, on which the Louvain method runs.
-The result is at least as good as the given first guess, and no single node gains more than 0.001 by moving.
+One method serves every size: the Louvain method (Blondel et al., 2008) in joins and sums, with many nodes moving at
+once. The result is at least as good as the given first guess, and no single node gains by moving.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import count
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from farehouse.scratch import checkpointed
+from farehouse.operators.sizing import broadcast_if_small
+from farehouse.scratch import materialized
+from farehouse.session import side_by_side
+
+# A smaller gain in modularity may be a rounding error, and following it could go in circles.
+LEAST_GAIN = 1e-12
+LINKS_PER_TASK = 250_000
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """`links` in both directions, the `total` of all degrees, a bound on the `nodes`, and the `tasks` for a pass."""
+
+    links: DataFrame
+    total: float
+    nodes: int
+    tasks: int
+
+    def lookup(self, per_node: DataFrame) -> DataFrame:
+        return broadcast_if_small(per_node, self.nodes)
 
-# This many of the heaviest nodes move on their own, and all others together with those that share their first guess.
-# A node gains at most four times its share of the weight by moving, and none of the others has more than 1/4000.
-FREE_NODES = 4000
-MAX_GUESSED_GROUPS = 1000
+    def stored(self, rows: DataFrame) -> DataFrame:
+        # A checkpoint would keep Spark's estimate of the size, which the joins of every step multiply by itself.
+        return materialized(rows).coalesce(self.tasks)
+
+    def neighbours(self, per_target: DataFrame) -> DataFrame:
+        # Never a broadcast, as those of many steps would pile up in memory.
+        return self.links.join(per_target.hint("merge"), "target").withColumnRenamed("source", "node")
 
 
 def find_communities(edges: DataFrame, first_guess: DataFrame) -> DataFrame:
     """Each `node` with its `degree`, its `community`, named after its least node, and the overall `modularity`.
 
     `edges` has `source`, `target` and `weight`; direction and loops are ignored. `first_guess` gives a
-    `label` for some nodes, and those without one start out together.
+    `label` for some nodes, and those without one start out together. The search runs both from that guess and from
+    single nodes, and the better split is returned.
     """
-    links = checkpointed(
+    links = materialized(
         edges.where("source != target")
         .selectExpr("stack(2, source, target, target, source) AS (source, target)", "weight")
         .groupBy("source", "target")
         .agg(F.expr("sum(weight) AS weight"))
     )
-    degrees = links.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS degree"))
-    guessed = checkpointed(
-        degrees.join(first_guess, "node", "left").selectExpr("node", "degree", "xxhash64(label) AS guess")
+    degrees = materialized(links.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS degree")))
+    nodes, total = degrees.agg(F.count("*"), F.sum("degree")).first()
+    if not total:
+        return degrees.selectExpr("node", "degree", "node AS community", "0D AS modularity")
+
+    tasks = math.ceil(links.count() / LINKS_PER_TASK)
+    graph = _Graph(links.coalesce(tasks), float(total), nodes, tasks)
+    starts = (
+        degrees.join(first_guess, "node", "left").selectExpr("node", "degree", "xxhash64(label) AS label"),
+        degrees.withColumn("label", F.xxhash64("node")),
     )
-    free = guessed.orderBy(F.desc("degree"), "node").limit(FREE_NODES).selectExpr("node", "node AS free")
-    members = guessed.join(F.broadcast(free), "node", "left").withColumn("block", F.struct("free", "guess"))
-    blocks = checkpointed(members.groupBy("block").agg(F.min("node").alias("core")))
-    if (size := blocks.count()) > FREE_NODES + MAX_GUESSED_GROUPS:
-        raise ValueError(f"The first guess for so large a graph may have at most {MAX_GUESSED_GROUPS} labels.")
-    cores = members.join(F.broadcast(blocks), "block").select("node", "degree", "core")
-    if not size:
-        return cores.selectExpr("node", "degree", "core AS community", "0D AS modularity")
+    splits = side_by_side(edges.sparkSession, partial(_louvain, graph), starts)
+    members, modularity = max(splits, key=lambda split: split[1])
+    names = members.groupBy("label").agg(F.min("node").alias("community"))
+    named = members.join(graph.lookup(names), "label")
+    return named.select("node", "degree", "community", F.lit(modularity).alias("modularity"))
 
-    for end in ("source", "target"):
-        links = links.join(cores.selectExpr(f"node AS {end}", "core"), end).withColumn(end, F.col("core")).drop("core")
-    starts = blocks.select("core", "block.guess").toArrow().sort_by("core")
-    ids = starts["core"].to_numpy()
-    labels, modularity = _best_split(_matrix(links, ids), starts["guess"].to_numpy())
-    _, first_member, community = np.unique(labels, return_index=True, return_inverse=True)
-    split = edges.sparkSession.createDataFrame(pa.table({"core": ids, "community": ids[first_member][community]}))
-    return cores.join(F.broadcast(split), "core").drop("core").withColumn("modularity", F.lit(modularity))
 
+def _louvain(graph: _Graph, members: DataFrame) -> tuple[DataFrame, float]:
+    """Move single nodes and whole communities in turn, until neither gains. Gives the members and their modularity."""
+    steps = count()
+    while True:
+        members, _ = _settled(graph, members, steps)
+        communities = members.groupBy("label").agg(F.expr("sum(degree) AS degree")).withColumn("node", F.col("label"))
+        merged, moved = _settled(_contracted(graph, members), communities, steps)
+        if not moved:
+            return members, _modularity(graph, members)
+        merges = graph.lookup(merged.selectExpr("node AS label", "label AS merged"))
+        members = members.join(merges, "label").selectExpr("node", "degree", "merged AS label")
+
+
+def _settled(graph: _Graph, members: DataFrame, steps: Iterator[int]) -> tuple[DataFrame, bool]:
+    """Each `node` with its `degree` and its `label` once none gains by moving, and whether any has moved."""
+    moved = False
+    while True:
+        members, seen = graph.stored(members), Observation()
+        moves = graph.stored(_best_moves(graph, members, next(steps)).observe(seen, F.count("*").alias("moves")))
+        if not seen.get["moves"]:
+            return members, moved
+        moved = True
+        members = (
+            members.unionByName(_safe_moves(graph, moves), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.expr("max(degree) AS degree"), F.expr("coalesce(max(goal), max(label)) AS label"))
+        )
+
+
+def _best_moves(graph: _Graph, members: DataFrame, step: int) -> DataFrame:
+    """For each node that would `gain` if it alone moved: the community, perhaps a new one, that pulls it most.
+
+    A community pulls by the weight of the node's links to it, less the weight that their degrees lead one to expect.
+    """
+    placed = members.withColumn("share", F.expr("sum(degree) OVER (PARTITION BY label)") / graph.total)
+    goals = graph.neighbours(placed.selectExpr("node AS target", "label AS goal", "share AS goal_share"))
+    neighbouring = "if(goal != label, struct(weight - degree * goal_share AS pull, goal), NULL)"
+    alone = f"struct(0D AS pull, xxhash64(node, '{step}') AS goal)"
+    staying = F.col("inside") - F.col("degree") * (F.col("share") - F.col("degree") / graph.total)
+    return (
+        _with_own(goals.groupBy("node", "goal", "goal_share").agg(F.expr("sum(weight) AS weight")), placed)
+        .groupBy("node", "degree", "label", "share")
+        .agg(
+            F.expr("sum(if(goal = label, weight, 0)) AS inside"),
+            F.expr(f"max(greatest({neighbouring}, {alone})) AS best"),
+        )
+        .withColumn("gain", F.col("best.pull") - staying)
+        .where(F.col("gain") > LEAST_GAIN * graph.total)
+        .selectExpr("node", "degree", "label", "best.goal", "gain", f"xxhash64(node, '{step}') AS turn")
+    )
 
-def _matrix(links: DataFrame, ids: np.ndarray) -> np.ndarray:
-    """The summed weight from each of the sorted ids to each."""
-    sources, targets, sums = links.groupBy("source", "target").agg(F.sum("weight")).toArrow().columns
-    weights = np.zeros((len(ids), len(ids)))
-    weights[ids.searchsorted(sources.to_numpy()), ids.searchsorted(targets.to_numpy())] = sums.to_numpy()
-    return weights
 
+def _safe_moves(graph: _Graph, moves: DataFrame) -> DataFrame:
+    """The moves that still gain whichever of those with an earlier `turn` are made, so that modularity always rises.
 
-def _best_split(weights: np.ndarray, guess: np.ndarray) -> tuple[np.ndarray, float]:
-    """The better of the Louvain method (Blondel et al., 2008) started from the guess and from single nodes."""
-    shares = weights / weights.sum()
-    surplus = shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
-    splits = (_louvain(surplus, start) for start in (guess, np.arange(len(guess))))
-    scored = ((labels, float(surplus[labels[:, None] == labels].sum())) for labels in splits)
-    return max(scored, key=lambda split: split[1])
+    An earlier node takes from a move by leaving the same community or entering the same one, and an earlier neighbour
+    by leaving its goal or entering its home. The first move is always safe. Turns go by a hash, to break up chains.
+    """
+    others = moves.selectExpr("node AS target", "label AS leaves", "goal AS enters", "turn AS other_turn")
+    is_earlier = "other_turn < turn OR other_turn = turn AND target < node"
+    leaving, entering = (
+        F.expr(f"sum(degree) OVER (PARTITION BY {community} ORDER BY turn, node) - degree")
+        for community in ("label", "goal")
+    )
+    return (
+        _with_own(graph.neighbours(others), moves)
+        .groupBy(*moves.columns)
+        .agg(F.expr(f"sum(if({is_earlier}, weight * (int(leaves = goal) + int(enters = label)), 0)) AS parted"))
+        .withColumn("crowding", (leaving + entering) / graph.total * F.col("degree"))
+        .where(F.expr("gain - crowding - parted") > LEAST_GAIN * graph.total)
+        .select("node", "goal")
+    )
 
 
-def _louvain(surplus: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    while True:
-        labels = _settled(surplus, labels)
-        membership = np.eye(len(np.unique(labels)))[labels]
-        merged = _settled(membership.T @ surplus @ membership, np.unique(labels))
-        if len(np.unique(merged)) == len(merged):
-            return labels
-        labels = merged[labels]
-
-
-def _settled(surplus: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Move one node after another to the community, perhaps a new one, that pulls it most, until none moves."""
-    labels = np.unique(labels, return_inverse=True)[1]
-    between_others = surplus - np.diag(np.diag(surplus))
-    moved = True
-    while moved:
-        moved = False
-        for node, row in enumerate(between_others):
-            pull = np.bincount(labels, row, minlength=len(labels))
-            if pull.max() > pull[labels[node]] + 1e-12:
-                labels[node], moved = pull.argmax(), True
-    return np.unique(labels, return_inverse=True)[1]
+def _with_own(rows: DataFrame, per_node: DataFrame) -> DataFrame:
+    """The rows of the nodes in `per_node` with its columns, and for each such node one more that has only those."""
+    own = {name: F.expr(f"max({name}) OVER (PARTITION BY node)") for name in per_node.columns if name != "node"}
+    return rows.unionByName(per_node, allowMissingColumns=True).withColumns(own).where("label IS NOT NULL")
+
+
+def _between_labels(graph: _Graph, members: DataFrame) -> DataFrame:
+    links = graph.links
+    for end in ("source", "target"):
+        labels = graph.lookup(members.selectExpr(f"node AS {end}", "label"))
+        links = links.join(labels, end).withColumn(end, F.col("label")).drop("label")
+    return links
+
+
+def _contracted(graph: _Graph, members: DataFrame) -> _Graph:
+    """The graph whose nodes are the communities."""
+    outer = _between_labels(graph, members).where("source != target")
+    return replace(graph, links=graph.stored(outer.groupBy("source", "target").agg(F.expr("sum(weight) AS weight"))))
+
+
+def _modularity(graph: _Graph, members: DataFrame) -> float:
+    inside = _between_labels(graph, members).where("source = target").agg(F.sum("weight")).first()[0] or 0
+    shares = members.groupBy("label").agg((F.sum("degree") / graph.total).alias("share"))
+    # In fixed point, so that the order of adding cannot decide between two equally good splits.
+    expected = shares.agg(F.expr("sum(CAST(share * share AS decimal(28, 27)))")).first()[0]
+    return float(inside) / graph.total - float(expected)

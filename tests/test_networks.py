@@ -3,6 +3,7 @@ from __future__ import annotations
 import heapq
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -115,14 +116,37 @@ def test_communities_among_a_thousand_zones(spark):
     assert {row.node: row.community for row in found} == {node: node // 100 * 100 for node in range(1000)}
 
 
-def test_light_nodes_move_together_with_their_first_guess(spark, monkeypatch):
-    monkeypatch.setattr("farehouse.operators.communities.FREE_NODES", 4)
+def test_light_nodes_follow_their_heavy_neighbours(spark):
     edges = [(1, 2, 9000), (3, 4, 9000), (2, 3, 5), (5, 1, 1), (6, 2, 1), (7, 4, 1)]
     guess = {1: "a", 2: "b", 3: "a", 4: "b", 5: "c", 6: "c", 7: "d"}
     found = find_communities(as_rows(spark, edges), literal_rows(spark, guess.items(), "node bigint, label string"))
     assert assert_good_split(found.collect(), edges, guess) == {1: 1, 2: 1, 5: 1, 6: 1, 3: 3, 4: 3, 7: 3}
 
 
+@pytest.mark.parametrize("labels", [1, 1200])
+def test_each_light_node_of_a_large_graph_follows_its_own_links(spark, labels):
+    edges = [(node, node + 1, 9) for node in range(0, 4000, 2)] + [(2 * n, 4000 + n, 1) for n in range(1200)]
+    first_guess = spark.range(4000, 5200).selectExpr("id AS node", f"id % {labels} AS label")
+    found = find_communities(as_rows(spark, edges), first_guess).collect()
+    assert {row.node: row.community for row in found} == {node: edge[0] for edge in edges for node in edge[:2]}
+
+
+def test_communities_of_a_graph_that_spans_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("farehouse.operators.communities.LINKS_PER_TASK", 10)
+    edges = [(a, b, 2) for a in range(12) for b in range(a) if a // 4 == b // 4]
+    found = find_communities(as_rows(spark, edges), literal_rows(spark, [], "node bigint, label string")).collect()
+    assert assert_good_split(found, edges, {}) == {node: node // 4 * 4 for node in range(12)}
+
+
+def test_no_two_communities_of_a_ring_gain_by_merging(spark):
+    edges = [(node, (node + 1) % 120, 1) for node in range(120)]
+    found = find_communities(as_rows(spark, edges), literal_rows(spark, [], "node bigint, label string")).collect()
+    community = assert_good_split(found, edges, {})
+    for one, other in combinations(set(community.values()), 2):
+        merged = {node: one if label == other else label for node, label in community.items()}
+        assert modularity(edges, merged) <= modularity(edges, community) + 1e-9
+
+
 def test_service_areas_do_not_depend_on_the_limits(spark, medium_tables):
     limited = session_with(spark, {BROADCAST_ROWS_SETTING: "0", LOCAL_ROWS_SETTING: "0"})
     assert_same_rows(*(queries.zone_flow_communities(session, medium_tables) for session in (spark, limited)))

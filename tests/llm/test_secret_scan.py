@@ -102,3 +102,13 @@ def test_rules_label_what_they_can_of_a_corpus(spark):
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_rows_without_secrets(spark, model, rows):
     assert in_order(find_secrets(documents(spark, rows), model)) == in_order((doc_id, []) for doc_id, _ in rows)
+
+
+def test_known_shapes_at_their_bounds_and_in_odd_texts(spark, model):
+    texts = [None, "", "token=1234567", "token=12345678", "token\t=12345678", "toKen=12345678", "APIKEY'  :'========"]
+    texts += [f"\0﻿\U00010041\r\nAKIA{'Z' * size} akia{'Z' * 16}" for size in (11, 12, 16)]
+    texts += [f"AKIAAKIA{'7' * size} {'f' * size} {'F' * size}" for size in (31, 32)]
+    texts += ["é😀 " * 100_000 + f"secret=AKIA{'0' * 40}", "ab" * 20_000]
+    found = dict(find_secrets(documents(spark, enumerate(texts)), model).collect())
+    for number, text in enumerate(texts):
+        assert [span[:3] for span in found[number] if span.kind != "random"] == shaped_spans(text)

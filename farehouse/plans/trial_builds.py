@@ -10,7 +10,7 @@ from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import sum_amount
@@ -113,7 +113,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(new_scratch_folder(spark), tables.zone_lookup(spark, data_dir))
     warehouse.update(raw, replace(YEAR_END, models=["stg_trips", "zone_demand_tier_snapshot"]))
     merge_revisions(valid_revisions(tables.trip_revisions(spark, data_dir)), warehouse.table("stg_trips"))
-    before = materialized(warehouse.read("stg_trips").select("pickup_datetime", "trip_id"))
+    before = materialized(warehouse.read("stg_trips").select(*_month_and_trip()))
 
     bound = datetime(2025, 2, 1)
     warehouse.update(raw, BuildOptions(bound, latest_valid_pickup=bound, full_refresh=True, models=["stg_trips"]))
@@ -127,11 +127,15 @@ def _outcome(build: Build, model: str) -> tuple:
     return model, build.status(model), failed_checks, table.read().count() if table.exists() else None
 
 
+def _month_and_trip() -> tuple[Column, Column]:
+    """A trip's month, and its id in half the bytes."""
+    return pickup_month().alias("month"), F.expr("unhex(trip_id) AS trip")
+
+
 def _compare_by_month(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The trips that two states of a staging table hold, lose and gain in each pickup month."""
-    trip = (pickup_month().alias("month"), F.expr("unhex(trip_id) AS trip"))
-    sides = before.select(*trip, F.expr("true AS was")).unionByName(
-        after.select(*trip, F.expr("true AS remains"), "total_amount"), allowMissingColumns=True
+    """The trips that a staging table holds, has lost and has gained per month, given its earlier `_month_and_trip`."""
+    sides = before.selectExpr("*", "true AS was").unionByName(
+        after.select(*_month_and_trip(), F.expr("true AS remains"), "total_amount"), allowMissingColumns=True
     )
     return (
         sides.groupBy("month", "trip")

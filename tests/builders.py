@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
@@ -82,6 +83,22 @@ def raw(spark: SparkSession, rows: Iterable[dict], schema: StructType = schemas.
     return literal_rows(spark, ([row.get(name) for name in schema.names] for row in rows), schema)
 
 
+def many_trips(spark: SparkSession, count: int, seconds_apart: int = 10, tasks: int = 1) -> DataFrame:
+    """Distinct valid raw rows from the start of 2024 on."""
+    pickup = F.expr(f"timestamp_ntz'2024-01-01' + id * INTERVAL {seconds_apart} SECONDS")
+    varying = {
+        "tpep_pickup_datetime": pickup,
+        "tpep_dropoff_datetime": pickup + F.expr("(1 + pmod(hash(id), 3000)) * INTERVAL 1 SECOND"),
+        "trip_distance": F.expr("(1 + pmod(hash(id, 1), 3000)) / 100"),
+        "total_amount": F.expr("pmod(hash(id, 2), 9000) / 100"),
+        "filename": F.format_string(file_of("%s"), pickup.cast("string").substr(1, 7)),
+    }
+    columns = {name: F.lit(value) for name, value in trip().items()} | varying
+    return spark.range(count, numPartitions=tasks).select(
+        *(columns[field.name].cast(field.dataType).alias(field.name) for field in schemas.TRIP_RECORDS)
+    )
+
+
 def zone_lookup(spark: SparkSession, rows: Sequence[tuple] = ZONES) -> DataFrame:
     return literal_rows(spark, rows, schemas.ZONE_LOOKUP)
 

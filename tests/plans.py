@@ -12,10 +12,11 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 
 class Plans:
-    """The plans seen so far, by the session that ran them."""
+    """The plans seen so far, by the session that ran them or whose sibling did."""
 
     def __init__(self) -> None:
         self._seen: list[tuple[SparkSession, str]] = []
+        self._origins: dict[SparkSession, SparkSession] = {}
         self._lock = Lock()
 
     def add(self, rows: DataFrame) -> None:
@@ -23,9 +24,14 @@ class Plans:
         with self._lock:
             self._seen.append((rows.sparkSession, plan))
 
+    def add_sibling(self, origin: SparkSession, sibling: SparkSession) -> SparkSession:
+        with self._lock:
+            self._origins[sibling] = origin
+        return sibling
+
     def text(self, session: SparkSession | None = None) -> str:
         with self._lock:
-            return "\n".join(plan for owner, plan in self._seen if session in (None, owner))
+            return "\n".join(plan for owner, plan in self._seen if session in (None, owner, self._origins.get(owner)))
 
 
 @contextmanager
@@ -39,8 +45,12 @@ def recorded_plans() -> Iterator[Plans]:
 
         return run
 
+    def new_session(origin: SparkSession, make=SparkSession.newSession) -> SparkSession:
+        return plans.add_sibling(origin, make(origin))
+
     actions = [(DataFrame, name) for name in ("checkpoint", "collect", "count", "toArrow")]
     with ExitStack() as patches:
+        patches.enter_context(patch.object(SparkSession, "newSession", new_session))
         for owner, name in [*actions, (DataFrameWriter, "parquet"), (DataFrameWriter, "csv")]:
             patches.enter_context(patch.object(owner, name, recording(getattr(owner, name))))
         yield plans

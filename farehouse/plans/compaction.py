@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import heapq
 import math
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
@@ -11,22 +13,36 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import sum_amount
 from farehouse.models.trips import pickup_month
+from farehouse.operators.assertions import repeated_combinations
+from farehouse.operators.dedupe import possible_repeats
 from farehouse.sources.literals import literal_rows
 from farehouse.sources.stored import StoredTable
 
 TARGET_FILE_BYTES = 128 << 20
 FILE_COLUMNS = "month timestamp_ntz, files_before long, bytes_before long, files_after long, largest_file_bytes long"
 
+# The old files that make up a new one may have this many times the target size.
+MAX_SHARE = 1.5
+
 
 def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each month that has more files than its bytes need at the target size, and report every month's files.
 
     No row changes, so tables that are derived from this one stay fresh.
     """
-    before = {month: list(table.data_files(month).values()) for month in table.months()}
+    files = {month: table.data_files(month) for month in table.months()}
+    before = {month: list(sizes.values()) for month, sizes in files.items()}
     allowances = {month: math.ceil(sum(sizes) / target_bytes) for month, sizes in before.items()}
+
+    def merged_files(month: str) -> list[DataFrame]:
+        """One task for each new file. Rows are shuffled only if the old files are too uneven to be shared out whole."""
+        shares = _even_shares(files[month], allowances[month])
+        if max(size for size, _ in shares) > MAX_SHARE * target_bytes:
+            return [table.read([month]).repartition(allowances[month])]
+        return [table.read_files(month, names).coalesce(1) for _, names in shares if names]
+
     if crowded := [month for month, sizes in before.items() if len(sizes) > allowances[month]]:
-        merged = reduce(DataFrame.union, (table.read([month]).repartition(allowances[month]) for month in crowded))
+        merged = reduce(DataFrame.union, (rows for month in crowded for rows in merged_files(month)))
         table.replace_months(merged, crowded, clustered=True, month_versions=table.month_versions())
 
     def report(month: str) -> tuple:
@@ -39,6 +55,21 @@ def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFr
 def compact_trips(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """`compact` a table of trips, and add what each month then holds, to show that none was lost or doubled."""
     files = compact(table, target_bytes)
-    contents = table.read().groupBy(pickup_month().alias("month"))
-    counts = F.expr("count(*) AS trips"), F.expr("count(DISTINCT trip_id) AS distinct_trips")
-    return files.join(contents.agg(*counts, sum_amount("total_amount").alias("revenue")), "month")
+    trips = table.read().select(pickup_month().alias("month"), "trip_id", "total_amount")
+    repeats = repeated_combinations(possible_repeats(trips.dropna(subset="trip_id"), ["trip_id"]), ["month", "trip_id"])
+    copies = repeats.groupBy("month").agg(F.expr("sum(n_records - 1) AS copies"))
+    contents = trips.groupBy("month").agg(
+        F.expr("count(*) AS trips"), F.expr("count(trip_id) AS ids"), sum_amount("total_amount").alias("revenue")
+    )
+    report = files.join(contents, "month").join(copies, "month", "left")
+    return report.selectExpr(*files.columns, "trips", "ids - coalesce(copies, 0) AS distinct_trips", "revenue")
+
+
+def _even_shares(sizes: Mapping[str, int], count: int) -> list[tuple[int, list[str]]]:
+    """The bytes and the names of `count` shares of some files. The largest file left always joins the least share."""
+    shares: list[tuple[int, list[str]]] = [(0, []) for _ in range(count)]
+    for name in sorted(sizes, key=sizes.get, reverse=True):
+        size, names = shares[0]
+        names.append(name)
+        heapq.heapreplace(shares, (size + sizes[name], names))
+    return shares

@@ -17,12 +17,16 @@ from farehouse.functions.keys import fingerprint
 from farehouse.models import staging
 from farehouse.models.staging import ROUTE, TRIP_KEY
 from farehouse.operators.components import connected_components
+from farehouse.operators.dedupe import possible_matches
 from farehouse.operators.sizing import fits_broadcast, join_summary
 from farehouse.scratch import checkpointed
 
 TOLERANCE_SECONDS = 60
 SAME_BILL = ("vendor_id", *ROUTE, "fare_amount", "total_amount")
 
+# Trips are screened in spans of this many time slots. Only those of the last slot count in the next span too.
+SLOTS_PER_SPAN = 8
+
 # Steps in pickup and dropoff to four of the eight squares around one; the other four step to it.
 NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
@@ -46,22 +50,25 @@ def near_duplicate_groups(valid: DataFrame, tolerance_seconds: int = TOLERANCE_S
 
 
 def _crowded_trips(valid: DataFrame, seconds: int) -> DataFrame:
-    """The few trips with another of the same bill picked up in their own time slot or the next to it."""
+    """At least the few trips with another of the same bill picked up in their own time slot or the next to it."""
     rows = valid.select(
         *TRIP_KEY, fingerprint(*SAME_BILL).alias("bill"), slot_number("pickup_datetime", seconds).alias("slot")
     )
     times_differ = "min(pickup_datetime) < max(pickup_datetime) OR min(dropoff_datetime) < max(dropoff_datetime)"
+    first, last = (slot_number(f"{end}(pickup_datetime)", seconds) for end in ("min", "max"))
+    spans = F.expr(f"sequence(slot div {SLOTS_PER_SPAN}, (slot + 1) div {SLOTS_PER_SPAN})")
     crowded_slots = checkpointed(
-        rows.withColumn("first_slot", F.expr("stack(2, slot - 1, slot)"))
-        .groupBy("bill", "first_slot")
-        .agg(F.expr(times_differ).alias("is_crowded"))
+        rows.withColumn("span", F.explode(spans))
+        .groupBy("bill", "span")
+        .agg(F.expr(times_differ).alias("is_crowded"), first.alias("first_slot"), last.alias("last_slot"))
         .where("is_crowded")
-        .selectExpr("bill", "stack(2, first_slot, first_slot + 1) AS slot")
+        .selectExpr("bill", "explode(sequence(first_slot, last_slot)) AS slot")
     )
     if fits_broadcast(crowded_slots):
         return rows.join(F.broadcast(crowded_slots), ["bill", "slot"], "left_semi").distinct()
     # Copies must go before a shuffled join, which would send all of them to one task.
-    return rows.distinct().join(crowded_slots.hint("merge"), ["bill", "slot"], "left_semi")
+    suspects = possible_matches(rows, crowded_slots, ["bill", "slot"]).distinct()
+    return suspects.join(crowded_slots.hint("merge"), ["bill", "slot"], "left_semi")
 
 
 def _in_squares(trips: DataFrame, seconds: int) -> DataFrame:

@@ -9,8 +9,9 @@ import pytest
 from farehouse.models import inputs
 from farehouse.models.staging import stage_trips, valid_rows
 from farehouse.quality.near_duplicates import SAME_BILL, near_duplicate_groups
-from tests.builders import at, raw, trip
+from tests.builders import at, many_trips, raw, trip
 from tests.comparing import assert_same_rows, values
+from tests.costs import measured
 
 
 def groups_by_comparing_pairs(staged) -> list[tuple]:
@@ -64,3 +65,9 @@ def test_a_long_chain_is_one_group(spark, either_size):
 def test_supplied_trips_group_as_by_comparing_all_pairs(spark, medium_tables):
     expected = groups_by_comparing_pairs(inputs.staged(spark, medium_tables))
     assert_same_rows(near_duplicate_groups(inputs.valid(spark, medium_tables)), expected)
+
+
+def test_screening_keeps_little_more_than_one_entry_for_each_trip(spark, tmp_path):
+    with measured(spark, tmp_path / "log") as costs:
+        assert near_duplicate_groups(valid_rows(many_trips(spark, 10_000, seconds_apart=61, tasks=2))).count() == 0
+    assert 10_000 < costs.shuffled_rows < 12_500

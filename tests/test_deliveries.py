@@ -19,3 +19,13 @@ def test_a_task_can_write_more_files_than_it_keeps_open(spark):
     monthly = many_trips(spark, 40, seconds_apart=31 * 24 * 3600)
     rows = monthly.union(monthly).coalesce(1)
     assert_same_rows(as_files(rows).read(named_like()), rows)
+
+
+def test_delivered_files_are_smaller_than_a_plain_copy_of_their_rows(spark, tmp_path):
+    rows = many_trips(spark, 20_000)
+    rows.drop("filename").write.parquet(str(tmp_path / "plain"))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    delivered, plain = (
+        files.load(folder).selectExpr("sum(length)").first()[0] for folder in (as_files(rows).path, str(tmp_path))
+    )
+    assert delivered < 0.85 * plain

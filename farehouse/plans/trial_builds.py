@@ -63,14 +63,14 @@ def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
     is_later = from_month("2024-02")
     files.deliver([name for name in files.waiting() if not is_later(name)])
     first = build_warehouse(spark, *folders, BuildOptions(stamp=datetime(2024, 2, 1)), ANY_NAME).warehouse
-    copies = side_by_side(spark, lambda model: materialized(first.table(model).read()), TABLES)
+    copies = side_by_side(spark, lambda model: materialized(_with_short_ids(first.table(model).read())), TABLES)
     as_first_built = {model: (copy, first.table(model).months()) for model, copy in zip(TABLES, copies, strict=True)}
     files.deliver()
     second = build_warehouse(spark, *folders, YEAR_END, ANY_NAME).warehouse
 
     def changes(model: str) -> tuple:
         (before, months), table = as_first_built[model], second.table(model)
-        kept = before.intersectAll(table.read(months or None))
+        kept = before.intersectAll(_with_short_ids(table.read(months or None)))
         return model, before.count(), table.read().count(), kept.count()
 
     columns = "model string, rows_before bigint, rows_after bigint, rows_kept bigint"
@@ -127,6 +127,11 @@ def _outcome(build: Build, model: str) -> tuple:
     return model, build.status(model), failed_checks, table.read().count() if table.exists() else None
 
 
+def _with_short_ids(rows: DataFrame) -> DataFrame:
+    """The rows with their trip ids, if they have any, in half the bytes."""
+    return rows.withColumn("trip_id", F.unhex("trip_id")) if "trip_id" in rows.columns else rows
+
+
 def _month_and_trip() -> tuple[Column, Column]:
     """A trip's month, and its id in half the bytes."""
     return pickup_month().alias("month"), F.expr("unhex(trip_id) AS trip")

@@ -16,6 +16,7 @@ class Costs:
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
     writer_memory: int = 0
+    most_rows_grouped: int = 0
 
 
 @contextmanager
@@ -40,5 +41,8 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Costs]:
         for task in filter(None, (json.loads(event).get("Task Metrics") for event in events)):
             costs.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             costs.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            if task["Peak Execution Memory"]:
+                received = task["Shuffle Read Metrics"]["Total Records Read"]
+                costs.most_rows_grouped = max(costs.most_rows_grouped, received)
             if task["Output Metrics"]["Records Written"]:
                 costs.writer_memory = max(costs.writer_memory, task["Peak Execution Memory"])
